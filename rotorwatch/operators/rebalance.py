@@ -10,6 +10,7 @@ from rotorwatch.operators.neighbors import nearest_neighbors
 from rotorwatch.operators.ordered import with_position
 from rotorwatch.operators.prepare import label_counts
 from rotorwatch.operators.skew import lookup
+from rotorwatch.parallel import shuffle_tasks
 from rotorwatch.workspace import materialize
 
 
@@ -67,8 +68,7 @@ def _draws(members: DataFrame, by: Sequence[str], k: int, seed: int) -> DataFram
     classes = members.groupBy(*by, "true_label", "class_rows", "needed").agg(F.min("position").alias("first_member"))
     runs = classes.withColumn("run_rows", F.ceil(F.sqrt("needed")))
     runs = runs.withColumn("run_start", F.expr("explode(sequence(0L, needed - 1, run_rows))"))
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    samples = runs.repartition(tasks, *by, "run_start").withColumn(
+    samples = runs.repartition(shuffle_tasks(members.sparkSession), *by, "run_start").withColumn(
         "sample_no", F.expr("explode(sequence(run_start, least(run_start + run_rows, needed) - 1))")
     )
     member, rank, gap = (uniform(seed, purpose, *by, "sample_no") for purpose in ("base", "neighbor", "gap"))

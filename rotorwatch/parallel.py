@@ -17,10 +17,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's shuffle width. Naming it in a repartition keeps small but costly rows from being coalesced."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession) -> int:
-    """Partitions for a shuffle that feeds heavy computation, which sizing by bytes would put in too few tasks."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    """Partitions for a shuffle into few, heavy groups: several per core, so that uneven hashing evens out."""
+    return max(shuffle_tasks(spark), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
 def run_together(spark: SparkSession, calls: Iterable[Callable[[], Any]]) -> list[Any]:
