@@ -92,7 +92,7 @@ class SortedRanges:
         if len(self._rows.inputFiles()) <= 1:
             return local.drop(_RANGE)
         joined = local.select("*", self._group()).join(F.broadcast(self._carry(columns)), [_RANGE, _GROUP], "left")
-        whole = [column.combine(F.col(name), F.col(f"_{name}")).alias(name) for name, column in columns.items()]
+        whole = [column.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, column in columns.items()]
         return joined.select(*map(quoted, self.rows.columns), *whole)
 
     def _carry(self, columns: Mapping[str, _Carried]) -> DataFrame:
@@ -102,7 +102,7 @@ class SortedRanges:
             _RANGE,
             _GROUP,
             F.count("*").over(Window.partitionBy(_GROUP)).alias("_ranges"),
-            *(column.from_other_ranges(F.col(name)).alias(f"_{name}") for name, column in columns.items()),
+            *(column.from_other_ranges(F.col(name)).alias(f"_carried_{name}") for name, column in columns.items()),
         )
         return carried.where("_ranges > 1").drop("_ranges")
 

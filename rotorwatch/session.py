@@ -15,7 +15,11 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None, memory: str | None = None
+) -> SparkSession:
+    """Start or join a session. ``master`` and the JVM's ``memory`` are for runs that ``spark-submit`` does not start."""
     builder = SparkSession.builder.appName("rotorwatch").config(map={**SETTINGS, **(settings or {})})
+    if memory:
+        builder = builder.config("spark.driver.memory", memory)
     return (builder.master(master) if master else builder).getOrCreate()
