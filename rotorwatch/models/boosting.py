@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from rotorwatch.names import BOOSTED
 from rotorwatch.operators.scores import rescale
-from rotorwatch.workspace import ensure_checkpoint_folder, materialize
+from rotorwatch.workspace import ensure_checkpoint_folder
 
 log = logging.getLogger(__name__)
 
 # Every tree level is a Spark job. Below this many rows per task, starting the task costs more than running it.
-MIN_TASK_ROWS = 25_000
+MIN_TASK_ROWS = 6000
 BINS = 64
 
 
@@ -77,15 +77,10 @@ class BoostedTrees:
 
 
 def fit_boosted_trees(train: DataFrame, preset: str | Boosting = DEFAULT_PRESET, seed: int = 42) -> BoostedTrees:
-    """Fit boosted trees to ``features`` and ``true_label``, with a named preset or settings of your own."""
+    """Fit boosted trees to ``features`` and ``true_label`` of a stored table, by a preset or your own settings."""
     spark, settings = train.sparkSession, resolve_preset(preset)
     log.info("Boosting preset: %s, %s", preset if isinstance(preset, str) else "custom", settings)
     ensure_checkpoint_folder(spark)
-    train = materialize(train.select("features", "true_label"))
-    tasks = math.ceil(train.count() / MIN_TASK_ROWS)
-    cores = spark.sparkContext.defaultParallelism
-    if tasks <= cores or train.rdd.getNumPartitions() <= 2 * cores:
-        train = train.repartition(max(1, min(tasks, cores)))
     learner = GBTClassifier(
         labelCol="true_label",
         maxIter=settings.rounds,
@@ -96,7 +91,15 @@ def fit_boosted_trees(train: DataFrame, preset: str | Boosting = DEFAULT_PRESET,
         maxBins=BINS,
         seed=seed,
     )
-    return BoostedTrees(spark, learner.fit(_with_vectors(train)))
+    return BoostedTrees(spark, learner.fit(_sized_for_many_passes(_with_vectors(train))))
+
+
+def _sized_for_many_passes(vectors: DataFrame) -> DataFrame:
+    """Lay a modest table out as one even wave of tasks with a short lineage. A large one is left as it is."""
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    if vectors.rdd.getNumPartitions() > 2 * cores:
+        return vectors
+    return vectors.repartition(max(1, min(cores, math.ceil(vectors.count() / MIN_TASK_ROWS)))).checkpoint()
 
 
 def _with_vectors(examples: DataFrame) -> DataFrame:

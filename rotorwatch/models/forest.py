@@ -93,7 +93,7 @@ class RandomForest:
         points = rows.select(*key, *self.by, "features").where("features IS NOT NULL")
         visitors = self.trunks.assign(_on_every_trunk(points, self.num_trees))
         cell, schema = [*self.trunks.by, "cell"], schema_with(rows, key, "_votes bigint")
-        votes = sliced_cogroup(visitors, self._nodes(), cell, SCORED_PER_SLICE, vote, schema)
+        votes = sliced_cogroup(visitors, self._nodes(), cell, key, SCORED_PER_SLICE, vote, schema)
         return votes.groupBy(*key).agg(F.sum("_votes").alias("_votes"))
 
     @cached_property

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rotorwatch.functions.draws import generator, uniform
 from rotorwatch.functions.vectors import group_key, schema_with, to_matrix, with_group_key
-from rotorwatch.operators.skew import lookup
+from rotorwatch.operators.skew import estimated_sizes, lookup
 from rotorwatch.workspace import materialize
 
 HALVINGS_PER_PASS = 7
@@ -49,7 +49,7 @@ class CellMap:
 def divide(
     points: DataFrame, by: Sequence[str], cell_rows: int, rate_axes: AxisRating, seed: int
 ) -> tuple[CellMap, DataFrame]:
-    """Divide each ``by`` group of ``points`` into cells of about ``cell_rows``, and never more than twice that.
+    """Divide each ``by`` group of ``points`` into cells of about ``cell_rows``, and at most about twice that.
 
     Returns the map and the points with their ``cell``. Points have ``features`` and ``true_label`` and are read
     twice per pass. No cut can part equal vectors, so the caller must first reduce them to a few copies each.
@@ -65,7 +65,7 @@ def divide(
 
     placed, passes = points.withColumn("cell", F.lit("")), []
     while True:
-        sizes = placed.groupBy(*keys).agg(F.count("*").alias("_rows"))
+        sizes = estimated_sizes(placed, keys, ["features"], cell_rows).withColumnRenamed("count", "_rows")
         crowded = materialize(sizes.where(F.col("_rows") > 2 * cell_rows))
         if crowded.isEmpty():
             return CellMap(tuple(by), tuple(passes)), placed

@@ -30,6 +30,9 @@ APPROXIMATE = 1.0
 _BLOCK_PAIRS = 1 << 17
 # Relative allowance for rounding wherever a bound on a distance rules candidates out.
 _ROUNDING = 1e-9
+# Squared. Written out axis by axis, this would generate a method too long for the JVM to compile.
+_BOX_DISTANCE = """aggregate(transform(features, (value, axis) -> greatest(low[axis] - value, value - high[axis], 0D)),
+    0D, (total, gap) -> total + gap * gap)"""
 _PAIRS = "row_index bigint, neighbor_row bigint, distance double"
 
 
@@ -76,7 +79,7 @@ def _neighbors_of_surplus_copies(examples: DataFrame, copies: DataFrame, group:
 
 def _search(points: DataFrame, group: list[str], k: int, tolerance: float, cell_rows: int) -> DataFrame:
     keys = [*group, "cell"]
-    _, placed = divide(points, group, cell_rows, _rate_by_spread, seed=0)
+    cell_map, placed = divide(points, group, cell_rows, _rate_by_spread, seed=0)
 
     def add_reach(cell: pa.Table) -> pa.Table:
         return cell.append_column("reach", pa.array(_reach(to_matrix(cell["features"]), k)))
@@ -84,27 +87,30 @@ def _search(points: DataFrame, group: list[str], k: int, tolerance: float, cell_
     def visit(visitors: pa.Table, cell: pa.Table) -> pa.Table:
         return _nearest_within_reach(visitors, cell, k)
 
-    cells = placed.repartition(task_count(points.sparkSession), *keys).groupBy(*keys)
-    residents = materialize(cells.applyInArrow(add_reach, schema_with(placed, placed.columns, "reach double")))
-    visitors = _route(residents, group, tolerance)
-    pairs = sliced_cogroup(visitors, residents.drop("reach"), keys, VISITORS_PER_SLICE, visit, _PAIRS)
+    def search_alone(cell: pa.Table) -> pa.Table:
+        return visit(add_reach(cell), cell)
+
+    if cell_map.passes:
+        cells = placed.repartition(task_count(points.sparkSession), *keys).groupBy(*keys)
+        residents = materialize(cells.applyInArrow(add_reach, schema_with(placed, placed.columns, "reach double")))
+        visitors, hosts = _route(residents, group, tolerance), residents.drop("reach")
+        pairs = sliced_cogroup(visitors, hosts, keys, ["row_index"], VISITORS_PER_SLICE, visit, _PAIRS)
+    else:
+        # Every group fits one cell, so there is nowhere else to look.
+        pairs = placed.groupBy(*group).applyInArrow(search_alone, _PAIRS)
     return first_rows(pairs, ["row_index"], ["distance", "neighbor_row"], k)
 
 
 def _route(residents: DataFrame, group: list[str], tolerance: float) -> DataFrame:
     """One row per point and cell whose bounding box lies within the point's reach."""
     depth, width = residents.selectExpr("max(length(cell))", "max(size(features))").first()
-    if not depth:
-        return residents
 
     def bounds(low: str, high: str) -> list:
         lows = ", ".join(f"min({low}[{axis}])" for axis in range(width))
         highs = ", ".join(f"max({high}[{axis}])" for axis in range(width))
         return [F.expr(f"array({lows}) AS low"), F.expr(f"array({highs}) AS high")]
 
-    gaps = [f"greatest(low[{axis}] - features[{axis}], features[{axis}] - high[{axis}], 0D)" for axis in range(width)]
-    box_distance = " + ".join(f"pow({gap}, 2)" for gap in gaps)
-    within_reach = f"{box_distance} <= reach * {(1 + _ROUNDING) / (1 + tolerance) ** 2!r}D"
+    within_reach = f"{_BOX_DISTANCE} <= reach * {(1 + _ROUNDING) / (1 + tolerance) ** 2!r}D"
 
     boxes = materialize(residents.groupBy(*group, "cell").agg(*bounds("features", "features")))
     visitors = residents.withColumn("cell", F.lit(""))

@@ -40,7 +40,9 @@ class SortedRanges:
     def __init__(self, df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]):
         self._by = list(by)
         # Range bounds are sampled anew by every execution. Writing the rows once pins them for all later passes.
-        self._rows = materialize(df.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id()))
+        ranged = df.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id())
+        # A sort on one column is a radix sort, and it leaves the windows little to do where groups are large.
+        self._rows = materialize(ranged.sortWithinPartitions(order[0]))
         self._inside = Window.partitionBy(_RANGE, *by).orderBy(*order)
         self._across = Window.partitionBy(_GROUP).orderBy(_RANGE)
 
@@ -88,9 +90,12 @@ class SortedRanges:
 
     def with_columns(self, **columns: _Carried) -> DataFrame:
         """All rows, with the described window columns added under the given names."""
-        local = self._rows.withColumns({name: column.inside for name, column in columns.items()})
-        if len(self._rows.inputFiles()) <= 1:
-            return local.drop(_RANGE)
+        inside = {name: column.inside for name, column in columns.items()}
+        ranges = len(self._rows.inputFiles())
+        if ranges <= 1:
+            return self._rows.withColumns(inside).drop(_RANGE)
+        # Hashing as many ranges as there are tasks would give some tasks several ranges and others none.
+        local = self._rows.repartitionById(ranges, _RANGE).withColumns(inside)
         joined = local.select("*", self._group()).join(F.broadcast(self._carry(columns)), [_RANGE, _GROUP], "left")
         whole = [column.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, column in columns.items()]
         return joined.select(*map(quoted, self.rows.columns), *whole)
@@ -121,6 +126,8 @@ def number_rows(df: DataFrame, name: str, start: int = 0, chunk: Column | None =
     pinned = materialize(df.select("*", chunk.alias("_chunk"), F.monotonically_increasing_id().alias("_serial")))
     chunks = pinned.groupBy("_chunk").agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
     shifts = chunks.selectExpr("_chunk", "sum(_rows) OVER (ORDER BY _chunk) - _rows - _first AS _shift")
+    # Fetched once, so that later passes over the numbered rows need not count them again.
+    shifts = df.sparkSession.createDataFrame(shifts.toArrow(), shifts.schema)
     number = F.col("_serial") + F.col("_shift") + start
     return pinned.join(F.broadcast(shifts), "_chunk").select(*map(quoted, df.columns), number.alias(name))
 

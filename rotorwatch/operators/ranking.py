@@ -34,14 +34,15 @@ class Ranking:
         return self._ranges.rows
 
     def points(self) -> DataFrame:
-        """The tallies with ``tp``, ``fp``, the class sizes, and the tally of the ``next`` lower score."""
+        """The tallies with ``tp``, ``fp``, the class sizes, and the tally of the next lower score."""
         ranges = self._ranges
         return ranges.with_columns(
             tp=ranges.running_sum("pos"),
             fp=ranges.running_sum("neg"),
             positives=ranges.total("pos"),
             negatives=ranges.total("neg"),
-            next=ranges.following(F.struct("pos", "neg"), F.negative("score")),
+            next_pos=ranges.following("pos", F.negative("score")),
+            next_neg=ranges.following("neg", F.negative("score")),
         )
 
 
@@ -71,7 +72,7 @@ def roc_curve(scores: Scores, drop_intermediate: bool = True) -> DataFrame:
     ranking = Ranking.of(scores)
     points = ranking.points()
     if drop_intermediate:
-        points = points.where(f"{_IS_FIRST} OR NOT next <=> struct(pos, neg)")
+        points = points.where(f"{_IS_FIRST} OR next_pos IS NULL OR next_pos != pos OR next_neg != neg")
     return _with_origin(points, ranking.by, "NULL").selectExpr(
         *ranking.by, "threshold", "tp", "fp", "try_divide(tp, positives) AS tpr", "try_divide(fp, negatives) AS fpr"
     )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
+from rotorwatch.functions.draws import uniform
 from rotorwatch.functions.numbers import quoted
 from rotorwatch.parallel import task_count
 from rotorwatch.workspace import materialize
@@ -19,6 +20,7 @@ LOOKUP_SLICES = 4096
 # A stream cannot be counted in advance, so each of its keys is cut into this many slices.
 STREAM_SLICES = 32
 
+_SIZING_ROWS = 512
 _KEY, _SLICE, _SLICES = "_key", "_slice", "_slices"
 
 
@@ -62,17 +64,18 @@ def sliced_cogroup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
+    identity: Sequence[str],
     slice_rows: int,
     apply: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
     """Call ``apply(some of a key's rows, all its entries of table)`` on about ``slice_rows`` rows at most.
 
-    Every row is passed exactly once. The caller bounds the entries per key; a key may have any number of rows.
-    Keys that only one side has are skipped.
+    Every row is passed exactly once. The caller bounds the entries per key; a key may have any number of rows, which
+    ``identity`` tells apart. Keys that only one side has are skipped.
     """
     keys = list(keys)
-    hot = materialize(_hot_keys(rows.groupBy(*keys).count(), slice_rows))
+    hot = materialize(_hot_keys(estimated_sizes(rows, keys, identity, slice_rows), slice_rows))
     if not hot.isEmpty():
         rows, table = _deal(lookup(rows, hot, keys)), _copy(lookup(table, hot, keys))
         keys.append(_SLICE)
@@ -86,6 +89,16 @@ def sliced_cogroup(
     return left.cogroup(right).applyInArrow(apply_if_matched, schema)
 
 
+def estimated_sizes(rows: DataFrame, keys: Sequence[str], identity: Sequence[str], notable_size: int) -> DataFrame:
+    """Each key's ``count`` of rows, to within some percent from ``notable_size`` up. Far smaller keys may be missed.
+
+    Only a share of the identities is counted. That filter moves below the joins that compute the keys.
+    """
+    share = min(1.0, _SIZING_ROWS / notable_size)
+    counted = rows.where(uniform(0, "sizing", *identity) < share)
+    return counted.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("count"))
+
+
 def _hot_keys(sizes: DataFrame, slice_rows: int) -> DataFrame:
     size = F.col("count")
     return sizes.where(size > slice_rows).withColumn(_SLICES, F.ceil(size / slice_rows)).drop("count")

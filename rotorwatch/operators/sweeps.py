@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rotorwatch.functions.numbers import edges_reached, evenly_spaced
 from rotorwatch.operators.metrics import CONFUSION, METRICS, tally, with_flagged_metrics
-from rotorwatch.operators.ranking import Ranking, Scores
+from rotorwatch.operators.ranking import Ranking
 from rotorwatch.operators.scores import with_model_facts
 from rotorwatch.workspace import materialize
 
@@ -23,6 +23,8 @@ SCORE_CUTOFFS = 31
 SCORE_PERCENTILES = (5, 95)
 
 SKETCH_ACCURACY = 10_000
+# Sketched quantiles this far to either side enclose an exact percentile, once there are SKETCH_ACCURACY scores.
+_BRACKET = 10 / SKETCH_ACCURACY
 
 
 def _literal_grid(grid: Sequence[float]) -> Column:
@@ -51,31 +53,48 @@ def probability_sweep(
 
 
 def percentile_grid(
-    scores: Scores, percentiles: tuple[float, float] = SCORE_PERCENTILES, cutoffs: int = SCORE_CUTOFFS
+    scored: DataFrame, percentiles: tuple[float, float] = SCORE_PERCENTILES, cutoffs: int = SCORE_CUTOFFS
 ) -> DataFrame:
     """``model, step, threshold``: cutoffs evenly spaced between two exact, linearly interpolated percentiles."""
-    grids = _exact_grids(Ranking.of(scores), percentiles, cutoffs)
+    grids = _exact_grids(scored, percentiles, cutoffs)
     return grids.select("model", F.posexplode("grid").alias("step", "threshold"))
 
 
 def score_sweep(
-    scores: Scores, percentiles: tuple[float, float] = SCORE_PERCENTILES, cutoffs: int = SCORE_CUTOFFS
+    scored: DataFrame, percentiles: tuple[float, float] = SCORE_PERCENTILES, cutoffs: int = SCORE_CUTOFFS
 ) -> DataFrame:
-    """The sweep of each model over its :func:`percentile_grid`. Scores outside the grid's range count too."""
-    ranking = Ranking.of(scores)
-    return _sweep_grids(ranking.tallies, _exact_grids(ranking, percentiles, cutoffs), cutoffs)
+    """The sweep of each model over its :func:`percentile_grid`, in three aggregating passes over ``scored``.
+
+    Scores outside the grid's range count too.
+    """
+    return _sweep_grids(scored, _exact_grids(scored, percentiles, cutoffs), cutoffs)
 
 
 def approx_score_sweep(
     scored: DataFrame, percentiles: tuple[float, float] = SCORE_PERCENTILES, cutoffs: int = SCORE_CUTOFFS
 ) -> DataFrame:
-    """:func:`score_sweep` without a sort. The grid's ends are sketched; the counts at its cutoffs are exact."""
+    """:func:`score_sweep` in two passes. The grid's ends are sketched; the counts at its cutoffs are exact."""
     sketch = F.percentile_approx("score", [percent / 100 for percent in percentiles], SKETCH_ACCURACY)
     ends = scored.groupBy("model").agg(sketch.alias("ends"))
     return _sweep_grids(scored, ends.select("model", evenly_spaced("ends[0]", "ends[1]", cutoffs).alias("grid")), cutoffs)
 
 
-def _exact_grids(ranking: Ranking, percentiles: tuple[float, float], cutoffs: int) -> DataFrame:
+def _squeeze(scored: DataFrame, percentiles: tuple[float, float]) -> DataFrame:
+    """Move every score that is far from both percentiles to an end of a narrow bracket around one of them.
+
+    This keeps the order and so the percentiles, while all but 0.4% of the scores merge into a few ties.
+    """
+    shares = [min(1.0, max(0.0, percent / 100 + side)) for percent in percentiles for side in (-_BRACKET, _BRACKET)]
+    brackets = scored.groupBy("model").agg(
+        F.percentile_approx("score", shares, SKETCH_ACCURACY).alias("ends"), F.count("*").alias("size")
+    )
+    squeezed = f"""CASE WHEN size < {SKETCH_ACCURACY} THEN score
+                        WHEN score > ends[1] AND score < ends[2] THEN ends[1]
+                        ELSE least(greatest(score, ends[0]), ends[3]) END AS score"""
+    return with_model_facts(scored, brackets).selectExpr("model", squeezed)
+
+
+def _exact_grids(scored: DataFrame, percentiles: tuple[float, float], cutoffs: int) -> DataFrame:
     """Read the percentiles off the running counts; Spark's exact ``percentile`` holds every value in one task."""
     if not 0 <= percentiles[0] <= percentiles[1] <= 100:
         raise ValueError(f"Percentiles must rise within 0 to 100, unlike {percentiles}.")
@@ -85,7 +104,7 @@ def _exact_grids(ranking: Ranking, percentiles: tuple[float, float], cutoffs: in
         lower, upper = (f"max(score) FILTER (WHERE size - tp - fp <= {side}({position}))" for side in ("floor", "ceil"))
         return F.expr(f"{lower} + ({position} - floor({position})) * ({upper} - {lower})")
 
-    points = ranking.points().withColumn("size", F.expr("positives + negatives"))
+    points = Ranking(_squeeze(scored, percentiles)).points().withColumn("size", F.expr("positives + negatives"))
     low, high = map(percentile, percentiles)
     ends = points.groupBy("model", "size").agg(low.alias("low"), high.alias("high"))
     return ends.select("model", evenly_spaced("low", "high", cutoffs).alias("grid"))

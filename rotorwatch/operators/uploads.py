@@ -12,7 +12,9 @@ from rotorwatch.functions.numbers import finite_or_null, flag, quoted
 from rotorwatch.functions.text import fitting_types, narrowest_type, needs_maintenance, text_or_null, to_number
 from rotorwatch.names import ID_HEADER, LABEL_HEADER, SENSORS
 from rotorwatch.operators.ordered import SortedRanges
+from rotorwatch.operators.skew import lookup
 from rotorwatch.sources.csv_text import explode_records, fields, select_cells, split_files, with_computed
+from rotorwatch.workspace import materialize
 
 
 def judge_uploads(uploads: DataFrame) -> DataFrame:
@@ -73,17 +75,16 @@ def typed_records(files: DataFrame, sensors: Sequence[str] = SENSORS, keep: Sequ
     A sensor is null if its column is absent or its cell is not a finite number; the label only if its column is.
     """
     records = select_cells(files, ["upload_id"], [ID_HEADER, LABEL_HEADER, *sensors], keep)
-    numbers = F.transform(F.slice("cells", 3, len(sensors)), lambda cell: to_number(cell))
-    records = with_computed(records, "numbers", F.transform(numbers, lambda number: finite_or_null(number)))
     turbine, label = F.expr("cells[0]"), F.expr("cells[1]")
-    return records.select(
+    typed = records.select(
         *keep,
         "upload_id",
         "record_no",
         text_or_null(turbine).alias("turbine_id"),
         F.when(label.isNotNull(), needs_maintenance(label)).alias("true_label"),
-        *(F.expr(f"numbers[{position}] AS {quoted(name)}") for position, name in enumerate(sensors)),
+        *(to_number(F.expr(f"cells[{position}]")).alias(name) for position, name in enumerate(sensors, 2)),
     )
+    return typed.withColumns({name: finite_or_null(quoted(name)) for name in sensors})
 
 
 def load_uploads(uploads: DataFrame, sensors: Sequence[str] = SENSORS) -> tuple[DataFrame, DataFrame]:
@@ -95,9 +96,10 @@ def load_uploads(uploads: DataFrame, sensors: Sequence[str] = SENSORS) -> tuple[
     sizes = judge_uploads(uploads).selectExpr(
         "upload_id", "file_name", "status", "reason", "if(status = 'ok', size(records), 0) AS accepted"
     )
-    ranges = SortedRanges(sizes, [], ["upload_id"])
-    starts = ranges.with_columns(through=ranges.running_sum("accepted")).where("accepted > 0")
+    sizes = materialize(sizes)
+    ranges = SortedRanges(sizes.where("accepted > 0").select("upload_id", "accepted"), [], ["upload_id"])
+    starts = ranges.with_columns(through=ranges.running_sum("accepted"))
     starts = starts.selectExpr("upload_id", "through - accepted AS first_row")
-    files = split_files(uploads.select("upload_id", "content").join(starts, "upload_id"))
+    files = split_files(lookup(uploads.select("upload_id", "content"), starts, ["upload_id"], "inner"))
     records = typed_records(files, sensors, keep=["first_row"])
-    return records.selectExpr("first_row + record_no AS row_index", "*").drop("first_row"), rejected_uploads(ranges.rows)
+    return records.selectExpr("first_row + record_no AS row_index", "*").drop("first_row"), rejected_uploads(sizes)

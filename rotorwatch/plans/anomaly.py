@@ -63,7 +63,7 @@ class AnomalyRun:
     def tables(self) -> exports.Tables:
         scored = long_scores(self.scores, DETECTORS, keep=present(self.scores, "turbine_id"))
         ranking = Ranking(scored)
-        sweep = materialize(score_sweep(ranking))
+        sweep = materialize(score_sweep(scored))
         return {
             **exports.detector_sweeps(sweep),
             **exports.threshold_picks(top_thresholds(sweep), "anomaly"),

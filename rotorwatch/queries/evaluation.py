@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from rotorwatch.operators import binned, metrics, ranking, scores, sweeps, thresholds
 from rotorwatch.operators.metrics import METRICS
 from rotorwatch.operators.thresholds import BEST_F1, AlertPolicy
+from rotorwatch.parallel import run_together
 from rotorwatch.plans import exports
-from rotorwatch.queries.inputs import PRECISION_FLOOR, all_scores, classifier_scores, detector_scores, export
+from rotorwatch.queries.inputs import PRECISION_FLOOR, all_scores, classifier_scores, export, stored_detector_scores
 from rotorwatch.sources.tables import read_table
 from rotorwatch.workspace import materialize
 
@@ -30,19 +31,19 @@ def _unlabelled_detector_scores(spark: SparkSession, data_dir: str) -> DataFrame
 
 def percentile_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """31 candidate cutoffs per detector between its exact 5th and 95th score percentiles. Needs no labels."""
-    return sweeps.percentile_grid(_unlabelled_detector_scores(spark, data_dir))
+    return sweeps.percentile_grid(stored_detector_scores(spark, data_dir))
 
 
 def score_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How each detector trades misses against false alarms over its 31 cutoffs."""
-    sweep = materialize(sweeps.score_sweep(detector_scores(spark, data_dir)))
+    sweep = materialize(sweeps.score_sweep(stored_detector_scores(spark, data_dir)))
     export(spark, exports.detector_sweeps(sweep), out_dir, "score_sweep")
     return sweep.select("model", "step", "threshold", *METRICS)
 
 
 def approx_score_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`score_sweep` between sketched percentiles, for logs too large to sort."""
-    sweep = sweeps.approx_score_sweep(detector_scores(spark, data_dir))
+    """:func:`score_sweep` between sketched percentiles, which saves a pass over a very large log."""
+    sweep = sweeps.approx_score_sweep(stored_detector_scores(spark, data_dir))
     return sweep.select("model", "step", F.expr("tp + fp + fn + tn AS row_count"), "threshold", *METRICS)
 
 
@@ -105,7 +106,7 @@ def top_thresholds_supervised(spark: SparkSession, data_dir: str, out_dir: str |
 
 def top_thresholds_anomaly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Three recommended cutoffs per detector: best F1, and best recall at precision 0.3 and 0.5."""
-    picks = materialize(thresholds.top_thresholds(sweeps.score_sweep(detector_scores(spark, data_dir))))
+    picks = materialize(thresholds.top_thresholds(sweeps.score_sweep(stored_detector_scores(spark, data_dir))))
     export(spark, exports.threshold_picks(picks, "anomaly"), out_dir, "top_thresholds_anomaly")
     return picks
 
@@ -128,7 +129,8 @@ def supervised_results(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def anomaly_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Both detectors on six measures, each at its best cutoff."""
-    ranked = ranking.Ranking(detector_scores(spark, data_dir))
-    results = materialize(thresholds.anomaly_results(sweeps.score_sweep(ranked), ranking.ranking_quality(ranked)))
+    scored = stored_detector_scores(spark, data_dir)
+    sweep, quality = run_together(spark, [lambda: sweeps.score_sweep(scored), lambda: ranking.ranking_quality(scored)])
+    results = materialize(thresholds.anomaly_results(sweep, quality))
     export(spark, exports.detector_results(results), out_dir, "anomaly_results")
     return results

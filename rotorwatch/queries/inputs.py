@@ -11,7 +11,7 @@ from rotorwatch.operators.thresholds import AlertPolicy
 from rotorwatch.plans import exports
 from rotorwatch.plans.dataset import load_examples
 from rotorwatch.sources.tables import read_table, table_path
-from rotorwatch.workspace import new_output_folder
+from rotorwatch.workspace import materialize, new_output_folder
 
 # The moment as of which these queries run, so that their messages and policy entries are repeatable.
 RUN_TIME = datetime(2025, 3, 10, 6)
@@ -35,6 +35,11 @@ def detector_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_scores(read_table(spark, data_dir, "detector_scores"))
 
 
+def stored_detector_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For queries that make several passes: the repeated rows are removed only once."""
+    return materialize(detector_scores(spark, data_dir).drop("row_index"))
+
+
 def all_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier_scores(spark, data_dir).unionByName(detector_scores(spark, data_dir))
 

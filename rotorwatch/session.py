@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A training run has hundreds of stages, many alike; the default cache would have them compiled again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs more than planning most of these queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
