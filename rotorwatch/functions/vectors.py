@@ -16,6 +16,11 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(vectors)).reshape(len(vectors), -1)
 
 
+def to_vectors(matrix: np.ndarray) -> pa.ListArray:
+    """One vector per matrix row."""
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32), matrix.ravel())
+
+
 def blocks(rows: int, block_rows: int) -> Iterator[slice]:
     """Consecutive slices that keep a computation's temporary arrays small enough for the processor's cache."""
     step = max(1, block_rows)

@@ -25,6 +25,18 @@ class Trial(NamedTuple):
     width: float
 
 
+def invert_lower(lower: np.ndarray) -> np.ndarray:
+    """The inverse of a lower triangular matrix.
+
+    ``np.linalg.inv`` is avoided on purpose: some OpenBLAS builds deadlock in its LU factorisation after a fork, and
+    PySpark forks to start its JVM.
+    """
+    inverse = np.eye(len(lower))
+    for row, entries in enumerate(lower):
+        inverse[row] = (inverse[row] - entries[:row] @ inverse[:row]) / entries[row]
+    return inverse
+
+
 def hinge_sums(rows: np.ndarray, trials: Sequence[Trial]) -> np.ndarray:
     """For each trial in turn: row count, rows in the band, and the summed hinge with its gradient and Hessian."""
     signed = np.column_stack([-rows, np.ones(len(rows))])
@@ -69,7 +81,8 @@ class Descent:
         gradient = gradient / outliers + np.append(self.weights, -1)
         # An empty band leaves the offset without curvature; lend it that of a single row.
         own_curvature = np.append(np.ones(size - 1), 0 if band else 1 / (2 * width * outliers))
-        step = np.linalg.solve(hessian.reshape(size, size) / outliers + np.diag(own_curvature), -gradient)
+        root = invert_lower(np.linalg.cholesky(hessian.reshape(size, size) / outliers + np.diag(own_curvature)))
+        step = -root.T @ (root @ gradient)
         self.trial, self._best_point, self._best_value = Trial(point + step, width), point, value
         if -gradient @ step > _TOLERANCE * width:
             return

@@ -12,16 +12,17 @@ job provides. A bounded pilot sample supplies the landmarks and a starting point
 import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.draws import uniform
-from rotorwatch.functions.vectors import blocks, score_vectors, squared_distances, to_matrix
-from rotorwatch.models.newton import Descent, hinge_sums
+from rotorwatch.functions.vectors import blocks, score_vectors, squared_distances, to_matrix, to_vectors
+from rotorwatch.models.newton import Descent, hinge_sums, invert_lower
 from rotorwatch.names import ONE_CLASS
 from rotorwatch.sources import filesystem
 
@@ -63,19 +64,10 @@ class OneClassSVM:
     weights: np.ndarray
     offset: float
 
-    def score(self, rows: DataFrame, name: str = ONE_CLASS.score_column) -> DataFrame:
+    def score(self, rows: DataFrame) -> DataFrame:
         """Add ``ocsvm_score``, positive outside the boundary; null for rows without ``features``."""
-        gamma, landmarks, weights, offset = self.gamma, np.asfortranarray(self.landmarks), self.weights, self.offset
-
-        def distance_outside(points: np.ndarray) -> np.ndarray:
-            # No matrix product here: its rounding can depend on a row's place in the batch.
-            sums = [
-                (np.exp(-gamma * squared_distances(points[block, None], landmarks)) * weights).sum(axis=1)
-                for block in blocks(len(points), _BLOCK_ROWS)
-            ]
-            return offset - np.concatenate(sums)
-
-        return rows.withColumn(name, score_vectors(distance_outside))
+        sums, offset = partial(_kernel_sums, self.gamma, self.landmarks, [self.weights]), self.offset
+        return rows.withColumn(ONE_CLASS.score_column, score_vectors(lambda points: offset - sums(points)[:, 0]))
 
     def save(self, folder: str) -> None:
         table = self.spark.createDataFrame(pa.table({"features": list(self.landmarks), "weight": self.weights}))
@@ -88,6 +80,30 @@ class OneClassSVM:
         return cls(spark, gamma, to_matrix(table["features"]), np.asarray(table["weight"]), offset)
 
 
+def boundary_scores(models: Sequence[OneClassSVM]) -> Column:
+    """An array with each model's score for non-null ``features``, at the cost of scoring with one.
+
+    The models must share their kernel and landmarks, as those of one :func:`fit_one_class_svms` call do.
+    """
+    sums = partial(_kernel_sums, models[0].gamma, models[0].landmarks, [model.weights for model in models])
+    offsets = np.array([model.offset for model in models])
+
+    @F.arrow_udf("array<double>")
+    def score_batch(vectors: pa.Array) -> pa.Array:
+        return to_vectors(offsets - sums(to_matrix(vectors)))
+
+    return score_batch("features")
+
+
+def _kernel_sums(gamma: float, landmarks: np.ndarray, weights: Sequence[np.ndarray], points: np.ndarray) -> np.ndarray:
+    """One column per set of weights. A matrix product would round differently by a row's place in the batch."""
+    landmarks, sums = np.asfortranarray(landmarks), np.empty((len(points), len(weights)))
+    for block in blocks(len(points), _BLOCK_ROWS):
+        kernel = np.exp(-gamma * squared_distances(points[block, None], landmarks))
+        sums[block] = np.column_stack([(kernel * each).sum(axis=1) for each in weights])
+    return sums
+
+
 def fit_one_class_svm(normal: DataFrame, contamination: float = 0.05, seed: int = 42) -> OneClassSVM:
     """Fit a boundary that leaves a share ``outlier_share(contamination)`` of the rows' ``features`` outside."""
     return fit_one_class_svms(normal, [contamination], seed)[0]
@@ -117,12 +133,10 @@ def fit_one_class_svms(
     # Scaled by nu * rows, the weights correspond to support-vector weights in [0, 1]. With the true, sharp hinge the
     # best offset for given weights is the nu-quantile of the kernel sums.
     weights = [descent.nu * rows * (basis.whitening @ descent.weights) for descent in descents]
-    for number, each in enumerate(weights):
-        vectors = OneClassSVM(normal.sparkSession, gamma, basis.landmarks, each, 0.0).score(vectors, f"score_{number}")
-    offsets = vectors.selectExpr(
-        *(f"percentile_approx(-score_{n}, {descent.nu}, {_QUANTILE_ACCURACY})" for n, descent in enumerate(descents))
-    ).first()
-    return [OneClassSVM(normal.sparkSession, gamma, basis.landmarks, *fitted) for fitted in zip(weights, offsets)]
+    models = [OneClassSVM(normal.sparkSession, gamma, basis.landmarks, each, offset=0.0) for each in weights]
+    quantiles = [f"percentile_approx(-scores[{n}], {each.nu}, {_QUANTILE_ACCURACY})" for n, each in enumerate(descents)]
+    offsets = vectors.select(boundary_scores(models).alias("scores")).selectExpr(*quantiles).first()
+    return [replace(model, offset=offset) for model, offset in zip(models, offsets)]
 
 
 @dataclass(frozen=True)
@@ -147,12 +161,13 @@ class _Basis:
             factor[done] = (kernel - factor[:done, pivot] @ factor[:done]) / math.sqrt(unexplained[pivot])
             unexplained -= np.square(factor[done])
             chosen.append(pivot)
-        return cls(gamma, np.ascontiguousarray(points[chosen]), np.linalg.inv(factor[: len(chosen), chosen]))
+        return cls(gamma, np.ascontiguousarray(points[chosen]), invert_lower(factor[: len(chosen), chosen].T).T)
 
     def expand(self, points: np.ndarray) -> np.ndarray:
         center = np.median(self.landmarks, axis=0)
         points, landmarks = points - center, self.landmarks - center
-        distances = np.square(points).sum(axis=1)[:, None] + np.square(landmarks).sum(axis=1) - 2 * points @ landmarks.T
+        norms = np.square(points).sum(axis=1)[:, None] + np.square(landmarks).sum(axis=1)
+        distances = norms - 2 * points @ landmarks.T
         return np.exp(-self.gamma * np.maximum(distances, 0)) @ self.whitening
 
 
