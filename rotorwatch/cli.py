@@ -1,4 +1,4 @@
-"""Command line for the batch jobs: ``python -m rotorwatch <job> --help``."""
+"""Command line for the jobs and ready-made queries: ``python -m rotorwatch <job> --help``."""
 
 import argparse
 import logging
@@ -19,6 +19,7 @@ from rotorwatch.plans.report import report_folders
 from rotorwatch.plans.sites import train_site_forests
 from rotorwatch.plans.training import train_and_export
 from rotorwatch.plans.workflow import STAGES, WORKFLOW_OPTIONS, run_workflow
+from rotorwatch.queries.catalog import QUERIES, run_query
 from rotorwatch.session import build_session
 from rotorwatch.sources.files import write_table
 from rotorwatch.sources.tables import read_parquet
@@ -75,6 +76,11 @@ def _sites(spark: SparkSession, args: argparse.Namespace) -> None:
     write_table(runs.readings, args.out, "site_scores", "parquet")
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of the fleet's tables. Streams resume from their last run."""
+    write_table(run_query(spark, args.name, args.data_dir, args.out), args.out, f"{args.name}_result", "parquet")
+
+
 def _policy(args: argparse.Namespace) -> AlertPolicy:
     return AlertPolicy(args.policy, args.min_precision)
 
@@ -105,7 +111,7 @@ def _add_training(job: argparse.ArgumentParser, defaults: TrainingOptions, needs
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rotorwatch", description="Predictive maintenance for turbine fleets.")
     commands, jobs = parser.add_subparsers(dest="job", required=True), {}
-    for run in (_train, _report, _messages, _workflow, _retune, _ingest, _score, _screen, _sites):
+    for run in (_train, _report, _messages, _workflow, _retune, _ingest, _score, _screen, _sites, _query):
         jobs[run] = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
         jobs[run].formatter_class = argparse.ArgumentDefaultsHelpFormatter
         jobs[run].add_argument("--out", required=True, help="the folder to write tables into")
@@ -129,6 +135,8 @@ def build_parser() -> argparse.ArgumentParser:
     jobs[_ingest].add_argument("--sensors", nargs="+", default=SENSORS, help="the columns to load")
     jobs[_score].add_argument("--models", required=True, help="a folder that train --save-models wrote")
     jobs[_sites].add_argument("--turbines", required=True, help="a Parquet table of turbine_id and site_name")
+    jobs[_query].add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
+    jobs[_query].add_argument("--data-dir", required=True, help="the folder with the fleet's Parquet tables")
     return parser
 
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from rotorwatch.functions.numbers import ColumnOrName
 
 # The text that SMS gateways receive (turbine, site, models, time), its time format and its stand-in words.
-MESSAGE_FORMAT = "⚠️ Maintenance Alert: Turbine %s at %s requires inspection. Triggered by %s model(s). Generated on %s."
+MESSAGE_FORMAT = (
+    "⚠️ Maintenance Alert: Turbine %s at %s requires inspection. Triggered by %s model(s). Generated on %s."
+)
 TIME_FORMAT = "%Y-%m-%d %H:%M:%S"
 UNKNOWN_TURBINE = "nan"
 UNKNOWN_MODELS = "model"
@@ -24,6 +26,11 @@ def triggered_by(fired: Mapping[str, Column]) -> Column:
     return empty_as_null(F.concat_ws(",", *(F.when(condition, name) for name, condition in fired.items())))
 
 
+def spell_models(models: ColumnOrName) -> Column:
+    """A comma-separated list of models as a message words it: ``RF & GBDT``."""
+    return F.coalesce(F.replace(empty_as_null(models), F.lit(","), F.lit(" & ")), F.lit(UNKNOWN_MODELS))
+
+
 def alert_message(
     turbine_id: ColumnOrName,
     site_name: ColumnOrName,
@@ -31,11 +38,11 @@ def alert_message(
     generated_at: datetime,
     template: str = MESSAGE_FORMAT,
 ) -> Column:
-    """The message for one alert. ``models`` is a comma-separated list. Nothing is trimmed or re-cased."""
+    """The message for one alert, with ``models`` from :func:`spell_models`. Nothing is trimmed or re-cased."""
     return F.format_string(
         template,
         F.coalesce(empty_as_null(turbine_id), F.lit(UNKNOWN_TURBINE)),
         site_name,
-        F.coalesce(F.replace(empty_as_null(models), F.lit(","), F.lit(" & ")), F.lit(UNKNOWN_MODELS)),
+        models,
         F.lit(generated_at.strftime(TIME_FORMAT)),
     )

@@ -62,4 +62,5 @@ def evenly_spaced(low: str, high: str, count: int) -> Column:
     if count < 2:
         raise ValueError(f"A grid needs at least two points, not {count}.")
     last = count - 1
-    return F.expr(f"transform(sequence(0, {last}), i -> if(i = {last}, {high}, {low} + i * (({high} - {low}) / {last})))")
+    step = f"({high} - {low}) / {last}"
+    return F.expr(f"transform(sequence(0, {last}), i -> if(i = {last}, {high}, {low} + i * ({step})))")

@@ -123,4 +123,5 @@ def positive_score(model: Model, rows: DataFrame, name: str = "score") -> DataFr
         score = rescale(margin, F.lit(low), F.lit(high))
     else:
         score = F.col("prediction")
-    return outputs.withColumns({name: F.when(usable, score), "features": F.col("_features")}).select(*rows.columns, name)
+    scored = outputs.withColumns({name: F.when(usable, score), "features": F.col("_features")})
+    return scored.select(*rows.columns, name)

@@ -47,7 +47,8 @@ class IsolationForest:
         """Add ``iso_score`` in (0, 1], higher for more unusual rows; null for rows without ``features``."""
         trees = self.trees
         unit = VALUE_SCALE * len(trees.roots) * (expected_depth(self.sample_rows) or 1.0)
-        return rows.withColumn(ISOLATION.score_column, score_vectors(lambda points: np.exp2(-trees.total(points) / unit)))
+        score = score_vectors(lambda points: np.exp2(-trees.total(points) / unit))
+        return rows.withColumn(ISOLATION.score_column, score)
 
     def save(self, folder: str) -> None:
         table = self.trees.to_arrow(sample_rows=[self.sample_rows] * len(self.trees.roots))

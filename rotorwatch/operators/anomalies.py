@@ -6,14 +6,14 @@ from datetime import timedelta
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.numbers import flag, is_finite
 from rotorwatch.names import DETECTORS, ISOLATION
 from rotorwatch.operators.ordered import first_rows, with_position
 from rotorwatch.operators.prepare import sensor_values
-from rotorwatch.operators.scores import attach_readings, wide_scores
+from rotorwatch.operators.scores import attach_readings, wide_scores, with_model_facts
 from rotorwatch.operators.sites import with_site
 from rotorwatch.parallel import run_together
 from rotorwatch.workspace import materialize
@@ -21,17 +21,23 @@ from rotorwatch.workspace import materialize
 TOP_ANOMALIES = 50
 TREND_SENSORS = ("gear_vibration", "oil_temp", "stator_temp")
 
+_BUCKETS_PER_PLACE = 4
+
 
 def top_anomalies(log: DataFrame, count: int = TOP_ANOMALIES) -> DataFrame:
     """Each model's ``count`` highest finite scores with their ``rank_no``; ties go to the lower ``row_index``.
 
-    Repeated rows count once. Every input partition first keeps its own best, so only those are de-duplicated.
+    Repeated rows count once. A first pass finds the peak score in each of a fixed number of buckets of readings.
+    The peaks belong to different readings, so no score below the ``count``-th peak can make the list, and only the
+    scores from there up are de-duplicated and sorted.
     """
-    order = [F.desc("score"), F.col("row_index")]
-    scores = log.where(is_finite("score")).withColumn("_partition", F.spark_partition_id())
-    ranked = scores.withColumn("_place", F.dense_rank().over(Window.partitionBy("_partition", "model").orderBy(*order)))
-    contenders = ranked.where(F.col("_place") <= count).drop("_partition", "_place").distinct()
-    return first_rows(contenders, ["model"], order, count)
+    scores = log.where(is_finite("score"))
+    bucket = F.pmod(F.xxhash64("row_index"), F.lit(_BUCKETS_PER_PLACE * count))
+    peaks = scores.groupBy("model", bucket).agg(F.max("score").alias("peak"))
+    falling_peaks = F.sort_array(F.collect_list("peak"), asc=False)
+    floors = peaks.groupBy("model").agg(F.get(falling_peaks, count - 1).alias("_floor"))
+    contenders = with_model_facts(scores, floors).where("_floor IS NULL OR score >= _floor").drop("_floor")
+    return first_rows(contenders.distinct(), ["model"], [F.desc("score"), "row_index"], count)
 
 
 def describe_top(top: DataFrame, readings: DataFrame, columns: Sequence[str] = ("turbine_id",)) -> DataFrame:
@@ -89,7 +95,8 @@ def sensor_trends(
     The periods' ends cut a turbine's timeline into a few segments. Readings are summed per segment, so each is
     counted once however many of the anomalies belong to its turbine. All broadcasts are bounded by the list's length.
     """
-    top = materialize(top.select("model", "row_index", "turbine_id", "read_at", (F.col("read_at") - recent).alias("start")))
+    start = (F.col("read_at") - recent).alias("start")
+    top = materialize(top.select("model", "row_index", "turbine_id", "read_at", start))
     timelines = top.groupBy("turbine_id").agg(F.expr("array_union(collect_set(start), collect_set(read_at)) AS ends"))
     segmented = readings.join(F.broadcast(timelines), "turbine_id").withColumn(
         "segment_end", F.expr("array_min(filter(ends, moment -> moment >= read_at))")

@@ -19,9 +19,9 @@ def inspection_outcomes(feed: DataFrame, inspections: DataFrame, horizon: timede
     The outcome is ``confirmed``, ``false_alarm`` or ``undecided`` by the inspection's finding, or ``uninspected``.
     """
     alerts = latest_alerts(feed.select(*ALERT_KEY, "exported_at", "turbine_id", "read_at")).drop("exported_at")
-    visits = inspections.select("turbine_id", "inspected_at", "inspection_id", "fault_found")
     # Of the reports for one turbine and time only the first can be chosen.
-    visits = visits.groupBy("turbine_id", "inspected_at").agg(F.expr("min(struct(inspection_id, fault_found)) AS first"))
+    first = F.min(F.struct("inspection_id", "fault_found")).alias("first")
+    visits = inspections.groupBy("turbine_id", "inspected_at").agg(first)
     visits = visits.select("turbine_id", "inspected_at", "first.*")
     matched = as_of_join(alerts, visits, "turbine_id", "read_at", "inspected_at", ALERT_KEY, forward=True)
     in_time = F.when(F.col("event.inspected_at") <= F.col("read_at") + horizon, F.col("event"))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotorwatch.functions.messages import MESSAGE_FORMAT, alert_message, empty_as_null, triggered_by
+from rotorwatch.functions.messages import MESSAGE_FORMAT, alert_message, empty_as_null, spell_models, triggered_by
 from rotorwatch.names import CLASSIFIERS, DEFAULT_SITE
 from rotorwatch.operators.alerts import ALERT_KEY, latest_alerts, trigger_counts
 from rotorwatch.operators.sites import with_site
@@ -21,16 +21,25 @@ def alert_messages(
 
     Empty text counts as missing. ``triggered_by`` is optional, but without ``turbine_id`` this raises ``ValueError``.
     """
-    if "turbine_id" not in alerts.columns:
-        raise ValueError(f"Messages need a turbine id column; the alerts have: {', '.join(alerts.columns)}")
-    models = (F.col("triggered_by") if "triggered_by" in alerts.columns else F.lit(None)).cast("string")
-    turbine, moment = F.col("turbine_id").cast("string"), generated_at or datetime.now()
+    turbine, models, moment = _text_id(alerts), firing_models(alerts), generated_at or datetime.now()
     return alerts.withColumn("message", alert_message(turbine, F.lit(site_name), models, moment, template))
 
 
+def firing_models(alerts: DataFrame) -> Column:
+    """The models behind each alert as its message words them."""
+    listed = F.col("triggered_by") if "triggered_by" in alerts.columns else F.lit(None)
+    return spell_models(listed.cast("string"))
+
+
 def with_text_id(alerts: DataFrame) -> DataFrame:
     """The turbine id as a message file holds it: as text, and null if empty."""
-    return alerts.withColumn("turbine_id", empty_as_null(F.col("turbine_id").cast("string")))
+    return alerts.withColumn("turbine_id", _text_id(alerts))
+
+
+def _text_id(alerts: DataFrame) -> Column:
+    if "turbine_id" not in alerts.columns:
+        raise ValueError(f"Messages need a turbine id column; the alerts have: {', '.join(alerts.columns)}")
+    return empty_as_null(F.col("turbine_id").cast("string"))
 
 
 def site_alert_messages(alerts: DataFrame, turbines: DataFrame, generated_at: datetime | None = None) -> DataFrame:

@@ -1,12 +1,13 @@
 """Confusion counts and the quality measures that follow from them."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from rotorwatch.functions.numbers import ColumnOrName, flag, is_finite, quoted, round_half_even
+from rotorwatch.functions.numbers import ColumnOrName, flag, quoted, round_half_even
 
 _QUOTIENTS = {
     "accuracy": ("tp + tn", "tp + fp + fn + tn"),
@@ -25,7 +26,7 @@ def with_metrics(confusion: DataFrame) -> DataFrame:
 
 
 def with_flagged_metrics(flagged: DataFrame) -> DataFrame:
-    """:func:`with_metrics` for rows that give ``tp`` and ``fp`` with the class sizes ``positives`` and ``negatives``."""
+    """:func:`with_metrics` for rows of ``tp`` and ``fp`` with the class sizes ``positives`` and ``negatives``."""
     return with_metrics(flagged.selectExpr("*", "positives - tp AS fn", "negatives - fp AS tn"))
 
 
@@ -40,8 +41,9 @@ def tally(scored: DataFrame, keys: Sequence[ColumnOrName], *more: Column) -> Dat
 
 
 def fires(score: str, threshold: float | Column | None) -> Column:
-    """Whether a finite score is at or above the threshold. Null, which never fires, if either is missing."""
-    return is_finite(score) & (F.col(score) >= threshold)
+    """Whether a finite score is at or above a finite threshold. Null, which never fires, if either is missing."""
+    # Two plain comparisons, which a Parquet scan can take over. NaN is ordered above infinity.
+    return (F.col(score) >= threshold) & (F.col(score) < math.inf)
 
 
 def threshold_of_model(thresholds: float | Mapping[str, float | None]) -> Column:
@@ -60,8 +62,10 @@ def apply_threshold(scored: DataFrame, thresholds: float | Mapping[str, float |
 
 def classification_metrics(scored: DataFrame, thresholds: float | Mapping[str, float] = 0.5) -> DataFrame:
     """Each model's confusion counts and quality measures at its threshold."""
-    cells = zip(CONFUSION, (1, 1, 0, 0), (1, 0, 1, 0))
-    counts = [F.expr(f"count_if(predicted_label = {said} AND true_label = {was}) AS {name}") for name, said, was in cells]
+    counts = [
+        F.expr(f"count_if(predicted_label = {predicted} AND true_label = {actual}) AS {name}")
+        for name, predicted, actual in (("tp", 1, 1), ("fp", 1, 0), ("fn", 0, 1), ("tn", 0, 0))
+    ]
     return with_metrics(apply_threshold(scored, thresholds).groupBy("model", "threshold").agg(*counts))
 
 

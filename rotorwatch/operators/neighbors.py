@@ -30,9 +30,6 @@ APPROXIMATE = 1.0
 _BLOCK_PAIRS = 1 << 17
 # Relative allowance for rounding wherever a bound on a distance rules candidates out.
 _ROUNDING = 1e-9
-# Squared. Written out axis by axis, this would generate a method too long for the JVM to compile.
-_BOX_DISTANCE = """aggregate(transform(features, (value, axis) -> greatest(low[axis] - value, value - high[axis], 0D)),
-    0D, (total, gap) -> total + gap * gap)"""
 _PAIRS = "row_index bigint, neighbor_row bigint, distance double"
 
 
@@ -110,18 +107,29 @@ def _route(residents: DataFrame, group: list[str], tolerance: float) -> DataFram
         highs = ", ".join(f"max({high}[{axis}])" for axis in range(width))
         return [F.expr(f"array({lows}) AS low"), F.expr(f"array({highs}) AS high")]
 
-    within_reach = f"{_BOX_DISTANCE} <= reach * {(1 + _ROUNDING) / (1 + tolerance) ** 2!r}D"
+    # A plain filter would move the distance into the join's generated method, making that too long to be compiled.
+    part_if_near = f"explode(if(distance <= reach * {(1 + _ROUNDING) / (1 + tolerance) ** 2!r}D, array(part), NULL))"
 
     boxes = materialize(residents.groupBy(*group, "cell").agg(*bounds("features", "features")))
     visitors = residents.withColumn("cell", F.lit(""))
     for level in range(0, depth, HALVINGS_PER_JOIN):
         region = F.expr(f"left(cell, {level}) AS cell"), F.expr(f"left(cell, {level + HALVINGS_PER_JOIN}) AS part")
         parts = boxes.groupBy(*group, *region).agg(*bounds("low", "high"))
-        near = lookup(visitors, parts, [*group, "cell"], "inner").where(within_reach)
-        visitors = near.selectExpr(*group, "part AS cell", "row_index", "features", "reach")
+        options = lookup(visitors, parts, [*group, "cell"], "inner")
+        options = options.withColumn("distance", F.expr(_squared_box_distance(range(width))))
+        visitors = options.selectExpr(*group, f"{part_if_near} AS cell", "row_index", "features", "reach")
     return visitors
 
 
+def _squared_box_distance(axes: range) -> str:
+    """SQL for the distance from ``features`` to the box from ``low`` to ``high``. Halving keeps the sum shallow."""
+    if len(axes) > 1:
+        middle = len(axes) // 2
+        return f"({_squared_box_distance(axes[:middle])} + {_squared_box_distance(axes[middle:])})"
+    gap = "greatest(low[{0}] - features[{0}], features[{0}] - high[{0}], 0D)".format(axes[0])
+    return f"{gap} * {gap}"
+
+
 def _rate_by_spread(points: np.ndarray, *_) -> np.ndarray:
     """Halve along the widest middle range: unlike variance, it ignores a few broken probes."""
     low, high = np.quantile(points, [0.1, 0.9], axis=0, method="nearest")

@@ -47,8 +47,9 @@ def replay_policies(scored: DataFrame, changes: DataFrame, broadcast_entries: in
 
 
 def merge_history(history: DataFrame, new_entries: DataFrame) -> DataFrame:
-    """The periods after adding ``new_entries``, which replace any entry of their model and time; ``is_new`` marks them."""
+    """The periods after adding ``new_entries``, which are marked ``is_new`` and replace entries of the same time."""
     columns = ["model", "valid_from", "threshold", "policy"]
     both = history.selectExpr(*columns, "0 AS is_new").unionByName(new_entries.selectExpr(*columns, "1 AS is_new"))
     merged = both.groupBy("model", "valid_from").agg(F.expr("max(struct(is_new, threshold, policy)) AS entry"))
-    return with_valid_to(merged).select("model", "valid_from", "valid_to", "entry.threshold", "entry.policy", "entry.is_new")
+    periods = with_valid_to(merged.select("model", "valid_from", "entry.*"))
+    return periods.select("model", "valid_from", "valid_to", "threshold", "policy", "is_new")

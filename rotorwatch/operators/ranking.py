@@ -151,4 +151,5 @@ def capacity_cutoffs(scores: Scores, budgets: Sequence[int] = (1, 2, 5, 10)) ->
             F.expr(f"coalesce(max(tp) {fitting}, 0) AS tp"),
         )
     )
-    return cutoffs.withColumns({"precision": ratio("tp", "alerts"), "recall": ratio("tp", "positives")}).drop("positives")
+    measures = {"precision": ratio("tp", "alerts"), "recall": ratio("tp", "positives")}
+    return cutoffs.withColumns(measures).drop("positives")

@@ -57,19 +57,22 @@ def _candidates(files: DataFrame, sections: tuple[Section, ...]) -> DataFrame:
 def _readable_sections(files: DataFrame, sections: tuple[Section, ...]) -> DataFrame:
     """The file behind each section, split. An unreadable first choice does not fall through to the second."""
     wanted = files.where(F.col("file_name").isin([name for section in sections for name in section.file_names]))
-    chosen = _candidates(wanted, sections).groupBy(*_SECTION_KEY).agg(F.min_by("content", "preference").alias("content"))
+    first_choice = F.min_by("content", "preference").alias("content")
+    chosen = _candidates(wanted, sections).groupBy(*_SECTION_KEY).agg(first_choice)
     return split_files(chosen).where("problem IS NULL")
 
 
 def resolve_sections(files: DataFrame) -> DataFrame:
-    """For every run and section: the file behind it, whether that is ``ok``, ``unreadable`` or ``missing``, its size."""
+    """Per run and section: its file, whether that is ``ok``, ``unreadable`` or ``missing``, and its record count."""
     related = _candidates(files, SECTIONS).withColumn("content", F.expr("if(section IS NULL, NULL, content)"))
     verdict = F.expr("struct(preference, file_name, if(problem IS NULL, bigint(size(records)), NULL) AS record_count)")
     judged = with_computed(split_files(related), "verdict", verdict)
     choices = [F.expr(f"min(verdict) FILTER (WHERE section = '{s.name}') AS {s.name}") for s in SECTIONS]
     resolved = judged.groupBy("run_id").agg(*choices).unpivot("run_id", None, "section", "verdict")
-    status = "CASE WHEN verdict IS NULL THEN 'missing' WHEN verdict.record_count IS NULL THEN 'unreadable' ELSE 'ok' END"
-    return resolved.selectExpr(*_SECTION_KEY, "verdict.file_name", f"{status} AS status", "verdict.record_count")
+    status = """CASE WHEN verdict IS NULL THEN 'missing'
+                     WHEN verdict.record_count IS NULL THEN 'unreadable'
+                     ELSE 'ok' END AS status"""
+    return resolved.selectExpr(*_SECTION_KEY, "verdict.file_name", status, "verdict.record_count")
 
 
 def report_cells(files: DataFrame, digits: int = REPORT_DIGITS, top_rows: int = REPORTED_ANOMALIES) -> DataFrame:
@@ -80,7 +83,8 @@ def report_cells(files: DataFrame, digits: int = REPORT_DIGITS, top_rows: int =
     """
     is_top_list = F.col("section").isin([section.name for section in SECTIONS if section.is_top_list])
     shown = F.when(is_top_list, F.slice("records", 1, top_rows)).otherwise(F.col("records"))
-    records = explode_records(_readable_sections(files, SECTIONS).withColumn("records", shown), _SECTION_KEY, ["header"])
+    sections = _readable_sections(files, SECTIONS).withColumn("records", shown)
+    records = explode_records(sections, _SECTION_KEY, ["header"])
     cells = records.selectExpr(*_SECTION_KEY, "record_no", "posexplode(arrays_zip(header, cells)) AS (column_no, cell)")
     number = F.col("number")
     return cells.withColumn("number", to_number("cell.cells")).select(

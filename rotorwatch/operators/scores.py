@@ -72,5 +72,9 @@ def score_histogram(scored: DataFrame, bins: int = 40) -> DataFrame:
     counts = with_model_facts(scored, grids).groupBy("model", bin_no).count()
     all_bins = grids.selectExpr("model", "edges", f"explode(sequence(0, {bins - 1})) AS bin_no")
     return all_bins.join(F.broadcast(counts), ["model", "bin_no"], "left").selectExpr(
-        "model", "bin_no", "edges[bin_no] AS bin_low", "edges[bin_no + 1] AS bin_high", "coalesce(count, 0) AS row_count"
+        "model",
+        "bin_no",
+        "edges[bin_no] AS bin_low",
+        "edges[bin_no + 1] AS bin_high",
+        "coalesce(count, 0) AS row_count",
     )

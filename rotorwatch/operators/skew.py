@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from rotorwatch.functions.draws import uniform
 from rotorwatch.functions.numbers import quoted
@@ -25,18 +25,23 @@ _KEY, _SLICE, _SLICES = "_key", "_slice", "_slices"
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of scalars, texts and numeric arrays against the broadcast limit. This runs one job."""
+    """Measure a table of scalars, texts, structs and numeric arrays against the broadcast limit, in one pass."""
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    row_bytes = " + ".join(_field_bytes(field) for field in table.schema)
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
-
-
-def _field_bytes(field: StructField) -> str:
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return f"8L + coalesce(octet_length({quoted(field.name)}), 0)"
-    if isinstance(field.dataType, ArrayType):
-        return f"8L + 8L * coalesce(array_size({quoted(field.name)}), 0)"
-    return "8L"
+    return table.selectExpr(f"coalesce(sum({_row_bytes(table.schema)}), 0)").first()[0] <= limit
+
+
+def _row_bytes(schema: StructType, parent: str = "") -> str:
+    """SQL for the uncompressed size of a row, or of its struct column ``parent``."""
+    terms = [f"{8 * len(schema)}L"]
+    for field in schema:
+        value = parent + quoted(field.name)
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            terms.append(f"coalesce(octet_length({value}), 0)")
+        elif isinstance(field.dataType, ArrayType):
+            terms.append(f"8L * coalesce(array_size({value}), 0)")
+        elif isinstance(field.dataType, StructType):
+            terms.append(_row_bytes(field.dataType, f"{value}."))
+    return " + ".join(terms)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -76,7 +76,8 @@ def approx_score_sweep(
     """:func:`score_sweep` in two passes. The grid's ends are sketched; the counts at its cutoffs are exact."""
     sketch = F.percentile_approx("score", [percent / 100 for percent in percentiles], SKETCH_ACCURACY)
     ends = scored.groupBy("model").agg(sketch.alias("ends"))
-    return _sweep_grids(scored, ends.select("model", evenly_spaced("ends[0]", "ends[1]", cutoffs).alias("grid")), cutoffs)
+    grids = ends.select("model", evenly_spaced("ends[0]", "ends[1]", cutoffs).alias("grid"))
+    return _sweep_grids(scored, grids, cutoffs)
 
 
 def _squeeze(scored: DataFrame, percentiles: tuple[float, float]) -> DataFrame:

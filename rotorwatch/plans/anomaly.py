@@ -76,7 +76,9 @@ class AnomalyRun:
         }
 
 
-def screen_unlabelled(spark: SparkSession, data: DataFrame | str, options: TrainingOptions = DEFAULT_OPTIONS) -> DataFrame:
+def screen_unlabelled(
+    spark: SparkSession, data: DataFrame | str, options: TrainingOptions = DEFAULT_OPTIONS
+) -> DataFrame:
     """For a fleet without labels: fit both detectors on all usable readings and flag each one's most unusual share."""
     _, examples = load_examples(spark, data, options, labelled=False)
     usable = usable_rows(examples)

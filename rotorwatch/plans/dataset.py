@@ -34,7 +34,9 @@ class Dataset:
     split: DataFrame
 
     @classmethod
-    def prepare(cls, spark: SparkSession, data: DataFrame | str, options: TrainingOptions = DEFAULT_OPTIONS) -> "Dataset":
+    def prepare(
+        cls, spark: SparkSession, data: DataFrame | str, options: TrainingOptions = DEFAULT_OPTIONS
+    ) -> "Dataset":
         """Read a DataFrame, a Parquet table or header CSV. Fails if it or its label column is missing."""
         sensors, examples = load_examples(spark, data, options)
         return cls(options, sensors, examples, stratified_split(usable_rows(examples), options.test_size, options.seed))

@@ -44,7 +44,11 @@ class Deployment:
 
     @classmethod
     def fit(
-        cls, spark: SparkSession, data: DataFrame | str, options: TrainingOptions = DEFAULT_OPTIONS, detectors: bool = True
+        cls,
+        spark: SparkSession,
+        data: DataFrame | str,
+        options: TrainingOptions = DEFAULT_OPTIONS,
+        detectors: bool = True,
     ) -> "Deployment":
         dataset = Dataset.prepare(spark, data, options)
         fits = [SupervisedRun.fit, Detectors.fit_to_train_rows] if detectors else [SupervisedRun.fit]
@@ -59,7 +63,7 @@ class Deployment:
         return filesystem.exists(spark, f"{folder}/{_MANIFEST}")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the models to a new sub-folder, then point the manifest at it. A stop leaves earlier models in force."""
+        """Write the models to a new sub-folder, then point the manifest at it. A stop leaves the old in force."""
         version = f"version-{uuid4().hex}"
         models = vars(self.classifiers) | (vars(self.detectors) if self.detectors else {})
         run_together(spark, [partial(model.save, f"{folder}/{version}/{name}") for name, model in models.items()])
@@ -73,9 +77,10 @@ class Deployment:
         manifest = json.loads(filesystem.read_text(spark, f"{folder}/{_MANIFEST}"))
         saved = f"{folder}/{manifest['version']}"
         loads = [partial(_MODEL_TYPES[name].load, spark, f"{saved}/{name}") for name in manifest["models"]]
-        forest, boosted, *detectors = run_together(spark, loads)
+        forest, boosted, *others = run_together(spark, loads)
+        detectors = Detectors(*others) if others else None
         cutoffs = {model: Cutoff(**cutoff) for model, cutoff in manifest["cutoffs"].items()}
-        return cls(manifest["features"], cutoffs, Classifiers(forest, boosted), Detectors(*detectors) if detectors else None)
+        return cls(manifest["features"], cutoffs, Classifiers(forest, boosted), detectors)
 
     def score_readings(self, readings: DataFrame) -> DataFrame:
         """Every reading with all models' scores, which are null where ``usable`` is 0."""

@@ -98,12 +98,13 @@ def detector_results(results: DataFrame) -> Tables:
 
 
 def classifier_alerts(alerts: DataFrame) -> Tables:
-    return _per_model(alerts, CLASSIFIERS, "supervised_alerts_{model.short}", lambda own: own.drop("model", "row_index"))
+    name = "supervised_alerts_{model.short}"
+    return _per_model(alerts, CLASSIFIERS, name, lambda own: own.drop("model", "row_index"))
 
 
 def top_lists(top: DataFrame) -> Tables:
-    columns = present(top, "row_index", "score", "true_label", "turbine_id")
-    return _per_model(top, DETECTORS, "top_anomalies_{model.name}", lambda own: summary(own, "rank_no").select(*columns))
+    name, columns = "top_anomalies_{model.name}", present(top, "row_index", "score", "true_label", "turbine_id")
+    return _per_model(top, DETECTORS, name, lambda own: summary(own, "rank_no").select(*columns))
 
 
 def detector_scores(scores: DataFrame) -> Tables:

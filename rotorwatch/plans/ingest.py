@@ -24,7 +24,7 @@ def as_uploads(spark: SparkSession, source: DataFrame | str) -> DataFrame:
 def ingest_files(
     spark: SparkSession, source: DataFrame | str, out_dir: str, sensors: Sequence[str] = SENSORS
 ) -> DataFrame:
-    """Write the accepted files' records as ``typed_readings`` and return them; list the others in ``rejected_files``."""
+    """Write and return the accepted files' records as ``typed_readings``; list the others in ``rejected_files``."""
     readings, rejected = load_uploads(as_uploads(spark, source), sensors)
     writes = [
         lambda: write_table(readings, out_dir, "typed_readings", "parquet"),

@@ -37,6 +37,8 @@ class TrainingOptions:
         for name in ("test_size", "contamination"):
             if not 0 < getattr(self, name) < 1:
                 raise ValueError(f"{name} must lie strictly between 0 and 1, not {getattr(self, name)}.")
+        if min(self.forest_trees, self.isolation_trees) < 1:
+            raise ValueError("Each forest needs at least one tree.")
 
 
 DEFAULT_OPTIONS = TrainingOptions()

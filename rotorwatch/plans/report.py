@@ -36,7 +36,8 @@ def report_folders(
             log.warning("There are no %s results at %s; the report goes on without them.", family, folder)
         names = [name for section in SECTIONS if section.family == family for name in section.file_names]
         found.append(read_result_files(spark, folder, names))
-    cells = report_runs(reduce(DataFrame.unionByName, found).withColumn("run_id", F.lit(0).cast("long")), out_dir, digits)
+    files = reduce(DataFrame.unionByName, found).withColumn("run_id", F.lit(0).cast("long"))
+    cells = report_runs(files, out_dir, digits)
     exports.write_tables(_as_shown(cells), out_dir, "report", {"digits": digits})
     return cells
 

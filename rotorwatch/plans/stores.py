@@ -36,7 +36,7 @@ def upsert_alerts(exports: DataFrame, path: str) -> DataFrame:
 
 
 def backfill_alerts(feed: DataFrame, path: str, batches: int = 3) -> DataFrame:
-    """Apply a long feed in ``batches`` equal periods of ``exported_at``. Each period is readable as soon as it is in."""
+    """Apply a long feed in ``batches`` equal periods of ``exported_at``. Each is readable as soon as it is in."""
     first, last = feed.agg(F.min("exported_at"), F.max("exported_at")).first()
     if first is not None:
         starts = sorted({first + (last - first) * batch / batches for batch in range(batches)})

@@ -56,7 +56,8 @@ def train_and_export(
     spark: SparkSession, data: DataFrame | str, out_dir: str, options: TrainingOptions = DEFAULT_OPTIONS
 ) -> tuple[SupervisedRun, AnomalyRun]:
     """Fit all four models on one shared split and export everything."""
-    supervised, anomaly = _run(Dataset.prepare(spark, data, options), [SupervisedRun, AnomalyRun], out_dir, TRAINING_JOB)
+    dataset = Dataset.prepare(spark, data, options)
+    supervised, anomaly = _run(dataset, [SupervisedRun, AnomalyRun], out_dir, TRAINING_JOB)
     return supervised, anomaly
 
 

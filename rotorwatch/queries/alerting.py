@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rotorwatch.operators import alerts, anomalies, messages
+from rotorwatch.operators.scores import attach_readings
 from rotorwatch.operators.thresholds import BEST_F1, AlertPolicy
 from rotorwatch.plans import exports, notify, stores
 from rotorwatch.queries.inputs import PRECISION_FLOOR, RUN_TIME, detector_scores, export, output_folder
@@ -77,6 +78,12 @@ def top_anomalies(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return top.select("model", "rank_no", "row_index", "score", "true_label", "turbine_id")
 
 
+def turbine_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every detector score with the turbine that its reading came from, null if the reading is unknown."""
+    located = attach_readings(detector_scores(spark, data_dir), read_table(spark, data_dir, "classifier_scores"))
+    return located.select("model", "row_index", "turbine_id", "true_label", "score")
+
+
 def combined_anomaly_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Both detectors' scores side by side for every reading, ranked by how unusual it is."""
     log, readings = read_table(spark, data_dir, "detector_scores"), read_table(spark, data_dir, "classifier_scores")

@@ -41,6 +41,10 @@ ALERT_STORE_UPSERT = f"WITH {LATEST_ALERTS} SELECT * FROM latest"
 
 TOP_ANOMALIES = f"WITH {TOP_LISTS} SELECT top.*, turbine_id FROM top LEFT JOIN classifier_scores USING (row_index)"
 
+TURBINE_ANOMALY_SCORES = f"""WITH {sql.DETECTED}
+SELECT model, row_index, turbine_id, detected.true_label, score
+FROM detected LEFT JOIN classifier_scores USING (row_index)"""
+
 COMBINED_ANOMALY_SCORES = """
 SELECT wide.*, turbine_id, row_number() OVER (ORDER BY iso_score DESC NULLS LAST, row_index) AS rank_no
 FROM (SELECT row_index, max(true_label) AS true_label,
@@ -56,9 +60,9 @@ peaks AS (
     WHERE turbine_id IS NOT NULL AND read_at IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY model, turbine_id, read_day ORDER BY score DESC, row_index) = 1)
 SELECT model, site_name, read_day,
-       (row_number() OVER (PARTITION BY model, site_name, read_day ORDER BY peak_score DESC, row_index))::INT AS rank_no,
-       turbine_id, row_index, peak_score
-FROM peaks QUALIFY rank_no <= 3"""
+       (row_number() OVER crew_day)::INT AS rank_no, turbine_id, row_index, peak_score
+FROM peaks WINDOW crew_day AS (PARTITION BY model, site_name, read_day ORDER BY peak_score DESC, row_index)
+QUALIFY rank_no <= 3"""
 
 TOP_ANOMALY_SENSOR_TRENDS = f"""WITH {TOP_LISTS},
 anomalies AS (

@@ -8,7 +8,14 @@ from rotorwatch.operators.metrics import METRICS
 from rotorwatch.operators.thresholds import BEST_F1, AlertPolicy
 from rotorwatch.parallel import run_together
 from rotorwatch.plans import exports
-from rotorwatch.queries.inputs import PRECISION_FLOOR, all_scores, classifier_scores, export, stored_detector_scores
+from rotorwatch.queries.inputs import (
+    PRECISION_FLOOR,
+    all_scores,
+    all_sweeps,
+    classifier_scores,
+    export,
+    stored_detector_scores,
+)
 from rotorwatch.sources.tables import read_table
 from rotorwatch.workspace import materialize
 
@@ -18,6 +25,14 @@ def classification_metrics(spark: SparkSession, data_dir: str, threshold: float
     return metrics.classification_metrics(classifier_scores(spark, data_dir), threshold)
 
 
+def predicted_labels(spark: SparkSession, data_dir: str, policy: AlertPolicy = BEST_F1) -> DataFrame:
+    """Every classifier score with the 0/1 prediction that the model's tuned threshold makes of it."""
+    scored = classifier_scores(spark, data_dir)
+    cutoffs = thresholds.tuned_cutoffs(sweeps.probability_sweep(scored), policy)
+    predicted = metrics.apply_threshold(scored, {model: cutoff.threshold for model, cutoff in cutoffs.items()})
+    return predicted.select("model", "row_index", "true_label", "score", "threshold", "predicted_label")
+
+
 def probability_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How each classifier trades misses against false alarms over 19 thresholds."""
     sweep = materialize(sweeps.probability_sweep(classifier_scores(spark, data_dir)))
@@ -111,6 +126,16 @@ def top_thresholds_anomaly(spark: SparkSession, data_dir: str, out_dir: str | No
     return picks
 
 
+def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each of the four models at its best-F1 threshold, with the confusion counts there."""
+    return thresholds.pick_alert_threshold(all_sweeps(spark, data_dir)).drop("policy")
+
+
+def min_precision_threshold(spark: SparkSession, data_dir: str, floor: float = 0.5) -> DataFrame:
+    """Each of the four models at its most recall under a precision floor; one that cannot reach it has no row."""
+    return thresholds.min_precision_threshold(all_sweeps(spark, data_dir), floor)
+
+
 def pick_alert_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier's alert threshold by best F1, under a usual precision floor and under a very strict one."""
     settings = {"best_f1": BEST_F1, "floor_0.5": PRECISION_FLOOR, "floor_0.99": AlertPolicy("min_precision", 0.99)}
@@ -120,13 +145,21 @@ def pick_alert_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supervised_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Both classifiers on six measures, at the default threshold and at the tuned one."""
-    ranked = ranking.Ranking(classifier_scores(spark, data_dir))
-    sweep = sweeps.probability_sweep(ranked.tallies)
-    results = materialize(thresholds.supervised_results(sweep, ranking.ranking_quality(ranked)))
+    results = materialize(_classifier_results(spark, data_dir))
     export(spark, exports.classifier_results(results), out_dir, "supervised_results")
     return results
 
 
+def rounded_results(spark: SparkSession, data_dir: str, digits: int = 4) -> DataFrame:
+    """:func:`supervised_results` as they are shown to people: rounded, halves to even."""
+    return metrics.round_metrics(_classifier_results(spark, data_dir), digits)
+
+
+def _classifier_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    ranked = ranking.Ranking(classifier_scores(spark, data_dir))
+    return thresholds.supervised_results(sweeps.probability_sweep(ranked.tallies), ranking.ranking_quality(ranked))
+
+
 def anomaly_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Both detectors on six measures, each at its best cutoff."""
     scored = stored_detector_scores(spark, data_dir)

@@ -11,6 +11,10 @@ _MEASURES = 'accuracy, "precision", recall, f1'
 CLASSIFICATION_METRICS = f"""{_CLASSIFIER_SWEEP}
 SELECT * EXCLUDE (step) FROM probability_sweep WHERE threshold = 0.5"""
 
+PREDICTED_LABELS = f"""{_CLASSIFIER_SWEEP}
+SELECT model, row_index, true_label, score, threshold, (score >= threshold)::INT AS predicted_label
+FROM classified JOIN {best_f1("probability_sweep")} USING (model)"""
+
 PROBABILITY_SWEEP = f"{_CLASSIFIER_SWEEP} SELECT model, step, threshold, {_MEASURES} FROM probability_sweep"
 
 PERCENTILE_GRID = f"WITH {DETECTED}, {sql.PERCENTILE_GRID} SELECT * FROM grid"
@@ -43,7 +47,8 @@ SELECT model, threshold, tp, fp, tp / nullif(positives, 0) AS tpr, fp / nullif(n
 FROM (FROM kept UNION ALL SELECT DISTINCT model, NULL, 0, 0, positives, negatives FROM points)"""
 
 PRECISION_RECALL_CURVE = f"""{_POINTS}
-SELECT model, score AS threshold, tp, fp, tp / (tp + fp) AS "precision", {ratio("tp", "positives")} AS recall FROM points
+SELECT model, score AS threshold, tp, fp, tp / (tp + fp) AS "precision", {ratio("tp", "positives")} AS recall
+FROM points
 UNION ALL SELECT model, max(score), 0, 0, 1, 0 FROM points GROUP BY model"""
 
 ROC_AUC = f"WITH {SCORED}, {areas('scored')} SELECT model, positives, negatives, roc_auc FROM areas"
@@ -57,8 +62,10 @@ candidates AS (
     FROM points),
 picks AS (
     (SELECT DISTINCT ON (model) 'best_f1' AS goal, * FROM candidates ORDER BY f1 DESC, threshold)
-    UNION ALL (SELECT DISTINCT ON (model) 'precision_0.5', * FROM candidates WHERE "precision" >= 5e-1 ORDER BY threshold)
-    UNION ALL (SELECT DISTINCT ON (model) 'recall_0.9', * FROM candidates WHERE recall >= 9e-1 ORDER BY threshold DESC))
+    UNION ALL
+    (SELECT DISTINCT ON (model) 'precision_0.5', * FROM candidates WHERE "precision" >= 5e-1 ORDER BY threshold)
+    UNION ALL
+    (SELECT DISTINCT ON (model) 'recall_0.9', * FROM candidates WHERE recall >= 9e-1 ORDER BY threshold DESC))
 SELECT *
 FROM (SELECT model, unnest(['best_f1', 'precision_0.5', 'recall_0.9']) AS goal FROM (SELECT DISTINCT model FROM points))
 LEFT JOIN picks USING (model, goal)"""
@@ -66,7 +73,8 @@ LEFT JOIN picks USING (model, goal)"""
 CAPACITY_CUTOFFS = f"""{_POINTS},
 budgets AS (
     SELECT *, (positives + negatives) * budget_pct // 100 AS capacity
-    FROM (SELECT *, unnest([1, 2, 5, 10]) AS budget_pct FROM (SELECT DISTINCT model, positives, negatives FROM points))),
+    FROM (SELECT *, unnest([1, 2, 5, 10]) AS budget_pct
+          FROM (SELECT DISTINCT model, positives, negatives FROM points))),
 cutoffs AS (
     SELECT budgets.*, score AS threshold, coalesce(tp + fp, 0) AS alerts, coalesce(tp, 0) AS caught
     FROM budgets LEFT JOIN points ON budgets.model = points.model AND tp + fp <= capacity
@@ -90,6 +98,14 @@ TOP_THRESHOLDS_SUPERVISED = _CLASSIFIER_SWEEP + _top_thresholds("probability_swe
 
 TOP_THRESHOLDS_ANOMALY = _DETECTOR_SWEEP + _top_thresholds("score_sweep")
 
+_ALL_SWEEPS = f"""{_CLASSIFIER_SWEEP}, {DETECTED}, {sql.SCORE_SWEEP},
+sweeps AS (FROM probability_sweep UNION ALL FROM score_sweep)"""
+
+BEST_F1_THRESHOLD = f"{_ALL_SWEEPS} SELECT * EXCLUDE (policy) FROM {best_f1('sweeps')}"
+
+MIN_PRECISION_THRESHOLD = f"""{_ALL_SWEEPS}
+SELECT * EXCLUDE (policy) FROM {under_floor("sweeps", 0.5)} WHERE policy != 'fallback_best_f1'"""
+
 PICK_ALERT_THRESHOLD = f"""{_CLASSIFIER_SWEEP}
 SELECT model, setting, threshold, policy, "precision", recall, f1 FROM (
     SELECT 'best_f1' AS setting, * FROM {best_f1("probability_sweep")}
@@ -103,6 +119,10 @@ FROM (SELECT *, 'default' AS operating_point FROM probability_sweep WHERE thresh
       UNION ALL {best_f1("probability_sweep")})
 JOIN areas USING (model)"""
 
+_ROUNDED = ", ".join(f"{sql.rounded(name)} AS {name}" for name in [*_MEASURES.split(", "), "roc_auc", "pr_auc"])
+
+ROUNDED_RESULTS = f"SELECT * REPLACE ({_ROUNDED}) FROM ({SUPERVISED_RESULTS})"
+
 ANOMALY_RESULTS = f"""{_DETECTOR_SWEEP}, {areas("detected")}
 SELECT model, {_MEASURES}, roc_auc, pr_auc, threshold AS best_thr,
        (row_number() OVER (ORDER BY f1 DESC, model))::INT AS rank_no

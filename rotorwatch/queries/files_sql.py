@@ -2,7 +2,7 @@
 
 from rotorwatch.functions.text import MISSING_MARKS
 from rotorwatch.names import SENSORS
-from rotorwatch.queries.inputs_sql import count_of, finite, number, positive
+from rotorwatch.queries.inputs_sql import count_of, finite, number, positive, rounded
 
 _MISSING = f"text IN {MISSING_MARKS}"
 _CLOSED_FIELD = r'"((?:[^"]|"")*)"((?:[^",\n][^,\n]*)?)'
@@ -53,7 +53,8 @@ FROM (SELECT *, {number("text")} AS value FROM cells)
 WHERE id IN (SELECT id FROM header WHERE column_name = 'Maintenance_Label')
 GROUP BY id, record_no"""
 
-LOAD_READING_FILES = f"SELECT row_number() OVER (ORDER BY upload_id, record_no) - 1 AS row_index, * FROM ({TYPED_READINGS})"
+LOAD_READING_FILES = f"""
+SELECT row_number() OVER (ORDER BY upload_id, record_no) - 1 AS row_index, * FROM ({TYPED_READINGS})"""
 
 VALIDATE_READING_FILES = f"""WITH {_UPLOADS},
 shapes AS (
@@ -97,13 +98,10 @@ SELECT run_id, section, file_name,
 FROM files"""
 
 REPORT_TABLES = f"""WITH {_SECTIONS},
-numbers AS (SELECT *, starts_with(section, 'top_anomalies') AS is_top_list, {number("text")} AS value,
-                   value * 10000 AS scaled
+numbers AS (SELECT *, starts_with(section, 'top_anomalies') AS is_top_list, {number("text")} AS value
             FROM cells JOIN (SELECT id, run_id, section FROM files) USING (id))
 SELECT run_id, section, record_no::INT AS record_no, column_no, column_name,
-       CASE WHEN is_top_list THEN value
-            WHEN abs(scaled - trunc(scaled)) = 0.5 THEN 2 * round(scaled / 2) / 10000
-            ELSE round(scaled) / 10000 END AS cell_number,
+       if(is_top_list, value, {rounded("value")}) AS cell_number,
        if(value IS NULL, {_TEXT}, NULL) AS cell_text
 FROM numbers WHERE record_no < 20 OR NOT is_top_list"""
 
@@ -115,7 +113,8 @@ results AS (
     FROM cells JOIN files USING (id) WHERE section IN ('results_balanced_thresholds', 'anomaly_results')
     GROUP BY run_id, section, record_no)
 SELECT * EXCLUDE (record_no) FROM results WHERE if(family = 'anomaly', pr_auc, f1) IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY run_id, family ORDER BY if(family = 'anomaly', pr_auc, f1) DESC, record_no) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY run_id, family ORDER BY if(family = 'anomaly', pr_auc, f1) DESC, record_no) = 1"""
 
 _ALERT_TEXTS = ("turbine_id", "triggered_by", "rf_policy", "gbdt_policy")
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rotorwatch.operators.prepare import usable_rows
 from rotorwatch.operators.scores import distinct_scores, long_scores
+from rotorwatch.operators.sweeps import probability_sweep, score_sweep
 from rotorwatch.operators.thresholds import AlertPolicy
 from rotorwatch.plans import exports
 from rotorwatch.plans.dataset import load_examples
@@ -44,6 +45,12 @@ def all_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier_scores(spark, data_dir).unionByName(detector_scores(spark, data_dir))
 
 
+def all_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classifiers' sweep over probabilities and the detectors' sweep over their own cutoffs."""
+    classified = probability_sweep(classifier_scores(spark, data_dir))
+    return classified.unionByName(score_sweep(stored_detector_scores(spark, data_dir)))
+
+
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return str(out_dir) if out_dir else new_output_folder(spark, job)
 

@@ -25,6 +25,12 @@ def ratio(top: str, bottom: str) -> str:
     return f"coalesce(({top})::DOUBLE / nullif({bottom}, 0), 0)"
 
 
+def rounded(value: str) -> str:
+    """To four places, halves to even."""
+    scaled = f"({value} * 10000)"
+    return f"if(abs({scaled} - trunc({scaled})) = 0.5, 2 * round({scaled} / 2), round({scaled})) / 10000"
+
+
 def message(turbine: str, models: str, site: str = "'Wind Farm'") -> str:
     return f"""'⚠️ Maintenance Alert: Turbine ' || coalesce(nullif({turbine}, ''), 'nan') || ' at ' || {site}
         || ' requires inspection. Triggered by ' || coalesce(replace(nullif({models}, ''), ',', ' & '), 'model')
@@ -47,7 +53,8 @@ CLASSIFIED = """classified AS (
         SELECT 'GBDT', row_index, true_label, prob_gbdt, turbine_id, read_at FROM classifier_scores)
     WHERE isfinite(score))"""
 
-DETECTED = "detected AS (SELECT DISTINCT model, row_index, true_label, score FROM detector_scores WHERE isfinite(score))"
+DETECTED = """detected AS (
+    SELECT DISTINCT model, row_index, true_label, score FROM detector_scores WHERE isfinite(score))"""
 
 SCORED = f"""{CLASSIFIED}, {DETECTED},
 scored AS (SELECT model, row_index, true_label, score FROM classified UNION ALL SELECT * FROM detected)"""
@@ -69,7 +76,8 @@ def probability_sweep(source: str = "classified", by: str = "model") -> str:
         GROUP BY ALL))"""
 
 
-PERCENTILE_GRID = """sorted AS (SELECT model, list(score ORDER BY score) AS scores, count(*) - 1 AS top FROM detected GROUP BY ALL),
+PERCENTILE_GRID = """sorted AS (
+    SELECT model, list(score ORDER BY score) AS scores, count(*) - 1 AS top FROM detected GROUP BY ALL),
 percentiles AS (
     SELECT model, percent, scores[floor(spot)::BIGINT + 1] AS below,
            below + (spot - floor(spot)) * (scores[ceil(spot)::BIGINT + 1] - below) AS value
@@ -142,10 +150,12 @@ triggers AS (
           FROM classifier_scores))"""
 
 
-TUNED_TRIGGERS = f"""{CLASSIFIED}, {probability_sweep()}, {triggers(best_f1("probability_sweep"), "0.05", "'best_f1'")}"""
+TUNED_TRIGGERS = f"""{CLASSIFIED}, {probability_sweep()},
+{triggers(best_f1("probability_sweep"), "0.05", "'best_f1'")}"""
 
 LATEST_ALERTS = """latest AS (
-    SELECT * FROM alert_feed QUALIFY row_number() OVER (PARTITION BY run_id, row_index ORDER BY exported_at DESC) = 1)"""
+    SELECT * FROM alert_feed
+    QUALIFY row_number() OVER (PARTITION BY run_id, row_index ORDER BY exported_at DESC) = 1)"""
 
 TOP_LISTS = f"""{DETECTED},
 top AS (

@@ -5,16 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from rotorwatch.operators import alerts, feedback, monitoring, policies
 from rotorwatch.operators.scores import attach_readings, long_scores
 from rotorwatch.operators.sites import with_site
-from rotorwatch.operators.sweeps import probability_sweep, score_sweep
 from rotorwatch.operators.thresholds import tuned_cutoffs
 from rotorwatch.plans import stores
 from rotorwatch.queries.inputs import (
     PRECISION_FLOOR,
     RUN_TIME,
+    all_sweeps,
     classifier_scores,
     detector_scores,
     output_folder,
-    stored_detector_scores,
 )
 from rotorwatch.sources.tables import read_table
 
@@ -46,8 +45,7 @@ def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def detector_classifier_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the four models agree at their best-F1 thresholds, and which failures only the detectors catch."""
     scores, log = read_table(spark, data_dir, "classifier_scores"), read_table(spark, data_dir, "detector_scores")
-    sweep = probability_sweep(long_scores(scores)).unionByName(score_sweep(stored_detector_scores(spark, data_dir)))
-    return monitoring.model_overlap(scores, log, tuned_cutoffs(sweep))
+    return monitoring.model_overlap(scores, log, tuned_cutoffs(all_sweeps(spark, data_dir)))
 
 
 def alert_inspection_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,8 @@ faults AS (SELECT DISTINCT inspection_id, turbine_id, inspected_at FROM inspecti
 SELECT *, (epoch_us(inspected_at) - epoch_us(first_warning_at)) / 3600e6 AS lead_hours
 FROM (SELECT faults.*, count(read_at) AS warnings, min(read_at) AS first_warning_at
       FROM faults LEFT JOIN (FROM triggers WHERE triggered_by IS NOT NULL) AS fired
-        ON fired.turbine_id = faults.turbine_id AND read_at >= inspected_at - INTERVAL 72 HOUR AND read_at < inspected_at
+        ON fired.turbine_id = faults.turbine_id
+       AND read_at >= inspected_at - INTERVAL 72 HOUR AND read_at < inspected_at
       GROUP BY ALL)"""
 
 POLICY_HISTORY_REPLAY = f"""WITH {CLASSIFIED}, {POLICY_ENTRIES}

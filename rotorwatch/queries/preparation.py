@@ -14,6 +14,13 @@ from rotorwatch.workspace import materialize
 log = logging.getLogger(__name__)
 
 
+def readings_in_delivery_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new ``row_index`` for the readings, from 0 and without gaps in order of delivery, beside their old one."""
+    readings = read_table(spark, data_dir, "readings")
+    delivered = readings.selectExpr("row_index AS source_row", "turbine_id", "read_at", "received_at")
+    return prepare.with_row_index(delivered, ["received_at", "source_row"]).select("row_index", *delivered.columns)
+
+
 def binarize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's raw label beside the 0/1 target made from it."""
     labelled = prepare.binarize_label(read_table(spark, data_dir, "readings"))
@@ -55,6 +62,12 @@ def stratified_split(spark: SparkSession, data_dir: str, test_size: float = 0.2,
     return split.stratified_split(materialize(usable.select(*READING)), test_size, seed)
 
 
+def normal_training_rows(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    """What the anomaly detectors learn from: the train rows that need no maintenance, before any rebalancing."""
+    train = split.train_rows(split.stratified_split(usable_examples(spark, data_dir), test_size, seed))
+    return prepare.normal_rows(train).select("row_index", "turbine_id", "features")
+
+
 def minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most similar readings of its class for each reading of the rarer class."""
     return neighbors.minority_neighbors(usable_examples(spark, data_dir))

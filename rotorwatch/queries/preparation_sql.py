@@ -5,7 +5,12 @@ from rotorwatch.queries.inputs_sql import EXAMPLES, areas, count_of, finite
 
 _VALUES = f"""{EXAMPLES},
 sensor_values AS (
-    SELECT turbine_id, true_label, usable, unnest({list(SENSORS)}) AS sensor, unnest(features) AS score FROM examples)"""
+    SELECT turbine_id, true_label, usable, unnest({list(SENSORS)}) AS sensor, unnest(features) AS score
+    FROM examples)"""
+
+READINGS_IN_DELIVERY_ORDER = """
+SELECT row_number() OVER (ORDER BY received_at, source_row) - 1 AS row_index, *
+FROM (SELECT row_index AS source_row, turbine_id, read_at, received_at FROM readings)"""
 
 BINARIZE_LABELS = f"WITH {EXAMPLES} SELECT row_index, maintenance_label, true_label FROM examples"
 
@@ -32,9 +37,8 @@ classes AS (
     FROM (SELECT unnest([0, 1]) AS true_label) LEFT JOIN examples USING (true_label) GROUP BY true_label),
 sizes AS (SELECT *, greatest(sum(kept) OVER (), 1) AS n, (sum(kept) OVER () + 4) // 5 AS t FROM classes),
 quotas AS (
-    SELECT *, t * kept // n
-              + (row_number() OVER (ORDER BY t * kept % n DESC, true_label) <= t - sum(t * kept // n) OVER ())::INT AS test
-    FROM sizes),
+    SELECT *, t * kept // n + (row_number() OVER (ORDER BY t * kept % n DESC, true_label) <= leftover)::INT AS test
+    FROM (SELECT *, t - sum(t * kept // n) OVER () AS leftover FROM sizes)),
 stages AS (SELECT *, kept - test AS train, if(kept > test, max(kept - test) OVER (), 0) AS resampled FROM quotas)
 SELECT unnest(['full', 'usable', 'train', 'test', 'resampled']) AS stage, true_label,
        unnest([loaded, kept, train, test, resampled])::BIGINT AS row_count

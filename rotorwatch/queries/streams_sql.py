@@ -4,7 +4,9 @@ from rotorwatch.queries import files_sql
 from rotorwatch.queries import inputs_sql as sql
 from rotorwatch.queries.inputs_sql import count_of
 
-_AT_ONE_HALF = sql.triggers("(SELECT unnest(['RandomForest', 'GBDT']) AS model, 5e-1 AS threshold, 'default' AS policy)")
+_AT_ONE_HALF = sql.triggers(
+    "(SELECT unnest(['RandomForest', 'GBDT']) AS model, 5e-1 AS threshold, 'default' AS policy)"
+)
 
 STREAM_READING_FILES = files_sql.TYPED_READINGS
 

@@ -42,7 +42,9 @@ def boosted_tree_scores(spark: SparkSession, data_dir: str, preset: str = DEFAUL
     return scored.select(*READING, "split", "prob_gbdt").withMetadata("prob_gbdt", {"preset": str(preset)})
 
 
-def top_feature_importances(spark: SparkSession, data_dir: str, options: TrainingOptions = DEFAULT_OPTIONS) -> DataFrame:
+def top_feature_importances(
+    spark: SparkSession, data_dir: str, options: TrainingOptions = DEFAULT_OPTIONS
+) -> DataFrame:
     """The fifteen sensors that drive each classifier most."""
     dataset = Dataset.prepare(spark, _readings(data_dir), options)
     return Classifiers.fit(dataset).top_features(dataset.sensors)

@@ -10,6 +10,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # No stream drops late rows, so their state keeps growing and belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A training run has hundreds of stages, many alike; the default cache would have them compiled again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs more than planning most of these queries.
@@ -20,7 +25,7 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None, memory: str | None = None
 ) -> SparkSession:
-    """Start or join a session. ``master`` and the JVM's ``memory`` are for runs that ``spark-submit`` does not start."""
+    """Start or join a session. ``master`` and the JVM's ``memory`` are for runs without ``spark-submit``."""
     builder = SparkSession.builder.appName("rotorwatch").config(map={**SETTINGS, **(settings or {})})
     if memory:
         builder = builder.config("spark.driver.memory", memory)

@@ -28,7 +28,8 @@ def fields(line: ColumnOrName) -> Column:
 
     def unquoted(field: Column) -> Column:
         inside = F.replace(F.regexp_extract(field, _QUOTED_START, 1), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), F.concat(inside, F.regexp_replace(field, _QUOTED_START, ""))).otherwise(field)
+        after = F.regexp_replace(field, _QUOTED_START, "")
+        return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
     raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
     return F.when(as_column(line).contains('"'), F.transform(raw, unquoted)).otherwise(F.split(line, ","))
@@ -40,6 +41,10 @@ def field_count(line: ColumnOrName) -> Column:
     return F.when(as_column(line).contains('"'), matches).otherwise(commas + 1)
 
 
+def leaves_quote_open(line: ColumnOrName) -> Column:
+    return as_column(line).contains('"') & ~as_column(line).rlike(_ALL_QUOTES_CLOSE)
+
+
 def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row.
 
@@ -59,7 +64,7 @@ def split_files(files: DataFrame) -> DataFrame:
     split = with_computed(split, "header", fields(F.get("lines", 0)))
     problem = (
         F.when(F.size("lines") == 0, "the file is empty")
-        .when(~F.element_at("lines", -1).rlike(_ALL_QUOTES_CLOSE), "a quote never closes")
+        .when(leaves_quote_open(F.element_at("lines", -1)), "a quote never closes")
         .when(F.exists("lines", lambda line: field_count(line) > F.size("header")), "a record has too many fields")
     )
     records = F.expr("slice(lines, 2, size(lines))")

@@ -6,12 +6,14 @@ Readers also take a single file. In CSV headers the turbine id is spelled ``Turb
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rotorwatch.functions.numbers import quoted
 from rotorwatch.names import ID_HEADER, LABEL_HEADER
 from rotorwatch.sources import filesystem
+from rotorwatch.sources.csv_text import leaves_quote_open
 from rotorwatch.sources.tables import is_parquet, read_parquet
 
 # RFC 4180 quoting, and nothing trimmed or shortened. Spark's defaults lose spaces and microseconds.
@@ -28,9 +30,10 @@ _WRITING = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
-_BYTE_ORDER_MARK = "﻿"
 _TABLE_CONTENTS = "{part-*,_*,.*,*=*}"
 
+LARGE_FILE_BYTES = 256 << 20
+
 ALERT_TYPES = {
     "run_id": "bigint",
     "row_index": "bigint",
@@ -69,29 +72,35 @@ def write_table(df: DataFrame, folder: str, name: str, file_format: str = "csv",
     return path
 
 
-def csv_reader(spark: SparkSession, multiline: bool = True) -> DataFrameReader:
-    """A reader for the shared dialect. Only without ``multiline`` cells can one large file be read by many tasks."""
-    return spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
+def scan_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
+    """Scan files that share one header.
+
+    Spark can share one file among tasks only if no cell holds a line break. Where there are large files, a quick
+    pass over the lines finds out whether any does.
+    """
+    lines = spark.read.text(filesystem.literal_path(path))
+    all_small = lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty()
+    whole_files = all_small or not lines.where(leaves_quote_open("value")).isEmpty()
+    reader = spark.read.schema(schema).options(**_DIALECT, **options, multiLine=whole_files, enforceSchema=False)
+    return reader.csv(filesystem.literal_path(path))
 
 
 def csv_schema(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> StructType:
     """The header's columns, as text unless ``types`` says otherwise."""
-    names = csv_reader(spark).csv(filesystem.literal_path(path)).columns
-    declared = [f"{quoted(name)} {(types or {}).get(name.lstrip(_BYTE_ORDER_MARK), 'string')}" for name in names]
+    names = spark.read.csv(filesystem.literal_path(path), **_DIALECT).columns
+    declared = [f"{quoted(name)} {(types or {}).get(name, 'string')}" for name in names]
     return StructType.fromDDL(", ".join(declared)) if declared else StructType()
 
 
 def with_table_names(df: DataFrame) -> DataFrame:
     """Rename the columns whose spelling in files differs from that in tables."""
-    names = [name.lstrip(_BYTE_ORDER_MARK) for name in df.columns]
-    return df.toDF(*(name.lower() if name in (ID_HEADER, LABEL_HEADER) else name for name in names))
+    return df.toDF(*(name.lower() if name in (ID_HEADER, LABEL_HEADER) else name for name in df.columns))
 
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
     """Read a header CSV file or folder. Empty cells are null; a cell that does not fit its type is an error."""
     filesystem.require(spark, path, "table")
-    reader = csv_reader(spark).schema(csv_schema(spark, path, types)).option("mode", "FAILFAST")
-    return with_table_names(reader.csv(filesystem.literal_path(path)))
+    return with_table_names(scan_csv(spark, path, csv_schema(spark, path, types), mode="FAILFAST"))
 
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:

@@ -11,18 +11,18 @@ from rotorwatch.operators.prepare import LABEL, with_row_index
 from rotorwatch.parallel import spread
 from rotorwatch.sources import filesystem
 from rotorwatch.sources.csv_text import field_count
-from rotorwatch.sources.files import csv_reader, csv_schema, with_table_names
+from rotorwatch.sources.files import csv_schema, scan_csv, with_table_names
 from rotorwatch.sources.tables import is_parquet, read_parquet
 
 _ODD_RECORD, _POSITION = "_odd_record", "_position"
 
 
-def read_readings(spark: SparkSession, path: str, labelled: bool = True, multiline: bool = True) -> DataFrame:
+def read_readings(spark: SparkSession, path: str, labelled: bool = True) -> DataFrame:
     """Read readings and number them by file and position, unless they bring a unique ``row_index`` of their own.
 
     CSV files must share one header. A column's type is judged by all of its cells, and missing marks such as ``NA``
-    do not turn a numeric column into text. Pass ``multiline=False`` for huge files without line breaks in cells.
-    Raises ``FileNotFoundError`` for a missing path and, if ``labelled``, ``ValueError`` for a missing label column.
+    do not turn a numeric column into text. Raises ``FileNotFoundError`` for a missing path and, if ``labelled``,
+    ``ValueError`` for a missing label column.
     """
     filesystem.require(spark, path, "readings")
     if is_parquet(spark, path):
@@ -30,8 +30,7 @@ def read_readings(spark: SparkSession, path: str, labelled: bool = True, multili
         _check_label(table, path, labelled)
         return with_table_names(table if "row_index" in table.columns else _number_by_file(table, "row_index"))
     schema = csv_schema(spark, path).add(_ODD_RECORD, "string")
-    reader = csv_reader(spark, multiline).schema(schema).option("columnNameOfCorruptRecord", _ODD_RECORD)
-    texts = reader.csv(filesystem.literal_path(path))
+    texts = scan_csv(spark, path, schema, columnNameOfCorruptRecord=_ODD_RECORD)
     _check_label(texts, path, labelled)
     return _typed(with_table_names(_number_by_file(texts, _POSITION)), path)
 

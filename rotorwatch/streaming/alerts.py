@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from rotorwatch.names import DEFAULT_SITE
 from rotorwatch.operators.alerts import ALERT_KEY, Cutoffs, union_alerts
 from rotorwatch.operators.episodes import EPISODE_GAP, alert_spans, merge_spans
-from rotorwatch.operators.messages import alert_messages, with_text_id
-from rotorwatch.sources.stored import KeyedTable
+from rotorwatch.operators.messages import alert_messages, firing_models, with_text_id
+from rotorwatch.sources.stored import KeyedTable, StoredTable
 from rotorwatch.streaming.runner import StreamingJob, start_appending, start_batches
 
 
@@ -18,6 +18,17 @@ def raise_alerts(scores: DataFrame, cutoffs: Cutoffs, folder: str, interval: str
     return start_appending(union_alerts(scores, cutoffs), folder, "alerts", interval)
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives. The result must be written in update mode.
+
+    ``dropDuplicates`` would shuffle all copies of a row to one task, while an aggregate merges them beforehand. In a
+    stream the current time is that of the batch, and a replayed batch keeps it.
+    """
+    arrivals = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    sightings = arrivals.agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
+    return sightings.where("_is_new").drop("_is_new")
+
+
 def fill_outbox(
     alerts: DataFrame,
     folder: str,
@@ -29,10 +40,10 @@ def fill_outbox(
 
     Texts are compared without their time, so a restart under a new clock does not queue a repeated alert again.
     """
-    undated = alert_messages(alerts, site_name, datetime.min).withColumn("wording", F.unhex(F.sha2("message", 256)))
-    fresh = with_text_id(undated).drop("message").dropDuplicates([*ALERT_KEY, "turbine_id", "wording"])
-    messages = alert_messages(fresh, site_name, generated_at).select(*ALERT_KEY, "turbine_id", "message")
-    return start_appending(messages, folder, "outbox", interval)
+    said = with_text_id(alerts).select(*ALERT_KEY, "turbine_id", firing_models(alerts).alias("triggered_by"))
+    messages = alert_messages(first_sightings(said), site_name, generated_at).drop("triggered_by")
+    outbox = StoredTable(alerts.sparkSession, f"{folder}/outbox", messages.schema)
+    return StreamingJob(start_batches(messages, "update", outbox.append, folder, interval), outbox.read)
 
 
 def track_episodes(
@@ -43,7 +54,7 @@ def track_episodes(
     Session windows would need a watermark and take a busy turbine's alerts in one task. Instead each batch is reduced
     to spans, which are merged with the stored episodes of just the turbines that it touches.
     """
-    alerts = feed.select(*ALERT_KEY, "turbine_id", "read_at").dropna(subset=["turbine_id", "read_at"]).dropDuplicates()
+    alerts = first_sightings(feed.select(*ALERT_KEY, "turbine_id", "read_at").dropna(subset=["turbine_id", "read_at"]))
     episodes = KeyedTable(feed.sparkSession, f"{folder}/episodes", alert_spans(alerts, gap).schema, ["turbine_id"])
 
     def extend(arrived: DataFrame, batch: int) -> None:
@@ -54,4 +65,4 @@ def track_episodes(
         finally:
             spans.unpersist()
 
-    return StreamingJob(start_batches(alerts, "append", extend, folder, interval), episodes.read)
+    return StreamingJob(start_batches(alerts, "update", extend, folder, interval), episodes.read)

@@ -28,7 +28,7 @@ def _start(writer: DataStreamWriter, folder: str, interval: str | None) -> Strea
 def start_batches(
     stream: DataFrame, mode: str, apply: Callable[[DataFrame, int], None], folder: str, interval: str | None
 ) -> StreamingQuery:
-    """Call ``apply(rows, batch number)`` per micro-batch, every ``interval`` or until caught up. It must bear replays."""
+    """Call ``apply(rows, batch number)`` per batch, every ``interval`` or until caught up. It must bear replays."""
     return _start(stream.writeStream.outputMode(mode).foreachBatch(apply), folder, interval)
 
 

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from rotorwatch.names import SENSORS
 from rotorwatch.operators.reports import SECTIONS
@@ -16,8 +17,8 @@ _TYPES |= {"time": pa.timestamp("us"), "boolean": pa.bool_()}
 _SENSOR_COLUMNS = ", ".join(f"{name} {'double' if n < 16 else 'bigint'}" for n, name in enumerate(SENSORS))
 
 SCHEMAS = {
-    "readings": f"row_index bigint, turbine_id string, read_at time, {_SENSOR_COLUMNS}, curtailed boolean, "
-    "note string, maintenance_label string",
+    "readings": f"row_index bigint, turbine_id string, read_at time, received_at time, {_SENSOR_COLUMNS}, "
+    "curtailed boolean, note string, maintenance_label string",
     "csv_uploads": "upload_id bigint, file_name string, content string",
     "classifier_scores": "row_index bigint, turbine_id string, read_at time, true_label int, prob_rf double, "
     "prob_gbdt double",
@@ -32,8 +33,10 @@ SCHEMAS = {
 }
 
 NOT_FINITE = [None, math.nan, math.inf, -math.inf]
+SITES = ['Big, "North"', "風丘/1", "風谷/1", None, "Wind Farm", ""]
 TURBINE_IDS = ["T0"] * 5 + ["T1", "T2", "T3", "T4", "T5", "t1", " T1", "", "NA", "unlisted", None]
-LABELS = ["0"] * 30 + ["1", "2", ".5", " 1", "+1", "1e0", "1.", "inf", "-inf", "-1", "NaN", "1d", "0x1", "１", "", None]
+LABELS = ["0"] * 30 + ["1", "2", ".5", " 1", "+1", "1e0", "1.", "inf"]
+LABELS += ["-inf", "-1", "NaN", "1d", "0x1", "１", "", None]
 ODD_TEXTS = ["RF", "GBDT", "RF,GBDT", " padded ", '"', '""', 'a,"b"', "two\nlines", "cr\r\nlf", "lone\rcr", "end\r"]
 ODD_TEXTS += ["back\\slash\\", '\\"', "#hash", "null", "NA", "100%s", "点検 ✔", " ", "\t", "\n", "", None]
 
@@ -42,10 +45,10 @@ ODD_FILES = [
     None,
     "",
     " \r\n\n",
-    "﻿",
+    "\ufeff",
     "Maintenance_Label",
     "Maintenance_Label\n1\n\n0\n\"\"\n",
-    "﻿\"Turbine_ID\",oil_temp,Maintenance_Label\r\n7,1.5,1\r\n\r\n8,NA,0",
+    "\ufeff\"Turbine_ID\",oil_temp,Maintenance_Label\r\n7,1.5,1\r\n\r\n8,NA,0",
     "\n\nTurbine_ID,Maintenance_Label,oil_temp,oil_temp,Maintenance_Label\nNA,2,1,9,0\n T1 ,yes,inf\nT2\n,,\n",
     'note,Maintenance_Label,humidity\n"a,\n\n""b""\r\n",1," 5 "\n5" pipe,1d,1e999\n"x"y,"1,0",-.5\n',
     'Maintenance_Label,note\n1,"never closed\n0,fine\n',
@@ -83,6 +86,10 @@ def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
+def spark_table(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name].replace(" time", " timestamp_ntz"))
+
+
 def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
     """Rows with nulls, repeats, one dominant turbine, and scores and times that often tie or hit a boundary."""
     draw = random.Random(seed)
@@ -105,6 +112,10 @@ def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
         values = [sometimes_broken(pick([-0.0, 0.0, 1.0, 2.5]), 0.01) for _ in range(15)]
         return [*values, 50.0, pick([0, 1, 2] * 9 + [None]), pick([0, 1])]
 
+    def reading(row: int) -> tuple:
+        identity = 7 * row - 20, pick(TURBINE_IDS), moment(), datetime(2025, 3, 12, row % 3)
+        return *identity, *sensors(), pick([True, False]), pick(ODD_TEXTS), pick(LABELS)
+
     def scores(row: int) -> tuple:
         forest = sometimes_broken(min(20, draw.randrange(14) + 7 * labels[row]) / 20)
         return 3 * row - 5, pick(TURBINE_IDS), moment(), labels[row], forest, sometimes_broken(draw.random())
@@ -112,19 +123,19 @@ def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
     def alert(run: int, row: int, export: int) -> tuple:
         numbers = [pick([0, 1, None]), sometimes_broken(draw.random()), pick([5e-324, 1e300, -0.0, 0.1 + 0.2])]
         triggers, cutoffs = [pick([0, 1, 2, None]), pick([0, 0, 1, None])], [0.45, sometimes_broken(0.5)]
-        texts, exported = draw.choices(ODD_TEXTS, k=3), datetime(2025, 3, 9, 2, 30) + timedelta(days=export, microseconds=row)
+        texts = draw.choices(ODD_TEXTS, k=3)
+        exported = datetime(2025, 3, 9, 2, 30) + timedelta(days=export, microseconds=row)
         return run, row, *numbers, *triggers, pick(TURBINE_IDS), texts[0], *cutoffs, *texts[1:], moment(), exported
 
     labels = [int(draw.random() < 0.25) for _ in range(420)]
     detectors = {"IsolationForest": lambda: round(draw.random(), 1), "OneClassSVM": lambda: round(draw.gauss(0, 3), 1)}
     file_names = [name for section in SECTIONS for name in section.file_names] + ["top_thresholds_anomaly_nb.csv"]
     models = ["RandomForest"] * 4 + ["GBDT"] * 4 + ["gbdt"]
-    changes = [(n, pick(models), moment(0.1), sometimes_broken(pick([0.3, 0.5, 0.7]), 0.2), pick(ODD_TEXTS)) for n in range(40)]
+    changes = [
+        (n, pick(models), moment(0.1), sometimes_broken(pick([0.3, 0.5, 0.7]), 0.2), pick(ODD_TEXTS)) for n in range(40)
+    ]
     return {
-        "readings": [
-            (7 * row - 20, pick(TURBINE_IDS), moment(), *sensors(), pick([True, False]), pick(ODD_TEXTS), pick(LABELS))
-            for row in range(400)
-        ],
+        "readings": [reading(row) for row in range(400)],
         "csv_uploads": [(11 * n - 30, "same.csv", text) for n, text in enumerate(ODD_FILES + ODD_FILES[6:9])][::-1],
         "classifier_scores": [scores(row) for row in range(400)],
         "detector_scores": repeated(
@@ -136,11 +147,18 @@ def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
             ]
         ),
         "alert_feed": repeated(
-            [alert(run, row, export) for run in range(3) for row in range(40) for export in draw.sample(range(5), pick([1, 1, 3]))]
+            [
+                alert(run, row, export)
+                for run in range(3)
+                for row in range(40)
+                for export in draw.sample(range(5), pick([1, 1, 3]))
+            ]
         ),
-        "result_files": [(run, name, pick(ODD_RESULTS)) for run in range(25) for name in file_names if draw.random() < 0.6]
-        + [(99, "notes.txt", "unrelated")],
-        "turbines": [("T0", 'Big, "North"'), ("T1", "風丘/1"), ("T2", "風谷/1"), ("T3", None), ("T4", "Wind Farm"), ("T5", "")],
+        "result_files": [
+            *((run, name, pick(ODD_RESULTS)) for run in range(25) for name in file_names if draw.random() < 0.6),
+            (99, "notes.txt", "unrelated"),
+        ],
+        "turbines": [(f"T{n}", site) for n, site in enumerate(SITES)],
         "inspections": repeated([(n, pick(TURBINE_IDS), moment(), pick([True, True, False, None])) for n in range(90)]),
         "policy_changes": repeated([*changes, (50, "GBDT", datetime(2025, 3, 10, 6), 0.9, "replaced")]),
     }
