@@ -5,13 +5,15 @@ import pytest
 
 from rotorwatch.operators.skew import BROADCAST_SETTING
 from rotorwatch.session import build_session
+from tests.fleet import write_awkward_fleet
 from tests.support import settings
 
 
 @pytest.fixture(scope="session")
 def spark():
+    # Each task gets two attempts, so that tests can make the first one fail.
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             # Clocks in this zone skip an hour within the tables' two weeks. No result may notice.
@@ -30,6 +32,11 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_fleet(tmp_path_factory) -> Path:
+    return write_awkward_fleet(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make small inputs take the paths of large ones: no optional broadcasts, and several ranges per sort."""

@@ -1,9 +1,10 @@
 """Helpers that the tests share."""
 
 import csv
+import io
 import math
 from collections.abc import Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -12,6 +13,12 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from rotorwatch.models.boosting import Boosting
+from rotorwatch.plans.options import TrainingOptions
+
+# For tests of how jobs handle their inputs and outputs. The quality of full-size models is tested on its own.
+SMALL_MODELS = TrainingOptions(forest_trees=20, boosting=Boosting(rounds=5, depth=3, rate=0.3), isolation_trees=20)
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]):
@@ -65,6 +72,13 @@ def _same(got, wanted) -> bool:
     return got == wanted
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """Sorted tuples of the given columns, or of all."""
     selected = df.select(*columns) if columns else df

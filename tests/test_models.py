@@ -1,6 +1,9 @@
 """The four models, against hand-worked cases, plain single-machine versions and held-out rows."""
 
 import math
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -20,7 +23,7 @@ from rotorwatch.models.trees import VALUE_SCALE, Trees
 from rotorwatch.operators.prepare import normal_rows
 from rotorwatch.operators.skew import BROADCAST_SETTING
 from rotorwatch.queries.inputs import usable_examples
-from tests.support import column_of, examples_frame, roc_area, rows_of, settings
+from tests.support import column_of, examples_frame, plan_of, roc_area, rows_of, settings
 
 
 def ring(rows: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +81,7 @@ def test_the_forest_learns_and_scores_the_same_by_broadcast_and_by_shuffle(spark
     forest.save(str(tmp_path / "forest"))
     with settings(spark, {BROADCAST_SETTING: "100000"}):
         shuffled = RandomForest.load(spark, str(tmp_path / "forest")).score(test.repartition(3))
-    assert "FlatMapCoGroupsInArrow" in shuffled._jdf.queryExecution().toString()
+    assert "FlatMapCoGroupsInArrow" in plan_of(shuffled)
     assert np.array_equal(column_of(shuffled, "prob_rf"), scores, equal_nan=True)
 
 
@@ -136,7 +139,8 @@ def test_importances_are_shares_and_models_without_them_are_skipped(forest, capl
 @pytest.mark.parametrize("learner", [LogisticRegression, LinearSVC, DecisionTreeRegressor])
 def test_any_model_gives_a_score_from_its_probability_margin_or_prediction(spark, learner):
     rows = examples_frame(spark, np.arange(40.0)[:, None], np.arange(40) >= 20)
-    estimator = learner(labelCol="true_label", **({"maxBins": 64} if learner is DecisionTreeRegressor else {"maxIter": 3}))
+    parameters = {"maxBins": 64} if learner is DecisionTreeRegressor else {"maxIter": 3}
+    estimator = learner(labelCol="true_label", **parameters)
     model = estimator.fit(rows.withColumn("features", array_to_vector("features")))
     scores = column_of(positive_score(model, rows), "score")
     assert 0 <= scores.min() < 0.1 and 0.9 < scores.max() <= 1 and (np.diff(scores) >= 0).all()
@@ -247,6 +251,16 @@ class TestDetectors:
             fit(examples_frame(spark, [[1.0]]).limit(0))
 
 
+def test_a_small_one_class_fit_finishes_in_a_process_that_has_just_started_spark(data_root):
+    script = f"""
+from rotorwatch.queries.training import one_class_svm_scores
+from rotorwatch.session import build_session
+
+one_class_svm_scores(build_session("local[2]"), {str(data_root / "sf0.001")!r})
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[1], check=True, timeout=120)
+
+
 def test_the_kernel_width_pools_all_values(spark):
     assert rows_of(rbf_gamma(examples_frame(spark, [[0, 4], [0, 4]]))) == [(2, 4.0, 0.125)]
     assert rows_of(rbf_gamma(examples_frame(spark, np.full((9, 3), 0.1)))) == [(9, 0.0, 1.0)]

@@ -14,7 +14,7 @@ from rotorwatch.operators.ordered import SortedRanges, number_rows, with_positio
 from rotorwatch.operators.policies import replay_policies
 from rotorwatch.operators.prepare import with_row_index
 from rotorwatch.operators.scores import long_scores
-from tests.fleet import arrow_table, awkward_rows
+from tests.fleet import awkward_rows, spark_table
 from tests.support import assert_same_rows, rows_of, settings
 
 
@@ -72,11 +72,12 @@ def test_a_lookup_too_large_to_broadcast_spreads_hot_and_null_keys(spark, as_if_
     assert all(count > 4 for key, count in tasks.collect() if key in ("hot", None))
 
 
-def test_the_broadcast_check_measures_texts_and_arrays(spark):
+def test_the_broadcast_check_measures_texts_arrays_and_structs(spark):
     with settings(spark, {skew.BROADCAST_SETTING: "10000"}):
         assert skew.fits_broadcast(spark.range(100))
         assert not skew.fits_broadcast(spark.range(100).selectExpr("repeat('x', 200)"))
         assert not skew.fits_broadcast(spark.range(100).selectExpr("array_repeat(id, 200)"))
+        assert not skew.fits_broadcast(spark.range(100).selectExpr("struct(id, repeat('x', 200))"))
 
 
 def test_a_sliced_cogroup_passes_every_row_once_in_bounded_calls(spark, uneven):
@@ -118,7 +119,7 @@ def test_as_of_join_equals_brute_force(spark, as_if_large, forward):
 
 def test_a_long_changelog_is_replayed_like_a_short_one(spark, as_if_large):
     rows = awkward_rows()
-    scores, changes = (spark.createDataFrame(arrow_table(n, rows[n])) for n in ("classifier_scores", "policy_changes"))
+    scores, changes = (spark_table(spark, name, rows[name]) for name in ("classifier_scores", "policy_changes"))
     scored = long_scores(scores, keep=["read_at"])
     short = replay_policies(scored, changes).collect()
     assert short

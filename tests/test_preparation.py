@@ -18,7 +18,8 @@ from rotorwatch.queries.inputs import usable_examples
 from tests.support import assert_same_rows, examples_frame, rows_of, sql_frame
 
 POSITIVE_LABELS = ["1", "2", "0.5", ".5", "5.", " 1", "2 ", "\t1\r\n", "+1", "01", "1e0", "1E-3", "inf", "+Infinity"]
-OTHER_LABELS = ["0", "-1", "-inf", "NaN", "yes", "True", "1d", "1f", "0x1p3", "1,0", "１", "1 1", " 1", "e1", "", None]
+OTHER_LABELS = ["0", "-1", "-inf", "NaN", "yes", "True", "1d", "1f", "0x1p3"]
+OTHER_LABELS += ["1,0", "１", "1 1", "\xa01", "e1", "", None]
 
 
 def test_only_numbers_above_zero_need_maintenance(spark):
@@ -152,10 +153,12 @@ def test_cells_are_bounded_and_their_map_places_points_the_same_way(spark):
 
 def test_approximate_neighbors_keep_their_promise_on_real_readings(spark, data_root):
     readings = usable_examples(spark, str(data_root / "sf0.01")).withColumn("true_label", F.lit(1))
-    exact, rough = (
-        np.array(rows_of(neighbors.nearest_neighbors(readings, tolerance=tolerance, cell_rows=256)))[:, 3].reshape(-1, 5)
-        for tolerance in (0.0, neighbors.APPROXIMATE)
-    )
+
+    def distances(tolerance: float) -> np.ndarray:
+        found = neighbors.nearest_neighbors(readings, tolerance=tolerance, cell_rows=256)
+        return np.array(rows_of(found))[:, 3].reshape(-1, 5)
+
+    exact, rough = distances(0.0), distances(neighbors.APPROXIMATE)
     assert (rough <= exact[:, -1:]).mean() >= 0.9
     assert (exact <= rough).all() and (rough <= exact * (1 + neighbors.APPROXIMATE)).all()
 

@@ -1,6 +1,9 @@
 """Every query whose result SQL can state, against DuckDB."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rotorwatch.queries import (
     alerting,
@@ -16,8 +19,8 @@ from rotorwatch.queries import (
     streams,
     streams_sql,
 )
-from tests.fleet import write_awkward_fleet, write_barren_fleet
-from tests.support import assert_matches_sql
+from tests.fleet import write_barren_fleet
+from tests.support import assert_matches_sql, plan_of
 
 MODULES = {
     alerting: alerting_sql,
@@ -35,9 +38,17 @@ CASES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def awkward_fleet(tmp_path_factory):
-    return write_awkward_fleet(tmp_path_factory.mktemp("awkward"))
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all tables that are written during a test, intermediate ones included."""
+    plans, create_writer = [], DataFrameWriter.__init__
+
+    def record(writer, df):
+        plans.append(plan_of(df))
+        create_writer(writer, df)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
 
 
 @pytest.fixture(scope="module")
@@ -46,9 +57,12 @@ def barren_fleet(tmp_path_factory):
 
 
 @pytest.mark.parametrize(("query", "statement"), CASES)
-def test_on_the_fleet_tables(spark, data_root, query, statement):
+def test_on_the_fleet_tables_without_cross_joins_or_row_wise_python(spark, data_root, written_plans, query, statement):
     data_dir = data_root / "sf0.01"
-    assert_matches_sql(query(spark, str(data_dir)), statement, data_dir)
+    result = query(spark, str(data_dir))
+    assert_matches_sql(result, statement, data_dir)
+    for plan in [*written_plans, plan_of(result)]:
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
 @pytest.mark.parametrize(("query", "statement"), CASES)
