@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rotorwatch.names import BOOSTED
 from rotorwatch.operators.scores import rescale
+from rotorwatch.sources import filesystem
 from rotorwatch.workspace import ensure_checkpoint_folder
 
 log = logging.getLogger(__name__)
@@ -73,7 +74,7 @@ class BoostedTrees:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "BoostedTrees":
-        return cls(spark, GBTClassificationModel.read().session(spark).load(folder))
+        return cls(spark, GBTClassificationModel.read().session(spark).load(filesystem.literal_path(folder)))
 
 
 def fit_boosted_trees(train: DataFrame, preset: str | Boosting = DEFAULT_PRESET, seed: int = 42) -> BoostedTrees:

@@ -2,8 +2,8 @@
 
 import json
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from rotorwatch.sources.files import write_table
 from rotorwatch.sources.tables import read_parquet
 from rotorwatch.workspace import materialize
 
-_MANIFEST = "models.json"
+_MANIFEST, _COMPLETE = "models.json", "_SUCCESS"
 _MODEL_TYPES = {"forest": RandomForest, "boosted": BoostedTrees, "isolation": IsolationForest, "one_class": OneClassSVM}
 
 
@@ -60,23 +60,26 @@ class Deployment:
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
-        return filesystem.exists(spark, f"{folder}/{_MANIFEST}")
+        return bool(_complete_versions(spark, folder))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the models to a new sub-folder, then point the manifest at it. A stop leaves the old in force."""
-        version = f"version-{uuid4().hex}"
+        """Add a new version to ``folder``. Until it is written whole, the one before it stays in force."""
+        version = f"{folder}/version-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
         models = vars(self.classifiers) | (vars(self.detectors) if self.detectors else {})
-        run_together(spark, [partial(model.save, f"{folder}/{version}/{name}") for name, model in models.items()])
+        run_together(spark, [partial(model.save, f"{version}/{name}") for name, model in models.items()])
         cutoffs = {model: cutoff._asdict() for model, cutoff in self.cutoffs.items()}
-        manifest = {"version": version, "models": list(models), "features": self.sensors, "cutoffs": cutoffs}
-        filesystem.write_text(spark, f"{folder}/{_MANIFEST}", json.dumps(manifest, indent=2))
+        manifest = {"models": list(models), "features": self.sensors, "cutoffs": cutoffs}
+        filesystem.write_text(spark, f"{version}/{_MANIFEST}", json.dumps(manifest, indent=2))
+        filesystem.write_text(spark, f"{version}/{_COMPLETE}", "")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Deployment":
-        filesystem.require(spark, f"{folder}/{_MANIFEST}", "saved models")
-        manifest = json.loads(filesystem.read_text(spark, f"{folder}/{_MANIFEST}"))
-        saved = f"{folder}/{manifest['version']}"
-        loads = [partial(_MODEL_TYPES[name].load, spark, f"{saved}/{name}") for name in manifest["models"]]
+        """Load the latest complete version in ``folder``."""
+        versions = _complete_versions(spark, folder)
+        if not versions:
+            raise FileNotFoundError(f"No saved models at {folder}")
+        manifest = json.loads(filesystem.read_text(spark, f"{versions[-1]}/{_MANIFEST}"))
+        loads = [partial(_MODEL_TYPES[name].load, spark, f"{versions[-1]}/{name}") for name in manifest["models"]]
         forest, boosted, *others = run_together(spark, loads)
         detectors = Detectors(*others) if others else None
         cutoffs = {model: Cutoff(**cutoff) for model, cutoff in manifest["cutoffs"].items()}
@@ -102,6 +105,10 @@ class Deployment:
         )
 
 
+def _complete_versions(spark: SparkSession, folder: str) -> list[str]:
+    return [marker.rpartition("/")[0] for marker in filesystem.matching(spark, folder, f"version-*/{_COMPLETE}")]
+
+
 def _with_usable(examples: DataFrame) -> DataFrame:
     return examples.withColumn("usable", flag(F.col("features").isNotNull()))
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from rotorwatch.functions.numbers import quoted
 from rotorwatch.names import ID_HEADER, LABEL_HEADER
 from rotorwatch.sources import filesystem
-from rotorwatch.sources.csv_text import leaves_quote_open
+from rotorwatch.sources.csv_text import fields, leaves_quote_open
 from rotorwatch.sources.tables import is_parquet, read_parquet
 
 # RFC 4180 quoting, and nothing trimmed or shortened. Spark's defaults lose spaces and microseconds.
@@ -72,24 +72,40 @@ def write_table(df: DataFrame, folder: str, name: str, file_format: str = "csv",
     return path
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """Scan files that share one header.
+def scan_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, odd_record: str | None = None
+) -> DataFrame:
+    """Scan files that share one header, as text unless ``types`` says otherwise.
 
-    Spark can share one file among tasks only if no cell holds a line break. Where there are large files, a quick
-    pass over the lines finds out whether any does.
+    A record that does not fit the header is an error, unless ``odd_record`` names a further column for its raw text.
     """
-    lines = spark.read.text(filesystem.literal_path(path))
-    all_small = lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty()
-    whole_files = all_small or not lines.where(leaves_quote_open("value")).isEmpty()
-    reader = spark.read.schema(schema).options(**_DIALECT, **options, multiLine=whole_files, enforceSchema=False)
-    return reader.csv(filesystem.literal_path(path))
-
-
-def csv_schema(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> StructType:
-    """The header's columns, as text unless ``types`` says otherwise."""
-    names = spark.read.csv(filesystem.literal_path(path), **_DIALECT).columns
-    declared = [f"{quoted(name)} {(types or {}).get(name, 'string')}" for name in names]
-    return StructType.fromDDL(", ".join(declared)) if declared else StructType()
+    lines = spark.read.text(filesystem.literal_path(path)).where(F.col("value").rlike(r"\S"))
+    (header,) = lines.select(fields("value")).first() or ([],)
+    names = _distinct_names(header)
+    columns = [f"{quoted(name)} {(types or {}).get(name, 'string')}" for name in names]
+    # Spark can check every file's header only against names that are unchanged.
+    options = {"multiLine": not _worth_splitting(lines), "enforceSchema": names != header, "mode": "FAILFAST"}
+    if odd_record:
+        columns.append(f"{odd_record} string")
+        options |= {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": odd_record}
+    schema = ", ".join(columns) or StructType()
+    return spark.read.csv(filesystem.literal_path(path), schema, **_DIALECT, **options)
+
+
+def _distinct_names(header: Sequence[str]) -> list[str]:
+    """Add its position to a name that is empty or, ignoring case, taken by an earlier column."""
+    folded = [name.lower() for name in header]
+    return [
+        name if name and folded.index(name.lower()) == position else f"{name or 'unnamed'}_{position}"
+        for position, name in enumerate(header)
+    ]
+
+
+def _worth_splitting(lines: DataFrame) -> bool:
+    """Whether there are large files to share among tasks, which Spark can do only if no cell holds a line break."""
+    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
+        return False
+    return lines.where(leaves_quote_open("value")).isEmpty()
 
 
 def with_table_names(df: DataFrame) -> DataFrame:
@@ -100,7 +116,7 @@ def with_table_names(df: DataFrame) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
     """Read a header CSV file or folder. Empty cells are null; a cell that does not fit its type is an error."""
     filesystem.require(spark, path, "table")
-    return with_table_names(scan_csv(spark, path, csv_schema(spark, path, types), mode="FAILFAST"))
+    return with_table_names(scan_csv(spark, path, types))
 
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:

@@ -11,7 +11,7 @@ from rotorwatch.operators.prepare import LABEL, with_row_index
 from rotorwatch.parallel import spread
 from rotorwatch.sources import filesystem
 from rotorwatch.sources.csv_text import field_count
-from rotorwatch.sources.files import csv_schema, scan_csv, with_table_names
+from rotorwatch.sources.files import scan_csv, with_table_names
 from rotorwatch.sources.tables import is_parquet, read_parquet
 
 _ODD_RECORD, _POSITION = "_odd_record", "_position"
@@ -29,8 +29,7 @@ def read_readings(spark: SparkSession, path: str, labelled: bool = True) -> Data
         table = read_parquet(spark, path)
         _check_label(table, path, labelled)
         return with_table_names(table if "row_index" in table.columns else _number_by_file(table, "row_index"))
-    schema = csv_schema(spark, path).add(_ODD_RECORD, "string")
-    texts = scan_csv(spark, path, schema, columnNameOfCorruptRecord=_ODD_RECORD)
+    texts = scan_csv(spark, path, odd_record=_ODD_RECORD)
     _check_label(texts, path, labelled)
     return _typed(with_table_names(_number_by_file(texts, _POSITION)), path)
 

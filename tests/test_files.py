@@ -54,6 +54,19 @@ def test_readings_get_their_types_from_all_cells_and_their_index_from_file_order
     ]
 
 
+def test_unnamed_and_repeated_columns_are_kept_apart(spark, tmp_path):
+    path = write_file(tmp_path / "odd.csv", ",a,A,Maintenance_Label,Maintenance_Label\n5,6,7,1,0\n")
+    (reading,) = read_readings(spark, path).drop("row_index").collect()
+    assert reading.asDict() == {"unnamed_0": 5, "a": 6, "A_2": 7, "maintenance_label": 1, "Maintenance_Label_4": 0}
+
+
+def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
+    write_file(tmp_path / "a.csv", "oil_temp,Maintenance_Label\n60,0\n")
+    write_file(tmp_path / "b.csv", "Maintenance_Label,oil_temp\n0,60\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_readings(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize(("note", "many_tasks"), [("a, b", True), ("a\nb", False)])
 def test_a_large_file_is_shared_among_tasks_unless_cells_span_lines(spark, tmp_path, monkeypatch, note, many_tasks):
     monkeypatch.setattr(files, "LARGE_FILE_BYTES", 1000)
@@ -116,8 +129,9 @@ def test_no_alerts_make_an_empty_message_file(spark, tmp_path):
 def test_messages_need_their_input_and_its_turbine_id(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No alerts"):
         export_messages(spark, str(tmp_path / "absent"), str(tmp_path))
-    with pytest.raises(ValueError, match="no Turbine_ID column"):
-        export_messages(spark, write_file(tmp_path / "alerts.csv", "row_index\n1\n"), str(tmp_path))
+    for text in ("row_index\n1\n", ""):
+        with pytest.raises(ValueError, match="no Turbine_ID column"):
+            export_messages(spark, write_file(tmp_path / "alerts.csv", text), str(tmp_path))
 
 
 def test_every_site_gets_a_folder_with_its_own_messages(spark, awkward_fleet, tmp_path):

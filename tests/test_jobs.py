@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -136,10 +137,11 @@ def test_a_run_accounts_for_every_reading_and_reports_its_figures(spark, trained
 
 def test_saved_models_score_as_the_originals_and_alert_on_uploads(spark, trained, fleet, command, tmp_path):
     _, supervised, anomaly = trained
-    models = str(tmp_path / "models")
+    models = str(tmp_path / "models [v2]")
     with pytest.raises(FileNotFoundError, match="No saved models"):
         Deployment.load(spark, models)
     Deployment.of(supervised, anomaly.detectors).save(spark, models)
+    Path(models, "version-9999-stopped-halfway").mkdir()
     loaded = Deployment.load(spark, models)
     assert (loaded.sensors, loaded.cutoffs) == (list(SENSORS), supervised.cutoffs)
     for reloaded, run in ((loaded.classifiers, supervised), (loaded.detectors, anomaly)):
