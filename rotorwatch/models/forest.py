@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.draws import generator
+from rotorwatch.functions.numbers import ratio
 from rotorwatch.functions.vectors import group_key, schema_with, score_vectors, to_matrix, with_group_key
 from rotorwatch.models.gini import BRANCH_COLUMNS, axes_per_split, grow_trees, purity
 from rotorwatch.models.trees import NODE_TYPES, VALUE_SCALE, Trees
@@ -33,7 +34,9 @@ from rotorwatch.sources import filesystem
 from rotorwatch.workspace import materialize
 
 FOREST_TREES = 400
-TREES_PER_TRUNK = 50
+# Trees on one trunk share their upper splits, so even a small forest needs several trunks to be diverse.
+MIN_TRUNKS = 8
+MAX_TREES_PER_TRUNK = 50
 CELL_ROWS = 8192
 SCORED_PER_SLICE = 200_000
 
@@ -62,25 +65,27 @@ class RandomForest:
 
     def gains(self) -> DataFrame:
         """The Gini improvement made by all splits on each feature: ``by, axis, gain``."""
-        trunk = list(self.trunks.by)
         gains = self.branches.select(*self.by, F.posexplode("gains").alias("axis", "gain"))
-        weights = [F.sum(name).alias(name) for name in ("weight", "positive_weight")]
-        purity_of = "coalesce(try_divide(pow({}, 2), {}), 0)".format
+        region, region_gains = [*self.trunks.by, "region"], self._region_gains()
+        for halvings in self.trunks.passes:
+            axes = halvings.select(*self.trunks.by, "cell", F.posexplode("axes").alias("node", "axis"))
+            axes = axes.withColumn("region", F.expr("concat(cell, substring(bin(node + 1), 2))"))
+            gains = gains.unionByName(region_gains.join(axes, region).select(*self.by, "axis", "gain"))
+        return gains.groupBy(*self.by, "axis").agg(F.sum("gain").alias("gain"))
+
+    def _region_gains(self) -> DataFrame:
+        """What each tree gains where its trunk halves a ``region``, from the bootstrap weights of the cells below."""
+        tree = [*self.trunks.by, "tree"]
         halves = (
             self.branches.where("cell != ''")
             .withColumn("depth", F.expr("explode(sequence(1, length(cell)))"))
-            .groupBy(*trunk, F.expr("left(cell, depth) AS half"))
-            .agg(*weights)
-        )
-        gain = f"sum({purity_of('positive_weight', 'weight')}) - {purity_of('sum(positive_weight)', 'sum(weight)')}"
-        regions = halves.groupBy(*trunk, F.expr("left(half, length(half) - 1) AS region")).agg(
-            F.expr(f"greatest({gain}, 0) AS gain")
+            .groupBy(*tree, F.expr("left(cell, depth) AS half"))
+            .agg(F.sum("weight").alias("weight"), F.sum("positive_weight").alias("positive"))
         )
-        for halvings in self.trunks.passes:
-            axes = halvings.select(*trunk, "cell", F.posexplode("axes").alias("node", "axis"))
-            axes = axes.withColumn("region", F.expr("concat(cell, substring(bin(node + 1), 2))"))
-            gains = gains.unionByName(regions.join(axes, [*trunk, "region"]).select(*self.by, "axis", "gain"))
-        return gains.groupBy(*self.by, "axis").agg(F.sum("gain").alias("gain"))
+        purity_after = F.sum(ratio(F.col("positive") ** 2, "weight"))
+        purity_before = ratio(F.sum("positive") ** 2, F.sum("weight"))
+        regions = halves.groupBy(*tree, F.expr("left(half, length(half) - 1) AS region"))
+        return regions.agg(F.greatest(purity_after - purity_before, F.lit(0.0)).alias("gain"))
 
     def _nodes(self) -> DataFrame:
         return self.branches.select(*self.trunks.by, "cell", *NODE_TYPES)
@@ -90,7 +95,7 @@ class RandomForest:
             votes = Trees.from_arrow(branches).total(to_matrix(visitors["features"]))
             return visitors.select(key).append_column("_votes", pa.array(votes))
 
-        points = rows.select(*key, *self.by, "features").where("features IS NOT NULL")
+        points = rows.where("features IS NOT NULL").select(*key, *self.by, _single_precision())
         visitors = self.trunks.assign(_on_every_trunk(points, self.num_trees))
         cell, schema = [*self.trunks.by, "cell"], schema_with(rows, key, "_votes bigint")
         votes = sliced_cogroup(visitors, self._nodes(), cell, key, SCORED_PER_SLICE, vote, schema)
@@ -113,7 +118,11 @@ class RandomForest:
         }
         shared = branches.sparkSession.sparkContext.broadcast((cells, halvings))
         trunks = range(_trunk_count(self.num_trees))
-        return score_vectors(lambda points: sum(_votes_below(*shared.value, trunk, "", points) for trunk in trunks))
+
+        def vote(points: np.ndarray) -> np.ndarray:
+            return sum(_votes_below(*shared.value, trunk, "", points.astype(np.float32)) for trunk in trunks)
+
+        return score_vectors(vote)
 
     def save(self, folder: str) -> None:
         self.branches.write.parquet(f"{folder}/branches")
@@ -140,7 +149,7 @@ def fit_random_forest(
     """
     if num_trees < 1:
         raise ValueError(f"A forest needs at least one tree, not {num_trees}.")
-    points = materialize(train.groupBy(*by, "features", "true_label").agg(F.count("*").alias("copies")))
+    points = materialize(train.groupBy(*by, _single_precision(), "true_label").agg(F.count("*").alias("copies")))
     trunks, placed = divide(_on_every_trunk(points, num_trees), [*by, "trunk"], cell_rows, _rate_by_purity, seed)
     keys = [*trunks.by, "cell"]
 
@@ -157,8 +166,13 @@ def fit_random_forest(
     return RandomForest(tuple(by), num_trees, trunks, branches)
 
 
+def _single_precision() -> Column:
+    """Trees only compare values, and seven digits halve the bytes that are shuffled once per trunk."""
+    return F.col("features").cast("array<float>").alias("features")
+
+
 def _trunk_count(num_trees: int) -> int:
-    return math.ceil(num_trees / TREES_PER_TRUNK)
+    return max(min(num_trees, MIN_TRUNKS), math.ceil(num_trees / MAX_TREES_PER_TRUNK))
 
 
 def _on_every_trunk(points: DataFrame, num_trees: int) -> DataFrame:
@@ -168,9 +182,11 @@ def _on_every_trunk(points: DataFrame, num_trees: int) -> DataFrame:
 def _rate_by_purity(
     points: np.ndarray, labels: np.ndarray, above: np.ndarray, random: np.random.Generator
 ) -> np.ndarray:
-    width = points.shape[1]
+    """Only a few random axes compete, drawn from those that can be halved."""
     rating = purity(above[labels == 1].sum(axis=0), above.sum(axis=0), labels.sum(), len(labels))
-    return np.where(random.permutation(width) < axes_per_split(width), rating, -np.inf)
+    passed_over = random.permutation(np.flatnonzero(rating >= 0))[axes_per_split(points.shape[1]) :]
+    rating[passed_over] = -np.inf
+    return rating
 
 
 def _votes_below(cells: dict, halvings: dict, trunk: int, region: str, points: np.ndarray) -> np.ndarray:

@@ -9,8 +9,8 @@ from rotorwatch.models.trees import TREE_COLUMNS, VALUE_SCALE, Trees
 
 BINS = 64
 
-# A tree, the bootstrap weight it was grown on, and the purity that its splits gained on each axis.
-BRANCH_COLUMNS = f"{TREE_COLUMNS}, weight double, positive_weight double, gains array<double>"
+# A tree, its number, the bootstrap weight it was grown on, and the purity that its splits gained on each axis.
+BRANCH_COLUMNS = f"{TREE_COLUMNS}, tree bigint, weight double, positive_weight double, gains array<double>"
 
 
 def axes_per_split(width: int) -> int:
@@ -62,7 +62,7 @@ def grow_trees(
     # A tree whose bootstrap missed every row of a tiny cell answers with the cell's overall share.
     share = np.where(weight > 0, positive / np.maximum(weight, 1), np.average(labels, weights=copies))
     gains = _gains(tree, axis, left_child, positive * share, (count, points.shape[1]))
-    facts = {"weight": weight[:count], "positive_weight": positive[:count], "gains": list(gains)}
+    facts = {"tree": tree[:count], "weight": weight[:count], "positive_weight": positive[:count], "gains": list(gains)}
     return _tree_by_tree(tree, axis, cut, left_child, share, count).to_arrow(**facts)
 
 

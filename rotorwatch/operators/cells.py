@@ -67,10 +67,13 @@ def divide(
     while True:
         sizes = estimated_sizes(placed, keys, ["features"], cell_rows).withColumnRenamed("count", "_rows")
         crowded = materialize(sizes.where(F.col("_rows") > 2 * cell_rows))
-        if crowded.isEmpty():
+        smallest = crowded.orderBy("_rows").first()
+        if not smallest:
             return CellMap(tuple(by), tuple(passes)), placed
-        sampled = uniform(seed, "cell sample", *keys, "features") * F.col("_rows") < SAMPLE_ROWS
-        sample = lookup(placed, crowded, keys, "inner").where(sampled)
+        draw = uniform(seed, f"cell sample {len(passes)}", *by, "features")
+        # Points that no cell would sample are dropped before they are routed.
+        eligible = placed.where(draw * smallest["_rows"] < SAMPLE_ROWS)
+        sample = lookup(eligible, crowded, keys, "inner").where(draw * F.col("_rows") < SAMPLE_ROWS)
         passes.append(materialize(sample.groupBy(*keys).applyInArrow(plan_halvings, schema)))
         placed = _descend(placed, passes[-1], keys)
 
@@ -104,8 +107,8 @@ def _halve(
         medians = np.minimum(np.quantile(values, 0.5, axis=0, method="lower"), below_top)
         varying = np.flatnonzero(np.isfinite(medians))
         if varying.size:
-            above = values[:, varying] > medians[varying]
-            best = np.argmax(rate_axes(values[:, varying], labels[rows], above, random))
-            axes[node], cuts[node] = varying[best], medians[varying[best]]
+            above = values > medians
+            best = varying[np.argmax(rate_axes(values, labels[rows], above, random)[varying])]
+            axes[node], cuts[node] = best, medians[best]
             regions[2 * node + 1], regions[2 * node + 2] = rows[~above[:, best]], rows[above[:, best]]
     return axes, cuts

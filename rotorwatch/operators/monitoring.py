@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotorwatch.functions.numbers import flag, ratio
+from rotorwatch.functions.numbers import edges_reached, flag, ratio
 from rotorwatch.names import CLASSIFIERS, DETECTORS
 from rotorwatch.operators.metrics import CONFUSION, apply_threshold, fires
 from rotorwatch.operators.prepare import sensor_values
@@ -57,6 +57,20 @@ def threshold_backtest(scored: DataFrame) -> DataFrame:
     return tuned.where("tuning_rows > 0").groupBy(*_MODEL_DAY).agg(best).select(*_MODEL_DAY, "outcome.*")
 
 
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Per model and band of probability that occurs: the mean probability, and the share that did need maintenance.
+
+    Classifiers that learn from rebalanced rows overstate the risk; this shows by how much.
+    """
+    edges = scored.withColumn("edges", F.lit([band / bands for band in range(1, bands)]))
+    band_start = (edges_reached("score", "edges", bands - 1) / bands).alias("band_start")
+    return edges.groupBy("model", band_start).agg(
+        F.count("*").alias("row_count"),
+        F.avg("score").alias("mean_probability"),
+        F.avg("true_label").alias("positive_share"),
+    )
+
+
 def model_overlap(classifier_scores: DataFrame, detector_log: DataFrame, cutoffs: Mapping[str, Cutoff]) -> DataFrame:
     """Readings and positives for each combination of the four models' triggers that occurs."""
     models = (*CLASSIFIERS, *DETECTORS)
@@ -80,3 +94,24 @@ def sensor_label_contrast(labelled: DataFrame, sensors: Sequence[str]) -> DataFr
     every_sensor = labelled.sparkSession.tvf.explode(F.lit(list(sensors))).toDF("sensor")
     contrast = every_sensor.join(F.broadcast(quality), "sensor", "left").fillna(0, ["positives", "negatives"])
     return contrast.select("sensor", "positives", "negatives", "positive_mean", "negative_mean", "roc_auc")
+
+
+def sensor_drift(baseline: DataFrame, recent: DataFrame, sensors: Sequence[str]) -> DataFrame:
+    """How far each sensor's finite ``recent`` values have moved from the ``baseline`` that the models learned from.
+
+    ``distance`` is the exact Kolmogorov-Smirnov statistic: the largest gap between the two shares of values that lie
+    at or above any one value. It is null if one side has no values, and a sensor with none at all has no row.
+    """
+    recent_values, baseline_values = (
+        sensor_values(side, sensors, [], "score").withColumn("true_label", F.lit(label))
+        for side, label in ((recent, 1), (baseline, 0))
+    )
+    points = Ranking(recent_values.unionByName(baseline_values), ["sensor"]).points()
+    figures = (
+        "sum(neg) AS baseline_values",
+        "sum(pos) AS recent_values",
+        "try_divide(sum(score * neg), sum(neg)) AS baseline_mean",
+        "try_divide(sum(score * pos), sum(pos)) AS recent_mean",
+        "max(abs(try_divide(tp, positives) - try_divide(fp, negatives))) AS distance",
+    )
+    return points.groupBy("sensor").agg(*map(F.expr, figures))

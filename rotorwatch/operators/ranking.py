@@ -133,6 +133,22 @@ def exact_operating_points(scores: Scores, min_precision: float = 0.5, min_recal
     return picked.select(*ranking.by, F.explode("picks").alias("goal", "point")).select(*ranking.by, "goal", "point.*")
 
 
+def cheapest_cutoffs(scores: Scores, miss_costs: Sequence[int] = (2, 5, 10, 50)) -> DataFrame:
+    """For each cost of a missed failure, counted in inspections, the threshold with the lowest ``total_cost``.
+
+    Every alert costs one inspection, and of equally cheap thresholds the highest wins. The threshold is null where
+    raising no alerts at all is cheapest.
+    """
+    ranking = Ranking.of(scores)
+    # Lowering the threshold can only pay at a score that some positive has.
+    points = _with_origin(ranking.points().where(f"pos > 0 OR {_IS_FIRST}"), ranking.by, "NULL")
+    options = points.withColumn("miss_cost", F.explode(F.lit(list(miss_costs)))).selectExpr(
+        "*", "tp + fp AS alerts", "positives - tp AS missed", "alerts + miss_cost * missed AS total_cost"
+    )
+    cheapest = F.min(F.struct("total_cost", "alerts", "missed", "threshold")).alias("cheapest")
+    return options.groupBy(*ranking.by, "miss_cost").agg(cheapest).select(*ranking.by, "miss_cost", "cheapest.*")
+
+
 def capacity_cutoffs(scores: Scores, budgets: Sequence[int] = (1, 2, 5, 10)) -> DataFrame:
     """For each budget, in percent of a group's rows, the lowest threshold whose alerts fit it, and what they catch.
 

@@ -26,6 +26,11 @@ def judge_uploads(uploads: DataFrame) -> DataFrame:
     return files.withColumns({"status": status, "reason": reason}).drop("problem")
 
 
+def readable_uploads(uploads: DataFrame) -> DataFrame:
+    """The files that can be read, labelled or not, split into lines."""
+    return split_files(uploads.select("upload_id", "content")).where("problem IS NULL")
+
+
 def rejected_uploads(judged: DataFrame) -> DataFrame:
     return judged.where("status != 'ok'").select("upload_id", "file_name", "status", "reason")
 
@@ -49,7 +54,7 @@ def validate_uploads(uploads: DataFrame) -> DataFrame:
 
 def infer_columns(uploads: DataFrame) -> DataFrame:
     """One row per column of each readable file: the type that all its cells fit, and whether it would be a feature."""
-    files = split_files(uploads.select("upload_id", "content")).where("problem IS NULL")
+    files = readable_uploads(uploads)
     # The header goes along as record 0, so that one pass gives both names and types.
     files = files.select("upload_id", F.size("header").alias("width"), F.col("lines").alias("records"))
     cells = explode_records(files, ["upload_id"], ["width"]).selectExpr(

@@ -17,14 +17,13 @@ from rotorwatch.names import CLASSIFIERS
 from rotorwatch.operators.alerts import with_triggers
 from rotorwatch.operators.prepare import to_examples, with_features
 from rotorwatch.operators.thresholds import Cutoff
-from rotorwatch.operators.uploads import typed_records
+from rotorwatch.operators.uploads import readable_uploads, typed_records
 from rotorwatch.parallel import run_together
 from rotorwatch.plans.anomaly import Detectors
 from rotorwatch.plans.dataset import Dataset
 from rotorwatch.plans.options import DEFAULT_OPTIONS, TrainingOptions
 from rotorwatch.plans.supervised import Classifiers, SupervisedRun
 from rotorwatch.sources import filesystem
-from rotorwatch.sources.csv_text import split_files
 from rotorwatch.sources.files import write_table
 from rotorwatch.sources.tables import read_parquet
 from rotorwatch.workspace import materialize
@@ -93,8 +92,8 @@ class Deployment:
     def score_uploads(self, uploads: DataFrame) -> DataFrame:
         """Every record of the readable uploads, labelled or not, with the classifiers' scores and triggers."""
         key = ["upload_id", "record_no"]
-        files = split_files(uploads.select("upload_id", "content")).where("problem IS NULL")
-        records = with_features(typed_records(files, self.sensors), self.sensors).select(*key, "true_label", "features")
+        typed = typed_records(readable_uploads(uploads), self.sensors)
+        records = with_features(typed, self.sensors).select(*key, "true_label", "features")
         return with_triggers(self.classifiers.score(_with_usable(materialize(records)), key), self.cutoffs).select(
             *key,
             "true_label",

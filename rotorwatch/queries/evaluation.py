@@ -112,6 +112,11 @@ def capacity_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.capacity_cutoffs(all_scores(spark, data_dir))
 
 
+def cheapest_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's cheapest cutoff when a missed failure costs as much as 2, 5, 10 or 50 inspections."""
+    return ranking.cheapest_cutoffs(all_scores(spark, data_dir))
+
+
 def top_thresholds_supervised(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Three recommended thresholds per classifier: best F1, and best recall at precision 0.3 and 0.5."""
     picks = materialize(thresholds.top_thresholds(sweeps.probability_sweep(classifier_scores(spark, data_dir))))

@@ -83,6 +83,14 @@ SELECT model, budget_pct, capacity, threshold, alerts, caught AS tp,
        {ratio("caught", "alerts")} AS "precision", {ratio("caught", "positives")} AS recall
 FROM cutoffs"""
 
+CHEAPEST_CUTOFFS = f"""{_POINTS},
+choices AS (
+    SELECT model, tp + fp AS alerts, positives - tp AS missed, score AS threshold FROM points
+    UNION SELECT model, 0, positives, NULL FROM points)
+SELECT model, miss_cost, alerts + miss_cost * missed AS total_cost, alerts, missed, threshold
+FROM (SELECT *, unnest([2, 5, 10, 50]) AS miss_cost FROM choices)
+QUALIFY row_number() OVER (PARTITION BY model, miss_cost ORDER BY total_cost, alerts) = 1"""
+
 
 def _top_thresholds(sweep: str) -> str:
     figures = ", ".join(f"{p}.{name} AS {p}_{name}" for p in ("p30", "p50") for name in ("threshold", "recall", "f1"))

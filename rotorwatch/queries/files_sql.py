@@ -53,6 +53,9 @@ FROM (SELECT *, {number("text")} AS value FROM cells)
 WHERE id IN (SELECT id FROM header WHERE column_name = 'Maintenance_Label')
 GROUP BY id, record_no"""
 
+UPLOADED_VALUES = f"""WITH {_UPLOADS}
+SELECT column_name AS sensor, {number("text")} AS value FROM cells WHERE is_meant AND column_name IN {SENSORS}"""
+
 LOAD_READING_FILES = f"""
 SELECT row_number() OVER (ORDER BY upload_id, record_no) - 1 AS row_index, * FROM ({TYPED_READINGS})"""
 

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rotorwatch.operators import alerts, feedback, monitoring, policies
+from rotorwatch.operators.prepare import numeric_features
 from rotorwatch.operators.scores import attach_readings, long_scores
 from rotorwatch.operators.sites import with_site
 from rotorwatch.operators.thresholds import tuned_cutoffs
+from rotorwatch.operators.uploads import readable_uploads, typed_records
 from rotorwatch.plans import stores
 from rotorwatch.queries.inputs import (
     PRECISION_FLOOR,
@@ -42,6 +44,18 @@ def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.threshold_backtest(classifier_scores(spark, data_dir, ["read_at"]))
 
 
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each classifier's probabilities can be taken at face value, in ten bands."""
+    return monitoring.calibration(classifier_scores(spark, data_dir))
+
+
+def upload_sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each sensor in the readable uploads has moved from the training readings; an early call to retrain."""
+    readings, uploads = read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "csv_uploads")
+    sensors = numeric_features(readings)
+    return monitoring.sensor_drift(readings, typed_records(readable_uploads(uploads), sensors), sensors)
+
+
 def detector_classifier_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the four models agree at their best-F1 thresholds, and which failures only the detectors catch."""
     scores, log = read_table(spark, data_dir, "classifier_scores"), read_table(spark, data_dir, "detector_scores")

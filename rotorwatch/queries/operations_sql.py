@@ -1,6 +1,8 @@
 """The results of the production queries in DuckDB's SQL."""
 
+from rotorwatch.names import SENSORS
 from rotorwatch.queries import inputs_sql as sql
+from rotorwatch.queries.files_sql import UPLOADED_VALUES
 from rotorwatch.queries.inputs_sql import CLASSIFIED, DETECTED, POLICY_ENTRIES, SITE, TUNED_TRIGGERS, areas, best_f1
 
 SITE_ALERT_THRESHOLDS = f"""WITH {CLASSIFIED},
@@ -54,6 +56,25 @@ FROM latest LEFT JOIN inspections
   ON inspections.turbine_id = latest.turbine_id AND inspected_at BETWEEN read_at AND read_at + INTERVAL 72 HOUR
 QUALIFY row_number() OVER (PARTITION BY run_id, row_index ORDER BY inspected_at, inspection_id) = 1"""
 
+PROBABILITY_CALIBRATION = f"""WITH {CLASSIFIED}
+SELECT model, band_start, count(*) AS row_count, avg(score) AS mean_probability, avg(true_label) AS positive_share
+FROM classified JOIN (SELECT band / 10 AS band_start, band FROM range(10) AS bands(band))
+  ON score >= band_start AND (score < (band + 1) / 10 OR band = 9)
+GROUP BY model, band_start"""
+
+UPLOAD_SENSOR_DRIFT = f"""WITH {sql.EXAMPLES},
+sides AS (
+    SELECT unnest({list(SENSORS)}) AS sensor, unnest(features) AS baseline, NULL AS recent FROM examples
+    UNION ALL SELECT sensor, NULL, value FROM ({UPLOADED_VALUES})),
+gaps AS (
+    SELECT *, count(recent) OVER upwards / nullif(count(recent) OVER whole, 0)
+              - count(baseline) OVER upwards / nullif(count(baseline) OVER whole, 0) AS gap
+    FROM sides WHERE isfinite(coalesce(baseline, recent))
+    WINDOW whole AS (PARTITION BY sensor), upwards AS (PARTITION BY sensor ORDER BY coalesce(baseline, recent)))
+SELECT sensor, count(baseline) AS baseline_values, count(recent) AS recent_values,
+       avg(baseline) AS baseline_mean, avg(recent) AS recent_mean, max(abs(gap)) AS distance
+FROM gaps GROUP BY sensor"""
+
 FAULT_WARNING_LEAD_TIMES = f"""WITH {TUNED_TRIGGERS},
 faults AS (SELECT DISTINCT inspection_id, turbine_id, inspected_at FROM inspections WHERE fault_found)
 SELECT *, (epoch_us(inspected_at) - epoch_us(first_warning_at)) / 3600e6 AS lead_hours

@@ -86,10 +86,10 @@ def test_the_forest_learns_and_scores_the_same_by_broadcast_and_by_shuffle(spark
 
 
 def test_every_tree_bootstraps_all_rows_and_all_impurity_is_accounted_for(forest):
-    trunks = forest.branches.groupBy("trunk").agg(F.sum("weight"), F.sum("positive_weight")).collect()
-    assert sum(weight for _, weight, _ in trunks) == pytest.approx(51 * 3000, rel=0.01)
+    trees = forest.branches.groupBy(F.struct("trunk", "tree")).agg(F.sum("weight"), F.sum("positive_weight")).collect()
+    assert len(trees) == 51 and sum(weight for _, weight, _ in trees) == pytest.approx(51 * 3000, rel=0.01)
     gains = dict(forest.gains().collect())
-    assert sum(gains.values()) == pytest.approx(sum(positive - positive**2 / weight for _, weight, positive in trunks))
+    assert sum(gains.values()) == pytest.approx(sum(positive - positive**2 / weight for _, weight, positive in trees))
     assert min(gains[0], gains[1]) > 3 * gains[2] and gains[3] == 0
 
 
