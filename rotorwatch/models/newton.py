@@ -4,7 +4,6 @@ A row's *violation* is ``offset - weights . row``. The hinge max(0, violation) i
 ``width`` of 0; the rows in that band supply the curvature.
 """
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -13,17 +12,27 @@ import numpy as np
 # The band is narrowed until it holds this share of the outliers, or too few rows to tell the curvature.
 _BAND_SHARE = 0.25
 _BAND_ROWS = 40
-_MIN_WIDTH = 1e-8
+# Rows right on the boundary never leave the band, however many they are. So narrowing also ends once the width is
+# small both for kernel values, which lie in [0, 1], and as a share of the offset.
+_FINE_WIDTH = 2e-4
+_FINE_SHARE = 0.01
 # A step that promises less than this share of the band's width moves the boundary too little to matter.
 _TOLERANCE = 1e-3
+# Every pass also tries these fractions of the last step, so that one that went too far costs only one more pass.
+_STEP_FRACTIONS = np.append(0.5 ** np.arange(16), 0)
 
 
 class Trial(NamedTuple):
-    """Weights followed by the offset, and the half-width of the rounded corner."""
+    """Weights followed by the offset, the step that led there, and the half-width of the rounded corner."""
 
     point: np.ndarray
+    step: np.ndarray
     width: float
 
+    def along_step(self) -> np.ndarray:
+        """One point per fraction of the step, from all of it down to none."""
+        return self.point - np.outer(1 - _STEP_FRACTIONS, self.step)
+
 
 def invert_lower(lower: np.ndarray) -> np.ndarray:
     """The inverse of a lower triangular matrix.
@@ -38,15 +47,15 @@ def invert_lower(lower: np.ndarray) -> np.ndarray:
 
 
 def hinge_sums(rows: np.ndarray, trials: Sequence[Trial]) -> np.ndarray:
-    """For each trial in turn: row count, rows in the band, and the summed hinge with its gradient and Hessian."""
+    """For each trial in turn: row count, rows in the band, the hinge along the step, its gradient and its Hessian."""
     signed = np.column_stack([-rows, np.ones(len(rows))])
     sums = []
-    for point, width in trials:
-        violation = signed @ point
-        slope = np.clip((violation + width) / (2 * width), 0, 1)
-        band = signed[np.abs(violation) < width]
-        hinge = np.where(violation >= width, violation, width * np.square(slope)).sum()
-        sums += [[len(rows), len(band), hinge], slope @ signed, (band.T @ band).ravel() / (2 * width)]
+    for trial in trials:
+        violations, width = trial.along_step() @ signed.T, trial.width
+        slopes = np.clip((violations + width) / (2 * width), 0, 1)
+        hinges = np.where(violations >= width, violations, width * np.square(slopes)).sum(axis=1)
+        band = signed[np.abs(violations[0]) < width]
+        sums += [[len(rows), len(band)], hinges, slopes[0] @ signed, (band.T @ band).ravel() / (2 * width)]
     return np.concatenate(sums)
 
 
@@ -57,25 +66,24 @@ class Descent:
         self.nu = nu
         weights = sample.mean(axis=0)
         margins = sample @ weights
-        self.trial = Trial(np.append(weights, np.quantile(margins, nu)), max(margins.std(), _MIN_WIDTH))
-        self.restart()
+        self._stand_at(np.append(weights, np.quantile(margins, nu)), max(margins.std(), _FINE_WIDTH))
 
     @property
     def weights(self) -> np.ndarray:
         return self.trial.point[:-1]
 
     def restart(self) -> None:
-        """Go on from the present trial after the objective has changed: other rows, or another width."""
-        self.done, self._best_point, self._best_value = False, self.trial.point, math.inf
+        """Go on from the present trial with other rows."""
+        self._stand_at(self.trial.point, self.trial.width)
 
     def advance(self, sums: np.ndarray) -> None:
-        point, width = self.trial
-        size = len(point)
-        (rows, band, hinge), gradient, hessian = np.split(sums, [3, 3 + size])
+        points, width = self.trial.along_step(), self.trial.width
+        point, size = points[0], points.shape[1]
+        (rows, band), hinges, gradient, hessian = np.split(sums, np.cumsum([2, len(points), size]))
         outliers = self.nu * rows
-        value = self.weights @ self.weights / 2 - point[-1] + hinge / outliers
-        if value > self._best_value:
-            self.trial = Trial((point + self._best_point) / 2, width)
+        values = np.square(points[:, :-1]).sum(axis=1) / 2 - points[:, -1] + hinges / outliers
+        if self.trial.step.any() and values[0] > values[-1]:
+            self._stand_at(points[values[:-1].argmin()], width)
             return
 
         gradient = gradient / outliers + np.append(self.weights, -1)
@@ -83,11 +91,13 @@ class Descent:
         own_curvature = np.append(np.ones(size - 1), 0 if band else 1 / (2 * width * outliers))
         root = invert_lower(np.linalg.cholesky(hessian.reshape(size, size) / outliers + np.diag(own_curvature)))
         step = -root.T @ (root @ gradient)
-        self.trial, self._best_point, self._best_value = Trial(point + step, width), point, value
+        crowded = band > max(_BAND_ROWS, _BAND_SHARE * outliers)
         if -gradient @ step > _TOLERANCE * width:
-            return
-        if band > max(_BAND_ROWS, _BAND_SHARE * outliers) and width > _MIN_WIDTH:
-            self.trial = Trial(point + step, width / 2)
-            self.restart()
+            self.trial = Trial(point + step, step, width)
+        elif crowded and width > min(_FINE_WIDTH, _FINE_SHARE * abs(point[-1])):
+            self._stand_at(point + step, width / 2)
         else:
             self.done = True
+
+    def _stand_at(self, point: np.ndarray, width: float) -> None:
+        self.trial, self.done = Trial(point, np.zeros_like(point), width), False

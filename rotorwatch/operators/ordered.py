@@ -8,6 +8,7 @@ table of at most two rows per range. The results are exact wherever the ranges h
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -125,11 +126,11 @@ def number_rows(df: DataFrame, name: str, start: int = 0, chunk: Column | None =
     chunk = F.spark_partition_id() if chunk is None else chunk
     pinned = materialize(df.select("*", chunk.alias("_chunk"), F.monotonically_increasing_id().alias("_serial")))
     chunks = pinned.groupBy("_chunk").agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
-    shifts = chunks.selectExpr("_chunk", "sum(_rows) OVER (ORDER BY _chunk) - _rows - _first AS _shift")
     # Fetched once, so that later passes over the numbered rows need not count them again.
-    shifts = df.sparkSession.createDataFrame(shifts.toArrow(), shifts.schema)
-    number = F.col("_serial") + F.col("_shift") + start
-    return pinned.join(F.broadcast(shifts), "_chunk").select(*map(quoted, df.columns), number.alias(name))
+    sizes = chunks.toArrow().sort_by("_chunk")
+    offsets = df.sparkSession.createDataFrame(sizes.append_column("_through", pc.cumulative_sum(sizes["_rows"])))
+    number = F.expr("(_through - _rows) + (_serial - _first)") + start
+    return pinned.join(F.broadcast(offsets), "_chunk").select(*map(quoted, df.columns), number.alias(name))
 
 
 def with_position(df: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 0) -> DataFrame:

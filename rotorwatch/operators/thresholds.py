@@ -151,6 +151,8 @@ def anomaly_results(sweep: DataFrame, quality: DataFrame) -> DataFrame:
 
 
 def _ranked(points: DataFrame, quality: DataFrame, tie_breakers: Sequence[str]) -> DataFrame:
-    """The window has no partition because it sees at most two rows per model."""
+    """Add both areas and ``rank_no`` by falling F1. The list that is sorted has at most two rows per model."""
     results = with_model_facts(points, quality.select("model", "roc_auc", "pr_auc"))
-    return results.withColumn("rank_no", F.row_number().over(Window.orderBy(F.desc("f1"), *tie_breakers)))
+    entry = F.struct(F.negative("f1"), *tie_breakers, F.struct(*results.columns).alias("result"))
+    in_order = results.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return in_order.select(F.posexplode("entries.result")).selectExpr("col.*", "pos + 1 AS rank_no")

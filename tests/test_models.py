@@ -4,6 +4,7 @@ import math
 import subprocess
 import sys
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
+from rotorwatch.models import one_class
 from rotorwatch.models.boosting import PRESETS, BoostedTrees, Boosting, fit_boosted_trees, positive_score
 from rotorwatch.models.forest import RandomForest, fit_random_forest
 from rotorwatch.models.gini import grow_trees
@@ -218,6 +220,18 @@ def test_one_class_boundaries_agree_with_the_exact_solution(fleet):
         assert (scores[labels == 1] > 0).mean() == pytest.approx((exact[labels == 1] > 0).mean(), abs=0.025)
 
 
+@pytest.mark.parametrize("scale", [1.0, 1.5])
+def test_a_stuck_turbine_s_copies_do_not_slow_the_one_class_fit(spark, fleet, monkeypatch, scale):
+    _, points, labels = fleet
+    normal = np.tile(points[labels == 0], (15, 1))
+    normal *= np.random.default_rng(3).normal(1, 0.01, normal.shape)
+    normal[::3] = scale * normal[1]
+    passes = Mock(wraps=one_class._sum_over_rows)
+    monkeypatch.setattr(one_class, "_sum_over_rows", passes)
+    fit_one_class_svms(examples_frame(spark, normal), [0.01, 0.05, 0.49])
+    assert passes.call_count <= 15
+
+
 def test_one_class_boundary_of_standardised_features_in_many_partitions(spark):
     normal = np.random.default_rng(4).normal(size=(1500, 10))
     examples = examples_frame(spark, normal).repartition(70).checkpoint()
