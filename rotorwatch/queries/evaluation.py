@@ -1,4 +1,4 @@
-"""Queries that judge logged scores: curves, areas, sweeps and the thresholds that follow from them."""
+"""Queries that evaluate logged scores: curves, areas, sweeps and the thresholds that follow from them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

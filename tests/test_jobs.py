@@ -241,8 +241,12 @@ def test_sites_with_too_few_rows_are_listed_and_skipped(fleet, readings, command
     assert skipped and sorted(read_written(tmp_path, "skipped_sites").to_numpy().tolist()) == skipped
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name, query in QUERIES.items() if not query.__doc__ or f"| `{name}` |" not in listing] == []
+
+
 def test_any_query_runs_by_name(spark, fleet, command, tmp_path):
-    assert all(query.__doc__ for query in QUERIES.values())
     for name, statement in (("alert_counts", alerting_sql.ALERT_COUNTS), ("union_alerts", alerting_sql.UNION_ALERTS)):
         command("query", name, "--data-dir", fleet)
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}_result.parquet"), statement, fleet)
