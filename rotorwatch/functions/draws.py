@@ -4,6 +4,7 @@ Unlike ``rand()``, they repeat when a lost task runs again and when the input is
 """
 
 import hashlib
+import math
 
 import numpy as np
 from pyspark.sql import Column
@@ -17,6 +18,14 @@ def uniform(seed: int, purpose: str, *identity: ColumnOrName) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed}:{purpose}"), *identity), 11) / 2.0**53
 
 
+def among_lowest(draw: Column, wanted: int, rows: Column) -> Column:
+    """A filter that passes the ``wanted`` lowest of so many ``rows``' uniform draws and few others, without a sort.
+
+    The chance that it passes too few is below 1e-20.
+    """
+    return draw * rows < wanted + 10 * math.sqrt(wanted) + 100
+
+
 def generator(seed: int, *identity: object) -> np.random.Generator:
     """A NumPy generator for the piece of work that ``identity`` names, such as one tree of one site."""
     digest = hashlib.sha256(repr((seed, *identity)).encode()).digest()

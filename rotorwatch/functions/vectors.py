@@ -50,6 +50,20 @@ def score_vectors(score: Callable[[np.ndarray], np.ndarray]) -> Column:
     return score_batch("features")
 
 
+def map_vectors(transform: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """Apply a matrix-to-matrix function to the ``features`` column in Arrow batches. Null vectors stay null."""
+
+    @F.arrow_udf("array<double>")
+    def map_batch(vectors: pa.Array) -> pa.Array:
+        absent = np.asarray(vectors.is_null())
+        if absent.all():
+            return pa.nulls(len(vectors), pa.list_(pa.float64()))
+        results = to_vectors(transform(to_matrix(vectors.drop_null())).astype(float))
+        return results.take(pa.array(np.cumsum(~absent) - 1, mask=absent))
+
+    return map_batch("features")
+
+
 def schema_with(df: DataFrame, kept: Sequence[str], added: str) -> str:
     """The schema text for a grouped function that returns the ``kept`` columns of ``df`` and some ``added`` ones."""
     types = dict(df.dtypes)

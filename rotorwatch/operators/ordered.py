@@ -8,11 +8,11 @@ table of at most two rows per range. The results are exact wherever the ranges h
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.numbers import ColumnOrName, quoted
+from rotorwatch.operators.skew import lookup
 from rotorwatch.workspace import materialize
 
 _RANGE, _GROUP = "_range", "_group"
@@ -121,16 +121,16 @@ def number_rows(df: DataFrame, name: str, start: int = 0, chunk: Column | None =
     """Number the rows without gaps in their present order, and store them so that the numbers never change.
 
     Partitions follow each other by their id. For a file scan, whose partitions mix files, pass a ``chunk`` column
-    that names each file split and sorts them. The rows are not shuffled; one offset per chunk is broadcast.
+    that names each file split and sorts them. The rows are not sorted; each looks up the offset of its chunk.
     """
     chunk = F.spark_partition_id() if chunk is None else chunk
     pinned = materialize(df.select("*", chunk.alias("_chunk"), F.monotonically_increasing_id().alias("_serial")))
     chunks = pinned.groupBy("_chunk").agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
-    # Fetched once, so that later passes over the numbered rows need not count them again.
-    sizes = chunks.toArrow().sort_by("_chunk")
-    offsets = df.sparkSession.createDataFrame(sizes.append_column("_through", pc.cumulative_sum(sizes["_rows"])))
-    number = F.expr("(_through - _rows) + (_serial - _first)") + start
-    return pinned.join(F.broadcast(offsets), "_chunk").select(*map(quoted, df.columns), number.alias(name))
+    ranges = SortedRanges(chunks, [], ["_chunk"])
+    totals = ranges.with_columns(_through=ranges.running_sum("_rows"))
+    offsets = materialize(totals.selectExpr("_chunk", "_through - _rows - _first AS _offset"))
+    number = F.col("_serial") + F.col("_offset") + start
+    return lookup(pinned, offsets, ["_chunk"], "inner").select(*map(quoted, df.columns), number.alias(name))
 
 
 def with_position(df: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 0) -> DataFrame:

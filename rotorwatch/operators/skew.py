@@ -5,12 +5,11 @@ from collections.abc import Callable, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from rotorwatch.functions.draws import uniform
 from rotorwatch.functions.numbers import quoted
 from rotorwatch.parallel import task_count
-from rotorwatch.workspace import materialize
+from rotorwatch.workspace import materialize, materialize_with, measure
 
 BROADCAST_SETTING = "spark.rotorwatch.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
@@ -25,23 +24,8 @@ _KEY, _SLICE, _SLICES = "_key", "_slice", "_slices"
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of scalars, texts, structs and numeric arrays against the broadcast limit, in one pass."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return table.selectExpr(f"coalesce(sum({_row_bytes(table.schema)}), 0)").first()[0] <= limit
-
-
-def _row_bytes(schema: StructType, parent: str = "") -> str:
-    """SQL for the uncompressed size of a row, or of its struct column ``parent``."""
-    terms = [f"{8 * len(schema)}L"]
-    for field in schema:
-        value = parent + quoted(field.name)
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            terms.append(f"coalesce(octet_length({value}), 0)")
-        elif isinstance(field.dataType, ArrayType):
-            terms.append(f"8L * coalesce(array_size({value}), 0)")
-        elif isinstance(field.dataType, StructType):
-            terms.append(_row_bytes(field.dataType, f"{value}."))
-    return " + ".join(terms)
+    """Whether the measured size of a table is within the broadcast limit."""
+    return measure(table).bytes <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -56,8 +40,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     if rows.isStreaming:
         rows, table = (side.withColumn(_SLICES, F.lit(STREAM_SLICES)) for side in (rows, table))
     else:
-        sizes = materialize(rows.groupBy(*keys).count())
-        total = sizes.agg(F.sum("count")).first()[0] or 0
+        sizes, total = materialize_with(rows.groupBy(*keys).count(), F.expr("coalesce(sum(count), 0)"))
         # Keys are matched as structs, in which nulls are equal: a missing key can be as hot as any other.
         key = F.struct(*keys).alias(_KEY)
         hot = F.broadcast(_hot_keys(sizes, total // LOOKUP_SLICES + 1).select(key, _SLICES))
@@ -81,7 +64,7 @@ def sliced_cogroup(
     """
     keys = list(keys)
     hot = materialize(_hot_keys(estimated_sizes(rows, keys, identity, slice_rows), slice_rows))
-    if not hot.isEmpty():
+    if measure(hot).rows:
         rows, table = _deal(lookup(rows, hot, keys)), _copy(lookup(table, hot, keys))
         keys.append(_SLICE)
 
@@ -115,7 +98,7 @@ def _slices() -> Column:
 
 def _deal(rows: DataFrame) -> DataFrame:
     """Give each row one slice of its key. The partition id parts identical rows and is the same in a retried task."""
-    scatter = F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))
+    scatter = F.xxhash64(F.spark_partition_id(), *(quoted(name) for name, kind in rows.dtypes if "map<" not in kind))
     return rows.withColumn(_SLICE, F.pmod(scatter, _slices())).drop(_SLICES)
 
 

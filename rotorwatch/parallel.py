@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -28,7 +29,7 @@ def task_count(spark: SparkSession) -> int:
 
 
 def run_together(spark: SparkSession, calls: Iterable[Callable[[], Any]]) -> list[Any]:
-    """Run calls that each submit Spark jobs concurrently, in the caller's job group, and return their results."""
+    """Run calls that each submit Spark jobs concurrently, in the caller's job group and scratch scope."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(call)) for call in calls]
         return [call.result() for call in running]

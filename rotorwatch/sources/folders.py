@@ -2,29 +2,35 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwatch.operators.ordered import with_position
+from rotorwatch.operators.skew import lookup
 from rotorwatch.sources import filesystem
 
 
-def read_texts(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
-    """The UTF-8 files in a folder, or the one file it names, as ``path, content``. Invalid bytes become U+FFFD."""
+def _scan(spark: SparkSession, folder: str, name_pattern: str) -> tuple[DataFrame, DataFrame]:
+    """The ``path`` of each file in a folder, or of the one file it names, and ``path, content`` of those not empty.
+
+    Contents are UTF-8, in which invalid bytes become U+FFFD.
+    """
     scan = spark.read.format("binaryFile").option("pathGlobFilter", name_pattern).load(filesystem.literal_path(folder))
-    texts = scan.selectExpr("_metadata.file_path AS path", "make_valid_utf8(CAST(content AS STRING)) AS content")
-    # A scan skips files of length 0, so those are taken from the listing that Spark made for it.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(scan.inputFiles(), pa.string())}))
-    without_scheme = F.url_decode(F.regexp_replace(F.regexp_replace("path", r"\A\w+:/*", "/"), r"\+", "%2B"))
-    listed, texts = (side.withColumn("path", without_scheme) for side in (listed, texts))
-    return listed.join(texts, "path", "left")
+    texts = scan.select(_plain_path("_metadata.file_path"), F.expr("make_valid_utf8(string(content)) AS content"))
+    return filesystem.listed_files(scan).select(_plain_path("path")), texts
+
+
+def _plain_path(uri: str) -> Column:
+    return F.url_decode(F.regexp_replace(F.regexp_replace(uri, r"\A\w+:/*", "/"), r"\+", "%2B")).alias("path")
 
 
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.csv`` files of a folder as ``upload_id, file_name, content``, numbered from 0 by their paths."""
+    """The ``*.csv`` files of a folder as ``upload_id, file_name, content``, numbered from 0 by their paths alone."""
     filesystem.require(spark, folder, "folder of readings files")
-    files = with_position(read_texts(spark, folder, "*.[cC][sS][vV]"), ["path"], "upload_id")
+    paths, texts = _scan(spark, folder, "*.[cC][sS][vV]")
+    numbered = with_position(paths, ["path"], "upload_id")
+    empty = numbered.join(texts.select("path"), "path", "anti")
+    files = lookup(texts, numbered, ["path"], "inner").unionByName(empty, allowMissingColumns=True)
     return files.select("upload_id", F.substring_index("path", "/", -1).alias("file_name"), "content")
 
 
@@ -37,7 +43,8 @@ def read_result_files(spark: SparkSession, folder: str, file_names: Sequence[str
     found = spark.range(0).selectExpr("string(NULL) AS file_name", "string(NULL) AS content")
     for name in file_names:
         if filesystem.exists(spark, f"{folder}/{name}"):
-            parts = read_texts(spark, f"{folder}/{name}", "*.csv")
+            paths, texts = _scan(spark, f"{folder}/{name}", "*.csv")
+            parts = paths.join(texts, "path", "left")
             content = F.expr("if(count(1) = 1, max(content), NULL) AS content")
             found = found.unionByName(parts.agg(F.lit(name).alias("file_name"), content))
     return found

@@ -1,22 +1,42 @@
 """Intermediate tables in the cluster's shared folder.
 
 Lineage is cut by writing Parquet under ``spark.checkpoint.dir``. Such a table outlives any executor, later passes
-read only the columns they need, and the optimizer knows its true size.
+read only the columns they need, and its size is measured as it is written.
 """
 
 import tempfile
 import threading
+import time
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any, NamedTuple
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from rotorwatch.functions.numbers import quoted
 from rotorwatch.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_OBSERVATION_SECONDS = 10
+_NARROW_BYTES = {"smallint": 2, "int": 4, "float": 4}
+
+
+class Size(NamedTuple):
+    rows: int
+    bytes: int
+
+
 _lock = threading.RLock()
 _local_folders: dict[str, str] = {}
 _scratch_folders: dict[tuple[str, str], str] = {}
+_scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
+_sizes: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,11 +65,86 @@ def new_output_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, now, and return a scan of the result. It lasts until the application ends."""
-    spark = df.sparkSession
+    """Compute ``df`` once, now, and return a scan of the result.
+
+    It lasts until the enclosing :func:`scratch_scope` ends or, without one, until the application does.
+    """
+    return materialize_with(df)[0]
+
+
+def materialize_with(df: DataFrame, *aggregates: Column) -> tuple[Any, ...]:
+    """The table that :func:`materialize` returns, then the values of scalar ``aggregates``, which take no extra pass."""
+    return _store(df, scratch_path(df.sparkSession), *aggregates)
+
+
+def materialize_from(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and remove the tables that it needed on the way."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        return _store(build(), path)[0]
+
+
+def measure(df: DataFrame) -> Size:
+    """The uncompressed size of a table of scalars, texts, structs and arrays. A pass, unless it was materialized."""
+    return _sizes.get(df) or Size(*df.agg(*_size_aggregates(df)).first())
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that were materialized inside. Whatever is to last must be written elsewhere."""
+    tables: list[str] = []
+    outer = _scoped_tables.set(tables)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(outer)
+        for path in tables:
+            filesystem.remove_folder(spark, path)
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path for files that last as long as a table of :func:`materialize` does."""
     path = f"{_scratch_folder(spark)}/{uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    if (tables := _scoped_tables.get()) is not None:
+        tables.append(path)
+    return path
+
+
+def _store(df: DataFrame, path: str, *aggregates: Column) -> tuple[Any, ...]:
+    observed = Observation()
+    figures = {f"figure_{number}": figure for number, figure in enumerate([*_size_aggregates(df), *aggregates])}
+    df.observe(observed, *(figure.alias(name) for name, figure in figures.items())).write.parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    values = map(observed.get.get, figures) if _arrives(observed) else stored.agg(*figures.values()).first()
+    rows, size, *others = values
+    _sizes[stored] = Size(rows, size)
+    return stored, *others
+
+
+def _arrives(observed: Observation) -> bool:
+    """Observed figures travel on Spark's event bus, which drops events under load. ``get`` would then wait forever."""
+    result, deadline = observed._jo.future(), time.monotonic() + _OBSERVATION_SECONDS
+    while not result.isCompleted() and time.monotonic() < deadline:
+        time.sleep(0.002)
+    return result.isCompleted()
+
+
+def _size_aggregates(df: DataFrame) -> tuple[Column, Column]:
+    row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in df.schema)
+    return F.count("*"), F.expr(f"coalesce(sum({row_bytes}), 0)")
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for the size of a value in a row."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["8L", *(_bytes_of(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)])
+    if not isinstance(kind, ArrayType):
+        return "8L"
+    if (element := _bytes_of("element", kind.elementType)) != "8L":
+        return f"8L + coalesce(aggregate({value}, 0L, (total, element) -> total + {element}), 0)"
+    return f"8L + {_NARROW_BYTES.get(kind.elementType.simpleString(), 8)}L * coalesce(array_size({value}), 0)"
 
 
 def _scratch_folder(spark: SparkSession) -> str:

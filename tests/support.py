@@ -67,6 +67,8 @@ def _sort_key(row: tuple) -> tuple:
 
 
 def _same(got, wanted) -> bool:
+    if isinstance(got, list) and isinstance(wanted, list):
+        return got == wanted or (len(got) == len(wanted) and all(map(_same, got, wanted)))
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-10, abs_tol=1e-12) or (math.isnan(got) and math.isnan(wanted))
     return got == wanted
