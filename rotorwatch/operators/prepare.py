@@ -11,7 +11,7 @@ from rotorwatch.functions.text import needs_maintenance
 from rotorwatch.operators.ordered import number_rows, with_position
 
 LABEL = "maintenance_label"
-NEVER_FEATURES = ("row_index", "true_label", LABEL)
+NEVER_FEATURES = ("row_index", "upload_id", "record_no", "true_label", LABEL)
 
 _FINITE = "abs({}) < double('infinity')"
 
@@ -25,11 +25,18 @@ def present(df: DataFrame, *names: str) -> list[str]:
 def with_row_index(df: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     """Give each row a stable identity ``row_index``, counting from 0 in order of a unique ``key`` or as it comes.
 
-    A table that already has the column keeps it.
+    A table that already has the column keeps it. Raises ``ValueError`` if that is null or repeated anywhere, as in two
+    exports that were put together: the split and every random draw tell rows apart by it.
     """
-    if "row_index" in df.columns:
-        return df
-    return with_position(df, key, "row_index") if key else number_rows(df, "row_index")
+    if "row_index" not in df.columns:
+        return with_position(df, key, "row_index") if key else number_rows(df, "row_index")
+    unfit = df.groupBy("row_index").count().where("count > 1 OR row_index IS NULL").first()
+    if unfit:
+        raise ValueError(
+            f"row_index must be unique and never null, but {unfit.row_index} occurs {unfit['count']} time(s). "
+            "Drop the column to have the rows numbered."
+        )
+    return df
 
 
 def binarize_label(readings: DataFrame, label: str = LABEL) -> DataFrame:
@@ -43,7 +50,7 @@ def binarize_label(readings: DataFrame, label: str = LABEL) -> DataFrame:
 
 
 def numeric_features(readings: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
-    """The feature names: all numeric columns in table order, except the row identity, the label and ``exclude``."""
+    """The feature names: all numeric columns in table order, except row identities, the label and ``exclude``."""
     barred = {*NEVER_FEATURES, *exclude}
     names = [field.name for field in readings.schema if isinstance(field.dataType, NumericType)]
     names = [name for name in names if name not in barred]
@@ -73,8 +80,8 @@ def with_features(readings: DataFrame, sensors: Sequence[str]) -> DataFrame:
 def to_examples(readings: DataFrame, sensors: Sequence[str] | None = None) -> DataFrame:
     """Every reading as ``row_index, [turbine_id], [true_label], features, bad_sensors``."""
     sensors = sensors or numeric_features(readings)
-    if LABEL in readings.columns:
-        readings = binarize_label(readings)
+    if labels := present(readings, LABEL, "true_label"):
+        readings = binarize_label(readings, labels[0])
     identity = present(readings, "row_index", "turbine_id", "true_label")
     return with_features(readings, sensors).select(*identity, "features", "bad_sensors")
 

@@ -6,11 +6,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotorwatch.functions.draws import uniform
+from rotorwatch.functions.draws import among_lowest, uniform
 from rotorwatch.functions.numbers import quoted
 from rotorwatch.operators.prepare import label_counts
 from rotorwatch.operators.skew import lookup
-from rotorwatch.workspace import materialize
+from rotorwatch.workspace import materialize, materialize_with, measure
 
 # The q-th smallest of c uniform draws lies within this many 1/sqrt(c) of q/c, but for a chance below 1e-20.
 BAND_WIDTH = 6.0
@@ -35,16 +35,21 @@ def stratified_split(examples: DataFrame, test_size: float = 0.2, seed: int = 42
 
     Each row draws a number from its ``row_index``, and the lowest draws of each class are held out. Only the class's
     cut has to be found: one pass counts the classes and one finds the cuts. ``examples`` is therefore read three
-    times, twice for its keys alone. Raises ``ValueError`` if a class has exactly one row.
+    times, twice for its keys alone. Raises ``ValueError`` if a class has exactly one row, or if no cut holds out exactly
+    its share because rows have the same ``row_index``.
     """
     stratum = [*by, "true_label"]
-    quotas = materialize(_quotas(examples, by, test_size))
-    lone = quotas.where("_rows = 1").select(*stratum).first()
-    if lone:
+    quotas, smallest, cuts_needed = materialize_with(
+        _quotas(examples, by, test_size), F.expr("min(nullif(_rows, 0))"), F.expr("count(nullif(_quota, 0))")
+    )
+    if smallest == 1:
+        lone = quotas.where("_rows = 1").select(*stratum).first()
         raise ValueError(f"A class with a single row cannot be split: {lone.asDict()}")
     ticket = F.struct(uniform(seed, "split", "row_index").alias("draw"), "row_index")
     tickets = lookup(examples.select(*stratum, ticket.alias("_ticket")), quotas, stratum, "inner")
     cuts = materialize(_last_held_out(tickets, stratum))
+    if measure(cuts).rows != cuts_needed:
+        raise ValueError("No cut holds out exactly a class's share; row_index must be unique.")
     split = F.when(ticket <= F.col("_cut"), "test").otherwise("train")
     return lookup(examples, cuts, stratum).select(*map(quoted, examples.columns), split.alias("split"))
 
@@ -74,6 +79,11 @@ def _last_held_out(tickets: DataFrame, stratum: list[str]) -> DataFrame:
     return counted.withColumn("_rank", rank).where("_rank = _quota").select(*stratum, "_cut")
 
 
+def bounded_sample(df: DataFrame, max_rows: int, draw: Column) -> DataFrame:
+    """The ``max_rows`` rows of a stored table with the lowest uniform ``draw``, or all if there are no more."""
+    return df.where(among_lowest(draw, max_rows, F.lit(measure(df).rows))).orderBy(draw).limit(max_rows)
+
+
 def train_rows(split: DataFrame) -> DataFrame:
     return split.where("split = 'train'")
 

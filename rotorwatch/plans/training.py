@@ -7,7 +7,7 @@ listed in ``set_aside_readings``. The settings and headline figures are logged a
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ from rotorwatch.plans.anomaly import AnomalyRun
 from rotorwatch.plans.dataset import Dataset
 from rotorwatch.plans.options import DEFAULT_OPTIONS, TrainingOptions
 from rotorwatch.plans.supervised import SupervisedRun
-from rotorwatch.sources.files import read_csv, table_location
+from rotorwatch.sources.csv_files import CsvFiles
+from rotorwatch.sources.files import table_location
 from rotorwatch.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -96,10 +97,7 @@ def _run(dataset: Dataset, kinds: Sequence[type], out_dir: str, job: str) -> lis
 
 def table_sizes(spark: SparkSession, folder: str, names: Sequence[str] = CORE_TABLES) -> DataFrame:
     """Read exported tables back and give each one's ``table_name, column_count, row_count``."""
-
-    def size_of(name: str) -> DataFrame:
-        table = read_csv(spark, table_location(folder, name))
-        shape = F.lit(len(table.columns)).alias("column_count"), F.count("*").alias("row_count")
-        return table.agg(F.lit(name).alias("table_name"), *shape)
-
-    return reduce(DataFrame.unionByName, run_together(spark, [partial(size_of, name) for name in names]))
+    parts = CsvFiles(spark, *(table_location(folder, name) for name in names)).shapes()
+    return parts.groupBy(F.regexp_extract("file", r"([^/]+)\.csv/[^/]+\z", 1).alias("table_name")).agg(
+        F.max(F.size("header")).alias("column_count"), F.sum("records").alias("row_count")
+    )

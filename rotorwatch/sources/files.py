@@ -6,14 +6,12 @@ Readers also take a single file. In CSV headers the turbine id is spelled ``Turb
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from rotorwatch.functions.numbers import quoted
 from rotorwatch.names import ID_HEADER, LABEL_HEADER
 from rotorwatch.sources import filesystem
-from rotorwatch.sources.csv_text import fields, leaves_quote_open
+from rotorwatch.sources.csv_files import CsvFiles
 from rotorwatch.sources.tables import is_parquet, read_parquet
 
 # RFC 4180 quoting, and nothing trimmed or shortened. Spark's defaults lose spaces and microseconds.
@@ -23,8 +21,6 @@ _DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-}
-_WRITING = {
     "emptyValue": "",
     "lineSep": "\n",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
@@ -32,8 +28,6 @@ _WRITING = {
 }
 _TABLE_CONTENTS = "{part-*,_*,.*,*=*}"
 
-LARGE_FILE_BYTES = 256 << 20
-
 ALERT_TYPES = {
     "run_id": "bigint",
     "row_index": "bigint",
@@ -65,58 +59,49 @@ def write_table(df: DataFrame, folder: str, name: str, file_format: str = "csv",
     ):
         raise FileExistsError(f"{path} is not a table from an earlier run, so it will not be replaced.")
     if file_format == "csv":
-        writer = df.withColumnRenamed("turbine_id", ID_HEADER).write.options(**_DIALECT, **_WRITING)
+        writer = df.withColumnRenamed("turbine_id", ID_HEADER).write.options(**_DIALECT)
     else:
         writer = df.write
     writer.option("partitionOverwriteMode", "static").save(path, file_format, "overwrite", list(divide_by))
     return path
 
 
-def scan_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, odd_record: str | None = None
-) -> DataFrame:
-    """Scan files that share one header, as text unless ``types`` says otherwise.
-
-    A record that does not fit the header is an error, unless ``odd_record`` names a further column for its raw text.
-    """
-    lines = spark.read.text(filesystem.literal_path(path)).where(F.col("value").rlike(r"\S"))
-    (header,) = lines.select(fields("value")).first() or ([],)
-    names = _distinct_names(header)
-    columns = [f"{quoted(name)} {(types or {}).get(name, 'string')}" for name in names]
-    # Spark can check every file's header only against names that are unchanged.
-    options = {"multiLine": not _worth_splitting(lines), "enforceSchema": names != header, "mode": "FAILFAST"}
-    if odd_record:
-        columns.append(f"{odd_record} string")
-        options |= {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": odd_record}
-    schema = ", ".join(columns) or StructType()
-    return spark.read.csv(filesystem.literal_path(path), schema, **_DIALECT, **options)
-
-
-def _distinct_names(header: Sequence[str]) -> list[str]:
-    """Add its position to a name that is empty or, ignoring case, taken by an earlier column."""
+def column_names(header: Sequence[str]) -> list[str]:
+    """A header's names as tables spell them. One that is empty or, ignoring case, already taken gets its position."""
     folded = [name.lower() for name in header]
     return [
-        name if name and folded.index(name.lower()) == position else f"{name or 'unnamed'}_{position}"
+        _table_name(name) if name and folded.index(name.lower()) == position else f"{name or 'unnamed'}_{position}"
         for position, name in enumerate(header)
     ]
 
 
-def _worth_splitting(lines: DataFrame) -> bool:
-    """Whether there are large files to share among tasks, which Spark can do only if no cell holds a line break."""
-    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
-        return False
-    return lines.where(leaves_quote_open("value")).isEmpty()
-
-
 def with_table_names(df: DataFrame) -> DataFrame:
     """Rename the columns whose spelling in files differs from that in tables."""
-    return df.toDF(*(name.lower() if name in (ID_HEADER, LABEL_HEADER) else name for name in df.columns))
+    return df.toDF(*map(_table_name, df.columns))
+
+
+def _table_name(name: str) -> str:
+    return name.lower() if name in (ID_HEADER, LABEL_HEADER) else name
 
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
-    """Read a header CSV file or folder. Empty cells are null; a cell that does not fit its type is an error."""
+    """Read a header CSV file, or a folder of files that share one header, as text unless ``types`` says otherwise.
+
+    Empty cells and those that a short record lacks are null. An unreadable file raises ``ValueError``, and a cell that
+    does not fit its type is an error once it is used.
+    """
     filesystem.require(spark, path, "table")
-    return with_table_names(scan_csv(spark, path, types))
+    files = CsvFiles(spark, path)
+
+    def column(position: int, name: str) -> Column:
+        cell = F.nullif(F.get("cells", position), F.lit(""))
+        if name not in (types or {}):
+            return cell
+        misfit = F.raise_error(F.concat(F.lit(f"In {path}, {name} must be of type {types[name]}, unlike: "), cell))
+        return F.when(cell.isNotNull(), F.coalesce(cell.try_cast(types[name]), misfit))
+
+    names = column_names(files.header())
+    return files.cells().select(*(column(position, name).alias(name) for position, name in enumerate(names)))
 
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:

@@ -1,70 +1,61 @@
 """The training input: one table of readings, as Parquet or as header CSV with inferred types."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorwatch.functions.numbers import quoted
 from rotorwatch.functions.text import fitting_types, narrowest_type, text_or_null
 from rotorwatch.names import LABEL_HEADER
 from rotorwatch.operators.ordered import number_rows
 from rotorwatch.operators.prepare import LABEL, with_row_index
 from rotorwatch.parallel import spread
 from rotorwatch.sources import filesystem
-from rotorwatch.sources.csv_text import field_count
-from rotorwatch.sources.files import scan_csv, with_table_names
+from rotorwatch.sources.csv_files import CsvFiles
+from rotorwatch.sources.files import column_names, with_table_names
 from rotorwatch.sources.tables import is_parquet, read_parquet
-
-_ODD_RECORD, _POSITION = "_odd_record", "_position"
+from rotorwatch.workspace import materialize
 
 
 def read_readings(spark: SparkSession, path: str, labelled: bool = True) -> DataFrame:
     """Read readings and number them by file and position, unless they bring a unique ``row_index`` of their own.
 
     CSV files must share one header. A column's type is judged by all of its cells, and missing marks such as ``NA``
-    do not turn a numeric column into text. Raises ``FileNotFoundError`` for a missing path and, if ``labelled``,
-    ``ValueError`` for a missing label column.
+    do not turn a numeric column into text. Raises ``FileNotFoundError`` for a missing path, and ``ValueError`` for an
+    unreadable file, a null or repeated ``row_index`` and, if ``labelled``, a missing label column. A ``true_label``
+    column, as the ingest job writes it, serves as the label too.
     """
     filesystem.require(spark, path, "readings")
-    if is_parquet(spark, path):
-        table = read_parquet(spark, path)
-        _check_label(table, path, labelled)
-        return with_table_names(table if "row_index" in table.columns else _number_by_file(table, "row_index"))
-    texts = scan_csv(spark, path, odd_record=_ODD_RECORD)
-    _check_label(texts, path, labelled)
-    return _typed(with_table_names(_number_by_file(texts, _POSITION)), path)
+    if not is_parquet(spark, path):
+        return _read_csv(CsvFiles(spark, path), path, labelled)
+    table = read_parquet(spark, path)
+    _check_label(with_table_names(table).columns, path, labelled)
+    if "row_index" in table.columns:
+        return with_row_index(with_table_names(table))
+    file_split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    return with_table_names(number_rows(table, "row_index", chunk=file_split))
 
 
 def as_readings(spark: SparkSession, data: DataFrame | str, labelled: bool = True) -> DataFrame:
     """Readings from a path or from a DataFrame that is already at hand."""
     if not isinstance(data, DataFrame):
         return read_readings(spark, str(data), labelled)
-    _check_label(data, "the given table", labelled)
-    return with_row_index(with_table_names(data))
+    readings = with_table_names(data)
+    _check_label(readings.columns, "the given table", labelled)
+    return with_row_index(readings)
 
 
-def _check_label(table: DataFrame, source: str, labelled: bool) -> None:
-    if labelled and LABEL not in with_table_names(table).columns:
+def _check_label(names: list[str], source: str, labelled: bool) -> None:
+    if labelled and LABEL not in names and "true_label" not in names:
         raise ValueError(f"There is no {LABEL_HEADER} column in {source}.")
 
 
-def _number_by_file(scan: DataFrame, name: str) -> DataFrame:
-    return number_rows(scan, name, chunk=F.struct("_metadata.file_path", "_metadata.file_block_start"))
-
-
-def _typed(texts: DataFrame, path: str) -> DataFrame:
-    names = [name for name in texts.columns if name not in (_ODD_RECORD, _POSITION)]
-    texts = spread(texts)
-    too_long = F.coalesce(field_count(_ODD_RECORD) > len(names), F.lit(False)).alias("too_long")
-    cells = texts.select(too_long, F.posexplode(F.array(*map(quoted, names))).alias("column_no", "cell"))
-    judged = cells.groupBy("column_no").agg(narrowest_type(F.bit_and(fitting_types("cell"))), F.bool_or("too_long"))
-    types = dict.fromkeys(names, "string")
-    for column_no, inferred, has_long_record in judged.collect():
-        if has_long_record:
-            raise ValueError(f"A record in {path} has more fields than the header.")
-        types[names[column_no]] = inferred
-
-    def typed(name: str) -> Column:
-        return text_or_null(quoted(name)).try_cast(types[name]).alias(name)
-
-    identity = [] if "row_index" in names else [F.col(_POSITION).alias("row_index")]
-    return texts.select(*identity, *map(typed, names))
+def _read_csv(files: CsvFiles, path: str, labelled: bool) -> DataFrame:
+    names = column_names(files.header())
+    _check_label(names, path, labelled)
+    records = spread(materialize(files.numbered_cells()))
+    cells = [F.get("cells", column_no) for column_no in range(len(names))]
+    by_column = records.select(F.posexplode(F.array(*cells)).alias("column_no", "cell")).groupBy("column_no")
+    types = dict(by_column.agg(narrowest_type(F.bit_and(fitting_types("cell")))).collect())
+    typed = [text_or_null(cells[n]).try_cast(types.get(n, "string")).alias(name) for n, name in enumerate(names)]
+    if "row_index" in names:
+        return with_row_index(records.select(*typed))
+    return records.select(F.col("position").alias("row_index"), *typed)

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import re
 
 import pytest
 
@@ -11,11 +12,12 @@ from rotorwatch.plans.ingest import ingest_files
 from rotorwatch.plans.notify import export_messages
 from rotorwatch.plans.report import report_folders
 from rotorwatch.queries import alerting, evaluation
-from rotorwatch.sources import files
+from rotorwatch.sources.csv_files import CsvFiles
 from rotorwatch.sources.csv_text import explode_records, split_files
-from rotorwatch.sources.files import read_alerts, read_csv, write_table
-from rotorwatch.sources.readings import read_readings
-from tests.support import read_written, rows_of, settings
+from rotorwatch.sources.files import read_alerts, write_table
+from rotorwatch.sources.folders import read_upload_folder
+from rotorwatch.sources.readings import as_readings, read_readings
+from tests.support import plan_of, read_written, rows_of, settings
 
 
 def write_file(path, text: str) -> str:
@@ -67,14 +69,60 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
         read_readings(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize(("note", "many_tasks"), [("a, b", True), ("a\nb", False)])
-def test_a_large_file_is_shared_among_tasks_unless_cells_span_lines(spark, tmp_path, monkeypatch, note, many_tasks):
-    monkeypatch.setattr(files, "LARGE_FILE_BYTES", 1000)
-    records = "".join(f'{n},"{note}",0\n' for n in range(3000))
-    path = write_file(tmp_path / "large.csv", "n,note,Maintenance_Label\n" + records)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        assert (read_csv(spark, path).rdd.getNumPartitions() > 5) == many_tasks
-        assert rows_of(read_readings(spark, path)) == [(n, n, note, 0) for n in range(3000)]
+@pytest.mark.parametrize("read", [read_readings, read_alerts])
+class TestBothCsvReaders:
+    HEADER = "Turbine_ID,Maintenance_Label,note"
+
+    def test_a_quote_that_never_closes_is_an_error_that_names_the_file(self, spark, tmp_path, read):
+        records = [f"T{n},no," + ('"cut' if n == 10 else "fine") for n in range(1000)]
+        write_file(tmp_path / "a.csv", "\n".join([self.HEADER, *records[:10]]))
+        write_file(tmp_path / "b.csv", "\n".join([self.HEADER, *records]))
+        with pytest.raises(ValueError, match=r"A quote never closes in .*/b\.csv"):
+            read(spark, str(tmp_path))
+
+    def test_mixed_line_ends_blank_lines_and_short_records(self, spark, tmp_path, read):
+        text = f'\ufeff\r\n \n{self.HEADER}\r\nT1,no,5" bolt\nT2\r\n  \t\n\nT3,no,"a\r\n\n \r"\r\n{self.HEADER}\nT4,no, '
+        assert rows_of(read(spark, write_file(tmp_path / "odd.csv", text)).drop("row_index")) == [
+            ("T1", "no", '5" bolt'),
+            ("T2", None, None),
+            ("T3", "no", "a\r\n\n \r"),
+            ("T4", "no", " "),
+            tuple(self.HEADER.split(",")),
+        ]
+
+    def test_cells_that_span_lines_and_splits_are_read_as_by_one_task(self, spark, tmp_path, read):
+        draw, text = random.Random(2), io.StringIO()
+        pieces = ["a", ",", '"', ',"', "\n", "\r\n", "\n\n", "T9,no,é\n"]
+        notes = ["".join(draw.choices(pieces, k=draw.choice([1, 2, 9, 300]))) for _ in range(200)]
+        records = [(f"T{n:03}", "no", note) for n, note in enumerate(notes)]
+        csv.writer(text).writerows([self.HEADER.split(","), *records])
+        path = write_file(tmp_path / "large.csv", text.getvalue())
+        for split_bytes in ("200", "1g"):
+            with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": "9"}):
+                assert (len(CsvFiles(spark, path)._lines.inputFiles()) > 5) == (split_bytes == "200")
+                table = read(spark, path)
+            assert rows_of(table) == ([(n, *row) for n, row in enumerate(records)] if read is read_readings else records)
+
+
+def test_an_alert_cell_of_the_wrong_type_is_an_error_only_where_it_matters(spark, tmp_path):
+    alerts = write_file(tmp_path / "alerts.csv", "Turbine_ID,prob_rf,rf_policy\nT1,high\n")
+    assert export_messages(spark, alerts, str(tmp_path)).messages == 1
+    with pytest.raises(Exception, match="prob_rf must be of type double"):
+        read_alerts(spark, alerts).collect()
+
+
+@pytest.mark.parametrize("identity", ["id % 9", "nullif(id, 3)"])
+def test_a_repeated_or_null_row_index_is_refused_from_every_kind_of_input(spark, tmp_path, identity):
+    table = spark.range(10).selectExpr(f"{identity} AS row_index", "1 AS Maintenance_Label")
+    for data in (table, *(write_table(table, str(tmp_path), "readings", kind) for kind in ("csv", "parquet"))):
+        with pytest.raises(ValueError, match="row_index must be unique and never null"):
+            as_readings(spark, data)
+
+
+def test_numbering_a_folder_of_uploads_does_not_shuffle_their_contents(spark, tmp_path):
+    write_file(tmp_path / "a.csv", "Maintenance_Label\n1\n")
+    exchanged = re.findall(r"Exchange\nInput.*", plan_of(read_upload_folder(spark, str(tmp_path))))
+    assert exchanged and not any("content" in columns for columns in exchanged)
 
 
 def test_parquet_readings_without_an_index_are_numbered(spark, tmp_path):
