@@ -9,7 +9,7 @@ from rotorwatch.names import DEFAULT_SITE
 from rotorwatch.operators.alerts import ALERT_KEY, Cutoffs, union_alerts
 from rotorwatch.operators.episodes import EPISODE_GAP, alert_spans, merge_spans
 from rotorwatch.operators.messages import alert_messages, firing_models, with_text_id
-from rotorwatch.sources.stored import KeyedTable, StoredTable
+from rotorwatch.sources.stored import Batch, KeyedTable, StoredTable
 from rotorwatch.streaming.runner import StreamingJob, start_appending, start_batches
 
 
@@ -57,7 +57,7 @@ def track_episodes(
     alerts = first_sightings(feed.select(*ALERT_KEY, "turbine_id", "read_at").dropna(subset=["turbine_id", "read_at"]))
     episodes = KeyedTable(feed.sparkSession, f"{folder}/episodes", alert_spans(alerts, gap).schema, ["turbine_id"])
 
-    def extend(arrived: DataFrame, batch: int) -> None:
+    def extend(arrived: DataFrame, batch: Batch) -> None:
         spans = alert_spans(arrived, gap).persist()
         try:
             spans.count()

@@ -11,7 +11,7 @@ from rotorwatch.operators.scores import long_scores
 from rotorwatch.operators.sites import with_site
 from rotorwatch.operators.sweeps import probability_levels, sweep_probability_levels
 from rotorwatch.operators.thresholds import mark_best
-from rotorwatch.sources.stored import KeyedTable, StoredTable
+from rotorwatch.sources.stored import Batch, KeyedTable, StoredTable
 from rotorwatch.streaming.runner import StreamingJob, start_batches
 
 # date_trunc would pass through the session's time zone and lose the hour that its clocks skip in spring.
@@ -27,7 +27,7 @@ def track_sweep(scores: DataFrame, folder: str, interval: str | None = None) ->
     running_levels = probability_levels(long_scores(scores))
     sweep = StoredTable(scores.sparkSession, f"{folder}/sweep", sweep_of(running_levels).schema)
 
-    def refresh(levels: DataFrame, batch: int) -> None:
+    def refresh(levels: DataFrame, batch: Batch) -> None:
         sweep.replace(sweep_of(levels.repartition(1)), batch)
 
     return StreamingJob(start_batches(running_levels, "complete", refresh, folder, interval), sweep.read)
@@ -73,7 +73,7 @@ def track_top_anomalies(
     schema = scores.select("model", F.lit(0).alias("rank_no"), "row_index", "score", "true_label").schema
     lists = StoredTable(log.sparkSession, f"{folder}/top_anomalies", schema)
 
-    def refresh(arrived: DataFrame, batch: int) -> None:
+    def refresh(arrived: DataFrame, batch: Batch) -> None:
         lists.replace(top_anomalies(lists.read().drop("rank_no").unionByName(arrived), count), batch)
 
     return StreamingJob(start_batches(scores, "append", refresh, folder, interval), lists.read)

@@ -9,7 +9,7 @@ from rotorwatch.operators.uploads import judge_uploads, rejected_uploads, typed_
 from rotorwatch.parallel import spread
 from rotorwatch.plans.deploy import Deployment
 from rotorwatch.plans.options import DEFAULT_OPTIONS, TrainingOptions
-from rotorwatch.sources.stored import StoredTable
+from rotorwatch.sources.stored import Batch, StoredTable
 from rotorwatch.streaming.runner import StreamingJob, start_batches
 
 
@@ -25,7 +25,7 @@ def ingest_uploads(
     readings = StoredTable(spark, f"{folder}/typed_readings", accepted_records(judged).schema)
     rejected = StoredTable(spark, f"{folder}/rejected_files", rejected_uploads(judged).schema)
 
-    def ingest(files: DataFrame, batch: int) -> None:
+    def ingest(files: DataFrame, batch: Batch) -> None:
         files.persist()
         try:
             readings.append(accepted_records(files), batch)
@@ -54,7 +54,7 @@ def score_readings(
     schema = models.score_readings(spark.createDataFrame([], readings.schema).limit(0)).schema
     scores = StoredTable(spark, f"{folder}/scores", schema)
 
-    def score(arrived: DataFrame, batch: int) -> None:
+    def score(arrived: DataFrame, batch: Batch) -> None:
         scores.append(models.score_readings(spread(arrived)), batch)
 
     return StreamingJob(start_batches(readings, "append", score, folder, interval), scores.read)

@@ -1,11 +1,16 @@
 """Starting streaming jobs and reading what they have produced."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rotorwatch.sources import filesystem
+from rotorwatch.sources.stored import Batch
+from rotorwatch.workspace import scratch_scope
+
 
 @dataclass(frozen=True)
 class StreamingJob:
@@ -26,10 +31,20 @@ def _start(writer: DataStreamWriter, folder: str, interval: str | None) -> Strea
 
 
 def start_batches(
-    stream: DataFrame, mode: str, apply: Callable[[DataFrame, int], None], folder: str, interval: str | None
+    stream: DataFrame, mode: str, apply: Callable[[DataFrame, Batch], None], folder: str, interval: str | None
 ) -> StreamingQuery:
-    """Call ``apply(rows, batch number)`` per batch, every ``interval`` or until caught up. It must bear replays."""
-    return _start(stream.writeStream.outputMode(mode).foreachBatch(apply), folder, interval)
+    """Call ``apply(rows, batch)`` per batch, every ``interval`` or until caught up. It must bear replays.
+
+    Tables that it materializes are removed after each batch.
+    """
+    spark = stream.sparkSession
+
+    def apply_to_batch(rows: DataFrame, number: int) -> None:
+        stream_id = json.loads(filesystem.read_text(spark, f"{folder}/checkpoint/metadata"))["id"]
+        with scratch_scope(spark):
+            apply(rows, Batch(stream_id, number))
+
+    return _start(stream.writeStream.outputMode(mode).foreachBatch(apply_to_batch), folder, interval)
 
 
 def start_appending(stream: DataFrame, folder: str, name: str, interval: str | None) -> StreamingJob:

@@ -1,17 +1,22 @@
 """Streams end in the same tables however their rows are batched, and across stops at the worst moment."""
 
+import shutil
 from datetime import datetime, timedelta
 from pathlib import Path
 from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from rotorwatch.parallel import run_together
 from rotorwatch.plans.deploy import Deployment
 from rotorwatch.queries import files_sql, streams, streams_sql
 from rotorwatch.sources.tables import read_table, stream_table
 from rotorwatch.streaming.alerts import fill_outbox
 from rotorwatch.streaming.readings import score_readings
+from rotorwatch.streaming.runner import start_batches
+from rotorwatch.workspace import materialize, shared_folder
 from tests.fleet import arrow_table, awkward_rows
 from tests.support import SMALL_MODELS, assert_matches_sql, rows_of
 
@@ -41,6 +46,10 @@ def forget_last_commit(out_dir: Path) -> None:
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+def scratch_tables(spark) -> set[Path]:
+    return set(Path(shared_folder(spark).removeprefix("file:")).glob("rotorwatch-scratch-*/*"))
+
+
 def alert(row: int, hour: float = 0, triggered_by: str = "RF") -> tuple:
     read_at = datetime(2025, 3, 1) + timedelta(hours=hour)
     return 1, row, 1, 0.9, 0.9, 1, 0, "T1", triggered_by, 0.5, 0.5, "best_f1", "best_f1", read_at, read_at
@@ -59,9 +68,41 @@ def test_a_stream_resumes_and_replays_without_losing_or_doubling_rows(spark, tmp
         assert_matches_sql(result, getattr(streams_sql, name.upper()), data_dir)
 
 
+def test_a_fresh_checkpoint_over_an_old_table_is_an_error(spark, tmp_path):
+    deliver(tmp_path, "alert_feed", [alert(0)])
+    streams.stream_sms_messages(spark, str(tmp_path), str(tmp_path / "first"))
+    shutil.copytree(tmp_path / "first" / "outbox", tmp_path / "second" / "outbox")
+    with pytest.raises(StreamingQueryException, match="written by another stream"):
+        streams.stream_sms_messages(spark, str(tmp_path), str(tmp_path / "second"))
+
+
+def test_tables_that_a_batch_materializes_are_removed_after_it(spark, tmp_path):
+    deliver(tmp_path, "alert_feed", [alert(0)])
+    before, during = scratch_tables(spark), set()
+
+    def apply(rows, _):
+        run_together(spark, [lambda: materialize(rows)] * 2)
+        during.update(scratch_tables(spark))
+
+    feed = stream_table(spark, str(tmp_path), "alert_feed")
+    start_batches(feed, "append", apply, str(tmp_path / "out"), None).awaitTermination()
+    assert len(during - before) == 2 and scratch_tables(spark) == before
+
+
+def test_fifty_scoring_batches_leave_no_scratch_tables(spark, awkward_fleet, tmp_path):
+    training_data, out_dir = str(awkward_fleet / "readings.parquet"), str(tmp_path / "out")
+    Deployment.fit(spark, training_data, SMALL_MODELS).save(spark, f"{out_dir}/models")
+    for row in awkward_rows()["readings"][:50]:
+        deliver(tmp_path, "readings", [row])
+    before = scratch_tables(spark)
+    job = score_readings(stream_table(spark, str(tmp_path), "readings", files_per_batch=1), training_data, out_dir)
+    assert job.result().count() == 50 and job.query.lastProgress["batchId"] == 49
+    assert scratch_tables(spark) == before
+
+
 def test_rejected_uploads_are_listed(spark, awkward_fleet, tmp_path):
     streams.stream_reading_files(spark, str(awkward_fleet), str(tmp_path))
-    rejected = spark.read.parquet(f"{tmp_path}/rejected_files/*").where("reason IS NOT NULL").drop("reason", "_batch")
+    rejected = spark.read.parquet(f"{tmp_path}/rejected_files/rows-*").where("reason IS NOT NULL").drop("reason", "_batch")
     expected = f"SELECT upload_id, file_name, status FROM ({files_sql.VALIDATE_READING_FILES}) WHERE status != 'ok'"
     assert_matches_sql(rejected, expected, awkward_fleet)
 
