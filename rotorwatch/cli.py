@@ -86,7 +86,7 @@ def _policy(args: argparse.Namespace) -> AlertPolicy:
 
 
 def _options(args: argparse.Namespace) -> TrainingOptions:
-    plain = ("test_size", "contamination", "seed", "forest_trees", "boosting", "isolation_trees")
+    plain = ("test_size", "contamination", "seed", "forest_trees", "boosting", "max_fit_rows", "isolation_trees")
     given = {name: getattr(args, name) for name in plain}
     return TrainingOptions(policy=_policy(args), exclude=tuple(args.exclude), **given)
 
@@ -103,6 +103,7 @@ def _add_training(job: argparse.ArgumentParser, defaults: TrainingOptions, needs
     job.add_argument("--seed", type=int, default=defaults.seed, help="seed of all random steps")
     job.add_argument("--forest-trees", type=int, default=defaults.forest_trees, help="size of the random forest")
     job.add_argument("--boosting", choices=list(PRESETS), default=defaults.boosting, help="boosted-tree preset")
+    job.add_argument("--max-fit-rows", type=int, default=defaults.max_fit_rows, help="most rows a tree learns from")
     job.add_argument("--isolation-trees", type=int, default=defaults.isolation_trees, help="isolation forest size")
     job.add_argument("--exclude", nargs="*", default=(), help="numeric columns that are not features")
     _add_policy(job, defaults.policy)

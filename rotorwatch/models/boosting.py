@@ -4,21 +4,26 @@ import logging
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rotorwatch.functions.draws import uniform
+from rotorwatch.functions.vectors import map_vectors
+from rotorwatch.models.trees import MAX_FIT_ROWS, Trees
 from rotorwatch.names import BOOSTED
 from rotorwatch.operators.scores import rescale
+from rotorwatch.operators.split import bounded_sample
 from rotorwatch.sources import filesystem
-from rotorwatch.workspace import ensure_checkpoint_folder
+from rotorwatch.workspace import ensure_checkpoint_folder, materialize, measure, scratch_path, scratch_scope
 
 log = logging.getLogger(__name__)
 
 # Every tree level is a Spark job. Below this many rows per task, starting the task costs more than running it.
-MIN_TASK_ROWS = 6000
+TASK_ROWS = 25_000
 BINS = 64
 
 
@@ -59,6 +64,30 @@ class BoostedTrees:
         """Add ``prob_gbdt``, the probability of label 1; null for rows without ``features``."""
         return positive_score(self.model, rows, BOOSTED.score_column)
 
+    def explain(self, rows: DataFrame) -> DataFrame:
+        """Add ``base_value`` and each feature's part in ``contributions``: together the log-odds of ``prob_gbdt``."""
+        explained = rows.withColumn("_parts", map_vectors(self._log_odds_trees().explain))
+        parts = F.slice("_parts", 2, self.model.numFeatures)
+        return explained.select(*rows.columns, F.col("_parts")[0].alias("base_value"), parts.alias("contributions"))
+
+    def _log_odds_trees(self) -> Trees:
+        """The fitted trees, read back from a saved copy because MLlib does not show their nodes to Python."""
+        with scratch_scope(self.spark):
+            folder = scratch_path(self.spark)
+            self.save(folder)
+            saved = {(tree, node.id): node for tree, node in self.spark.read.parquet(f"{folder}/data").collect()}
+        # MLlib's margin is half the log-odds.
+        weights = [2 * weight for weight in self.model.treeWeights]
+        queue, nodes = [(tree, saved[tree, 0]) for tree in range(len(weights))], []
+        for tree, node in queue:
+            if node.leftChild < 0:
+                split = 0, math.inf, -1
+            else:
+                split = node.split.featureIndex, node.split.leftCategoriesOrThreshold[0], len(queue)
+                queue += [(tree, saved[tree, child]) for child in (node.leftChild, node.rightChild)]
+            nodes.append((tree, *split, weights[tree] * node.prediction))
+        return Trees.from_levels(*map(np.array, zip(*nodes)))
+
     def gains(self) -> DataFrame:
         """Each feature's share of the improvement made by all splits: ``axis, gain``."""
         shares = F.lit(self.model.featureImportances.toArray().tolist())
@@ -77,8 +106,14 @@ class BoostedTrees:
         return cls(spark, GBTClassificationModel.read().session(spark).load(filesystem.literal_path(folder)))
 
 
-def fit_boosted_trees(train: DataFrame, preset: str | Boosting = DEFAULT_PRESET, seed: int = 42) -> BoostedTrees:
-    """Fit boosted trees to ``features`` and ``true_label`` of a stored table, by a preset or your own settings."""
+def fit_boosted_trees(
+    train: DataFrame, preset: str | Boosting = DEFAULT_PRESET, seed: int = 42, max_rows: int = MAX_FIT_ROWS
+) -> BoostedTrees:
+    """Fit boosted trees to ``features`` and ``true_label`` of a stored table, by a preset or your own settings.
+
+    Boosting passes over its rows once per tree level, so it learns from ``max_rows`` of them at most, drawn by their
+    ``row_index``. The model does not depend on how the table is ordered or divided.
+    """
     spark, settings = train.sparkSession, resolve_preset(preset)
     log.info("Boosting preset: %s, %s", preset if isinstance(preset, str) else "custom", settings)
     ensure_checkpoint_folder(spark)
@@ -92,15 +127,17 @@ def fit_boosted_trees(train: DataFrame, preset: str | Boosting = DEFAULT_PRESET,
         maxBins=BINS,
         seed=seed,
     )
-    return BoostedTrees(spark, learner.fit(_sized_for_many_passes(_with_vectors(train))))
+    with scratch_scope(spark):
+        return BoostedTrees(spark, learner.fit(_fixed_sample(train, max_rows, seed)))
 
 
-def _sized_for_many_passes(vectors: DataFrame) -> DataFrame:
-    """Lay a modest table out as one even wave of tasks with a short lineage. A large one is left as it is."""
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    if vectors.rdd.getNumPartitions() > 2 * cores:
-        return vectors
-    return vectors.repartition(max(1, min(cores, math.ceil(vectors.count() / MIN_TASK_ROWS)))).checkpoint()
+def _fixed_sample(train: DataFrame, max_rows: int, seed: int) -> DataFrame:
+    """MLlib draws its bins and subsamples by partition and position, so both are derived from the row identity."""
+    drawn = train.select("features", "true_label", uniform(seed, "boosting", "row_index").alias("draw"))
+    sample = materialize(bounded_sample(drawn, max_rows, F.col("draw")))
+    tasks = max(1, math.ceil(measure(sample).rows / TASK_ROWS))
+    # Without the checkpoint each of the many small jobs would carry the whole query plan.
+    return _with_vectors(sample.repartition(tasks, "draw").sortWithinPartitions("draw", "true_label")).checkpoint()
 
 
 def _with_vectors(examples: DataFrame) -> DataFrame:

@@ -1,198 +1,140 @@
 """Random forests of fully grown trees, for one training set or for thousands of groups in one job.
 
-The trees are built in two parts (Gieseke and Igel, "Training Big Random Forests with Little Resources", KDD 2018).
-Their upper levels are a few shared *trunks* of median splits that divide the rows into bounded cells. One shuffle
-brings each cell's rows together, and its task finishes that branch of every tree on the trunk. So each tree learns
-from a bootstrap of all rows, no task holds more than one cell, and the forest itself is a distributed table.
+Trees are grown in groves, one grove per task. Each grove draws its own sample of at most ``max_rows`` rows from all of
+its group's, and each of its trees bootstraps that sample and is split by Gini impurity from the root. The size of a
+forest therefore does not grow with the data, while its groves together still see many more rows than any one tree.
 
-MLlib's forest stops at depth 30, takes a cluster-wide pass per batch of nodes, keeps all nodes on one machine and
-fits one group at a time.
+MLlib's forest stops at depth 30, takes a cluster-wide pass per batch of nodes and fits one group at a time.
 """
 
 import json
 import math
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorwatch.functions.draws import generator
-from rotorwatch.functions.numbers import ratio
-from rotorwatch.functions.vectors import group_key, schema_with, score_vectors, to_matrix, with_group_key
-from rotorwatch.models.gini import BRANCH_COLUMNS, axes_per_split, grow_trees, purity
-from rotorwatch.models.trees import NODE_TYPES, VALUE_SCALE, Trees
+from rotorwatch.functions.draws import among_lowest, generator, uniform
+from rotorwatch.functions.vectors import group_key, map_vectors, schema_with, to_matrix, to_vectors, with_group_key
+from rotorwatch.models.gini import GROWN_COLUMNS, grow_trees
+from rotorwatch.models.trees import MAX_FIT_ROWS, NODE_TYPES, VALUE_SCALE, Trees
 from rotorwatch.names import FOREST
-from rotorwatch.operators.cells import CellMap, divide, sub_cells
-from rotorwatch.operators.skew import fits_broadcast, sliced_cogroup
+from rotorwatch.operators.skew import fits_broadcast, lookup, sliced_cogroup
 from rotorwatch.parallel import task_count
 from rotorwatch.sources import filesystem
-from rotorwatch.workspace import materialize
+from rotorwatch.workspace import materialize, measure
 
 FOREST_TREES = 400
-# Trees on one trunk share their upper splits, so even a small forest needs several trunks to be diverse.
-MIN_TRUNKS = 8
-MAX_TREES_PER_TRUNK = 50
-CELL_ROWS = 8192
+TREES_PER_GROVE = 25
 SCORED_PER_SLICE = 200_000
 
 
 @dataclass(frozen=True)
 class RandomForest:
-    """One forest per ``by`` group. ``branches`` has a row for each group, trunk, cell and tree on that trunk."""
+    """One forest per ``by`` group. ``trees`` has a row for each group and tree.
+
+    A single forest is broadcast once and applied in a map. The forests of many groups, or one that fails the broadcast
+    check, stay where they are, and the rows, identified by a unique ``key``, go to them. The results are identical.
+    """
 
     by: tuple[str, ...]
     num_trees: int
-    trunks: CellMap
-    branches: DataFrame
+    trees: DataFrame
 
     def score(self, rows: DataFrame, key: Sequence[str] = ("row_index",)) -> DataFrame:
-        """Add ``prob_rf``, the trees' mean share of label 1; null for rows without ``features`` or a forest.
+        """Add ``prob_rf``, the trees' mean share of label 1; null for rows without ``features`` or a forest."""
+        voted = self._average(rows, key, lambda trees, points: trees.total(points)[:, None], width=1)
+        return voted.select(*rows.columns, F.col("_means")[0].alias(FOREST.score_column))
 
-        A single forest that passes the broadcast check goes to the rows. Otherwise the rows, identified by their
-        unique ``key``, go to the cells that hold their branches. Both ways give identical scores.
-        """
-        if self._broadcast_votes is not None:
-            voted = rows.withColumn("_votes", self._broadcast_votes)
-        else:
-            voted = rows.join(self._shuffled_votes(rows, list(key)), list(key), "left")
-        probability = F.col("_votes") / float(self.num_trees * VALUE_SCALE)
-        return voted.select(*rows.columns, probability.alias(FOREST.score_column))
+    def explain(self, rows: DataFrame, key: Sequence[str] = ("row_index",)) -> DataFrame:
+        """Add ``base_value`` and each feature's part in ``contributions``, which together add up to ``prob_rf``."""
+        features = self.trees.agg(F.max(F.size("gains"))).first()[0] or 0
+        explained = self._average(rows, key, Trees.explain, width=1 + features)
+        parts = F.col("_means")[0].alias("base_value"), F.slice("_means", 2, features).alias("contributions")
+        return explained.select(*rows.columns, *parts)
 
     def gains(self) -> DataFrame:
         """The Gini improvement made by all splits on each feature: ``by, axis, gain``."""
-        gains = self.branches.select(*self.by, F.posexplode("gains").alias("axis", "gain"))
-        region, region_gains = [*self.trunks.by, "region"], self._region_gains()
-        for halvings in self.trunks.passes:
-            axes = halvings.select(*self.trunks.by, "cell", F.posexplode("axes").alias("node", "axis"))
-            axes = axes.withColumn("region", F.expr("concat(cell, substring(bin(node + 1), 2))"))
-            gains = gains.unionByName(region_gains.join(axes, region).select(*self.by, "axis", "gain"))
+        gains = self.trees.select(*self.by, F.posexplode("gains").alias("axis", "gain"))
         return gains.groupBy(*self.by, "axis").agg(F.sum("gain").alias("gain"))
 
-    def _region_gains(self) -> DataFrame:
-        """What each tree gains where its trunk halves a ``region``, from the bootstrap weights of the cells below."""
-        tree = [*self.trunks.by, "tree"]
-        halves = (
-            self.branches.where("cell != ''")
-            .withColumn("depth", F.expr("explode(sequence(1, length(cell)))"))
-            .groupBy(*tree, F.expr("left(cell, depth) AS half"))
-            .agg(F.sum("weight").alias("weight"), F.sum("positive_weight").alias("positive"))
-        )
-        purity_after = F.sum(ratio(F.col("positive") ** 2, "weight"))
-        purity_before = ratio(F.sum("positive") ** 2, F.sum("weight"))
-        regions = halves.groupBy(*tree, F.expr("left(half, length(half) - 1) AS region"))
-        return regions.agg(F.greatest(purity_after - purity_before, F.lit(0.0)).alias("gain"))
-
-    def _nodes(self) -> DataFrame:
-        return self.branches.select(*self.trunks.by, "cell", *NODE_TYPES)
-
-    def _shuffled_votes(self, rows: DataFrame, key: list[str]) -> DataFrame:
-        def vote(visitors: pa.Table, branches: pa.Table) -> pa.Table:
-            votes = Trees.from_arrow(branches).total(to_matrix(visitors["features"]))
-            return visitors.select(key).append_column("_votes", pa.array(votes))
-
-        points = rows.where("features IS NOT NULL").select(*key, *self.by, _single_precision())
-        visitors = self.trunks.assign(_on_every_trunk(points, self.num_trees))
-        cell, schema = [*self.trunks.by, "cell"], schema_with(rows, key, "_votes bigint")
-        votes = sliced_cogroup(visitors, self._nodes(), cell, key, SCORED_PER_SLICE, vote, schema)
-        return votes.groupBy(*key).agg(F.sum("_votes").alias("_votes"))
+    def _average(
+        self, rows: DataFrame, key: Sequence[str], add_up: Callable[[Trees, np.ndarray], np.ndarray], width: int
+    ) -> DataFrame:
+        """Add ``_means``: the ``width`` sums that ``add_up`` makes over some trees, averaged over all of them."""
+        if shared := self._shared_trees:
+            summed = rows.withColumn("_sums", map_vectors(lambda points: add_up(Trees(*shared.value), points)))
+        else:
+
+            def visit(visitors: pa.Table, trees: pa.Table) -> pa.Table:
+                sums = add_up(Trees.from_arrow(trees), to_matrix(visitors["features"]))
+                return visitors.select(key).append_column("_sums", to_vectors(sums.astype(float)))
+
+            grove, schema = [*self.by, "grove"], schema_with(rows, key, "_sums array<double>")
+            points = _in_every_grove(rows.where("features IS NOT NULL").select(*key, *self.by, "features"), self.num_trees)
+            nodes = self.trees.select(*grove, *NODE_TYPES)
+            visits = sliced_cogroup(points, nodes, grove, key, SCORED_PER_SLICE, visit, schema)
+            totals = F.array(*(F.sum(F.col("_sums")[position]) for position in range(width)))
+            summed = rows.join(visits.groupBy(*key).agg(totals.alias("_sums")), list(key), "left")
+        return summed.withColumn("_means", F.transform("_sums", lambda total: total / (self.num_trees * VALUE_SCALE)))
 
     @cached_property
-    def _broadcast_votes(self) -> Column | None:
-        branches = self._nodes()
-        if self.by or not fits_broadcast(branches):
+    def _shared_trees(self) -> Broadcast | None:
+        nodes = self.trees.select(*NODE_TYPES)
+        if self.by or not fits_broadcast(nodes) or not (table := nodes.toArrow()):
             return None
-        table, positions = branches.toArrow().combine_chunks(), defaultdict(list)
-        for position, cell in enumerate(zip(table["trunk"].to_pylist(), table["cell"].to_pylist())):
-            positions[cell].append(position)
-        cells = {cell: tuple(Trees.from_arrow(table.take(rows))) for cell, rows in positions.items()}
-        # There are fewer halved regions than cells, so the size check above covers them too.
-        halvings = {
-            (region.trunk, region.cell): (np.array(region.axes), np.array(region.cuts))
-            for regions in self.trunks.passes
-            for region in regions.collect()
-        }
-        shared = branches.sparkSession.sparkContext.broadcast((cells, halvings))
-        trunks = range(_trunk_count(self.num_trees))
-
-        def vote(points: np.ndarray) -> np.ndarray:
-            return sum(_votes_below(*shared.value, trunk, "", points.astype(np.float32)) for trunk in trunks)
-
-        return score_vectors(vote)
+        return nodes.sparkSession.sparkContext.broadcast(tuple(Trees.from_arrow(table)))
 
     def save(self, folder: str) -> None:
-        self.branches.write.parquet(f"{folder}/branches")
-        for number, halvings in enumerate(self.trunks.passes):
-            halvings.write.parquet(f"{folder}/trunks-{number}")
-        settings = {"by": self.by, "num_trees": self.num_trees, "passes": len(self.trunks.passes)}
-        filesystem.write_text(self.branches.sparkSession, f"{folder}/forest.json", json.dumps(settings))
+        self.trees.write.parquet(f"{folder}/trees")
+        settings = {"by": self.by, "num_trees": self.num_trees}
+        filesystem.write_text(self.trees.sparkSession, f"{folder}/forest.json", json.dumps(settings))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RandomForest":
         settings = json.loads(filesystem.read_text(spark, f"{folder}/forest.json"))
-        by, tables = tuple(settings["by"]), filesystem.literal_path(folder)
-        passes = tuple(spark.read.parquet(f"{tables}/trunks-{number}") for number in range(settings["passes"]))
-        return cls(by, settings["num_trees"], CellMap((*by, "trunk"), passes), spark.read.parquet(f"{tables}/branches"))
+        trees = spark.read.parquet(filesystem.literal_path(f"{folder}/trees"))
+        return cls(tuple(settings["by"]), settings["num_trees"], trees)
 
 
 def fit_random_forest(
-    train: DataFrame, num_trees: int = FOREST_TREES, seed: int = 42, by: Sequence[str] = (), cell_rows: int = CELL_ROWS
+    train: DataFrame, num_trees: int = FOREST_TREES, seed: int = 42, by: Sequence[str] = (), max_rows: int = MAX_FIT_ROWS
 ) -> RandomForest:
-    """Fit a forest to the ``features`` and ``true_label`` of each ``by`` group, or one to all of ``train``.
+    """Fit a forest to the ``features`` and ``true_label`` of each ``by`` group of a stored table, or to all of it.
 
-    Splits minimise Gini impurity over ``floor(sqrt(d))`` random features. A group's forest depends only on its own
-    rows and the seed, not on their order or on other groups.
+    One tree learns from ``max_rows`` rows at most, drawn by their ``row_index``. A group's forest depends only on its
+    own rows and the seed, not on their order or on other groups.
     """
-    if num_trees < 1:
-        raise ValueError(f"A forest needs at least one tree, not {num_trees}.")
-    points = materialize(train.groupBy(*by, _single_precision(), "true_label").agg(F.count("*").alias("copies")))
-    trunks, placed = divide(_on_every_trunk(points, num_trees), [*by, "trunk"], cell_rows, _rate_by_purity, seed)
-    keys = [*trunks.by, "cell"]
-
-    def finish_trees(cell: pa.Table) -> pa.Table:
-        vectors, labels = to_matrix(cell["features"]), np.asarray(cell["true_label"])
-        order = np.lexsort((labels, *vectors.T))
-        count = len(range(cell["trunk"][0].as_py(), num_trees, _trunk_count(num_trees)))
-        random = generator(seed, "branches", *group_key(cell, keys))
-        trees = grow_trees(vectors[order], labels[order], np.asarray(cell["copies"])[order], count, random)
-        return with_group_key(trees, cell, keys)
-
-    cells = placed.repartition(task_count(train.sparkSession), *keys).groupBy(*keys)
-    branches = materialize(cells.applyInArrow(finish_trees, schema_with(placed, keys, BRANCH_COLUMNS)))
-    return RandomForest(tuple(by), num_trees, trunks, branches)
-
-
-def _single_precision() -> Column:
-    """Trees only compare values, and seven digits halve the bytes that are shuffled once per trunk."""
-    return F.col("features").cast("array<float>").alias("features")
-
-
-def _trunk_count(num_trees: int) -> int:
-    return max(min(num_trees, MIN_TRUNKS), math.ceil(num_trees / MAX_TREES_PER_TRUNK))
-
-
-def _on_every_trunk(points: DataFrame, num_trees: int) -> DataFrame:
-    return points.withColumn("trunk", F.expr(f"explode(sequence(0, {_trunk_count(num_trees) - 1}))"))
-
-
-def _rate_by_purity(
-    points: np.ndarray, labels: np.ndarray, above: np.ndarray, random: np.random.Generator
-) -> np.ndarray:
-    """Only a few random axes compete, drawn from those that can be halved."""
-    rating = purity(above[labels == 1].sum(axis=0), above.sum(axis=0), labels.sum(), len(labels))
-    passed_over = random.permutation(np.flatnonzero(rating >= 0))[axes_per_split(points.shape[1]) :]
-    rating[passed_over] = -np.inf
-    return rating
-
-
-def _votes_below(cells: dict, halvings: dict, trunk: int, region: str, points: np.ndarray) -> np.ndarray:
-    if (trunk, region) in cells:
-        return Trees(*cells[trunk, region]).total(points)
-    votes = np.zeros(len(points), dtype=np.int64)
-    for suffix, rows in sub_cells(points, *halvings[trunk, region]).items():
-        votes[rows] = _votes_below(cells, halvings, trunk, region + suffix, points[rows])
-    return votes
+    if min(num_trees, max_rows) < 1:
+        raise ValueError(f"A forest needs at least one tree and one row, not {num_trees} and {max_rows}.")
+    points = train.select(*by, "row_index", "true_label", "features")
+    if by:
+        points = lookup(points, materialize(points.groupBy(*by).count()), by, "inner")
+    else:
+        points = points.withColumn("count", F.lit(measure(train).rows))
+    drawn = _in_every_grove(points, num_trees).withColumn("draw", uniform(seed, "grove", "grove", "row_index"))
+    drawn = drawn.where(among_lowest(F.col("draw"), max_rows, F.col("count"))).drop("count", "row_index")
+    keys = [*by, "grove"]
+
+    def grow_grove(sample: pa.Table) -> pa.Table:
+        vectors, labels = to_matrix(sample["features"]), np.asarray(sample["true_label"])
+        chosen = np.lexsort((labels, np.asarray(sample["draw"])))[:max_rows]
+        count = min(TREES_PER_GROVE, num_trees - TREES_PER_GROVE * sample["grove"][0].as_py())
+        random = generator(seed, "trees", *group_key(sample, keys))
+        return with_group_key(grow_trees(vectors[chosen], labels[chosen], count, random), sample, keys)
+
+    # A group's groves go to consecutive tasks; hashing each would leave some tasks with several and others idle.
+    tasks = task_count(train.sparkSession)
+    dealt = drawn.withColumn("task", (F.pmod(F.xxhash64(F.lit(0), *by), F.lit(tasks)) + F.col("grove")).cast("int"))
+    groves = dealt.repartitionById(tasks, "task").groupBy("task", *keys)
+    trees = groves.applyInArrow(grow_grove, schema_with(dealt, keys, GROWN_COLUMNS))
+    return RandomForest(tuple(by), num_trees, materialize(trees))
+
+
+def _in_every_grove(points: DataFrame, num_trees: int) -> DataFrame:
+    return points.withColumn("grove", F.expr(f"explode(sequence(0, {math.ceil(num_trees / TREES_PER_GROVE) - 1}))"))

@@ -1,109 +1,119 @@
-"""The per-task step of the random forest: finishing a few trees on the rows of one bounded cell."""
+"""The per-task step of the random forest: growing a few trees on a bounded set of rows."""
 
 import math
 
 import numpy as np
 import pyarrow as pa
 
+from rotorwatch.functions.vectors import blocks
 from rotorwatch.models.trees import TREE_COLUMNS, VALUE_SCALE, Trees
 
-BINS = 64
+# A tree, the bootstrap weight it was grown on, and the purity that its splits gained on each axis.
+GROWN_COLUMNS = f"{TREE_COLUMNS}, weight double, positive_weight double, gains array<double>"
 
-# A tree, its number, the bootstrap weight it was grown on, and the purity that its splits gained on each axis.
-BRANCH_COLUMNS = f"{TREE_COLUMNS}, tree bigint, weight double, positive_weight double, gains array<double>"
+_BLOCK_ROWS = 1 << 17
+# An entry is sorted as one integer: its node, its rank on an axis, its bootstrap weight and its label.
+_RANK_SHIFT, _NODE_SHIFT = 9, 36
+_RANK_MASK = (1 << _NODE_SHIFT - _RANK_SHIFT) - 1
 
 
-def axes_per_split(width: int) -> int:
-    return max(1, math.isqrt(width))
+def grow_trees(points: np.ndarray, labels: np.ndarray, count: int, random: np.random.Generator) -> pa.Table:
+    """Grow ``count`` trees until their leaves are pure or inseparable, each on its own bootstrap of the rows.
 
-
-def purity(left_positive: np.ndarray, left_rows: np.ndarray, positive: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Rises as the Gini impurity of a split's two sides falls; -1 where one side would be empty."""
-    right_rows = rows - left_rows
-    left = np.square(left_positive) / np.maximum(left_rows, 1)
-    right = np.square(positive - left_positive) / np.maximum(right_rows, 1)
-    return np.where((left_rows > 0) & (right_rows > 0), left + right, -1.0)
+    Every cut between two values is tried on ``floor(sqrt(d))`` random axes. Nodes hold their share of label 1.
+    """
+    ordered = np.sort(points, axis=0)
+    ranks = np.column_stack([np.searchsorted(*pair) for pair in zip(ordered.T, points.T)]).astype(np.int32)
+    sizes = [block.stop - block.start for block in blocks(count, _BLOCK_ROWS // len(points))]
+    return pa.concat_tables([_grow_together(ordered, ranks, labels, size, random) for size in sizes])
 
 
-def grow_trees(
-    points: np.ndarray, labels: np.ndarray, copies: np.ndarray, count: int, random: np.random.Generator
+def _grow_together(
+    ordered: np.ndarray, ranks: np.ndarray, labels: np.ndarray, count: int, random: np.random.Generator
 ) -> pa.Table:
-    """Grow ``count`` trees until their leaves are pure, each on its own Poisson bootstrap of the rows.
-
-    A point stands for ``copies`` equal rows. Leaves hold their share of label 1. All trees advance one level at a
-    time, so each NumPy call works on every open node at once.
-    """
-    cuts = np.quantile(points, np.arange(1, BINS + 1) / BINS, axis=0, method="lower").T
-    codes = np.column_stack([np.searchsorted(*pair) for pair in zip(cuts, points.T)]).astype(np.uint8)
-    bootstrap = random.poisson(copies, size=(count, len(points)))
+    """All trees advance one level at a time, so each NumPy call works on every open node at once."""
+    rows, width = ranks.shape
+    bootstrap = np.stack([np.bincount(draws, minlength=rows) for draws in random.integers(rows, size=(count, rows))])
     node, row = np.nonzero(bootstrap)
-    weight = bootstrap[node, row].astype(float)
-    marks = 2 * codes + labels[:, None].astype(np.uint8)
+    mark = 2 * bootstrap[node, row] + labels.take(row)
 
     tree, levels, first_node = np.arange(count), [], 0
     while tree.size:
-        classes = np.bincount(2 * node + labels.take(row), weight, 2 * tree.size).reshape(-1, 2)
+        classes = np.bincount(2 * node + (mark & 1), mark >> 1, 2 * tree.size).reshape(-1, 2)
         mixed = classes.all(axis=1)
-        axis, code = np.zeros(tree.size, dtype=np.intp), np.full(tree.size, -1)
-        node, row, weight = _keep(mixed, node, row, weight)
-        axis[mixed], code[mixed] = _best_splits(marks, node, row, weight, int(mixed.sum()), random)
-        splits = code >= 0
-        node, row, weight = _keep(splits[mixed], node, row, weight)
-
+        node, row, mark = _keep(mixed, node, row, mark)
+        axis, below, above = choices = np.zeros((3, tree.size), dtype=np.intp)
+        choices[:, mixed] = _best_splits(ranks, node, row, mark, int(mixed.sum()), random)
+        splits = above > below
+        node, row, mark = _keep(splits[mixed], node, row, mark)
+
+        low, high = ordered[below, axis], ordered[above, axis]
+        cut = np.where(low / 2 + high / 2 < high, np.maximum(low / 2 + high / 2, low), low)
         first_node += tree.size
         left_child = np.where(splits, first_node + 2 * (np.cumsum(splits) - 1), -1)
-        levels.append((tree, axis, np.where(splits, cuts[axis, code], np.inf), left_child, classes))
+        levels.append((tree, axis, np.where(splits, cut, np.inf), left_child, classes))
 
-        node = 2 * node + (codes.take(row * codes.shape[1] + axis[splits].take(node)) > code[splits].take(node))
+        node = 2 * node + (ranks.take(row * width + axis[splits].take(node)) > below[splits].take(node))
         tree = np.repeat(tree[splits], 2)
 
     tree, axis, cut, left_child, classes = (np.concatenate(column) for column in zip(*levels))
-    weight, positive = classes.sum(axis=1, dtype=float), classes[:, 1].astype(float)
-    # A tree whose bootstrap missed every row of a tiny cell answers with the cell's overall share.
-    share = np.where(weight > 0, positive / np.maximum(weight, 1), np.average(labels, weights=copies))
-    gains = _gains(tree, axis, left_child, positive * share, (count, points.shape[1]))
-    facts = {"tree": tree[:count], "weight": weight[:count], "positive_weight": positive[:count], "gains": list(gains)}
-    return _tree_by_tree(tree, axis, cut, left_child, share, count).to_arrow(**facts)
+    weight, positive = classes.sum(axis=1), classes[:, 1]
+    gains = _gains(tree, axis, left_child, np.square(positive) / weight, (count, width))
+    grown = Trees.from_levels(tree, axis, cut, left_child, np.rint(positive / weight * VALUE_SCALE))
+    return grown.to_arrow(weight=weight[:count], positive_weight=positive[:count], gains=list(gains))
 
 
-def _keep(wanted: np.ndarray, node: np.ndarray, row: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, ...]:
+def _keep(wanted: np.ndarray, node: np.ndarray, row: np.ndarray, mark: np.ndarray) -> tuple[np.ndarray, ...]:
     """The entries in the ``wanted`` nodes, with those nodes numbered from 0."""
     if wanted.all():
-        return node, row, weight
+        return node, row, mark
     kept = np.flatnonzero(wanted.take(node))
-    return (np.cumsum(wanted) - 1).take(node.take(kept)), row.take(kept), weight.take(kept)
+    return (np.cumsum(wanted) - 1).take(node.take(kept)), row.take(kept), mark.take(kept)
 
 
 def _best_splits(
-    marks: np.ndarray, node: np.ndarray, row: np.ndarray, weight: np.ndarray, nodes: int, random: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's best axis and bin among a few random axes. If all of those are constant it tries the next few.
+    ranks: np.ndarray, node: np.ndarray, row: np.ndarray, mark: np.ndarray, nodes: int, random: np.random.Generator
+) -> np.ndarray:
+    """Each node's best axis among a few random ones, and the ranks on either side of its best cut there.
 
-    ``marks`` holds twice the bin plus the label for each row and axis. A node that no axis can split gets bin -1.
+    If all of those axes are constant it tries the next few. A node that no axis can split gets equal ranks.
     """
-    width = marks.shape[1]
+    width = ranks.shape[1]
     candidates = random.permuted(np.tile(np.arange(width), (nodes, 1)), axis=1)
-    best_axis, best_code, best = np.zeros(nodes, dtype=np.intp), np.full(nodes, -1), np.full(nodes, -1.0)
-    undecided = np.arange(nodes)
-    for start in range(0, width, axes_per_split(width)):
-        first_mark, first_slot = row * width, node * (2 * BINS)
-        for axis in candidates[undecided, start : start + axes_per_split(width)].T:
-            slot = first_slot + marks.take(first_mark + axis.take(node))
-            below = np.bincount(slot, weight, len(axis) * 2 * BINS).reshape(-1, BINS, 2).cumsum(axis=1)
-            positive, rows = below[..., 1], below[..., 0] + below[..., 1]
-            rating = purity(positive, rows, positive[:, -1:], rows[:, -1:])
-            code, each = rating.argmax(axis=1), np.arange(len(axis))
-            better = rating[each, code] > best[undecided]
-            # Empty bins after the best one give the same split; cut in the middle of them.
-            middle = code + ((rows == rows[each, code, None]).sum(axis=1) - 1) // 2
-            won = undecided[better]
-            best[won], best_axis[won], best_code[won] = rating[each, code][better], axis[better], middle[better]
-        still_open = best_code[undecided] < 0
-        if not still_open.any():
+    choices, best, undecided = np.zeros((3, nodes), dtype=np.intp), np.full(nodes, -1.0), np.arange(nodes)
+    for tried in blocks(width, math.isqrt(width)):
+        if not undecided.size:
             break
+        first_rank, unranked, sizes = row * width, node << _NODE_SHIFT | mark, np.bincount(node)
+        for axis in candidates[undecided, tried].T:
+            rank = ranks.take(first_rank + axis.take(node)).astype(np.int64)
+            rating, below, above = _best_cuts(np.sort(unranked | rank << _RANK_SHIFT), sizes)
+            better = rating > best[undecided]
+            best[undecided[better]] = rating[better]
+            choices[:, undecided[better]] = axis[better], below[better], above[better]
+        still_open = best[undecided] < 0
         undecided = undecided[still_open]
-        node, row, weight = _keep(still_open, node, row, weight)
-    return best_axis, best_code
+        node, row, mark = _keep(still_open, node, row, mark)
+    return choices
+
+
+def _best_cuts(entries: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For sorted entries: each node's highest purity after a cut, or -1, and the ranks on either side of that cut."""
+    ends = np.cumsum(sizes)
+    starts, rank = ends - sizes, entries >> _RANK_SHIFT & _RANK_MASK
+
+    def left_and_right(amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        running = np.cumsum(amounts).astype(float)
+        return running - np.repeat(running[starts] - amounts[starts], sizes), np.repeat(running[ends - 1], sizes) - running
+
+    weight = (entries & (1 << _RANK_SHIFT) - 1) >> 1
+    (left, right), (left_positive, right_positive) = left_and_right(weight), left_and_right(weight * (entries & 1))
+    purity = np.square(left_positive) / left + np.square(right_positive) / np.maximum(right, 1)
+    purity[:-1][rank[:-1] == rank[1:]] = purity[ends - 1] = -1
+    highest = np.maximum.reduceat(purity, starts)
+    peaks = np.flatnonzero(purity == np.repeat(highest, sizes))
+    chosen = peaks[np.searchsorted(peaks, starts)]
+    return highest, rank[chosen], rank[chosen + 1]
 
 
 def _gains(
@@ -115,14 +125,3 @@ def _gains(
     gains = np.zeros(shape)
     np.add.at(gains, (tree[parent], axis[parent]), np.maximum(gain, 0))
     return gains
-
-
-def _tree_by_tree(
-    tree: np.ndarray, axis: np.ndarray, cut: np.ndarray, left_child: np.ndarray, share: np.ndarray, count: int
-) -> Trees:
-    """Reorder nodes that were recorded level by level. Siblings stay next to each other."""
-    order = np.argsort(tree, kind="stable")
-    place = np.argsort(order)
-    jump = np.where(left_child >= 0, place[left_child] - place, 0)
-    value = np.where(left_child >= 0, 0, np.rint(share * VALUE_SCALE))
-    return Trees(place[:count], axis[order], cut[order], jump[order], value[order])

@@ -12,7 +12,10 @@ from rotorwatch.functions.vectors import blocks
 TREE_COLUMNS = "axis array<int>, cut array<double>, jump array<int>, value array<int>"
 NODE_TYPES = {"axis": np.int32, "cut": np.float64, "jump": np.int32, "value": np.int32}
 
-# Leaf values are whole multiples of 1 / VALUE_SCALE. Their sums are exact, so a score is the same to the last bit
+# The labelled rows that one tree of a classifier is fitted on at most. This bounds both the fit and the model's size.
+MAX_FIT_ROWS = 50_000
+
+# Stored values are whole multiples of 1 / VALUE_SCALE. Their sums are exact, so a score is the same to the last bit
 # in whichever order and on whichever machines the trees are added up.
 VALUE_SCALE = 1 << 24
 
@@ -38,6 +41,16 @@ class Trees(NamedTuple):
         sizes = np.asarray(pc.list_value_length(table["axis"]), dtype=np.intp)
         return cls(np.cumsum(sizes) - sizes, *(np.asarray(pc.list_flatten(table[name])) for name in NODE_TYPES))
 
+    @classmethod
+    def from_levels(
+        cls, tree: np.ndarray, axis: np.ndarray, cut: np.ndarray, left_child: np.ndarray, value: np.ndarray
+    ) -> "Trees":
+        """From the nodes of all trees, level by level with siblings next to each other. A leaf's child is -1."""
+        order = np.argsort(tree, kind="stable")
+        place = np.argsort(order)
+        jump = np.where(left_child >= 0, place[left_child] - place, 0)
+        return cls(place[: tree.max() + 1], axis[order], cut[order], jump[order], value[order])
+
     def to_arrow(self, **per_tree: Sequence) -> pa.Table:
         """One row per tree, followed by any further ``per_tree`` columns."""
         offsets = np.append(self.roots, len(self.axis)).astype(np.int32)
@@ -52,6 +65,24 @@ class Trees(NamedTuple):
                 totals[rows] += self.value[self._leaves(points[rows], self.roots[trees])].sum(axis=0, dtype=np.int64)
         return totals
 
+    def explain(self, points: np.ndarray) -> np.ndarray:
+        """For each point, the sum of the roots' values and then one part per axis; together they make :meth:`total`.
+
+        Each step from a node to its child is credited to the axis that the node splits on (Saabas, 2014).
+        """
+        parts, width = np.zeros(points.shape), points.shape[1]
+        for rows in blocks(len(points), _BLOCK_WALKS // len(self.roots)):
+            values = points[rows].ravel()
+            first_value, node = (grid.ravel() for grid in np.meshgrid(np.arange(0, values.size, width), self.roots))
+            while node.size:
+                slot = first_value + self.axis.take(node)
+                child = node + self.jump.take(node) + (values.take(slot) > self.cut.take(node))
+                steps = self.value.take(child) - self.value.take(node)
+                parts[rows] += np.bincount(slot, steps, values.size).reshape(-1, width)
+                moving = np.flatnonzero(self.jump.take(child) > 0)
+                first_value, node = first_value.take(moving), child.take(moving)
+        return np.column_stack([np.full(len(points), self.value[self.roots].sum(dtype=float)), parts])
+
     def _leaves(self, points: np.ndarray, roots: np.ndarray) -> np.ndarray:
         values = points.ravel()
         leaves = np.repeat(roots, len(points))

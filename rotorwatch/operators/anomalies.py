@@ -15,8 +15,9 @@ from rotorwatch.operators.ordered import first_rows, with_position
 from rotorwatch.operators.prepare import sensor_values
 from rotorwatch.operators.scores import attach_readings, wide_scores, with_model_facts
 from rotorwatch.operators.sites import with_site
+from rotorwatch.operators.sweeps import SKETCH_ACCURACY
 from rotorwatch.parallel import run_together
-from rotorwatch.workspace import materialize
+from rotorwatch.workspace import materialize, measure
 
 TOP_ANOMALIES = 50
 TREND_SENSORS = ("gear_vibration", "oil_temp", "stator_temp")
@@ -56,15 +57,22 @@ def combined_anomaly_scores(log: DataFrame, readings: DataFrame) -> DataFrame:
 def flag_most_unusual(scores: DataFrame, share: float) -> DataFrame:
     """Add ``iso_flag`` and ``ocsvm_flag``: 1 on exactly ``ceil(share * rows)`` top scores, ties to the lower row.
 
-    Only the two key columns are sorted, to find the last flagged row; the flags are a comparison with it.
+    A sketch brackets the last flagged score, and only the rows in that bracket are sorted to find it. The flags are a
+    comparison with it.
     """
-    quota = math.ceil(Fraction(share).limit_denominator(10**6) * scores.count())
+    rows = measure(scores).rows
+    quota = math.ceil(Fraction(share).limit_denominator(10**6) * rows)
 
     def flags_of(score: str) -> Column:
-        ranked = with_position(scores.select(score, "row_index"), [F.desc(score), "row_index"], "rank_no", start=1)
-        last = ranked.where(F.col("rank_no") == quota).first()
-        if last is None:
+        if not quota:
             return F.lit(0)
+        margin = 10 / SKETCH_ACCURACY + 2 / rows
+        shares = [min(1.0, max(0.0, 1 - quota / rows + side)) for side in (-margin, margin)]
+        low, high = scores.agg(F.percentile_approx(score, shares, SKETCH_ACCURACY)).first()[0]
+        bracket = scores.where(F.col(score).between(low, high)).select(score, "row_index")
+        first_rank = 1 + scores.where(F.col(score) > high).count()
+        ranked = with_position(bracket, [F.desc(score), "row_index"], "rank_no", first_rank)
+        last = ranked.where(F.col("rank_no") == quota).first()
         tied_and_earlier = (F.col(score) == last[score]) & (F.col("row_index") <= last.row_index)
         return flag((F.col(score) > last[score]) | tied_and_earlier)
 

@@ -6,76 +6,52 @@ so the name of an enclosing region is a prefix.
 """
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotorwatch.functions.draws import generator, uniform
-from rotorwatch.functions.vectors import group_key, schema_with, to_matrix, with_group_key
+from rotorwatch.functions.draws import uniform
+from rotorwatch.functions.vectors import schema_with, to_matrix, with_group_key
 from rotorwatch.operators.skew import estimated_sizes, lookup
-from rotorwatch.workspace import materialize
+from rotorwatch.workspace import materialize, materialize_with
 
 HALVINGS_PER_PASS = 7
 SAMPLE_ROWS = 8192
 
-# Rates each axis for a halving, given the points, their labels, which of their values lie above the medians, and a
-# random generator. The best axis that can be halved at all is taken.
-AxisRating = Callable[[np.ndarray, np.ndarray, np.ndarray, np.random.Generator], np.ndarray]
-
 # Halving number i, counted from 1, leads to 2i and 2i + 1. A cell without halvings stays at 1.
 _DESCEND = f"""aggregate(sequence(1, {HALVINGS_PER_PASS}), 1, (node, level) ->
     if(node <= array_size(cuts), 2 * node + int(features[axes[node - 1]] > cuts[node - 1]), node))"""
 
 
-@dataclass(frozen=True)
-class CellMap:
-    """The halvings of every ``by`` group: one table of ``by, cell, axes, cuts`` per pass."""
-
-    by: tuple[str, ...]
-    passes: tuple[DataFrame, ...]
-
-    def assign(self, points: DataFrame) -> DataFrame:
-        """Add the ``cell`` that each point's ``features`` fall in."""
-        placed = points.withColumn("cell", F.lit(""))
-        for halvings in self.passes:
-            placed = _descend(placed, halvings, [*self.by, "cell"])
-        return placed
-
-
-def divide(
-    points: DataFrame, by: Sequence[str], cell_rows: int, rate_axes: AxisRating, seed: int
-) -> tuple[CellMap, DataFrame]:
+def divide(points: DataFrame, by: Sequence[str], cell_rows: int) -> tuple[DataFrame, int]:
     """Divide each ``by`` group of ``points`` into cells of about ``cell_rows``, and at most about twice that.
 
-    Returns the map and the points with their ``cell``. Points have ``features`` and ``true_label`` and are read
-    twice per pass. No cut can part equal vectors, so the caller must first reduce them to a few copies each.
+    Returns the points with their ``cell``, and the number of passes. Points have ``features`` and are read twice per
+    pass. No cut can part equal vectors, so the caller must first reduce them to a few copies each.
     """
     keys = [*by, "cell"]
     schema = schema_with(points, by, "cell string, axes array<int>, cuts array<double>")
 
     def plan_halvings(sample: pa.Table) -> pa.Table:
         levels = min(HALVINGS_PER_PASS, math.ceil(math.log2(sample["_rows"][0].as_py() / cell_rows)))
-        random = generator(seed, "halvings", *group_key(sample, keys))
-        axes, cuts = _halve(to_matrix(sample["features"]), np.asarray(sample["true_label"]), levels, rate_axes, random)
+        axes, cuts = _halve(to_matrix(sample["features"]), levels)
         return with_group_key(pa.table({"axes": [axes], "cuts": [cuts]}), sample, keys)
 
-    placed, passes = points.withColumn("cell", F.lit("")), []
+    placed, passes = points.withColumn("cell", F.lit("")), 0
     while True:
         sizes = estimated_sizes(placed, keys, ["features"], cell_rows).withColumnRenamed("count", "_rows")
-        crowded = materialize(sizes.where(F.col("_rows") > 2 * cell_rows))
-        smallest = crowded.orderBy("_rows").first()
+        crowded, smallest = materialize_with(sizes.where(F.col("_rows") > 2 * cell_rows), F.min("_rows"))
         if not smallest:
-            return CellMap(tuple(by), tuple(passes)), placed
-        draw = uniform(seed, f"cell sample {len(passes)}", *by, "features")
+            return placed, passes
+        draw = uniform(passes, "cell sample", *by, "features")
         # Points that no cell would sample are dropped before they are routed.
-        eligible = placed.where(draw * smallest["_rows"] < SAMPLE_ROWS)
+        eligible = placed.where(draw * smallest < SAMPLE_ROWS)
         sample = lookup(eligible, crowded, keys, "inner").where(draw * F.col("_rows") < SAMPLE_ROWS)
-        passes.append(materialize(sample.groupBy(*keys).applyInArrow(plan_halvings, schema)))
-        placed = _descend(placed, passes[-1], keys)
+        halvings = materialize(sample.groupBy(*keys).applyInArrow(plan_halvings, schema))
+        placed, passes = _descend(placed, halvings, keys), passes + 1
 
 
 def _descend(placed: DataFrame, halvings: DataFrame, keys: list[str]) -> DataFrame:
@@ -83,17 +59,7 @@ def _descend(placed: DataFrame, halvings: DataFrame, keys: list[str]) -> DataFra
     return lookup(placed, halvings, keys).withColumn("cell", deeper).drop("axes", "cuts")
 
 
-def sub_cells(points: np.ndarray, axes: np.ndarray, cuts: np.ndarray) -> dict[str, np.ndarray]:
-    """Apply one cell's halvings inside a task: the rows of ``points`` for each suffix to the cell's name."""
-    rows, node = np.arange(len(points)), np.ones(len(points), dtype=np.intp)
-    for _ in range(len(cuts).bit_length()):
-        node = 2 * node + (points[rows, axes[node - 1]] > cuts[node - 1])
-    return {f"{leaf:b}"[1:]: np.flatnonzero(node == leaf) for leaf in np.unique(node)}
-
-
-def _halve(
-    points: np.ndarray, labels: np.ndarray, levels: int, rate_axes: AxisRating, random: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
+def _halve(points: np.ndarray, levels: int) -> tuple[np.ndarray, np.ndarray]:
     """Axes and cuts of ``levels`` nested halvings, breadth first. An infinite cut leaves its region whole."""
     axes, cuts = np.zeros(2**levels - 1, dtype=np.int32), np.full(2**levels - 1, np.inf)
     regions = {0: np.arange(len(points))}
@@ -107,8 +73,10 @@ def _halve(
         medians = np.minimum(np.quantile(values, 0.5, axis=0, method="lower"), below_top)
         varying = np.flatnonzero(np.isfinite(medians))
         if varying.size:
-            above = values > medians
-            best = varying[np.argmax(rate_axes(values, labels[rows], above, random)[varying])]
+            # Halve along the widest middle range: unlike variance, it ignores a few broken probes.
+            low, high = np.quantile(values[:, varying], [0.1, 0.9], axis=0, method="nearest")
+            best = varying[np.argmax(high - low)]
             axes[node], cuts[node] = best, medians[best]
-            regions[2 * node + 1], regions[2 * node + 2] = rows[~above[:, best]], rows[above[:, best]]
+            above = values[:, best] > medians[best]
+            regions[2 * node + 1], regions[2 * node + 2] = rows[~above], rows[above]
     return axes, cuts

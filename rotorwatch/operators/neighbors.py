@@ -18,7 +18,7 @@ from rotorwatch.operators.ordered import first_rows
 from rotorwatch.operators.prepare import label_counts
 from rotorwatch.operators.skew import lookup, sliced_cogroup
 from rotorwatch.parallel import task_count
-from rotorwatch.workspace import materialize
+from rotorwatch.workspace import materialize, materialize_with
 
 CELL_ROWS = 2048
 VISITORS_PER_SLICE = 200_000
@@ -56,9 +56,9 @@ def nearest_neighbors(
     group = [*by, "true_label"]
     examples = examples.select(*group, "row_index", "features")
     # Of equal vectors only the first k + 1 can be anyone's neighbour. One more is kept to show that others exist.
-    copies = materialize(first_rows(examples, [*group, "features"], ["row_index"], k + 2))
+    copies, most = materialize_with(first_rows(examples, [*group, "features"], ["row_index"], k + 2), F.max("rank_no"))
     found = _search(copies.where(F.col("rank_no") <= k + 1).drop("rank_no"), group, k, tolerance, cell_rows)
-    if not copies.where(F.col("rank_no") == k + 2).isEmpty():
+    if most == k + 2:
         found = found.unionByName(_neighbors_of_surplus_copies(examples, copies, group, k))
     return found.select("row_index", "rank_no", "neighbor_row", "distance")
 
@@ -76,7 +76,7 @@ def _neighbors_of_surplus_copies(examples: DataFrame, copies: DataFrame, group:
 
 def _search(points: DataFrame, group: list[str], k: int, tolerance: float, cell_rows: int) -> DataFrame:
     keys = [*group, "cell"]
-    cell_map, placed = divide(points, group, cell_rows, _rate_by_spread, seed=0)
+    placed, passes = divide(points, group, cell_rows)
 
     def add_reach(cell: pa.Table) -> pa.Table:
         return cell.append_column("reach", pa.array(_reach(to_matrix(cell["features"]), k)))
@@ -87,10 +87,11 @@ def _search(points: DataFrame, group: list[str], k: int, tolerance: float, cell_
     def search_alone(cell: pa.Table) -> pa.Table:
         return visit(add_reach(cell), cell)
 
-    if cell_map.passes:
+    if passes:
         cells = placed.repartition(task_count(points.sparkSession), *keys).groupBy(*keys)
-        residents = materialize(cells.applyInArrow(add_reach, schema_with(placed, placed.columns, "reach double")))
-        visitors, hosts = _route(residents, group, tolerance), residents.drop("reach")
+        reaching = cells.applyInArrow(add_reach, schema_with(placed, placed.columns, "reach double"))
+        residents, depth, width = materialize_with(reaching, F.max(F.length("cell")), F.max(F.size("features")))
+        visitors, hosts = _route(residents, group, tolerance, depth, width), residents.drop("reach")
         pairs = sliced_cogroup(visitors, hosts, keys, ["row_index"], VISITORS_PER_SLICE, visit, _PAIRS)
     else:
         # Every group fits one cell, so there is nowhere else to look.
@@ -98,9 +99,8 @@ def _search(points: DataFrame, group: list[str], k: int, tolerance: float, cell_
     return first_rows(pairs, ["row_index"], ["distance", "neighbor_row"], k)
 
 
-def _route(residents: DataFrame, group: list[str], tolerance: float) -> DataFrame:
+def _route(residents: DataFrame, group: list[str], tolerance: float, depth: int, width: int) -> DataFrame:
     """One row per point and cell whose bounding box lies within the point's reach."""
-    depth, width = residents.selectExpr("max(length(cell))", "max(size(features))").first()
 
     def bounds(low: str, high: str) -> list:
         lows = ", ".join(f"min({low}[{axis}])" for axis in range(width))
@@ -110,11 +110,15 @@ def _route(residents: DataFrame, group: list[str], tolerance: float) -> DataFram
     # A plain filter would move the distance into the join's generated method, making that too long to be compiled.
     part_if_near = f"explode(if(distance <= reach * {(1 + _ROUNDING) / (1 + tolerance) ** 2!r}D, array(part), NULL))"
 
-    boxes = materialize(residents.groupBy(*group, "cell").agg(*bounds("features", "features")))
-    visitors = residents.withColumn("cell", F.lit(""))
-    for level in range(0, depth, HALVINGS_PER_JOIN):
+    # Each level's table has the boxes of the parts of its regions, and is summarised from the level below.
+    levels, below, corners = [], residents, ("features", "features")
+    for level in reversed(range(0, depth, HALVINGS_PER_JOIN)):
         region = F.expr(f"left(cell, {level}) AS cell"), F.expr(f"left(cell, {level + HALVINGS_PER_JOIN}) AS part")
-        parts = boxes.groupBy(*group, *region).agg(*bounds("low", "high"))
+        below, corners = materialize(below.groupBy(*group, *region).agg(*bounds(*corners))), ("low", "high")
+        levels.append(below)
+
+    visitors = residents.withColumn("cell", F.lit(""))
+    for parts in reversed(levels):
         options = lookup(visitors, parts, [*group, "cell"], "inner")
         options = options.withColumn("distance", F.expr(_squared_box_distance(range(width))))
         visitors = options.selectExpr(*group, f"{part_if_near} AS cell", "row_index", "features", "reach")
@@ -130,12 +134,6 @@ def _squared_box_distance(axes: range) -> str:
     return f"{gap} * {gap}"
 
 
-def _rate_by_spread(points: np.ndarray, *_) -> np.ndarray:
-    """Halve along the widest middle range: unlike variance, it ignores a few broken probes."""
-    low, high = np.quantile(points, [0.1, 0.9], axis=0, method="nearest")
-    return high - low
-
-
 def _lower_bounds(queries: np.ndarray, points: np.ndarray):
     """Yield blocks of queries with a lower bound on their squared distance to each point, by one matrix product."""
     center = np.median(points, axis=0)

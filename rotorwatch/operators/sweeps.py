@@ -61,13 +61,16 @@ def percentile_grid(
 
 
 def score_sweep(
-    scored: DataFrame, percentiles: tuple[float, float] = SCORE_PERCENTILES, cutoffs: int = SCORE_CUTOFFS
+    scored: DataFrame,
+    percentiles: tuple[float, float] = SCORE_PERCENTILES,
+    cutoffs: int = SCORE_CUTOFFS,
+    ranking: Ranking | None = None,
 ) -> DataFrame:
     """The sweep of each model over its :func:`percentile_grid`, in three aggregating passes over ``scored``.
 
-    Scores outside the grid's range count too.
+    Scores outside the grid's range count too. If their ``ranking`` is at hand, the percentiles are read off it.
     """
-    return _sweep_grids(scored, _exact_grids(scored, percentiles, cutoffs), cutoffs)
+    return _sweep_grids(scored, _exact_grids(scored, percentiles, cutoffs, ranking), cutoffs)
 
 
 def approx_score_sweep(
@@ -95,7 +98,9 @@ def _squeeze(scored: DataFrame, percentiles: tuple[float, float]) -> DataFrame:
     return with_model_facts(scored, brackets).selectExpr("model", squeezed)
 
 
-def _exact_grids(scored: DataFrame, percentiles: tuple[float, float], cutoffs: int) -> DataFrame:
+def _exact_grids(
+    scored: DataFrame, percentiles: tuple[float, float], cutoffs: int, ranking: Ranking | None = None
+) -> DataFrame:
     """Read the percentiles off the running counts; Spark's exact ``percentile`` holds every value in one task."""
     if not 0 <= percentiles[0] <= percentiles[1] <= 100:
         raise ValueError(f"Percentiles must rise within 0 to 100, unlike {percentiles}.")
@@ -105,7 +110,8 @@ def _exact_grids(scored: DataFrame, percentiles: tuple[float, float], cutoffs: i
         lower, upper = (f"max(score) FILTER (WHERE size - tp - fp <= {side}({position}))" for side in ("floor", "ceil"))
         return F.expr(f"{lower} + ({position} - floor({position})) * ({upper} - {lower})")
 
-    points = Ranking(_squeeze(scored, percentiles)).points().withColumn("size", F.expr("positives + negatives"))
+    ranking = ranking or Ranking(_squeeze(scored, percentiles))
+    points = ranking.points().withColumn("size", F.expr("positives + negatives"))
     low, high = map(percentile, percentiles)
     ends = points.groupBy("model", "size").agg(low.alias("low"), high.alias("high"))
     return ends.select("model", evenly_spaced("low", "high", cutoffs).alias("grid"))

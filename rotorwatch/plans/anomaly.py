@@ -63,12 +63,17 @@ class AnomalyRun:
     def tables(self) -> exports.Tables:
         scored = long_scores(self.scores, DETECTORS, keep=present(self.scores, "turbine_id"))
         ranking = Ranking(scored)
-        sweep = materialize(score_sweep(scored))
+        summaries = [
+            lambda: materialize(score_sweep(scored, ranking=ranking)),
+            lambda: materialize(ranking_quality(ranking)),
+            lambda: materialize(top_anomalies(scored)),
+        ]
+        sweep, quality, top = run_together(scored.sparkSession, summaries)
         return {
             **exports.detector_sweeps(sweep),
             **exports.threshold_picks(top_thresholds(sweep), "anomaly"),
-            **exports.detector_results(materialize(anomaly_results(sweep, ranking_quality(ranking)))),
-            **exports.top_lists(materialize(top_anomalies(scored))),
+            **exports.detector_results(materialize(anomaly_results(sweep, quality))),
+            **exports.top_lists(top),
             **exports.detector_scores(self.scores),
             "anomaly_roc_curves": roc_curve(ranking),
             "anomaly_precision_recall_curves": precision_recall_curve(ranking),

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from rotorwatch.operators.prepare import LABEL, numeric_features, to_examples, unusable_rows, usable_rows
-from rotorwatch.operators.rebalance import smote
+from rotorwatch.operators.rebalance import balanced_examples
 from rotorwatch.operators.split import held_out, stage_counts, stratified_split, train_rows
 from rotorwatch.parallel import spread
 from rotorwatch.plans.options import DEFAULT_OPTIONS, TrainingOptions
@@ -59,7 +59,7 @@ class Dataset:
 
     def balanced(self) -> DataFrame:
         """Rebalance the train rows and store the result. Test rows have no part in it."""
-        return materialize(smote(self.train, seed=self.options.seed).select("features", "true_label"))
+        return balanced_examples(self.train, self.options.seed)
 
     def with_train_rows(self, scored_test: DataFrame) -> DataFrame:
         """Every usable reading: the scored test rows, and the train rows with nulls in place of scores."""

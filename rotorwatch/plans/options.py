@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from rotorwatch.models.boosting import DEFAULT_PRESET, Boosting, resolve_preset
 from rotorwatch.models.forest import FOREST_TREES
 from rotorwatch.models.isolation import ISOLATION_TREES
+from rotorwatch.models.trees import MAX_FIT_ROWS
 from rotorwatch.operators.thresholds import BEST_F1, AlertPolicy
 
 
@@ -19,6 +20,8 @@ class TrainingOptions:
         seed: Seeds the split, the rebalancing and all four models.
         forest_trees: Trees in the random forest.
         boosting: A preset's name or explicit settings for the boosted trees.
+        max_fit_rows: The rebalanced train rows that one tree of either classifier learns from at most, drawn at
+            random. Everything else, from the split to the scores, covers all rows.
         isolation_trees: Trees in the isolation forest.
         exclude: Numeric columns that are not features, such as a numeric turbine id.
     """
@@ -29,6 +32,7 @@ class TrainingOptions:
     seed: int = 42
     forest_trees: int = FOREST_TREES
     boosting: str | Boosting = DEFAULT_PRESET
+    max_fit_rows: int = MAX_FIT_ROWS
     isolation_trees: int = ISOLATION_TREES
     exclude: tuple[str, ...] = ()
 
@@ -39,6 +43,8 @@ class TrainingOptions:
                 raise ValueError(f"{name} must lie strictly between 0 and 1, not {getattr(self, name)}.")
         if min(self.forest_trees, self.isolation_trees) < 1:
             raise ValueError("Each forest needs at least one tree.")
+        if self.max_fit_rows < 2:
+            raise ValueError(f"A classifier needs at least two rows to learn from, not {self.max_fit_rows}.")
 
 
 DEFAULT_OPTIONS = TrainingOptions()

@@ -1,9 +1,11 @@
 """The supervised half of training: two classifiers, their thresholds and their alerts."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rotorwatch.models.boosting import BoostedTrees, fit_boosted_trees
 from rotorwatch.models.forest import RandomForest, fit_random_forest
@@ -19,6 +21,10 @@ from rotorwatch.plans import exports
 from rotorwatch.plans.dataset import Dataset
 from rotorwatch.workspace import materialize
 
+log = logging.getLogger(__name__)
+
+ATTRIBUTION = "decision-path contributions (Saabas)"
+
 
 @dataclass(frozen=True)
 class Classifiers:
@@ -30,8 +36,8 @@ class Classifiers:
         """Fit both on the same rebalanced train rows, side by side: boosting's many short jobs leave cores idle."""
         balanced, options = dataset.balanced(), dataset.options
         fits = [
-            lambda: fit_random_forest(balanced, options.forest_trees, options.seed),
-            lambda: fit_boosted_trees(balanced, options.boosting, options.seed),
+            lambda: fit_random_forest(balanced, options.forest_trees, options.seed, max_rows=options.max_fit_rows),
+            lambda: fit_boosted_trees(balanced, options.boosting, options.seed, options.max_fit_rows),
         ]
         return cls(*run_together(balanced.sparkSession, fits))
 
@@ -39,6 +45,24 @@ class Classifiers:
         """Add ``prob_rf`` and ``prob_gbdt`` to rows with ``features`` and a unique ``key``."""
         return self.boosted.score(self.forest.score(rows, key))
 
+    def explain(self, rows: DataFrame, sensors: Sequence[str]) -> DataFrame:
+        """Each row once per ``model``, with its ``probability``, ``base_value``, ``contributions`` and ``top_sensor``.
+
+        The forest's parts add up to its probability, the boosted trees' to their log-odds. The kind of attribution is
+        logged, and kept in the metadata of the ``contributions`` column.
+        """
+        log.info("Attribution: %s", ATTRIBUTION)
+        forest, boosted = (
+            model.explain(model.score(rows))
+            .withColumnRenamed(names.score_column, "probability")
+            .withColumn("model", F.lit(names.name))
+            for names, model in ((FOREST, self.forest), (BOOSTED, self.boosted))
+        )
+        highest = F.expr("int(array_position(contributions, array_max(contributions))) - 1")
+        top = F.when(F.isnotnull("contributions"), F.lit(list(sensors))[highest])
+        explained = forest.unionByName(boosted).withColumn("top_sensor", top)
+        return explained.withMetadata("contributions", {"attribution": ATTRIBUTION})
+
     def top_features(self, sensors: Sequence[str]) -> DataFrame:
         return top_features({FOREST.name: self.forest, BOOSTED.name: self.boosted}, sensors)
 

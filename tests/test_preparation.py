@@ -103,6 +103,11 @@ def test_a_lone_row_or_a_silly_share_cannot_be_split(spark):
     assert held_out(stratified_split(rows.where("true_label = 0"))).count() == 2
 
 
+def test_rows_that_share_an_identity_cannot_be_split(spark):
+    with pytest.raises(ValueError, match="row_index must be unique"):
+        stratified_split(spark.range(2010).selectExpr("id % 1005 AS row_index", "0 AS true_label"))
+
+
 def test_the_fleet_split_has_the_announced_sizes(spark, data_root):
     counts = sql_frame(preparation_sql.LABEL_COUNTS, data_root / "sf0.01")
     split = preparation.stratified_split(spark, str(data_root / "sf0.01")).groupBy("split", "true_label").count()
@@ -142,13 +147,20 @@ def test_neighbors_stay_within_their_group_without_broadcasts(spark, as_if_large
     assert rows_of(found) == expected + [(row + 600, rank, other + 600, far) for row, rank, other, far in expected]
 
 
-def test_cells_are_bounded_and_their_map_places_points_the_same_way(spark):
+def test_cells_are_bounded(spark):
     points = examples_frame(spark, np.random.default_rng(0).lognormal(sigma=3, size=(8000, 3)))
-    cell_map, placed = divide(points, ["true_label"], 20, lambda values, *_: values.std(axis=0), seed=1)
-    assert len(cell_map.passes) >= 2
+    placed, passes = divide(points, ["true_label"], 20)
     cells = rows_of(placed, "row_index", "cell")
-    assert len(cells) == 8000 and max(Counter(cell for _, cell in cells).values()) <= 40
-    assert rows_of(cell_map.assign(points), "row_index", "cell") == cells
+    assert passes >= 2 and len(cells) == 8000 and max(Counter(cell for _, cell in cells).values()) <= 40
+
+
+def test_nine_in_ten_approximate_minority_neighbors_are_as_near_as_the_true_fifth(spark, data_root):
+    fleet = data_root / "sf0.1"
+    found = preparation.approx_minority_neighbors(spark, str(fleet)).toPandas()
+    fifth = sql_frame(preparation_sql.MINORITY_NEIGHBORS, fleet).groupby("row_index").distance.max()
+    assert found.groupby("row_index").neighbor_row.nunique().to_dict() == dict.fromkeys(fifth.index, 5)
+    assert (found.row_index != found.neighbor_row).all()
+    assert (found.distance <= fifth[found.row_index].to_numpy() * (1 + 1e-12)).mean() >= 0.9
 
 
 def test_approximate_neighbors_keep_their_promise_on_real_readings(spark, data_root):
