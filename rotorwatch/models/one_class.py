@@ -6,10 +6,12 @@ The exact problem is at least quadratic in rows. Here the kernel is expanded ove
     minimise  |w|^2 / 2 - offset + sum(max(0, offset - w . z(row))) / (nu * rows)
 
 The hinge's corner is rounded off so that Newton's method applies. Each step needs sums over all rows, which one Spark
-job provides. A bounded pilot sample supplies the landmarks and a starting point, and so saves most of the steps.
+job provides. A bounded pilot sample supplies the first landmarks and a starting point, and so saves most of the steps.
+
+The kernel error is then measured on every row, and the landmarks are doubled with the rows that it is worst for. That
+goes on until all rows are explained, or until the latest landmarks hardly take part in the solution.
 """
 
-import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -21,20 +23,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.draws import uniform
-from rotorwatch.functions.vectors import blocks, score_vectors, squared_distances, to_matrix, to_vectors
+from rotorwatch.functions.vectors import blocks, map_vectors, score_vectors, squared_distances, to_matrix
 from rotorwatch.models.newton import Descent, hinge_sums, invert_lower
 from rotorwatch.names import ONE_CLASS
 from rotorwatch.sources import filesystem
 
-log = logging.getLogger(__name__)
-
 NU_RANGE = (0.01, 0.49)
-LANDMARKS = 256
 PILOT_ROWS = 8192
+PILOT_LANDMARKS = 128
+# A fit that needs more than these raises an error instead of returning a poor boundary.
+MAX_LANDMARKS = 4096
 MAX_PASSES = 200
 
-# Landmarks are added until they leave less than this of any pilot row's kernel value unexplained.
+# A row is explained once the landmarks leave less than this of its kernel value.
 _KERNEL_ERROR = 1e-6
+# The share of the squared weight below which the latest landmarks do not call for more.
+_NEGLIGIBLE_WEIGHT = 0.01
+_CANDIDATES = 4096
 _QUANTILE_ACCURACY = 10_000
 _BLOCK_ROWS = 256
 _MERGE_FAN_IN = 64
@@ -87,12 +92,7 @@ def boundary_scores(models: Sequence[OneClassSVM]) -> Column:
     """
     sums = partial(_kernel_sums, models[0].gamma, models[0].landmarks, [model.weights for model in models])
     offsets = np.array([model.offset for model in models])
-
-    @F.arrow_udf("array<double>")
-    def score_batch(vectors: pa.Array) -> pa.Array:
-        return to_vectors(offsets - sums(to_matrix(vectors)))
-
-    return score_batch("features")
+    return map_vectors(lambda points: offsets - sums(points))
 
 
 def _kernel_sums(gamma: float, landmarks: np.ndarray, weights: Sequence[np.ndarray], points: np.ndarray) -> np.ndarray:
@@ -109,10 +109,16 @@ def fit_one_class_svm(normal: DataFrame, contamination: float = 0.05, seed: int
     return fit_one_class_svms(normal, [contamination], seed)[0]
 
 
-def fit_one_class_svms(
-    normal: DataFrame, contaminations: Sequence[float], seed: int = 42, landmarks: int = LANDMARKS
-) -> list[OneClassSVM]:
-    """Fit one boundary per contamination. They share their passes over ``normal``, which should be a stored table."""
+def fit_one_class_svms(normal: DataFrame, contaminations: Sequence[float], seed: int = 42) -> list[OneClassSVM]:
+    """Fit one boundary per contamination, in shared passes. Raises ``RuntimeError`` if one does not converge."""
+    cached = normal.select("row_index", "features").persist()
+    try:
+        return _fit(cached, list(map(outlier_share, contaminations)), seed)
+    finally:
+        cached.unpersist()
+
+
+def _fit(normal: DataFrame, outlier_shares: Sequence[float], seed: int) -> list[OneClassSVM]:
     rows, _, gamma = rbf_gamma(normal).first()
     if not rows:
         raise ValueError("A one-class SVM needs at least one row to learn from.")
@@ -120,15 +126,18 @@ def fit_one_class_svms(
         raise ValueError("The feature values are too extreme for their variance to give a kernel width.")
     sampled = normal.where(uniform(seed, "pilot", "row_index") * rows < PILOT_ROWS).select("row_index", "features")
     pilot = to_matrix(sampled.toArrow().sort_by("row_index")["features"])
-    basis = _Basis.spanning(pilot, gamma, landmarks)
-
-    expanded = basis.expand(pilot)
-    descents = [Descent(expanded, outlier_share(contamination)) for contamination in contaminations]
-    _descend(descents, lambda trials: hinge_sums(expanded, trials))
-    for descent in descents:
-        descent.restart()
     vectors = normal.select("features")
-    _descend(descents, lambda trials: _sum_over_rows(vectors, lambda part: hinge_sums(basis.expand(part), trials)))
+    basis, descents = _Basis.around(pilot[0], gamma).extended(pilot, PILOT_LANDMARKS), []
+    while True:
+        known = len(basis.landmarks)
+        basis = basis.extended(_worst_explained(vectors, basis), max(2 * known, 2 * PILOT_LANDMARKS))
+        if len(basis.landmarks) > MAX_LANDMARKS:
+            raise RuntimeError(f"The one-class boundary still depends on more than {MAX_LANDMARKS} landmarks.")
+        if len(basis.landmarks) > known or not descents:
+            descents = _solve(vectors, pilot, basis, outlier_shares)
+        squares = np.square([descent.weights for descent in descents])
+        if (squares[:, known:].sum(axis=1) <= _NEGLIGIBLE_WEIGHT * squares.sum(axis=1)).all():
+            break
 
     # Scaled by nu * rows, the weights correspond to support-vector weights in [0, 1]. With the true, sharp hinge the
     # best offset for given weights is the nu-quantile of the kernel sums.
@@ -145,23 +154,30 @@ class _Basis:
 
     gamma: float
     landmarks: np.ndarray
+    lower: np.ndarray
     whitening: np.ndarray
 
     @classmethod
-    def spanning(cls, points: np.ndarray, gamma: float, limit: int) -> "_Basis":
-        """Always take the point that the landmarks so far explain worst: a pivoted Cholesky factorisation.
+    def around(cls, point: np.ndarray, gamma: float) -> "_Basis":
+        return cls(gamma, point[None], np.ones((1, 1)), np.ones((1, 1)))
+
+    def extended(self, points: np.ndarray, limit: int) -> "_Basis":
+        """Always add the point that the landmarks so far explain worst: a pivoted Cholesky factorisation.
 
         Unlike a random choice, this covers rare far-off clusters, which weigh heavily in the solution.
         """
-        points = np.asfortranarray(points)
-        factor, unexplained, chosen = np.zeros((limit, len(points))), np.ones(len(points)), []
-        while len(chosen) < limit and unexplained.max() > _KERNEL_ERROR:
-            pivot, done = int(unexplained.argmax()), len(chosen)
-            kernel = np.exp(-gamma * squared_distances(points, points[pivot]))
+        points, known = np.asfortranarray(points), len(self.landmarks)
+        factor, chosen = np.zeros((limit, len(points))), []
+        factor[:known] = self.expand(points).T
+        unexplained = 1 - np.square(factor[:known]).sum(axis=0)
+        while known + len(chosen) < limit and unexplained.max(initial=0) > _KERNEL_ERROR:
+            pivot, done = int(unexplained.argmax()), known + len(chosen)
+            kernel = np.exp(-self.gamma * squared_distances(points, points[pivot]))
             factor[done] = (kernel - factor[:done, pivot] @ factor[:done]) / math.sqrt(unexplained[pivot])
             unexplained -= np.square(factor[done])
             chosen.append(pivot)
-        return cls(gamma, np.ascontiguousarray(points[chosen]), invert_lower(factor[: len(chosen), chosen].T).T)
+        lower = np.vstack([np.pad(self.lower, ((0, 0), (0, len(chosen)))), factor[: known + len(chosen), chosen].T])
+        return _Basis(self.gamma, np.vstack([self.landmarks, points[chosen]]), lower, invert_lower(lower).T)
 
     def expand(self, points: np.ndarray) -> np.ndarray:
         center = np.median(self.landmarks, axis=0)
@@ -171,6 +187,28 @@ class _Basis:
         return np.exp(-self.gamma * np.maximum(distances, 0)) @ self.whitening
 
 
+def _worst_explained(vectors: DataFrame, basis: _Basis) -> np.ndarray:
+    """Measure every row's kernel error, and fetch the worst row of each of a fixed number of buckets."""
+    # As a plain expression, the filter would make Spark compute the error twice.
+    error = F.explode(F.array(score_vectors(lambda points: 1 - np.square(basis.expand(points)).sum(axis=1))))
+    poor = vectors.withColumn("error", error).where(F.col("error") > _KERNEL_ERROR)
+    buckets = poor.groupBy(F.pmod(F.xxhash64("features"), F.lit(_CANDIDATES)).alias("bucket"))
+    worst = buckets.agg(F.max(F.struct("error", "features")).features.alias("features")).toArrow().sort_by("bucket")
+    return to_matrix(worst["features"]) if worst.num_rows else basis.landmarks[:0]
+
+
+def _solve(vectors: DataFrame, pilot: np.ndarray, basis: _Basis, outlier_shares: Sequence[float]) -> list[Descent]:
+    expanded = basis.expand(pilot)
+    descents = [Descent(expanded, share) for share in outlier_shares]
+    _descend(descents, lambda trials: hinge_sums(expanded, trials))
+    for descent in descents:
+        descent.restart()
+    _descend(descents, lambda trials: _sum_over_rows(vectors, lambda part: hinge_sums(basis.expand(part), trials)))
+    if not all(descent.done for descent in descents):
+        raise RuntimeError(f"The one-class boundary was still moving after {MAX_PASSES} passes.")
+    return descents
+
+
 def _descend(descents: Sequence[Descent], sums_at: Callable[[list], np.ndarray]) -> None:
     for _ in range(MAX_PASSES):
         running = [descent for descent in descents if not descent.done]
@@ -178,7 +216,6 @@ def _descend(descents: Sequence[Descent], sums_at: Callable[[list], np.ndarray])
             return
         for descent, sums in zip(running, np.split(sums_at([descent.trial for descent in running]), len(running))):
             descent.advance(sums)
-    log.warning("The one-class boundary was still moving after %d passes.", MAX_PASSES)
 
 
 def _sum_over_rows(vectors: DataFrame, summarize: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:

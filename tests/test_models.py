@@ -14,7 +14,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from rotorwatch.models import one_class
+from rotorwatch.functions.draws import uniform
+from rotorwatch.models import boosting, one_class
 from rotorwatch.models.boosting import PRESETS, BoostedTrees, Boosting, fit_boosted_trees, positive_score
 from rotorwatch.models.forest import RandomForest, fit_random_forest
 from rotorwatch.models.gini import grow_trees
@@ -24,6 +25,7 @@ from rotorwatch.models.one_class import fit_one_class_svm, fit_one_class_svms, o
 from rotorwatch.models.trees import VALUE_SCALE, Trees
 from rotorwatch.operators.prepare import normal_rows
 from rotorwatch.operators.skew import BROADCAST_SETTING
+from rotorwatch.plans.supervised import Classifiers
 from rotorwatch.queries.inputs import usable_examples
 from tests.support import column_of, examples_frame, plan_of, roc_area, rows_of, settings
 
@@ -41,8 +43,8 @@ def with_gaps(examples):
 
 @pytest.fixture(scope="module")
 def forest(spark):
-    """Cells so small that the trunks take two passes, and a tree count that does not fill its trunks evenly."""
-    return fit_random_forest(examples_frame(spark, *ring(3000, seed=1)), num_trees=51, cell_rows=10)
+    """More rows than a tree may learn from, and a tree count that does not fill its groves evenly."""
+    return fit_random_forest(examples_frame(spark, *ring(3000, seed=1)), num_trees=51, max_rows=2000)
 
 
 @pytest.fixture(scope="module")
@@ -53,22 +55,34 @@ def fleet(spark, data_root):
 
 
 def test_trees_are_grown_until_pure_even_if_most_features_are_constant():
-    points = np.zeros((60, 25))
-    points[:, 13] = np.arange(60)
-    labels = np.arange(60) % 2
-    grown = grow_trees(points, labels, np.full(60, 50), 3, np.random.default_rng(0))
+    points = np.zeros((6000, 25))
+    points[:, 13] = np.nextafter(1, 2) ** (np.arange(6000) % 300)
+    labels = np.arange(6000) % 2
+    grown = grow_trees(points, labels, 3, np.random.default_rng(0))
     assert np.array_equal(Trees.from_arrow(grown).total(points), 3 * VALUE_SCALE * labels)
 
 
+def test_a_root_is_cut_where_trying_every_cut_on_its_bootstrap_finds_the_least_impurity():
+    values = np.random.default_rng(1).normal(size=500)
+    labels = (values + np.random.default_rng(2).normal(size=500) > 0.5).astype(int)
+    drawn = np.random.default_rng(3).integers(500, size=500)
+    distinct = np.unique(values[drawn])
+
+    def impurity(cut: float) -> float:
+        return sum(side.sum() * labels[drawn][side].var() for side in (values[drawn] <= cut, values[drawn] > cut))
+
+    grown = Trees.from_arrow(grow_trees(values[:, None], labels, 1, np.random.default_rng(3)))
+    assert grown.cut[0] == min((distinct[1:] + distinct[:-1]) / 2, key=impurity)
+
+
 def test_inseparable_rows_give_a_leaf_with_their_share():
-    grown = grow_trees(np.ones((2, 3)), np.array([0, 1]), np.array([30_000, 10_000]), 20, np.random.default_rng(0))
+    grown = grow_trees(np.ones((40_000, 3)), np.repeat([0, 1], [30_000, 10_000]), 20, np.random.default_rng(0))
     assert Trees.from_arrow(grown).total(np.ones((1, 3))) / (20 * VALUE_SCALE) == pytest.approx(0.25, abs=0.005)
 
 
-def test_a_cell_of_one_row_answers_with_its_label():
-    for seed in range(5):
-        grown = grow_trees(np.ones((1, 2)), np.array([1]), np.array([1]), 1, np.random.default_rng(seed))
-        assert Trees.from_arrow(grown).total(np.zeros((1, 2))) == VALUE_SCALE
+def test_a_tree_of_one_row_answers_with_its_label():
+    grown = grow_trees(np.ones((1, 2)), np.array([1]), 1, np.random.default_rng(0))
+    assert Trees.from_arrow(grown).total(np.zeros((1, 2))) == VALUE_SCALE
 
 
 def test_the_forest_learns_and_scores_the_same_by_broadcast_and_by_shuffle(spark, forest, tmp_path):
@@ -76,20 +90,20 @@ def test_the_forest_learns_and_scores_the_same_by_broadcast_and_by_shuffle(spark
     test = with_gaps(examples_frame(spark, points, labels))
     scores = column_of(forest.score(test), "prob_rf")
     scored = np.arange(1000) % 10 != 0
-    assert len(forest.trunks.passes) == 2
+    assert "Exchange" not in plan_of(forest.score(test))
     assert np.isnan(scores[~scored]).all() and 0 <= scores[scored].min() and scores[scored].max() <= 1
     assert roc_area(labels[scored], scores[scored]) > 0.97
 
     forest.save(str(tmp_path / "forest"))
-    with settings(spark, {BROADCAST_SETTING: "100000"}):
+    with settings(spark, {BROADCAST_SETTING: "1000"}):
         shuffled = RandomForest.load(spark, str(tmp_path / "forest")).score(test.repartition(3))
     assert "FlatMapCoGroupsInArrow" in plan_of(shuffled)
     assert np.array_equal(column_of(shuffled, "prob_rf"), scores, equal_nan=True)
 
 
-def test_every_tree_bootstraps_all_rows_and_all_impurity_is_accounted_for(forest):
-    trees = forest.branches.groupBy(F.struct("trunk", "tree")).agg(F.sum("weight"), F.sum("positive_weight")).collect()
-    assert len(trees) == 51 and sum(weight for _, weight, _ in trees) == pytest.approx(51 * 3000, rel=0.01)
+def test_every_tree_has_its_own_bounded_bootstrap_and_root_and_all_impurity_is_accounted_for(forest):
+    trees = forest.trees.selectExpr("struct(axis[0], cut[0])", "weight", "positive_weight").collect()
+    assert [weight for _, weight, _ in trees] == [2000] * 51 and len({root for root, *_ in trees}) > 35
     gains = dict(forest.gains().collect())
     assert sum(gains.values()) == pytest.approx(sum(positive - positive**2 / weight for _, weight, positive in trees))
     assert min(gains[0], gains[1]) > 3 * gains[2] and gains[3] == 0
@@ -100,7 +114,7 @@ def test_a_group_s_forest_depends_on_its_own_rows_only(spark):
     sites = np.repeat(["large", "contrary", "unseen"], [900, 200, 100])
     rows = examples_frame(spark, points, np.where(sites == "contrary", 1 - labels, labels), site=sites)
     together, alone = (
-        column_of(fit_random_forest(train, num_trees=20, by=["site"], cell_rows=150).score(rows), "prob_rf")
+        column_of(fit_random_forest(train, num_trees=20, by=["site"], max_rows=500).score(rows), "prob_rf")
         for train in (rows.where("site != 'unseen'"), rows.where("site = 'large'").repartition(5))
     )
     assert np.array_equal(together[:900], alone[:900])
@@ -123,6 +137,32 @@ def test_boosted_trees_learn_report_their_loss_and_survive_saving(spark, tmp_pat
     assert np.array_equal(reloaded, np.where(np.arange(500) % 10, scores, np.nan), equal_nan=True)
 
 
+def test_classifiers_do_not_depend_on_how_their_rows_are_divided(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "TASK_ROWS", 4000)
+    rows, sampling = examples_frame(spark, *ring(15_000, seed=4)), Boosting(4, 3, 0.3, row_share=0.8, feature_share=0.8)
+
+    def scores(train) -> list[tuple]:
+        boosted, forest = fit_boosted_trees(train, sampling, max_rows=12_000), fit_random_forest(train, 3, max_rows=900)
+        return rows_of(forest.score(boosted.score(rows.limit(500))), "row_index", "prob_rf", "prob_gbdt")
+
+    assert scores(rows.repartition(3)) == scores(rows.repartition(8)) == scores(rows.repartition(40))
+
+
+def test_contributions_add_up_to_each_model_s_prediction_and_go_to_the_feature_at_fault(spark, forest):
+    boosted = fit_boosted_trees(examples_frame(spark, *ring(2000, seed=1)), Boosting(rounds=8, depth=4, rate=0.2))
+    rows = with_gaps(examples_frame(spark, [[0, 0, 0, 7], [3, 0, 0, 7], [0, -3, 0, 99], *ring(50, seed=2)[0]]))
+    explained = Classifiers(forest, boosted).explain(rows, ["x", "y", "noise", "constant"]).toPandas()
+    for model, own in explained.sort_values("row_index").groupby("model"):
+        assert list(own.top_sensor[:3]) == [None, "x", "y"] and own.base_value.nunique() == 1
+        own = own.dropna(subset="probability")
+        total = own.base_value + np.stack(own.contributions).sum(axis=1)
+        assert list(own.probability) == pytest.approx(list(1 / (1 + np.exp(-total)) if model == "GBDT" else total))
+        assert not np.stack(own.contributions)[:, 3].any()
+    with settings(spark, {BROADCAST_SETTING: "1000"}):
+        shuffled = RandomForest((), forest.num_trees, forest.trees).explain(rows)
+    assert rows_of(shuffled) == rows_of(forest.explain(rows))
+
+
 def test_boosting_presets(spark):
     sizes = {name: (preset.rounds, preset.rate) for name, preset in PRESETS.items()}
     assert sizes == {"xgb": (600, 0.05), "lgbm": (700, 0.05), "sklearn": (300, 0.08)}
@@ -189,22 +229,41 @@ def test_the_isolation_forest_agrees_with_a_plain_one_however_rows_are_divided(f
 
 
 def exact_one_class_scores(normal: np.ndarray, points: np.ndarray, nu: float) -> np.ndarray:
-    """Solve the dual on the full kernel matrix by moving weight between the most violating pair."""
+    """Solve the dual with the true kernel by moving weight between the most violating pair."""
+    norms, gamma = np.square(normal).sum(1), 1 / (normal.shape[1] * normal.var())
 
-    def kernel(left: np.ndarray) -> np.ndarray:
-        distances = np.square(left).sum(1)[:, None] + np.square(normal).sum(1) - 2 * left @ normal.T
-        return np.exp(-distances / (normal.shape[1] * normal.var()))
+    def kernel(left: np.ndarray, rows=slice(None)) -> np.ndarray:
+        return np.exp(-gamma * (np.square(left).sum(1)[:, None] + norms[rows] - 2 * left @ normal[rows].T))
 
-    gram = kernel(normal)
     weights = np.clip(nu * len(normal) - np.arange(len(normal)), 0, 1)
-    sums = gram @ weights
+    sums = kernel(normal, weights > 0) @ weights[weights > 0]
     while True:
         up, down = np.where(weights < 1, sums, np.inf).argmin(), np.where(weights > 0, sums, -np.inf).argmax()
         if sums[down] - sums[up] < 1e-5:
-            return (sums[down] + sums[up]) / 2 - kernel(points) @ weights
-        moved = min((sums[down] - sums[up]) / max(2 - 2 * gram[up, down], 1e-12), 1 - weights[up], weights[down])
+            return (sums[down] + sums[up]) / 2 - kernel(points, weights > 0) @ weights[weights > 0]
+        rising, falling = kernel(normal[[up, down]])
+        moved = min((sums[down] - sums[up]) / max(2 - 2 * rising[down], 1e-12), 1 - weights[up], weights[down])
         weights[[up, down]] += moved, -moved
-        sums += moved * (gram[up] - gram[down])
+        sums += moved * (rising - falling)
+
+
+def test_a_rare_operating_regime_that_the_pilot_misses_still_shapes_the_boundary(spark, data_root):
+    normal = np.stack(column_of(normal_rows(usable_examples(spark, str(data_root / "sf0.01"))), "features"))
+    draws = column_of(examples_frame(spark, normal).withColumn("draw", uniform(42, "pilot", "row_index")), "draw")
+    rare = np.flatnonzero(draws * len(normal) >= one_class.PILOT_ROWS)[:250]
+    normal[rare] = normal[0] + 150 + 0.1 * (normal[rare] - normal[0])
+    examples = examples_frame(spark, normal)
+    scores = column_of(fit_one_class_svm(examples, 0.02).score(examples), "ocsvm_score")
+    exact = exact_one_class_scores(normal, normal, 0.02)
+    assert len(rare) == 250 and pd.Series(scores).rank().corr(pd.Series(exact).rank()) > 0.99
+    assert np.abs(scores - exact)[rare].max() < 0.1 * np.abs(exact).mean()
+
+
+@pytest.mark.parametrize(("limit", "problem"), [("MAX_PASSES", "still moving"), ("MAX_LANDMARKS", "landmarks")])
+def test_a_one_class_fit_that_does_not_converge_is_an_error(fleet, monkeypatch, limit, problem):
+    monkeypatch.setattr(one_class, limit, 2)
+    with pytest.raises(RuntimeError, match=problem):
+        fit_one_class_svm(normal_rows(fleet[0]))
 
 
 def test_one_class_boundaries_agree_with_the_exact_solution(fleet):
