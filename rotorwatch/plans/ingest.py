@@ -12,6 +12,8 @@ from rotorwatch.sources.files import write_table
 from rotorwatch.sources.folders import read_upload_folder
 from rotorwatch.sources.tables import is_parquet, read_parquet
 
+TYPED_READINGS = "typed_readings"
+
 
 def as_uploads(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     """Uploads from a DataFrame or Parquet table with one row per file, or from a folder of CSV files."""
@@ -27,7 +29,7 @@ def ingest_files(
     """Write and return the accepted files' records as ``typed_readings``; list the others in ``rejected_files``."""
     readings, rejected = load_uploads(as_uploads(spark, source), sensors)
     writes = [
-        lambda: write_table(readings, out_dir, "typed_readings", "parquet"),
+        lambda: write_table(readings, out_dir, TYPED_READINGS, "parquet"),
         lambda: write_table(rejected, out_dir, "rejected_files"),
     ]
     readings_path, _ = run_together(spark, writes)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwatch.models import one_class
-from rotorwatch.operators import monitoring, neighbors, prepare, rebalance, split
-from rotorwatch.queries.inputs import READING, usable_examples
+from rotorwatch.operators import monitoring, neighbors, prepare, rebalance, rolling, split
+from rotorwatch.queries.inputs import READING, output_folder, usable_examples
+from rotorwatch.sources.files import write_table
 from rotorwatch.sources.tables import read_table
 from rotorwatch.workspace import materialize
 
@@ -51,6 +52,20 @@ def sensor_label_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.sensor_label_contrast(prepare.binarize_label(readings), prepare.numeric_features(readings))
 
 
+def rolling_sensor_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each usable reading with its turbine's statistics over the last 24 hours and its change since the last reading.
+
+    They are also written, with label and sensors, as the Parquet table ``rolling_readings``, which training accepts.
+    """
+    readings = read_table(spark, data_dir, "readings")
+    sensors, identity = prepare.numeric_features(readings), ("row_index", "turbine_id", "read_at")
+    usable = prepare.usable_rows(prepare.with_features(readings, sensors)).select(*identity, prepare.LABEL, "features")
+    described = materialize(rolling.rolling_features(usable))
+    table = rolling.as_training_table(described, sensors)
+    write_table(table, output_folder(spark, out_dir, "features"), "rolling_readings", "parquet")
+    return described.drop(prepare.LABEL, "features")
+
+
 def label_counts(spark: SparkSession, data_dir: str, test_size: float = 0.2) -> DataFrame:
     """The class balance as loaded, usable, train, test and after rebalancing."""
     return split.stage_counts(prepare.to_examples(read_table(spark, data_dir, "readings")), test_size)

@@ -31,6 +31,24 @@ SELECT sensor, coalesce(positives, 0) AS positives, coalesce(negatives, 0) AS ne
        positive_mean, negative_mean, roc_auc
 FROM (SELECT unnest({list(SENSORS)}) AS sensor) LEFT JOIN areas USING (sensor)"""
 
+_MEANS, _DEVIATIONS = (", ".join(f"{name}(past.{sensor})" for sensor in SENSORS) for name in ("avg", "stddev_pop"))
+_CHANGES = ", ".join(f"own.{sensor}::DOUBLE - previous.{sensor}" for sensor in SENSORS)
+
+ROLLING_SENSOR_FEATURES = f"""WITH {EXAMPLES},
+kept AS (FROM examples WHERE usable),
+windows AS (
+    SELECT own.row_index, count(*) AS window_rows, [{_MEANS}] AS means, [{_DEVIATIONS}] AS deviations
+    FROM kept AS own JOIN kept AS past ON own.turbine_id IS NOT DISTINCT FROM past.turbine_id
+    WHERE own.row_index = past.row_index
+       OR own.turbine_id IS NOT NULL AND past.read_at <= own.read_at AND past.read_at > own.read_at - INTERVAL 24 HOUR
+    GROUP BY own.row_index),
+latest AS (FROM kept QUALIFY row_index = max(row_index) OVER (PARTITION BY turbine_id, read_at))
+SELECT own.row_index, own.turbine_id, own.read_at, window_rows, means, deviations,
+       if(previous.row_index IS NULL, NULL, [{_CHANGES}]) AS changes,
+       (epoch_us(own.read_at) - epoch_us(previous.read_at)) / 3.6e9 AS hours_since_previous
+FROM kept AS own JOIN windows USING (row_index)
+ASOF LEFT JOIN latest AS previous ON own.turbine_id = previous.turbine_id AND own.read_at > previous.read_at"""
+
 LABEL_COUNTS = f"""WITH {EXAMPLES},
 classes AS (
     SELECT true_label, count(row_index) AS loaded, {count_of("usable")} AS kept

@@ -7,6 +7,7 @@ from rotorwatch.models.boosting import DEFAULT_PRESET, fit_boosted_trees
 from rotorwatch.models.forest import fit_random_forest
 from rotorwatch.models.isolation import fit_isolation_forest
 from rotorwatch.models.one_class import fit_one_class_svm
+from rotorwatch.names import CLASSIFIERS
 from rotorwatch.operators.messages import alert_messages
 from rotorwatch.operators.prepare import normal_rows
 from rotorwatch.plans import diagnostics, training
@@ -16,6 +17,7 @@ from rotorwatch.plans.deploy import Deployment, score_with_saved_models
 from rotorwatch.plans.options import DEFAULT_OPTIONS, TrainingOptions
 from rotorwatch.plans.sites import train_site_forests
 from rotorwatch.plans.supervised import Classifiers
+from rotorwatch.plans.uploads import train_on_uploads
 from rotorwatch.plans.workflow import WORKFLOW_OPTIONS, run_workflow
 from rotorwatch.queries.inputs import READING, RUN_TIME, output_folder, usable_examples
 from rotorwatch.sources.tables import read_table, table_path
@@ -50,6 +52,17 @@ def top_feature_importances(
     return Classifiers.fit(dataset).top_features(dataset.sensors)
 
 
+def prediction_explanations(
+    spark: SparkSession, data_dir: str, options: TrainingOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """Each usable reading once per classifier; if it was held out, with the sensors that raised or lowered its risk."""
+    dataset = Dataset.prepare(spark, _readings(data_dir), options)
+    explained = Classifiers.fit(dataset).explain(dataset.test, dataset.sensors)
+    unexplained = dataset.train.withColumn("model", F.explode(F.lit([model.name for model in CLASSIFIERS])))
+    readings = explained.unionByName(unexplained, allowMissingColumns=True)
+    return readings.select("model", *READING, "split", "probability", "base_value", "contributions", "top_sensor")
+
+
 def boosting_loss_by_round(spark: SparkSession, data_dir: str, options: TrainingOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Training and hold-out loss after every tenth boosted tree."""
     return diagnostics.boosting_loss(Dataset.prepare(spark, _readings(data_dir), options))
@@ -103,6 +116,14 @@ def train_and_export_all(
     return training.table_sizes(spark, folder)
 
 
+def uploads_training_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: TrainingOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """Ingest of the uploaded files, then the whole training job; returns each record, with scores if it was held out."""
+    uploads, folder = read_table(spark, data_dir, "csv_uploads"), output_folder(spark, out_dir, "uploads")
+    return train_on_uploads(spark, uploads, folder, options).records()
+
+
 def readings_to_sms_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, options: TrainingOptions = WORKFLOW_OPTIONS
 ) -> DataFrame:

@@ -1,13 +1,12 @@
 """The training queries on the fleet's readings. Where quality is judged, the models have their full default sizes."""
 
-from dataclasses import replace
-
+import numpy as np
 import pytest
 
-from rotorwatch.models.boosting import Boosting
 from rotorwatch.names import SENSORS
-from rotorwatch.queries import preparation, training
-from tests.support import SMALL_MODELS, read_written, roc_area, rows_of
+from rotorwatch.plans.exports import read_manifest
+from rotorwatch.queries import files_sql, preparation, streams, training
+from tests.support import SMALL_MODELS, assert_matches_sql, read_written, roc_area, rows_of, sql_frame
 
 
 @pytest.fixture(scope="module")
@@ -77,13 +76,70 @@ def test_site_forests_find_held_out_failures(spark, fleet, split):
 
 
 def test_loss_falls_through_the_rounds(spark, fleet, split):
-    options = replace(SMALL_MODELS, boosting=Boosting(rounds=30, depth=3, rate=0.08))
-    losses = training.boosting_loss_by_round(spark, fleet, options).toPandas().sort_values("rounds")
-    assert list(losses.rounds) == [10, 20, 30] and (losses.train_loss.diff()[1:] < 0).all()
+    losses = training.boosting_loss_by_round(spark, fleet).toPandas().sort_values("rounds")
+    assert list(losses.rounds) == list(range(10, 301, 10)) and (losses.train_loss.diff()[1:] < 0).all()
+    assert 0 < losses.train_loss.iloc[-1] < 0.25 and 0 < losses.test_loss.iloc[-1] < 0.45
     assert set(losses.train_rows) == {2 * split[split.split == "train"].true_label.value_counts().max()}
     assert set(losses.test_rows) == {(split.split == "test").sum()}
 
 
+def test_the_whole_run_alerts_on_a_plausible_share_of_the_test_rows(spark, fleet, split, tmp_path):
+    sizes = training.train_and_export_all(spark, fleet, str(tmp_path)).toPandas().set_index("table_name")
+    assert all(read_written(tmp_path, name).shape == (rows, columns) for name, columns, rows in sizes.itertuples())
+    tested, alerts = (split.split == "test").sum(), sizes.row_count.filter(like="supervised_alerts_").sort_index()
+    assert len(sizes) == 14 and sizes.row_count["anomaly_scores_test"] == tested
+    assert len(alerts) == 3 and (alerts / tested).between(0.03, 0.25).all()
+    assert alerts[:2].max() <= alerts["supervised_alerts_union"] <= alerts[:2].sum()
+    assert read_manifest(spark, str(tmp_path), "training")["options"]["max_fit_rows"] == 50_000
+
+
+def test_saved_classifiers_find_the_failures_in_uploads(spark, fleet):
+    scored = training.saved_model_scoring(spark, fleet).toPandas()
+    labelled = scored[(scored.usable == 1) & scored.true_label.notna()]
+    assert labelled.true_label.sum() >= 50
+    for score in ("prob_rf", "prob_gbdt"):
+        assert (scored[score].notna() == (scored.usable == 1)).all()
+        assert roc_area(labelled.true_label, labelled[score]) >= 0.85
+
+
+def test_all_four_models_find_the_failures_in_a_stream(spark, fleet, split):
+    scored = by_row(streams.stream_model_scoring(spark, fleet).where("usable = 1"), split)
+    floors = {"prob_rf": 0.9, "prob_gbdt": 0.9, "iso_score": 0.78, "ocsvm_score": 0.78}
+    assert all(roc_area(scored.true_label, scored[score]) >= floor for score, floor in floors.items())
+
+
+def test_explanations_blame_the_yaw_sensors_where_a_turbine_is_misaligned(spark, fleet, split):
+    yaw = sql_frame("SELECT row_index, yaw_error_deg FROM readings", fleet).set_index("row_index").yaw_error_deg
+    explained = training.prediction_explanations(spark, fleet)
+    for model in ("RandomForest", "GBDT"):
+        own = by_row(explained.where(explained.model == model), split)
+        assert held_out_area(own, "probability") > 0.95
+        positives = own[(own.split == "test") & (own.true_label == 1)]
+        total = positives.base_value + np.stack(positives.contributions).sum(axis=1)
+        assert np.allclose(positives.probability, 1 / (1 + np.exp(-total)) if model == "GBDT" else total, 0, 1e-9)
+        blamed, misalignment = positives.top_sensor.isin(["yaw_error_deg", "tower_vibration"]), yaw[positives.index]
+        assert blamed[misalignment > 12].mean() > 0.8 and blamed[misalignment < 5].mean() < 0.2
+
+
+def test_uploads_are_ingested_and_trained_on_with_exactly_the_sensors(spark, fleet, tmp_path):
+    result = training.uploads_training_run(spark, fleet, str(tmp_path))
+    assert_matches_sql(result.select(result.columns[:5]), f"SELECT #1, #2, #3, #4, #5 FROM ({files_sql.LOAD_READING_FILES})", fleet)
+    records = result.toPandas()
+    assert (records.split.isna() == (records.usable == 0)).all()
+    assert (records.split == "test").sum() == -(-records.usable.sum() // 5)
+    floors = {"prob_rf": 0.85, "prob_gbdt": 0.85, "iso_score": 0.7, "ocsvm_score": 0.7}
+    assert all(held_out_area(records, score) >= floor for score, floor in floors.items())
+    assert read_manifest(spark, f"{tmp_path}/training", "training")["features"] == list(SENSORS)
+    assert len(read_written(tmp_path / "training", "supervised_alerts_union")) == records.triggered_by.count()
+
+
+def test_too_few_usable_uploads_are_reported_instead_of_trained_on(spark, awkward_fleet, tmp_path):
+    records = training.uploads_training_run(spark, str(awkward_fleet), str(tmp_path)).toPandas()
+    assert len(records) and records.iloc[:, 7:].isna().all(axis=None)
+    assert ((records.split == "skipped") == (records.usable == 1)).all()
+    assert set(read_manifest(spark, f"{tmp_path}/training", "training")["skipped"]) == {"negatives", "positives"}
+
+
 def test_the_other_training_queries_take_awkward_rows(spark, awkward_fleet):
     fleet = str(awkward_fleet)
     boosted = training.boosted_tree_scores(spark, fleet, SMALL_MODELS.boosting).toPandas()
