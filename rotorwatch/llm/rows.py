@@ -1,7 +1,7 @@
 """How the corpus operators carry, identify and join their input rows.
 
-An operator packs each input row into one struct and works beside it, so no input column can clash with a working
-column. Unpacking restores the input columns, and a result column replaces an input column of the same name.
+An operator packs its input by giving every column a prefix, so that none can clash with a working column. Unpacking
+restores the names, and a result column replaces an input column of the same name.
 """
 
 from collections.abc import Callable
@@ -9,27 +9,27 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotorwatch.functions.numbers import ColumnOrName, as_column, quoted
+from rotorwatch.functions.numbers import ColumnOrName, quoted
 from rotorwatch.parallel import shuffle_tasks
 
-ROW = "row"
+_PREFIX = "input_"
 
 
 def pack(df: DataFrame) -> DataFrame:
-    return df.select(F.struct(*map(quoted, df.columns)).alias(ROW))
+    return df.toDF(*(_PREFIX + name for name in df.columns))
 
 
 def field(name: str) -> Column:
     """An input column of a packed table."""
-    return F.col(ROW).getField(name)
+    return F.col(quoted(_PREFIX + name))
 
 
 def unpack(packed: DataFrame, /, *kept: str, **computed: ColumnOrName) -> DataFrame:
     """The input columns, then the ``kept`` working columns, then the ``computed`` ones."""
-    results = {name: F.col(name) for name in kept} | computed
-    replaced = {name.lower() for name in results}
-    inputs = [field(name).alias(name) for name in packed.schema[ROW].dataType.names if name.lower() not in replaced]
-    return packed.select(*inputs, *(as_column(value).alias(name) for name, value in results.items()))
+    replaced = {name.lower() for name in (*kept, *computed)}
+    inputs = [name.removeprefix(_PREFIX) for name in packed.columns if name.startswith(_PREFIX)]
+    inputs = [name for name in inputs if name.lower() not in replaced]
+    return packed.select(*map(field, inputs), *kept, *computed.values()).toDF(*inputs, *kept, *computed)
 
 
 def identity(id_col: str, content: Column) -> Column:
