@@ -52,7 +52,7 @@ class _Stretch(NamedTuple):
 
 
 def main_text(html: str, window: int = 3, surge: int = 86) -> str:
-    lines = _undoubted(page_lines(html.removeprefix("﻿")))
+    lines = _undoubted(page_lines(html.removeprefix("\ufeff")))
     homes = [_home(line.box) for line in lines]
     stretches = list(_stretches(lines, homes, window))
     if not stretches:
@@ -73,7 +73,8 @@ def main_text(html: str, window: int = 3, surge: int = 86) -> str:
         kept = [stretch for stretch in surging if homes[stretch.lines.start] is home]
     else:
         parts = [box for box in homes if _continues(home, box)]
-        kept = [stretch for stretch in stretches if parts[0].first <= stretch.lines.start < parts[-1].end]
+        inside = range(parts[0].first, parts[-1].end)
+        kept = [stretch for stretch in stretches if lines[stretch.lines.start].number in inside]
     chosen = {index for stretch in (heaviest, *kept) for index in stretch.lines} | {headline(heaviest)} - {None}
     return "\n".join(lines[index].text for index in sorted(chosen))
 

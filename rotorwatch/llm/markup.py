@@ -61,6 +61,7 @@ class Box:
 class Line(NamedTuple):
     """A block of text. ``doubts`` are the forms and suspiciously named elements around it, as a linked list."""
 
+    number: int
     text: str
     linked: int
     box: Box
@@ -94,7 +95,7 @@ def page_lines(html: str) -> list[Line]:
 
     def end_line() -> None:
         if pieces:
-            lines.extend(_line(pieces))
+            lines.extend(_line(len(lines), pieces))
             pieces.clear()
 
     def close(tag: str) -> None:
@@ -164,7 +165,7 @@ def _name_words(attributes: dict[str, str]) -> set[str]:
     return {part for parts in parted if QUALIFIERS.isdisjoint(parts) for part in parts}
 
 
-def _line(pieces: list[tuple[str, _Open]]) -> list[Line]:
+def _line(number: int, pieces: list[tuple[str, _Open]]) -> list[Line]:
     """The line that some text nodes form, if any. A doubtful span inside ordinary text is left out of it."""
     visible = [owner for text, owner in pieces if not text.isspace()]
     if not visible:
@@ -173,7 +174,7 @@ def _line(pieces: list[tuple[str, _Open]]) -> list[Line]:
     kept = [(_decode(text), owner.link) for text, owner in pieces if owner.doubts is first.doubts]
     text = " ".join("".join(piece for piece, _ in kept).split())
     linked = sum(len(" ".join(piece.split())) for piece, link in kept if link)
-    return [Line(text, linked, first.box, first.headline, first.doubts)] if text else []
+    return [Line(number, text, linked, first.box, first.headline, first.doubts)] if text else []
 
 
 def _decode(text: str) -> str:
