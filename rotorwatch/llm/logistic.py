@@ -38,11 +38,11 @@ class Linear(NamedTuple):
     bias: float
 
     @classmethod
-    def fit(cls, shape: Shape, matrix: np.ndarray, labels: np.ndarray, penalty: float) -> "Linear":
-        """Fit 0/1 labels under an L2 penalty on standardised values. Without examples the odds are even."""
+    def fit(cls, shape: Shape, matrix: np.ndarray, labels: np.ndarray, penalty: float, prior: float = 0.0) -> "Linear":
+        """Fit 0/1 labels. An L2 penalty on standardised values draws the result towards the ``prior`` log-odds."""
         weights = np.zeros(sum(shape))
         if not len(labels):
-            return cls(shape, weights, 0.0)
+            return cls(shape, weights, prior)
         used = np.flatnonzero(np.ptp(matrix, axis=0))
         design = np.column_stack([matrix[:, used], np.ones(len(labels), np.float32)])
         centre = np.append(design[:, :-1].mean(axis=0), np.float32(0))
@@ -51,9 +51,9 @@ class Linear(NamedTuple):
         scale[measured] = design[:, measured].std(axis=0)
         design -= centre
         design /= scale
-        fitted = _newton(design, labels, np.zeros(len(labels)), penalty) / scale
+        fitted = _newton(design, labels, np.full(len(labels), prior), penalty) / scale
         weights[used] = fitted[:-1]
-        return cls(shape, weights, float(fitted[-1] - fitted @ centre))
+        return cls(shape, weights, float(prior + fitted[-1] - fitted @ centre))
 
     def calibrated(self, matrix: np.ndarray, labels: np.ndarray) -> "Linear":
         """Platt scaling on examples that the fit has not seen. The fewer they are, the less it changes."""

@@ -1,8 +1,8 @@
 """A document quality classifier learnt by co-training (Blum and Mitchell, 1998).
 
 One classifier sees only a document's text and another only its metadata. In every round each labels the unlabelled
-documents that it is confident about, and the other is fitted again with a sample of them. At the end both are
-calibrated on held-out labels and their log-odds are added, the views being taken as independent given the label.
+documents that it is confident about, and the other is fitted again with a sample of them. Each fit is calibrated on
+held-out labels. In the end the two log-odds are added, the views being taken as independent given the label.
 
 Several criteria, such as quality and civility, are learnt side by side from the same passes over the corpus.
 """
@@ -23,14 +23,14 @@ from rotorwatch.functions.numbers import quoted
 from rotorwatch.llm.logistic import Linear, Shape
 from rotorwatch.llm.rows import field, pack, unpack
 from rotorwatch.llm.views import METADATA_SLOTS, TEXT_STATISTICS, distinct_terms, metadata_view, text_view
-from rotorwatch.operators.ordered import first_rows
+from rotorwatch.operators.split import bounded_sample
 from rotorwatch.workspace import materialize
 
 TEXT, METADATA = VIEWS = ("text_view", "metadata_view")
 OTHER_VIEW = {TEXT: METADATA, METADATA: TEXT}
 
 CALIBRATION_SHARE = 0.2
-PENALTY = {TEXT: 0.3, METADATA: 3.0}
+PENALTY = {TEXT: 1.0, METADATA: 10.0}
 # A term enters the vocabulary only with this G statistic against a label, which chance gives one term in 10,000.
 MIN_ASSOCIATION = 15.0
 
@@ -43,7 +43,8 @@ class CoTraining:
 
     ``max_labelled`` bounds the labelled documents, drawn at random; further ones count as unlabelled. Each round
     scores all unlabelled documents and hands each classifier about ``labels_per_round`` more of those that the other
-    gives a chance of ``confidence`` either way. ``vocabulary`` bounds the terms chosen for each criterion.
+    gives a chance of ``confidence`` either way, and would even if both labels were equally common. ``vocabulary``
+    bounds the terms chosen for each criterion.
     """
 
     max_labelled: int = 10_000
@@ -112,7 +113,8 @@ def fit_quality_model(
     )
     known = F.broadcast(_label_sample(packed, labels, criteria, options))
     labelled = materialize(_one_per(_one_per(packed.join(known, "id"), "id"), "text"))
-    vocabulary = _telling_terms(labelled.where("NOT held_out"), len(criteria), options.vocabulary)
+    own_terms = _telling_terms(labelled.where("NOT held_out"), len(criteria), options.vocabulary)
+    vocabulary = tuple(sorted(set().union(*own_terms)))
     shapes = {TEXT: Shape(TEXT_STATISTICS, len(vocabulary)), METADATA: Shape(len(options.number_cols), METADATA_SLOTS)}
 
     views = [text_view(F.col("text"), vocabulary).alias(TEXT), METADATA]
@@ -125,7 +127,10 @@ def fit_quality_model(
         for number, view in product(range(len(criteria)), VIEWS):
             tables = [training] if lessons is None else [training, lessons.filter(pc.field("pupil") == view)]
             matrix, met = map(np.concatenate, zip(*(_examples(table, number, view, shapes[view]) for table in tables)))
-            fitted[number, view] = Linear.fit(shapes[view], matrix, met, PENALTY[view])
+            if view == TEXT:
+                matrix[:, TEXT_STATISTICS:] *= [term in own_terms[number] for term in vocabulary]
+            linear = Linear.fit(shapes[view], matrix, met, PENALTY[view], _logit(priors[number]))
+            fitted[number, view] = linear.calibrated(*_examples(held_out, number, view, shapes[view]))
         return fitted
 
     classifiers = fit(None)
@@ -135,9 +140,7 @@ def fit_quality_model(
         for round_no in range(1, options.rounds + 1):
             quota = round_no * options.labels_per_round
             classifiers = fit(_lessons(unlabelled, classifiers, priors, quota, options.confidence))
-
-    calibrated = {key: linear.calibrated(*_examples(held_out, *key, linear.shape)) for key, linear in classifiers.items()}
-    return QualityModel(options, tuple(criteria), vocabulary, calibrated, tuple(map(_logit, priors)))
+    return QualityModel(options, tuple(criteria), vocabulary, classifiers, tuple(map(_logit, priors)))
 
 
 def _label_sample(docs: DataFrame, labels: DataFrame, criteria: Sequence[str], options: CoTraining) -> DataFrame:
@@ -145,10 +148,7 @@ def _label_sample(docs: DataFrame, labels: DataFrame, criteria: Sequence[str], o
     verdicts = [F.min((F.col(quoted(name)).cast("double") > 0).cast("int")) for name in criteria]
     merged = labels.groupBy(F.col(quoted(options.id_col)).alias("id")).agg(F.array(*verdicts).alias("labels"))
     usable = materialize(merged.where("array_max(labels) IS NOT NULL").join(docs.select("id").distinct(), "id", "semi"))
-    draw = uniform(options.seed, "example", "id")
-    # Thinning first keeps the rows that the tasks hand to the limit near its own size.
-    thinned = usable.where(draw * usable.count() < 2 * options.max_labelled + 100)
-    sample = thinned.orderBy(draw, "id").limit(options.max_labelled)
+    sample = bounded_sample(usable, options.max_labelled, uniform(options.seed, "example", "id"))
     return materialize(sample.withColumn("held_out", uniform(options.seed, "calibration", "id") < CALIBRATION_SHARE))
 
 
@@ -156,8 +156,8 @@ def _one_per(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(F.xxhash64(key)).agg(F.min(F.struct(*rows.columns)).alias("chosen")).select("chosen.*")
 
 
-def _telling_terms(examples: DataFrame, criteria: int, per_criterion: int) -> tuple[str, ...]:
-    """The terms whose presence says most about a label, by the G statistic of their two-by-two table."""
+def _telling_terms(examples: DataFrame, criteria: int, per_criterion: int) -> list[set[str]]:
+    """For each criterion the terms whose presence says most about it, by the G statistic of their two-by-two table."""
     judged = examples.select("text", F.posexplode("labels").alias("criterion", "met")).dropna(subset="met")
     totals = judged.groupBy("criterion").agg(F.count("*").alias("all"), F.sum("met").alias("all_met"))
     tallies = [
@@ -174,9 +174,9 @@ def _telling_terms(examples: DataFrame, criteria: int, per_criterion: int) -> tu
     seen, seen_met, total, total_met = map(F.col, ("tally.seen", "tally.seen_met", "all", "all_met"))
     gain = _log_likelihood(seen, seen_met) + _log_likelihood(total - seen, total_met - seen_met)
     scored = terms.withColumn("association", 2 * (gain - _log_likelihood(total, total_met)))
-    telling = scored.where(F.col("association") >= MIN_ASSOCIATION)
-    best = first_rows(telling, ["criterion"], [F.desc("association"), "term"], per_criterion)
-    return tuple(sorted({row.term for row in best.select("term").collect()}))
+    telling = materialize(scored.where(F.col("association") >= MIN_ASSOCIATION)).orderBy(F.desc("association"), "term")
+    best = (telling.where(F.col("criterion") == number).take(per_criterion) for number in range(criteria))
+    return [{row.term for row in rows} for rows in best]
 
 
 def _log_likelihood(count: Column, met: Column) -> Column:
@@ -198,13 +198,12 @@ def _lessons(
         )
         for (number, view), linear in classifiers.items()
     ]
-    confident = (
-        unlabelled.select("*", F.inline(F.array(*opinions)))
-        .where(F.abs("log_odds") >= _logit(confidence))
-        .withColumn("met", (F.col("log_odds") > 0).cast("int"))
-    )
+    prior, log_odds = F.lit(list(priors))[F.col("criterion")], F.col("log_odds")
+    # A view that knows nothing is still sure of a very common label, so its own evidence must suffice too.
+    beliefs = F.array(log_odds, log_odds - F.log(prior / (1 - prior)))
+    met = F.when(F.array_min(beliefs) >= _logit(confidence), 1).when(F.array_max(beliefs) <= -_logit(confidence), 0)
+    confident = unlabelled.select("*", F.inline(F.array(*opinions))).withColumn("met", met).dropna(subset="met")
     kinds = ["criterion", "pupil", "met"]
-    prior = F.lit(list(priors))[F.col("criterion")]
     wanted = quota * F.when(F.col("met") == 1, prior).otherwise(1 - prior)
     counted = confident.join(F.broadcast(confident.groupBy(*kinds).count()), kinds)
     drawn = counted.where(F.col("draw") * F.col("count") < wanted)

@@ -1,5 +1,6 @@
 """The two views of a document that the quality classifier learns from: what its text is like, and where it is from."""
 
+import string
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -15,6 +16,8 @@ from rotorwatch.llm.logistic import VIEW
 
 TEXT_STATISTICS = 14
 METADATA_SLOTS = 512
+# A word also counts under its first letters, so that its inflected forms are learnt together in any language.
+STEM_LETTERS = 4
 
 _PUNCTUATION = ".,;:!?'\"()[]«»„“”‘’¿¡…"
 
@@ -31,7 +34,7 @@ def text_view(text: Column, vocabulary: Sequence[str]) -> Column:
 
 
 def distinct_terms(text: Column) -> Column:
-    """A text's different words, lower-cased and without the punctuation around them."""
+    """A text's different words and their stems, lower-cased and without the signs around them."""
 
     @F.arrow_udf("array<string>")
     def terms(texts: pa.Array) -> pa.Array:
@@ -66,19 +69,21 @@ class _Words(NamedTuple):
         return cls(texts, encoded.dictionary, numbers[real], pc.list_parent_indices(split).to_numpy()[real])
 
     def terms(self) -> pa.Array:
-        encoded = self._normalised().dictionary_encode()
-        offsets, numbers = self._distinct(encoded.indices.to_numpy()[self.numbers])
+        encoded = self._forms().dictionary_encode()
+        offsets, numbers = self._distinct(encoded.indices.to_numpy().reshape(2, -1)[:, self.numbers])
         return pa.ListArray.from_arrays(offsets, encoded.dictionary.take(numbers))
 
     def view(self, vocabulary: pa.Array) -> pa.Array:
-        flag_of_spelling = pc.index_in(self._normalised(), vocabulary).fill_null(-1).to_numpy()
-        flags = pa.ListArray.from_arrays(*self._distinct(flag_of_spelling[self.numbers]))
+        flag_of_form = pc.index_in(self._forms(), vocabulary).fill_null(-1).to_numpy()
+        flags = pa.ListArray.from_arrays(*self._distinct(flag_of_form.reshape(2, -1)[:, self.numbers]))
         statistics = self._statistics().astype(np.float32).ravel()
         values = pa.ListArray.from_arrays(np.arange(len(self.texts) + 1, dtype=np.int32) * TEXT_STATISTICS, statistics)
         return pa.StructArray.from_arrays([values, flags], ["values", "flags"])
 
-    def _normalised(self) -> pa.Array:
-        return pc.utf8_lower(pc.utf8_trim(self.spellings, _PUNCTUATION))
+    def _forms(self) -> pa.Array:
+        """Each spelling as a word, then each as a stem."""
+        words = pc.utf8_lower(pc.utf8_trim(self.spellings, _PUNCTUATION + string.punctuation))
+        return pa.concat_arrays([words, pc.utf8_slice_codeunits(words, 0, STEM_LETTERS)])
 
     def _distinct(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """List offsets and values: each text's different ``numbers`` from 0 up."""
