@@ -23,7 +23,7 @@ from rotorwatch.workspace import ensure_checkpoint_folder, materialize, measure,
 log = logging.getLogger(__name__)
 
 # Every tree level is a Spark job. Below this many rows per task, starting the task costs more than running it.
-TASK_ROWS = 25_000
+TASK_ROWS = 10_000
 BINS = 64
 
 
