@@ -7,6 +7,7 @@ Parquet in the shared folder and read again, so a lost executor never costs more
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ from rotorwatch.llm.simhash import SimHash, drop_near_duplicates
 from rotorwatch.parallel import spread
 from rotorwatch.session import build_session
 from rotorwatch.sources.tables import read_table
-from rotorwatch.workspace import materialize
+from rotorwatch.workspace import materialize_from
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Each row is judged by its own text. Null and empty texts stay.
     """
-    return drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix of the folder's ``documents``, each row with its shard and slot."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_from(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
