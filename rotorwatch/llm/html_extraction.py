@@ -24,6 +24,8 @@ MAX_LINKED_SHARE = 0.6
 # A stretch weighs this much more inside a declared article, and again under the page's headline.
 LANDMARK_WEIGHT = 6
 
+_WHOLE_PAGE = ("", "body")
+
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", window: int = 3, surge: int = 86) -> DataFrame:
     """Every row with the ``text`` of its page's article: decoded blocks with single spaces, joined by line feeds.
@@ -68,14 +70,17 @@ def main_text(html: str, window: int = 3, surge: int = 86) -> str:
     threshold = min(surge, max(stretch.peak * emphasis(stretch) for stretch in stretches))
     surging = [stretch for stretch in stretches if stretch.peak * emphasis(stretch) >= threshold]
     heaviest = max(surging, key=lambda stretch: stretch.characters * emphasis(stretch))
-    home = homes[heaviest.lines.start]
-    if home.tag in ("", "body"):
+    home, title = homes[heaviest.lines.start], headline(heaviest)
+    if home.tag in _WHOLE_PAGE:
         kept = [stretch for stretch in surging if homes[stretch.lines.start] is home]
     else:
-        parts = [box for box in homes if _continues(home, box)]
+        # Under a common headline, even containers without a class hold parts of one text.
+        titled = title is not None and homes[title] is home.parent and home.parent.tag not in _WHOLE_PAGE
+        parts = [box for box in homes if _continues(home, box) or (titled and _alike(home, box))]
         inside = range(parts[0].first, parts[-1].end)
         kept = [stretch for stretch in stretches if lines[stretch.lines.start].number in inside]
-    chosen = {index for stretch in (heaviest, *kept) for index in stretch.lines} | {headline(heaviest)} - {None}
+        kept += [lead for lead in stretches if titled and title in lead.lines and lead.peak >= surge]
+    chosen = {index for stretch in (heaviest, *kept) for index in stretch.lines} | {title} - {None}
     return "\n".join(lines[index].text for index in sorted(chosen))
 
 
@@ -103,10 +108,13 @@ def _home(box: Box) -> Box:
     return box
 
 
+def _alike(box: Box, other: Box) -> bool:
+    return box.tag != "article" and (box.parent, box.tag, box.classes) == (other.parent, other.tag, other.classes)
+
+
 def _continues(box: Box, other: Box) -> bool:
     """Sibling sections, and sibling containers of one class, hold parts of one text."""
-    alike = (box.parent, box.tag, box.classes) == (other.parent, other.tag, other.classes)
-    return box is other or (alike and box.tag != "article" and (box.tag == "section" or bool(box.classes)))
+    return box is other or (_alike(box, other) and (box.tag == "section" or bool(box.classes)))
 
 
 def _stretches(lines: list[Line], homes: list[Box], window: int) -> Iterator[_Stretch]:

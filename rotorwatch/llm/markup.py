@@ -30,7 +30,9 @@ SURROUNDING_WORDS = frozenset(
     pagination popup promo recommended related replies reply respond share sharing sidebar signup social sponsor
     sponsored subscribe toolbar topbar widget""".split()
 )
-# A class name that starts with one of these describes the element's state or topic, as in "has-sidebar".
+# A header inside such an element, or named like one, belongs to the content.
+CONTENT_WORDS = frozenset("article content entry post section story".split())
+# A class name with one of these describes the element's state or topic, as in "has-sidebar".
 QUALIFIERS = frozenset("category has no tag with without".split())
 
 _MARKUP = re.compile(
@@ -143,7 +145,8 @@ def _enter(parent: _Open, tag: str, attribute_text: str, line_no: int) -> _Open:
     stripped = parent.stripped or tag in SURROUNDING_TAGS or role in SURROUNDING_ROLES or _is_hidden(attributes)
     names = _name_words(attributes) if attributes and tag not in ("html", "body", "main") else set()
     in_article = box.tag == "article"
-    if tag == "form" or names & SURROUNDING_WORDS or (not in_article and "header" in (tag, *names)):
+    page_header = "header" in (tag, *names) and CONTENT_WORDS.isdisjoint([box.tag, *names])
+    if tag == "form" or page_header or names & SURROUNDING_WORDS:
         doubts = Doubt(doubts)
     is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
     if parent.doubts and (is_article or tag in ("main", "h1")):
