@@ -49,14 +49,14 @@ class _Stretch(NamedTuple):
     """Lines from the foot of a rise in the window sums to the next dive. ``peak`` is the highest sum between."""
 
     lines: range
+    home: Box
     characters: int
     peak: int
 
 
 def main_text(html: str, window: int = 3, surge: int = 86) -> str:
     lines = _undoubted(page_lines(html.removeprefix("\ufeff")))
-    homes = [_home(line.box) for line in lines]
-    stretches = list(_stretches(lines, homes, window))
+    stretches = list(_stretches(lines, window))
     if not stretches:
         return ""
 
@@ -65,25 +65,37 @@ def main_text(html: str, window: int = 3, surge: int = 86) -> str:
         return next((index for index in reversed(near) if lines[index].headline), None)
 
     def emphasis(stretch: _Stretch) -> int:
-        return LANDMARK_WEIGHT ** ((homes[stretch.lines.start].tag == "article") + (headline(stretch) is not None))
+        return LANDMARK_WEIGHT ** ((stretch.home.tag == "article") + (headline(stretch) is not None))
 
     threshold = min(surge, max(stretch.peak * emphasis(stretch) for stretch in stretches))
     surging = [stretch for stretch in stretches if stretch.peak * emphasis(stretch) >= threshold]
     heaviest = max(surging, key=lambda stretch: stretch.characters * emphasis(stretch))
-    home, title = homes[heaviest.lines.start], headline(heaviest)
-    if home.tag in _WHOLE_PAGE:
-        kept = [stretch for stretch in surging if homes[stretch.lines.start] is home]
+    title = headline(heaviest)
+    if heaviest.home.tag in _WHOLE_PAGE:
+        kept = [stretch for stretch in surging if stretch.home is heaviest.home]
     else:
-        # Under a common headline, even containers without a class hold parts of one text.
-        titled = title is not None and homes[title] is home.parent and home.parent.tag not in _WHOLE_PAGE
-        parts = [box for box in homes if _continues(home, box) or (titled and _alike(home, box))]
-        inside = range(parts[0].first, parts[-1].end)
-        kept = [stretch for stretch in stretches if lines[stretch.lines.start].number in inside]
-        kept += [lead for lead in stretches if titled and title in lead.lines and lead.peak >= surge]
-    chosen = {index for stretch in (heaviest, *kept) for index in stretch.lines} | {title} - {None}
+        kept = _article_around(heaviest.home, None if title is None else _home(lines[title].box), stretches, surge)
+    chosen = {index for stretch in kept for index in stretch.lines} | {title} - {None}
     return "\n".join(lines[index].text for index in sorted(chosen))
 
 
+def _article_around(home: Box, title_home: Box | None, stretches: list[_Stretch], surge: int) -> list[_Stretch]:
+    """From the first stretch that belongs with the text in ``home`` to the last.
+
+    A stretch belongs if it is in that container, or if it surges one level further in or under the same headline.
+    Comments and teasers are lists of records, and so lie two levels down.
+    """
+    titled = title_home is home.parent and title_home.tag not in _WHOLE_PAGE
+
+    def belongs(stretch: _Stretch) -> bool:
+        box = stretch.home
+        related = (box.parent and _continues(home, box.parent)) or (titled and (box is title_home or _alike(home, box)))
+        return _continues(home, box) or (related and stretch.peak >= surge)
+
+    members = [position for position, stretch in enumerate(stretches) if belongs(stretch)]
+    return stretches[members[0] : members[-1] + 1]
+
+
 def _undoubted(lines: list[Line]) -> list[Line]:
     """Leave out forms and what is named like the surroundings, unless they wrap the page's only headline or text."""
     sure = [line for line in lines if not line.doubts]
@@ -117,13 +129,14 @@ def _continues(box: Box, other: Box) -> bool:
     return box is other or (_alike(box, other) and (box.tag == "section" or bool(box.classes)))
 
 
-def _stretches(lines: list[Line], homes: list[Box], window: int) -> Iterator[_Stretch]:
+def _stretches(lines: list[Line], window: int) -> Iterator[_Stretch]:
     if not lines:
         return
+    homes = [_home(line.box) for line in lines]
     places = np.cumsum([0, *(1 if _continues(*pair) else 1 + window for pair in zip(homes, homes[1:]))])
     lengths = np.zeros(places[-1] + 1, np.int64)
     lengths[places] = list(map(_counted, lines))
     sums = np.convolve(lengths, np.ones(window, np.int64))
     for rise, dive in np.flatnonzero(np.diff(sums > 0, prepend=False, append=False)).reshape(-1, 2):
         first, end = np.searchsorted(places, [rise, dive - window + 1])
-        yield _Stretch(range(first, end), lengths[rise:dive].sum(), sums[rise:dive].max())
+        yield _Stretch(range(first, end), homes[first], lengths[rise:dive].sum(), sums[rise:dive].max())

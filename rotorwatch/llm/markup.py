@@ -22,8 +22,12 @@ BLOCKS = CONTAINERS | frozenset(
 ENDED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
 
 # Elements, ARIA roles and words in class names or ids that mark the surroundings of an article.
-SURROUNDING_TAGS = frozenset("aside audio button canvas dialog footer label menu nav object select svg template video".split())
-SURROUNDING_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
+SURROUNDING_TAGS = frozenset(
+    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+)
+SURROUNDING_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
+)
 SURROUNDING_WORDS = frozenset(
     """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie
     cookies copyright discussion disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter notice
@@ -63,7 +67,6 @@ class Box:
 class Line(NamedTuple):
     """A block of text. ``doubts`` are the forms and suspiciously named elements around it, as a linked list."""
 
-    number: int
     text: str
     linked: int
     box: Box
@@ -97,7 +100,7 @@ def page_lines(html: str) -> list[Line]:
 
     def end_line() -> None:
         if pieces:
-            lines.extend(_line(len(lines), pieces))
+            lines.extend(_line(pieces))
             pieces.clear()
 
     def close(tag: str) -> None:
@@ -159,7 +162,8 @@ def _enter(parent: _Open, tag: str, attribute_text: str, line_no: int) -> _Open:
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
-    return "hidden" in attributes or attributes.get("aria-hidden") == "true" or bool(_INVISIBLE.search(attributes.get("style", "")))
+    styled_away = _INVISIBLE.search(attributes.get("style", "")) is not None
+    return styled_away or "hidden" in attributes or attributes.get("aria-hidden") == "true"
 
 
 def _name_words(attributes: dict[str, str]) -> set[str]:
@@ -168,7 +172,7 @@ def _name_words(attributes: dict[str, str]) -> set[str]:
     return {part for parts in parted if QUALIFIERS.isdisjoint(parts) for part in parts}
 
 
-def _line(number: int, pieces: list[tuple[str, _Open]]) -> list[Line]:
+def _line(pieces: list[tuple[str, _Open]]) -> list[Line]:
     """The line that some text nodes form, if any. A doubtful span inside ordinary text is left out of it."""
     visible = [owner for text, owner in pieces if not text.isspace()]
     if not visible:
@@ -177,9 +181,9 @@ def _line(number: int, pieces: list[tuple[str, _Open]]) -> list[Line]:
     kept = [(_decode(text), owner.link) for text, owner in pieces if owner.doubts is first.doubts]
     text = " ".join("".join(piece for piece, _ in kept).split())
     linked = sum(len(" ".join(piece.split())) for piece, link in kept if link)
-    return [Line(number, text, linked, first.box, first.headline, first.doubts)] if text else []
+    return [Line(text, linked, first.box, first.headline, first.doubts)] if text else []
 
 
 def _decode(text: str) -> str:
     """Python refuses to convert thousands of digits, so an overlong reference is first cut to what decides it."""
-    return unescape(_OVERLONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", text)) if "&" in text else text
+    return unescape(_OVERLONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", text))
