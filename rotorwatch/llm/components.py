@@ -71,4 +71,5 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _settled(links: DataFrame) -> bool:
     """Whether the links form separate stars, that is, no node with a parent is in a second link."""
     ends = links.select(F.posexplode(F.array("parent", "node")).alias("is_child", "end"))
-    return ends.groupBy("end").agg(((F.max("is_child") == 1) & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
+    nodes = ends.groupBy("end").agg(F.expr("max(is_child) = 1 AND count(1) > 1 AS unsettled"))
+    return nodes.where("unsettled").isEmpty()

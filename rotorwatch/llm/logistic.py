@@ -1,6 +1,6 @@
 """Logistic regression on a view of a document: fitted to a bounded sample in memory, applied as a Spark expression.
 
-A view is a struct of ``values``, a fixed number of measurements, and ``flags``, the numbers of the indicators that are set.
+A view is a struct of ``values``, a fixed number of measurements, and ``flags``, the numbers of the set indicators.
 """
 
 from typing import NamedTuple

@@ -106,7 +106,7 @@ def fit_quality_model(
     """Co-train on ``docs``. ``labels`` has their id column and, for each criterion, a column that is 1 if it is met.
 
     Null labels and those of null or unknown ids are ignored, and where a document's labels disagree 0 holds. An id and
-    a text each serve as one example at most, so copies cannot outvote the rest. A criterion without labels has even odds.
+    a text each serve as one example at most, so copies cannot outvote the rest. Without labels the odds are even.
     """
     packed = pack(docs).select(
         field(options.id_col).alias("id"), field(options.text_col).alias("text"), options.metadata().alias(METADATA)

@@ -29,7 +29,8 @@ _NO_MATCH = (-1, -1, None, None)
 
 def rule_table(spark: SparkSession, allow: Iterable[str] = (), block: Iterable[str] = ()) -> DataFrame:
     """Rules from entries such as ``example.com/en/``. An entry without a slash covers every path of its host."""
-    entries = [(entry.partition("/"), verdict) for verdict, listed in ((ALLOW, allow), (BLOCK, block)) for entry in listed]
+    lists = {ALLOW: allow, BLOCK: block}
+    entries = [(entry.partition("/"), verdict) for verdict, listed in lists.items() for entry in listed]
     rules = [{"host": host, "path": slash + rest, "verdict": verdict} for (host, slash, rest), verdict in entries]
     schema = pa.schema(dict.fromkeys(("host", "path", "verdict"), pa.string()))
     return spark.createDataFrame(pa.Table.from_pylist(rules, schema))

@@ -166,7 +166,8 @@ def _narrow(searches: DataFrame, counts: DataFrame, bin_bits: int) -> DataFrame:
     """Move each search into the lowest bin that has fewer than ``wanted`` scores above it."""
     histogram = counts.groupBy("serial", "bin").agg(F.sum("count").alias("count"))
     higher = F.sum("count").over(Window.partitionBy("serial").orderBy(F.desc("bin"))) - F.col("count")
-    bins = histogram.withColumn("higher", higher).groupBy("serial").agg(F.collect_list(F.struct("bin", "higher")).alias("bins"))
+    entries = histogram.select("serial", F.struct("bin", higher.alias("higher")).alias("entry"))
+    bins = entries.groupBy("serial").agg(F.collect_list("entry").alias("bins"))
     chosen = F.array_min(F.filter("bins", lambda entry: entry.higher < F.col("wanted")))
     narrowed = {"low": F.col("low") + F.shiftleft(chosen.bin, bin_bits), "wanted": F.col("wanted") - chosen.higher}
     return searches.join(bins.hint("merge"), "serial").withColumns(narrowed).drop("bins")

@@ -47,7 +47,8 @@ def metadata_view(categories: Sequence[Column], numbers: Sequence[Column]) -> Co
     """Numbers on a logarithmic scale, missing ones as 0, and a hashed flag for each category, null included."""
     finite = [F.coalesce(finite_or_null(number.cast("double")), F.lit(0.0)) for number in numbers]
     values = [F.signum(number) * F.log1p(F.abs(number)) for number in finite]
-    flags = [F.pmod(F.xxhash64(F.lit(n), value.cast("string")), F.lit(METADATA_SLOTS)) for n, value in enumerate(categories)]
+    hashes = [F.xxhash64(F.lit(position), value.cast("string")) for position, value in enumerate(categories)]
+    flags = [F.pmod(hashed, F.lit(METADATA_SLOTS)) for hashed in hashes]
     return F.struct(F.array(*values), F.array_distinct(F.array(*flags))).cast(VIEW)
 
 

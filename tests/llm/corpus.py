@@ -31,7 +31,7 @@ def words_of(text: str | None) -> list[str]:
 
 def document_table(rows) -> pa.Table:
     """From ``(doc_id, text)`` or ``(doc_id, text, source)`` tuples."""
-    full = [(doc_id, text, "en", *(rest or ["web"]), None if text is None else len(text)) for doc_id, text, *rest in rows]
+    full = [(doc_id, text, "en", *(rest or ["web"]), len(text) if text else None) for doc_id, text, *rest in rows]
     return pa.Table.from_pylist([dict(zip(DOCUMENTS.names, row)) for row in full], DOCUMENTS)
 
 
@@ -71,7 +71,8 @@ def assert_clashing_columns_kept(result: DataFrame) -> None:
 
 
 def stored(data_dir: Path, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(data_dir / f"{table}.parquet", columns=list(columns)).to_pylist()]
+    rows = pq.read_table(data_dir / f"{table}.parquet", columns=list(columns)).to_pylist()
+    return [tuple(row.values()) for row in rows]
 
 
 def unordered(rows) -> list[tuple]:

@@ -53,9 +53,10 @@ PASSAGES = {
 def test_copies_and_consistent_variants_are_found_and_nothing_else(spark, request, large):
     if large:
         request.getfixturevalue("as_if_large")
-    rows = [(n, f"{prose(n, n)} {passage} {prose(n % 2 * 9, -n)}", name) for n, (name, (passage, *_)) in enumerate(PASSAGES.items())]
+    rows = [(n, f"{prose(n, n)} {PASSAGES[name][0]} {prose(n % 2 * 9, -n)}", name) for n, name in enumerate(PASSAGES)]
     judged = find_contamination(documents(spark, rows), benchmark_of(spark, ITEMS)).collect()
-    assert {row.source: (row.item_ids, row.reparameterised) for row in judged} == {name: case[1:] for name, case in PASSAGES.items()}
+    expected = {name: case[1:] for name, case in PASSAGES.items()}
+    assert {row.source: (row.item_ids, row.reparameterised) for row in judged} == expected
     assert all(row.contaminated == bool(row.item_ids) == (row.matched_tokens > 0) for row in judged)
 
 
@@ -74,7 +75,7 @@ def test_the_corpus_is_flagged_exactly_where_it_shares_thirteen_words_with_an_it
 def test_odd_rows_on_both_sides(spark):
     clean = odd_rows()
     leaks = [(5, QUESTION, "a"), (None, LONG_ITEM, "a"), (8, f"{clean[-1][1]} {QUESTION}", None)] * 2
-    benchmark = benchmark_of(spark, [(1, QUESTION), (1, QUESTION), (None, LONG_ITEM), (2, None), (3, ""), (4, "?! ...")])
+    benchmark = benchmark_of(spark, [(1, QUESTION), (1, QUESTION), (None, LONG_ITEM), (2, None), (3, ""), (4, "?!")])
     kept = drop_contaminated(documents(spark, clean + leaks), with_clashing_columns(benchmark, "doc_id", "item"))
     assert unordered(kept.select("doc_id", "text", "source")) == unordered(clean)
 

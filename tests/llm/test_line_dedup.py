@@ -31,7 +31,7 @@ def plain_chunks(text: str, min_lines: int, window: int) -> list[list[str]]:
     cuts = [
         end
         for end in range(min_lines, len(lines) - min_lines + 1)
-        if all(rolled[end - 1] < other for other in rolled[end - min_lines : end - 1] + rolled[end : end + min_lines - 1])
+        if sum(other <= rolled[end - 1] for other in rolled[end - min_lines : end + min_lines - 1]) == 1
     ]
     return [lines[start:end] for start, end in zip([0, *cuts], [*cuts, len(lines)])]
 

@@ -1,12 +1,11 @@
 """The documents built here, junk included, are made up for the tests."""
 
 import random
-from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from rotorwatch.llm import quality
 from rotorwatch.llm.logistic import Linear, Shape
 from rotorwatch.llm.quality import CoTraining, fit_quality_model
 from rotorwatch.llm.queries import quality_model, quality_verdicts
@@ -32,7 +31,7 @@ def junk(words: int, seed: object) -> str:
 
 def test_logistic_regression_recovers_known_odds_and_calibration_corrects_overconfidence():
     draw = np.random.default_rng(1)
-    matrix = np.column_stack([draw.normal(50, 10, 40_000), np.ones(40_000), draw.random(40_000) < 0.3]).astype(np.float32)
+    matrix = np.array([draw.normal(50, 10, 40_000), np.ones(40_000), draw.random(40_000) < 0.3], np.float32).T
     labels = (draw.random(40_000) < 1 / (1 + np.exp(5 - matrix @ [0.1, 0, -2]))).astype(int)
     fitted = Linear.fit(Shape(2, 1), matrix, labels, penalty=1.0)
     assert [*fitted.weights, fitted.bias] == pytest.approx([0.1, 0, -2, -5], rel=0.06)
@@ -68,10 +67,10 @@ def test_each_view_learns_from_the_other_what_no_label_shows(spark):
         rows.append((doc_id, f"{telltale} {prose(5, doc_id)}", f"{source} {kind}"))
         labels += [(doc_id, doc_id % 2)] * (doc_id < 300)
     probes = [(1, f"NEWWORD {prose(5, 'p')}", "unseen"), (2, prose(6, "p"), "new bad"), (3, prose(6, "p"), "new good")]
-    options = CoTraining(number_cols=())
 
     def chances(rounds: int) -> list[float]:
-        model = fit_quality_model(documents(spark, rows), labels_of(spark, labels), options=replace(options, rounds=rounds))
+        options = CoTraining(rounds=rounds, number_cols=())
+        model = fit_quality_model(documents(spark, rows), labels_of(spark, labels), options=options)
         return [row.quality_score for row in model.score(documents(spark, probes)).orderBy("doc_id").collect()]
 
     assert all(0.1 < chance < 0.9 for chance in chances(rounds=0))
@@ -82,13 +81,13 @@ def test_each_view_learns_from_the_other_what_no_label_shows(spark):
 def test_the_labelled_sample_is_bounded_and_the_model_does_not_depend_on_the_layout(spark, as_if_large, monkeypatch):
     rows = [(n, (prose if n % 4 else junk)(20, n)) for n in range(600)]
     labels, options = labels_of(spark, [(n, int(n % 4 > 0)) for n in range(500)]), CoTraining(100, 1, 50)
-    sizes, fit = [], Linear.fit
-    monkeypatch.setattr(quality.Linear, "fit", lambda shape, matrix, *rest: sizes.append(len(matrix)) or fit(shape, matrix, *rest))
+    monkeypatch.setattr(Linear, "fit", Mock(wraps=Linear.fit))
     first, second = (
-        unordered(fit_quality_model(docs, labels, options=options).score(docs).select("doc_id", "quality_score", "keep"))
+        unordered(fit_quality_model(docs, labels, options=options).score(docs))
         for docs in (documents(spark, rows), documents(spark, rows[::-1], partitions=7))
     )
-    assert first == second and all(keep == (doc_id % 4 > 0) for doc_id, _, keep in first)
+    assert first == second and all(keep == (doc_id % 4 > 0) for doc_id, *_, keep in first)
+    sizes = [len(call.args[1]) for call in Linear.fit.call_args_list]
     assert sizes[0] <= 100 and sizes[0] < max(sizes) < 200
 
 

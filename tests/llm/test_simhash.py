@@ -56,7 +56,8 @@ def plain_groups(rows: list[tuple]) -> list[tuple]:
 def cloud(draw: random.Random, count: int, loose_bits: int, flips: int) -> set[int]:
     """Signed fingerprints around one centre, as near copies have."""
     centre, loose = draw.getrandbits(64), draw.sample(range(64), loose_bits)
-    return {(centre ^ sum(1 << bit for bit in draw.sample(loose, draw.randint(0, flips)))) - 2**63 for _ in range(count)}
+    flipped = (sum(1 << bit for bit in draw.sample(loose, draw.randint(0, flips))) for _ in range(count))
+    return {(centre ^ bits) - 2**63 for bits in flipped}
 
 
 def test_the_corpus_agrees_with_comparing_all_pairs(spark, data_root):
@@ -77,7 +78,8 @@ def test_the_pivots_discard_nearly_all_far_pairs_and_no_near_one(monkeypatch):
     draw = random.Random(1)
     values = np.array(sorted(set().union(*(cloud(draw, 4, 64, 3) for _ in range(100))))).view(np.uint64)
     near = np.argwhere(np.triu(np.bitwise_count(values[:, None] ^ values) <= 3, 1))
-    pivots, counted, count_bits = np.random.default_rng(1).integers(2**64, size=32, dtype=np.uint64), [], np.bitwise_count
+    pivots = np.random.default_rng(1).integers(2**64, size=32, dtype=np.uint64)
+    counted, count_bits = [], np.bitwise_count
     monkeypatch.setattr(np, "bitwise_count", lambda bits: counted.append(bits.size) or count_bits(bits))
     found = np.concatenate([np.column_stack(pairs) for pairs in near_pairs(np.zeros(len(values)), values, pivots, 3)])
     assert sorted(np.sort(found).tolist()) == near.tolist()
@@ -92,14 +94,16 @@ def test_a_dense_group_is_divided_into_bounded_buckets_without_losing_a_link(spa
     options = SimHash(max_distance=distance, bucket_rows=bucket_rows)
     found = dict(component_roots(near_links(table, options)).collect())
     assert found == {value: root for value, root in plain_near_roots(values, distance).items() if value != root}
-    assert simhash._bounded_buckets(table, options).groupBy("bucket").count().groupBy().max("count").first()[0] <= bucket_rows
+    sizes = simhash._bounded_buckets(table, options).groupBy("bucket").count()
+    assert sizes.groupBy().max("count").first()[0] <= bucket_rows
 
 
 def test_long_chains_and_a_giant_star_are_connected_across_tasks(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(components, "_LINKS_AT_ONCE", 16)
     draw = random.Random(3)
     tangled = draw.sample(range(1000, 1300), 300)
-    links = [*zip(range(299), range(1, 300)), *zip(tangled, tangled[1:]), *((9999, n) for n in range(2000, 2400)), (-1, -1)]
+    links = [*zip(range(299), range(1, 300)), *zip(tangled, tangled[1:]), (-1, -1)]
+    links += [(9999, leaf) for leaf in range(2000, 2400)]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         found = component_roots(spark.createDataFrame(links, "a long, b long")).collect()
     expected = plain_roots({node for link in links for node in link}, links)

@@ -28,13 +28,15 @@ def plain_dedup(rows: list[tuple], window: int) -> list[tuple]:
     results = []
     for doc_id, words in worded:
         starts = range(len(words) - window + 1 if doc_id is not None else 0)
-        gone = {start + n for start in starts if first[tuple(words[start : start + window])] < doc_id for n in range(window)}
+        repeated = [start for start in starts if first[tuple(words[start : start + window])] < doc_id]
+        gone = {start + n for start in repeated for n in range(window)}
         results.append((doc_id, len(words), len(gone), " ".join(w for n, w in enumerate(words) if n not in gone)))
     return results
 
 
 def outcomes(cleaned) -> list[tuple]:
-    return unordered((row.doc_id, row.n_words, row.n_removed, " ".join(words_of(row.text))) for row in cleaned.collect())
+    rows = cleaned.collect()
+    return unordered((row.doc_id, row.n_words, row.n_removed, " ".join(words_of(row.text))) for row in rows)
 
 
 def test_rolled_hashes_equal_the_polynomial_of_each_window():

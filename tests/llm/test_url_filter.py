@@ -60,7 +60,8 @@ def test_one_trie_or_several_agree_with_trying_every_rule(spark, trie_bytes):
         fits = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
         best = max(fits, key=lambda rule: (len(rule[0] + rule[1]), len(rule[0]), rule[2] == "block"), default=None)
         expected.append((f"s://{host}{path}", *((best[0] + best[1], best[2]) if best else (None, "block"))))
-    table = spark.createDataFrame([*rules, (None, "/", "block"), ("a", "/", None)], "host string, path string, verdict string")
+    incomplete = [(None, "/", "block"), ("a", "/", None)]
+    table = spark.createDataFrame(rules + incomplete, "host string, path string, verdict string")
     judged = judge_urls(pages_of(spark, [url for url, *_ in expected]), table, "block", trie_bytes=trie_bytes)
     assert unordered(judged.select("url", "rule", "verdict")) == unordered(expected)
 

@@ -56,7 +56,7 @@ def test_scores_too_large_for_doubles_stay_exact_and_those_too_large_for_longs_a
 
 def test_an_empty_side_or_a_query_alone_gives_no_rows(spark):
     one, none = vectors(spark, [(1, [1])]), vectors(spark, [])
-    assert all(top_k(queries, candidates, 3).collect() == [] for queries, candidates in [(none, one), (one, none), (one, one)])
+    assert all(top_k(*sides, 3).collect() == [] for sides in [(none, one), (one, none), (one, one)])
     assert unordered(top_k(one, one, 3, skip_own_id=False)) == [(1, 1, 1, 1)]
 
 
