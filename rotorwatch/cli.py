@@ -18,6 +18,7 @@ from rotorwatch.plans.options import DEFAULT_OPTIONS, TrainingOptions
 from rotorwatch.plans.report import report_folders
 from rotorwatch.plans.sites import train_site_forests
 from rotorwatch.plans.training import train_and_export
+from rotorwatch.plans.uploads import train_on_uploads
 from rotorwatch.plans.workflow import STAGES, WORKFLOW_OPTIONS, run_workflow
 from rotorwatch.queries.catalog import QUERIES, run_query
 from rotorwatch.session import build_session
@@ -60,6 +61,11 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_files(spark, args.files, args.out, args.sensors)
 
 
+def _uploads(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load raw readings files into one typed table and train all four models on it."""
+    train_on_uploads(spark, args.files, args.out, _options(args))
+
+
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Raise alerts on new readings files with saved classifiers."""
     score_with_saved_models(spark, args.models, as_uploads(spark, args.files), args.out)
@@ -96,8 +102,7 @@ def _add_policy(job: argparse.ArgumentParser, default: AlertPolicy) -> None:
     job.add_argument("--min-precision", type=float, default=default.min_precision, help="the precision floor")
 
 
-def _add_training(job: argparse.ArgumentParser, defaults: TrainingOptions, needs_data: bool = True) -> None:
-    job.add_argument("--data", required=needs_data, help=_READINGS_HELP)
+def _add_training(job: argparse.ArgumentParser, defaults: TrainingOptions) -> None:
     job.add_argument("--test-size", type=float, default=defaults.test_size, help="share of readings held out")
     job.add_argument("--contamination", type=float, default=defaults.contamination, help="assumed share of outliers")
     job.add_argument("--seed", type=int, default=defaults.seed, help="seed of all random steps")
@@ -112,19 +117,21 @@ def _add_training(job: argparse.ArgumentParser, defaults: TrainingOptions, needs
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rotorwatch", description="Predictive maintenance for turbine fleets.")
     commands, jobs = parser.add_subparsers(dest="job", required=True), {}
-    for run in (_train, _report, _messages, _workflow, _retune, _ingest, _score, _screen, _sites, _query):
+    for run in (_train, _report, _messages, _workflow, _retune, _ingest, _uploads, _score, _screen, _sites, _query):
         jobs[run] = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
         jobs[run].formatter_class = argparse.ArgumentDefaultsHelpFormatter
         jobs[run].add_argument("--out", required=True, help="the folder to write tables into")
         jobs[run].set_defaults(run=run)
 
-    for run in (_train, _screen, _sites):
+    for run in (_train, _screen, _sites, _workflow):
+        jobs[run].add_argument("--data", required=run is not _workflow, help=_READINGS_HELP)
+    for run in (_train, _screen, _sites, _uploads):
         _add_training(jobs[run], DEFAULT_OPTIONS)
     for run in (_messages, _workflow, _retune):
         jobs[run].add_argument("--site-name", default=DEFAULT_SITE, help="the site that messages name")
-    for run in (_ingest, _score):
+    for run in (_ingest, _uploads, _score):
         jobs[run].add_argument("--files", required=True, help=_UPLOADS_HELP)
-    _add_training(jobs[_workflow], WORKFLOW_OPTIONS, needs_data=False)
+    _add_training(jobs[_workflow], WORKFLOW_OPTIONS)
     _add_policy(jobs[_retune], WORKFLOW_OPTIONS.policy)
     jobs[_train].add_argument("--save-models", help="also save the models and thresholds in this folder")
     jobs[_report].add_argument("--supervised-dir", required=True, help="the folder with the classifiers' results")

@@ -76,9 +76,9 @@ class RandomForest:
                 return visitors.select(key).append_column("_sums", to_vectors(sums.astype(float)))
 
             grove, schema = [*self.by, "grove"], schema_with(rows, key, "_sums array<double>")
-            points = _in_every_grove(rows.where("features IS NOT NULL").select(*key, *self.by, "features"), self.num_trees)
-            nodes = self.trees.select(*grove, *NODE_TYPES)
-            visits = sliced_cogroup(points, nodes, grove, key, SCORED_PER_SLICE, visit, schema)
+            points = rows.where("features IS NOT NULL").select(*key, *self.by, "features")
+            visitors, nodes = _in_every_grove(points, self.num_trees), self.trees.select(*grove, *NODE_TYPES)
+            visits = sliced_cogroup(visitors, nodes, grove, key, SCORED_PER_SLICE, visit, schema)
             totals = F.array(*(F.sum(F.col("_sums")[position]) for position in range(width)))
             summed = rows.join(visits.groupBy(*key).agg(totals.alias("_sums")), list(key), "left")
         return summed.withColumn("_means", F.transform("_sums", lambda total: total / (self.num_trees * VALUE_SCALE)))
@@ -103,7 +103,11 @@ class RandomForest:
 
 
 def fit_random_forest(
-    train: DataFrame, num_trees: int = FOREST_TREES, seed: int = 42, by: Sequence[str] = (), max_rows: int = MAX_FIT_ROWS
+    train: DataFrame,
+    num_trees: int = FOREST_TREES,
+    seed: int = 42,
+    by: Sequence[str] = (),
+    max_rows: int = MAX_FIT_ROWS,
 ) -> RandomForest:
     """Fit a forest to the ``features`` and ``true_label`` of each ``by`` group of a stored table, or to all of it.
 

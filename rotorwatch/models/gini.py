@@ -104,7 +104,8 @@ def _best_cuts(entries: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.n
 
     def left_and_right(amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         running = np.cumsum(amounts).astype(float)
-        return running - np.repeat(running[starts] - amounts[starts], sizes), np.repeat(running[ends - 1], sizes) - running
+        before, through = running[starts] - amounts[starts], running[ends - 1]
+        return running - np.repeat(before, sizes), np.repeat(through, sizes) - running
 
     weight = (entries & (1 << _RANK_SHIFT) - 1) >> 1
     (left, right), (left_positive, right_positive) = left_and_right(weight), left_and_right(weight * (entries & 1))

@@ -113,7 +113,7 @@ class _Moments(NamedTuple):
 
 
 def _other_cells(sliced: DataFrame, micros: int) -> DataFrame:
-    """For each cell: the moments of the cells that lie wholly inside its rows' windows, and the last reading before it."""
+    """For each cell: the moments of the cells wholly inside its rows' windows, and the last reading before it."""
     (width,) = sliced.select(F.size("features")).first() or (1,)
     cells = sliced.groupBy(*_SLICE, "_cell").agg(
         F.count("*").cast("double").alias("_rows"),

@@ -35,8 +35,8 @@ def stratified_split(examples: DataFrame, test_size: float = 0.2, seed: int = 42
 
     Each row draws a number from its ``row_index``, and the lowest draws of each class are held out. Only the class's
     cut has to be found: one pass counts the classes and one finds the cuts. ``examples`` is therefore read three
-    times, twice for its keys alone. Raises ``ValueError`` if a class has exactly one row, or if no cut holds out exactly
-    its share because rows have the same ``row_index``.
+    times, twice for its keys alone. Raises ``ValueError`` if a class has exactly one row, or if no cut holds out
+    exactly its share because rows have the same ``row_index``.
     """
     stratum = [*by, "true_label"]
     quotas, smallest, cuts_needed = materialize_with(

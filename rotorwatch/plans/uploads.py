@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from rotorwatch.functions.numbers import flag
 from rotorwatch.names import CLASSIFIERS, DETECTORS
+from rotorwatch.operators import prepare
 from rotorwatch.operators.alerts import with_triggers
-from rotorwatch.operators.prepare import label_counts, numeric_features, to_examples, unusable_rows, usable_rows, with_features
 from rotorwatch.plans import exports
 from rotorwatch.plans.anomaly import AnomalyRun
 from rotorwatch.plans.ingest import TYPED_READINGS, ingest_files
@@ -35,7 +35,8 @@ class UploadsRun:
         """Every record with ``usable`` and its ``split``, and on test rows all four scores and ``triggered_by``."""
         scores = [model.score_column for model in (*CLASSIFIERS, *DETECTORS)]
         identity = ["row_index", "upload_id", "record_no", "turbine_id", "true_label"]
-        records = with_features(self.typed, self.sensors).select(*identity, flag(F.isnotnull("features")).alias("usable"))
+        usable = flag(F.isnotnull("features")).alias("usable")
+        records = prepare.with_features(self.typed, self.sensors).select(*identity, usable)
         if self.supervised:
             alerts = with_triggers(self.supervised.scores, self.supervised.cutoffs).drop("split")
             tested = alerts.join(self.anomaly.scores, "row_index").select("row_index", "split", *scores, "triggered_by")
@@ -57,13 +58,13 @@ def train_on_uploads(
     """
     ingest_dir, training_dir = f"{out_dir}/ingest", f"{out_dir}/training"
     typed = ingest_files(spark, source, ingest_dir)
-    sensors = numeric_features(typed, options.exclude)
-    examples = to_examples(typed, sensors)
-    usable = label_counts(usable_rows(examples)).first()
+    sensors = prepare.numeric_features(typed, options.exclude)
+    examples = prepare.to_examples(typed, sensors)
+    usable = prepare.label_counts(prepare.usable_rows(examples)).first()
     if min(usable) >= MIN_CLASS_ROWS:
         written = table_location(ingest_dir, TYPED_READINGS, "parquet")
         return UploadsRun(typed, sensors, *train_and_export(spark, written, training_dir, options))
     log.warning("Training is skipped: it needs %d usable rows of each label, not %s.", MIN_CLASS_ROWS, usable.asDict())
     facts = {"features": sensors, "skipped": usable.asDict()}
-    exports.write_tables({"set_aside_readings": unusable_rows(examples)}, training_dir, TRAINING_JOB, facts)
+    exports.write_tables({"set_aside_readings": prepare.unusable_rows(examples)}, training_dir, TRAINING_JOB, facts)
     return UploadsRun(typed, sensors)

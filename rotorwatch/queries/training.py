@@ -119,7 +119,7 @@ def train_and_export_all(
 def uploads_training_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, options: TrainingOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """Ingest of the uploaded files, then the whole training job; returns each record, with scores if it was held out."""
+    """Ingest of the uploads, then the whole training job; returns each record, with scores if it was held out."""
     uploads, folder = read_table(spark, data_dir, "csv_uploads"), output_folder(spark, out_dir, "uploads")
     return train_on_uploads(spark, uploads, folder, options).records()
 

@@ -54,7 +54,7 @@ class CsvFiles:
             raise ValueError(f"A quote never closes in {unclosed}.")
 
     def shapes(self) -> DataFrame:
-        """``file, header, records, widest`` for each file that is not blank; ``widest`` is the most fields in a line."""
+        """``file, header, records, widest`` for each non-blank file; ``widest`` is the most fields in a record."""
         shapes = self._records(self._splits).groupBy("file").agg(
             F.collect_list(F.when(F.col("record_no") < 0, F.col("record")))[0].alias("header"),
             F.count_if(F.col("record_no") >= 0).alias("records"),
@@ -63,7 +63,7 @@ class CsvFiles:
         return shapes.withColumn("header", fields("header"))
 
     def header(self) -> list[str]:
-        """The header that all files share. Raises ``ValueError``, naming a file, if it differs or a record is longer."""
+        """The header that all files share. Raises ``ValueError``, naming a file, on another one or a longer record."""
         too_wide = F.when(F.col("widest") > F.size("header"), F.col("file"))
         kinds = self.shapes().groupBy("header").agg(F.min("file").alias("file"), F.min(too_wide).alias("too_wide"))
         first, *others = kinds.orderBy("file").take(2) or [None]
@@ -106,7 +106,7 @@ def _cells(records: DataFrame) -> DataFrame:
 
 
 def _trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Under each assumption: the ``records`` begun in the split so far, and whether the line starts or ends in a cell."""
+    """Under each assumption: the ``records`` begun in the split so far, and if the line starts or ends in a cell."""
     split, states = None, {}
     for batch in batches:
         ends = np.flatnonzero(np.diff(batch["split"].to_numpy())) + 1
@@ -120,13 +120,13 @@ def _trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 quoted = np.fromiter(accumulate(effects, lambda state, effect: effect[state], initial=inside), bool)
                 records = begun + np.cumsum(np.asarray(lines["filled"]) & ~quoted[:-1])
                 states[name] = records[-1], bool(quoted[-1])
-                columns = [pa.array(values) for values in (records, quoted[:-1], quoted[1:])]
-                traced = traced.append_column(name, pa.StructArray.from_arrays(columns, ["records", "continues", "open"]))
+                outcome = pa.record_batch({"records": records, "continues": quoted[:-1], "open": quoted[1:]})
+                traced = traced.append_column(name, outcome.to_struct_array())
             yield traced
 
 
 def _settle(lines: DataFrame) -> DataFrame:
-    """For each split: whether it ``starts_inside`` a cell, the ``records`` that it begins, and those begun ``earlier``."""
+    """For each split: if it ``starts_inside`` a cell, the ``records`` it begins, and those begun ``earlier``."""
     in_file = Window.partitionBy("file").orderBy("start")
 
     def ends_open(assumption: str) -> Column:

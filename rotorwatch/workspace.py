@@ -73,7 +73,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_with(df: DataFrame, *aggregates: Column) -> tuple[Any, ...]:
-    """The table that :func:`materialize` returns, then the values of scalar ``aggregates``, which take no extra pass."""
+    """The table of :func:`materialize`, then the values of scalar ``aggregates``, which take no extra pass."""
     return _store(df, scratch_path(df.sparkSession), *aggregates)
 
 

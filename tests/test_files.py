@@ -81,9 +81,9 @@ class TestBothCsvReaders:
             read(spark, str(tmp_path))
 
     def test_mixed_line_ends_blank_lines_and_short_records(self, spark, tmp_path, read):
-        text = f'\ufeff\r\n \n{self.HEADER}\r\nT1,no,5" bolt\nT2\r\n  \t\n\nT3,no,"a\r\n\n \r"\r\n{self.HEADER}\nT4,no, '
+        text = f'\ufeff\r\n \n{self.HEADER}\r\nT1,no,5" nut\nT2\r\n  \t\n\nT3,no,"a\r\n\n \r"\r\n{self.HEADER}\nT4,no, '
         assert rows_of(read(spark, write_file(tmp_path / "odd.csv", text)).drop("row_index")) == [
-            ("T1", "no", '5" bolt'),
+            ("T1", "no", '5" nut'),
             ("T2", None, None),
             ("T3", "no", "a\r\n\n \r"),
             ("T4", "no", " "),
@@ -98,10 +98,12 @@ class TestBothCsvReaders:
         csv.writer(text).writerows([self.HEADER.split(","), *records])
         path = write_file(tmp_path / "large.csv", text.getvalue())
         for split_bytes in ("200", "1g"):
-            with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": "9"}):
+            splitting = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": "9"}
+            with settings(spark, splitting):
                 assert (len(CsvFiles(spark, path)._lines.inputFiles()) > 5) == (split_bytes == "200")
                 table = read(spark, path)
-            assert rows_of(table) == ([(n, *row) for n, row in enumerate(records)] if read is read_readings else records)
+            numbered = [(n, *row) for n, row in enumerate(records)]
+            assert rows_of(table) == (numbered if read is read_readings else records)
 
 
 def test_an_alert_cell_of_the_wrong_type_is_an_error_only_where_it_matters(spark, tmp_path):

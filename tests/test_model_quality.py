@@ -123,7 +123,8 @@ def test_explanations_blame_the_yaw_sensors_where_a_turbine_is_misaligned(spark,
 
 def test_uploads_are_ingested_and_trained_on_with_exactly_the_sensors(spark, fleet, tmp_path):
     result = training.uploads_training_run(spark, fleet, str(tmp_path))
-    assert_matches_sql(result.select(result.columns[:5]), f"SELECT #1, #2, #3, #4, #5 FROM ({files_sql.LOAD_READING_FILES})", fleet)
+    loaded = f"SELECT row_index, upload_id, record_no, turbine_id, true_label FROM ({files_sql.LOAD_READING_FILES})"
+    assert_matches_sql(result.select(result.columns[:5]), loaded, fleet)
     records = result.toPandas()
     assert (records.split.isna() == (records.usable == 0)).all()
     assert (records.split == "test").sum() == -(-records.usable.sum() // 5)

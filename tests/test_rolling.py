@@ -12,6 +12,7 @@ from rotorwatch.queries import preparation
 from tests.support import assert_same_rows
 
 DAY = timedelta(hours=24)
+SCHEMA = "row_index long, turbine_id string, read_at timestamp_ntz, features array<double>"
 
 
 def plain_features(rows: list[tuple]) -> list[tuple]:
@@ -32,12 +33,11 @@ def test_slices_of_any_size_agree_with_a_plain_version(spark, as_if_large, slice
     random = np.random.default_rng(slice_rows)
     # Half hours around a change of the clocks, with ties, exact gaps of a day, a long pause and times before 1970.
     steps = random.choice([*range(200), *range(900, 930), *range(-1_000_000, -999_990)], 600)
-    rows = [
-        (n, ["busy", "busy", "busy", "calm", None][n % 5], datetime(2025, 3, 7) + timedelta(minutes=30 * int(step)), values)
-        for n, (step, values) in enumerate(zip(steps, (random.normal(size=(600, 2)) * [1, 0] + 1234.1).tolist()))
-    ]
+    times = [datetime(2025, 3, 7) + timedelta(minutes=30 * step) for step in steps.tolist()]
+    values = (random.normal(size=(600, 2)) * [1, 0] + 1234.1).tolist()
+    rows = list(zip(range(600), ["busy", "busy", "busy", "calm", None] * 120, times, values))
     rows += [(600, "busy", None, [1.0, 2.0]), (601, "busy", datetime(2025, 3, 6), [1e12, 1234.1])]
-    table = spark.createDataFrame(rows, "row_index long, turbine_id string, read_at timestamp_ntz, features array<double>")
+    table = spark.createDataFrame(rows, SCHEMA)
     described = rolling_features(table, slice_rows=slice_rows).drop("turbine_id", "read_at", "features")
     assert_same_rows(described.collect(), plain_features(rows))
 

@@ -50,9 +50,9 @@ def test_a_batch_that_does_not_follow_the_table_s_last_is_refused(spark, tmp_pat
         table.append(spark.range(1), Batch("stream", 5))
     for number in range(2):
         table.append(spark.range(1), Batch("stream", number))
-    for batch, problem in [(("other", 0), "another stream"), (("stream", 0), "expects batch 2"), (("stream", 3), "expects")]:
+    for stream, number, problem in [("other", 0, "another stream"), ("stream", 0, "batch 2"), ("stream", 3, "batch 2")]:
         with pytest.raises(ValueError, match=problem):
-            table.append(spark.range(1), Batch(*batch))
+            table.append(spark.range(1), Batch(stream, number))
     assert table.read().count() == 2
 
 
