@@ -26,10 +26,11 @@ from rotorwatch.parallel import shuffle_tasks
 # Any odd numbers serve as bases, because they have inverses modulo 2 ** 64.
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 _INVERSES = tuple(pow(base, -1, 1 << 64) for base in _BASES)
+_HOME_PRIME, _HOME_FACTOR = 2**31 - 1, 1_583_458_089
 _MERGE_WINDOWS = 1 << 21
 _IS_WORD_BYTE = np.array([not bytes([code]).isspace() for code in range(256)])
 
-_PARCELS = "bucket int, lost boolean, hashes array<long>, id_steps array<long>"
+_PARCELS = "address int, hashes array<long>, ids array<long>"
 _CUT = "struct<n_words: long, removed: array<struct<start: long, end: long>>, text: string>"
 _ARROW_CUT = pa.struct(
     {"n_words": pa.int64(), "removed": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})), "text": pa.string()}
@@ -52,11 +53,11 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError(f"A window needs at least one word, not {window}.")
     packed, doc_id, text = pack(docs), field(id_col).cast("long"), field(text_col)
-    named = packed.where(doc_id.isNotNull())
-    lost = _lost_windows(named.select(doc_id.alias("id"), text.alias("text")), window, bucket_bytes)
-    marked = named.join(lost.hint("merge"), doc_id == lost.id, "left").unionByName(
-        packed.where(doc_id.isNull()), allowMissingColumns=True
-    )
+    tasks = shuffle_tasks(docs.sparkSession)
+    named = packed.where(doc_id.isNotNull()).withColumns({"id": doc_id, "address": _home(doc_id, tasks).cast("int")})
+    lost = _lost_windows(named.select("id", text.alias("text")), window, bucket_bytes, tasks)
+    marked = named.repartitionById(tasks, "address").join(lost.hint("merge"), ["address", "id"], "left")
+    marked = marked.unionByName(packed.where(doc_id.isNull()), allowMissingColumns=True)
     return unpack(
         marked.withColumn("cut", _cut(text, F.col("hashes"), window)),
         **{text_col: F.coalesce("cut.text", text)},
@@ -102,27 +103,26 @@ class _Windows(NamedTuple):
         leads[np.minimum.reduceat(order, bounds[:-1])] = True
         return leads, lost
 
-    def parcels(self, buckets: np.ndarray, lost: bool) -> pa.RecordBatch:
-        """One row per bucket. Ids are written as steps from the one before, which compress to almost nothing."""
-        order = np.argsort(buckets, kind="stable")
+    def parcels(self, addresses: np.ndarray, as_steps: bool) -> pa.RecordBatch:
+        """One row per address. Ids written ``as_steps`` from the one before compress to almost nothing."""
+        order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
         hashes, ids = self.take(order)
-        bounds = run_bounds(buckets[order]).astype(np.int32)
+        bounds = run_bounds(addresses[order]).astype(np.int32)
         starts = bounds[:-1]
-        steps = np.diff(ids, prepend=0)
-        steps[starts] = ids[starts]
-        lists = [pa.ListArray.from_arrays(bounds, values) for values in (hashes, steps)]
-        columns = [buckets[order[starts]].astype(np.int32), np.full(len(starts), lost), *lists]
-        return pa.record_batch(columns, ["bucket", "lost", "hashes", "id_steps"])
+        if as_steps:
+            firsts, ids = ids[starts], np.diff(ids, prepend=0)
+            ids[starts] = firsts
+        lists = [pa.ListArray.from_arrays(bounds, values) for values in (hashes, ids)]
+        return pa.record_batch([addresses[order[starts]].astype(np.int32), *lists], ["address", "hashes", "ids"])
 
-    def by_document(self) -> pa.RecordBatch:
-        hashes, ids = self.take(np.argsort(self.ids, kind="stable"))
-        bounds = run_bounds(ids).astype(np.int32)
-        return pa.record_batch([ids[bounds[:-1]], pa.ListArray.from_arrays(bounds, hashes)], ["id", "hashes"])
 
+def _home(ids: Column | np.ndarray, homes: int) -> Column | np.ndarray:
+    """Scatter ids over ``homes`` by arithmetic that Spark and NumPy do alike and that cannot overflow."""
+    return (ids % _HOME_PRIME + _HOME_PRIME) * _HOME_FACTOR % _HOME_PRIME % homes
 
-def _lost_windows(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
-    """``id, hashes``: the windows of each document that a smaller id has too."""
-    tasks = shuffle_tasks(docs.sparkSession)
+
+def _lost_windows(docs: DataFrame, window: int, bucket_bytes: int, tasks: int) -> DataFrame:
+    """``address, id, hashes``: the windows of each document that a smaller id has too, in the task that is its home."""
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     buckets = tasks * math.ceil(text_bytes / bucket_bytes / tasks)
 
@@ -131,9 +131,14 @@ def _lost_windows(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
             for rows in text_slices(batch["text"]):
                 yield from _deal_windows(batch[rows], window, buckets)
 
-    parcels = docs.mapInArrow(send, _PARCELS).repartitionById(tasks, "bucket")
-    lost = parcels.groupBy("bucket").applyInArrow(_settle_bucket, "id long, hashes array<long>")
-    return lost.repartition("id").groupBy("id").agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for losers in _losers(batches):
+            yield losers.parcels(_home(losers.ids, tasks), as_steps=False)
+
+    sent = docs.mapInArrow(send, f"{_PARCELS}, lost boolean").repartitionById(tasks, "address")
+    returned = sent.groupBy("address").applyInArrow(settle, _PARCELS).repartitionById(tasks, "address")
+    lost = returned.select("address", F.inline(F.arrays_zip("ids", "hashes")).alias("id", "hash"))
+    return lost.groupBy("address", "id").agg(F.collect_set("hash").alias("hashes"))
 
 
 def _deal_windows(docs: pa.RecordBatch, window: int, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -143,20 +148,20 @@ def _deal_windows(docs: pa.RecordBatch, window: int, buckets: int) -> Iterator[p
     if not len(hashes):
         return
     windows = _Windows(hashes, np.repeat(docs["id"].to_numpy(), [lanes.shape[1] for lanes in hashed]))
-    leads, lost = windows.contest()
-    narrow = np.min_scalar_type(buckets)
-    yield windows.take(leads).parcels((routes[leads] % buckets).astype(narrow), lost=False)
-    yield windows.take(lost).parcels((windows.ids[lost] % buckets).astype(narrow), lost=True)
+    leads, beaten = windows.contest()
+    for chosen, addresses, lost in ((leads, routes % buckets, False), (beaten, _home(windows.ids, buckets), True)):
+        parcels = windows.take(chosen).parcels(addresses[chosen], as_steps=True)
+        yield parcels.append_column("lost", pa.repeat(lost, parcels.num_rows))
 
 
-def _settle_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Emit a bucket's losers as its parcels arrive, holding little more than one leader per distinct window."""
+def _losers(bucket: Iterator[pa.RecordBatch]) -> Iterator[_Windows]:
+    """Find a bucket's losers as its parcels arrive, holding little more than one leader per distinct window."""
     held, fresh = [], 0
-    for batch in batches:
-        for lost, hashes, steps in zip(batch["lost"].to_pylist(), batch["hashes"], batch["id_steps"]):
+    for batch in bucket:
+        for lost, hashes, steps in zip(batch["lost"].to_pylist(), batch["hashes"], batch["ids"]):
             parcel = _Windows(hashes.values.to_numpy(), steps.values.to_numpy().cumsum())
             if lost:
-                yield parcel.by_document()
+                yield parcel
                 continue
             held.append(parcel)
             fresh += len(parcel.ids)
@@ -167,12 +172,12 @@ def _settle_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield _drop_losers(held)
 
 
-def _drop_losers(held: list[_Windows]) -> pa.RecordBatch:
+def _drop_losers(held: list[_Windows]) -> _Windows:
     windows = _Windows.joined(held)
     held.clear()
     leads, lost = windows.contest()
     held.append(windows.take(leads))
-    return windows.take(lost).by_document()
+    return windows.take(lost)
 
 
 def _cut(text: Column, lost: Column, window: int) -> Column:
