@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.numbers import flag, quoted
-from rotorwatch.llm.rows import field, identity, let, pack, unpack
+from rotorwatch.llm.rows import field, let, pack_keyed, unpack
 from rotorwatch.operators.skew import lookup
 from rotorwatch.workspace import materialize
 
@@ -119,7 +119,7 @@ def typed_tokens(text: Column) -> Column:
 
 def _with_findings(docs: DataFrame, benchmark: DataFrame, options: Templates) -> DataFrame:
     text = field(options.text_col)
-    keyed = pack(docs).withColumn("key", identity(options.id_col, text))
+    keyed = pack_keyed(docs, options.id_col, text)
     asked = materialize(_item_windows(benchmark, options))
     widths = sorted(asked.agg(F.collect_set(F.least("length", F.lit(options.window)))).first()[0]) or [options.window]
 

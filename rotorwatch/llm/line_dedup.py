@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotorwatch.llm.rows import field, identity, let, pack, unpack
+from rotorwatch.llm.rows import field, let, pack_keyed, unpack
 from rotorwatch.llm.words import WORD
 
 
@@ -32,7 +32,7 @@ def remove_repeated_chunks(
     if min_lines < 2 or not 1 <= window <= 64:
         raise ValueError("A chunk needs at least 2 lines, and the hash rolls over 1 to 64 of them.")
     text = field(text_col)
-    keyed = pack(docs).withColumn("key", identity(id_col, text))
+    keyed = pack_keyed(docs, id_col, text)
     chunks = line_chunks(text, min_lines, window)
     firsts = _first_occurrences(keyed.select("key", F.inline(chunks)).where("removable"))
 

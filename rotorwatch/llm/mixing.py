@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rotorwatch.functions.draws import uniform
 from rotorwatch.functions.numbers import finite_or_null, quoted
-from rotorwatch.llm.rows import field, identity, pack, unpack, whole_row
+from rotorwatch.llm.rows import field, pack_keyed, unpack, whole_row
 from rotorwatch.llm.words import word_count
 from rotorwatch.operators.ordered import SortedRanges, with_position
 from rotorwatch.operators.skew import lookup
@@ -72,7 +72,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFr
 
 
 def _keyed(docs: DataFrame, mix: Mix) -> DataFrame:
-    return pack(docs).withColumn("key", identity(mix.id_col, whole_row(docs)))
+    return pack_keyed(docs, mix.id_col, whole_row(docs))
 
 
 def _source_key(name: Column) -> Column:

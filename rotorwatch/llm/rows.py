@@ -32,10 +32,12 @@ def unpack(packed: DataFrame, /, *kept: str, **computed: ColumnOrName) -> DataFr
     return packed.select(*map(field, inputs), *kept, *computed.values()).toDF(*inputs, *kept, *computed)
 
 
-def identity(id_col: str, content: Column) -> Column:
-    """A never-null key that tells apart rows which share or lack an id. It sorts by id, with null ids last."""
-    row_id = field(id_col)
-    return F.struct(row_id.isNull().alias("unnamed"), row_id.alias("id"), F.xxhash64(content).alias("content"))
+def pack_keyed(df: DataFrame, id_col: str, content: Column) -> DataFrame:
+    """Pack with a never-null ``key`` that tells apart rows which share or lack an id. It sorts by id, null last."""
+    packed, row_id = pack(df), field(id_col)
+    key = F.struct(row_id.isNull().alias("unnamed"), row_id.alias("id"), F.xxhash64(content).alias("content"))
+    # The type that it has when read from a stored table. A join would otherwise cast it, and shuffle the texts anew.
+    return packed.withColumn("key", key.cast(packed.select(key).schema[0].dataType.toNullable()))
 
 
 def whole_row(df: DataFrame) -> Column:

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotorwatch.llm.rows import identity, let, pack, unpack, whole_row
+from rotorwatch.llm.rows import let, pack_keyed, unpack, whole_row
 from rotorwatch.operators.ordered import with_position
 
 FEISTEL_ROUNDS = 8
@@ -28,7 +28,7 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 42, id_col: str = "d
     if shards < 1:
         raise ValueError(f"There must be at least one shard, not {shards}.")
     # Equal rows are interchangeable, so ordering them by input partition spreads them and changes nothing.
-    keyed = pack(docs).withColumns({"key": identity(id_col, whole_row(docs)), "origin": F.spark_partition_id()})
+    keyed = pack_keyed(docs, id_col, whole_row(docs)).withColumn("origin", F.spark_partition_id())
     numbered = with_position(keyed, ["key", "origin"], "row_number")
     placed = numbered.withColumn("place", permute(F.col("row_number"), numbered.count(), seed))
     place = F.col("place")

@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 from rotorwatch.functions.draws import generator
 from rotorwatch.llm.batches import utf8, whole_groups
 from rotorwatch.llm.components import LINKS, Forest, component_roots
-from rotorwatch.llm.rows import field, identity, let, pack, salted_join, unpack
+from rotorwatch.llm.rows import field, let, pack_keyed, salted_join, unpack
 from rotorwatch.workspace import materialize
 
 _VOTES_AT_ONCE = (1 << 16) - 1
@@ -67,7 +67,7 @@ def near_duplicate_groups(docs: DataFrame, options: SimHash = SimHash()) -> Data
 def drop_near_duplicates(docs: DataFrame, options: SimHash = SimHash()) -> DataFrame:
     """Exactly one row, unchanged, of each group of :func:`near_duplicate_groups`: one with the smallest id."""
     leaders = _members(docs, options).groupBy("root").agg(F.min("key").alias("key")).select("key")
-    keyed = pack(docs).withColumn("key", identity(options.id_col, field(options.text_col)))
+    keyed = pack_keyed(docs, options.id_col, field(options.text_col))
     return unpack(keyed.dropDuplicates(["key"]).join(leaders.hint("merge"), "key"))
 
 
@@ -135,9 +135,8 @@ def _fingerprint(text: bytes, shingle_words: int, seed: int) -> int:
 def _members(docs: DataFrame, options: SimHash) -> DataFrame:
     """``key, fingerprint, root`` for every row. Copies share a fingerprint, so the graph holds them once."""
     text = field(options.text_col)
-    hashed = materialize(
-        pack(docs).select(identity(options.id_col, text).alias("key"), fingerprint(text, options).alias("fingerprint"))
-    )
+    keyed = pack_keyed(docs, options.id_col, text)
+    hashed = materialize(keyed.select("key", fingerprint(text, options).alias("fingerprint")))
     roots = component_roots(near_links(hashed, options)).toDF("fingerprint", "root")
     return materialize(salted_join(hashed, roots, "fingerprint").withColumn("root", F.coalesce("root", "fingerprint")))
 

@@ -1,6 +1,7 @@
 """The stages together, and what all corpus queries must do on a cluster. The junk and abuse here are made up."""
 
 import inspect
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from rotorwatch.llm import queries
 from rotorwatch.sources.tables import read_table
 from rotorwatch.workspace import materialize
 from tests.llm.corpus import assert_clashing_columns_kept, document_table, odd_rows, prose, unordered, with_clashing_columns
+from tests.support import plan_of
 
 QUERIES = [
     query
@@ -68,6 +70,12 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, plan
     assert_clashing_columns_kept(docs)
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.keep_one_of_near_duplicates, corpus_pipeline.mix_to_weights])
+def test_a_stage_that_joins_its_decisions_to_the_texts_shuffles_them_once(spark, planted, stage):
+    plan = plan_of(stage(spark, read_table(spark, planted, "documents"), planted))
+    assert len(re.findall(r"Exchange\nInput \[(?:[5-9]|\d\d)\].*\nArguments: hashpartitioning\((?:cast\()?key", plan)) == 1
+
+
 def test_the_result_is_the_same_when_every_other_writing_task_fails_once(spark, planted, monkeypatch):
     def fail_at_the_end(batches):
         yield from batches
