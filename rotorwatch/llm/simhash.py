@@ -149,7 +149,8 @@ def _bounded_buckets(fingerprints: DataFrame, options: SimHash) -> DataFrame:
     """
     parts = options.max_distance + 1
     distinct = materialize(fingerprints.select("fingerprint").distinct())
-    entries = _divide(distinct.withColumns({"bucket": F.lit(0), "masks": _deal_bits(F.lit(-1).cast("long"), parts)}))
+    (all_bits,) = distinct.sparkSession.range(-1, 0, numPartitions=1).select(_deal_bits(F.col("id"), parts)).first()
+    entries = _divide(distinct.withColumns({"bucket": F.lit(0), "masks": F.lit(all_bits)}))
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
     finished = []
     while True:
