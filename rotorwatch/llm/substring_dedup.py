@@ -32,9 +32,8 @@ _IS_WORD_BYTE = np.array([not bytes([code]).isspace() for code in range(256)])
 
 _PARCELS = "address int, hashes array<long>, ids array<long>"
 _CUT = "struct<n_words: long, removed: array<struct<start: long, end: long>>, text: string>"
-_ARROW_CUT = pa.struct(
-    {"n_words": pa.int64(), "removed": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})), "text": pa.string()}
-)
+_ARROW_SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
+_ARROW_CUT = pa.struct({"n_words": pa.int64(), "removed": pa.list_(_ARROW_SPAN), "text": pa.string()})
 
 
 def remove_repeated_passages(
@@ -135,7 +134,9 @@ def _lost_windows(docs: DataFrame, window: int, bucket_bytes: int, tasks: int) -
         for losers in _losers(batches):
             yield losers.parcels(_home(losers.ids, tasks), as_steps=False)
 
-    sent = docs.mapInArrow(send, f"{_PARCELS}, lost boolean").repartitionById(tasks, "address")
+    # Where a window is sent depends on its slice, so a task that runs again must meet its rows in the same order.
+    ordered = docs.sortWithinPartitions("id", "text")
+    sent = ordered.mapInArrow(send, f"{_PARCELS}, lost boolean").repartitionById(tasks, "address")
     returned = sent.groupBy("address").applyInArrow(settle, _PARCELS).repartitionById(tasks, "address")
     lost = returned.select("address", F.inline(F.arrays_zip("ids", "hashes")).alias("id", "hash"))
     return lost.groupBy("address", "id").agg(F.collect_set("hash").alias("hashes"))
