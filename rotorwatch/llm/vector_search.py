@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rotorwatch.functions.numbers import is_finite, quoted
 from rotorwatch.operators.ordered import first_rows
 from rotorwatch.parallel import task_count
-from rotorwatch.workspace import materialize
+from rotorwatch.workspace import materialize, materialize_with, measure
 
 _SCORES_AT_ONCE = 1 << 20
 _EXACT_IN_DOUBLES = 1 << 53
@@ -39,27 +39,32 @@ def top_k(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     skip_own_id: bool = True,
-    block_rows: int = 8192,
+    block_bytes: int = 16 << 20,
     bits_per_pass: int = 10,
 ) -> DataFrame:
     """``query_id, rank, <id_col>, score`` for each query's ``k`` highest inner products, or all if there are fewer.
 
     Both tables have integer ids and vectors; see :func:`quantize`. Ranks start at 1 and ties go to the smaller id.
-    A task holds about ``block_rows`` vectors of each side, and a histogram has ``2 ** bits_per_pass`` bins.
+    A task holds at most about ``block_bytes`` of each side, and a histogram has ``2 ** bits_per_pass`` bins.
 
     Rows with a null id, vector or component take no part. Shorter vectors, empty ones too, are padded with zeros.
     Repeated candidates each take a rank. Repeated queries are answered once, and different vectors under one id each
     get a list. Other columns are ignored, and an empty side gives no rows. Scores that could pass 2 ** 62 are an error.
     """
-    if min(k, block_rows, bits_per_pass) < 1:
-        raise ValueError("k, block_rows and bits_per_pass must be positive.")
-    asked = _stored(_vectors(queries, id_col, vector_col).distinct())
-    offered = _stored(_vectors(candidates, id_col, vector_col))
-    grid = _Grid.covering(asked, offered, block_rows, skip_own_id)
+    if min(k, block_bytes, bits_per_pass) < 1:
+        raise ValueError("k, block_bytes and bits_per_pass must be positive.")
+    asked, query_norm = _stored(_vectors(queries, id_col, vector_col).distinct())
+    offered, candidate_norm = _stored(_vectors(candidates, id_col, vector_col))
+    reach = math.ceil((query_norm or 0) * (candidate_norm or 0) * (1 + 1e-9)) + 1
+    if reach >= 1 << 62:
+        raise ValueError("Inner products of these vectors may not fit 64 bits; quantize them with a smaller scale.")
+    query_blocks, candidate_blocks = (measure(side).bytes // block_bytes + 1 for side in (asked, offered))
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    grid = _Grid(query_blocks, max(candidate_blocks, cores // query_blocks), reach, skip_own_id)
 
     # The k-th score is the ``wanted``-th from the top among those in [low, low + 2 ** bits).
-    searches = asked.withColumns({"low": F.lit(-grid.reach).cast("long"), "wanted": F.lit(k).cast("long")})
-    bits = (2 * grid.reach).bit_length()
+    searches = asked.withColumns({"low": F.lit(-reach).cast("long"), "wanted": F.lit(k).cast("long")})
+    bits = (2 * reach).bit_length()
     while bits:
         bin_bits = max(bits - bits_per_pass, 0)
         counts = grid.apply(searches, offered, _histograms(bits, bin_bits), "serial long, bin long, count long")
@@ -77,9 +82,10 @@ def _vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return chosen.where(F.col("id").isNotNull() & F.forall("vector", lambda value: value.isNotNull()))
 
 
-def _stored(vectors: DataFrame) -> DataFrame:
-    """Serial numbers tell equal rows apart. Once written they are the same in every pass and every retry."""
-    return materialize(vectors.withColumn("serial", F.monotonically_increasing_id()))
+def _stored(vectors: DataFrame) -> tuple[DataFrame, float | None]:
+    """The vectors with serial numbers, which once written are the same in every pass, and their greatest norm."""
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2)))
+    return materialize_with(vectors.withColumn("serial", F.monotonically_increasing_id()), F.max(norm))
 
 
 _Reducer = Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table]
@@ -94,15 +100,6 @@ class _Grid:
     reach: int
     skip_own_id: bool
 
-    @classmethod
-    def covering(cls, queries: DataFrame, candidates: DataFrame, block_rows: int, skip_own_id: bool) -> "_Grid":
-        norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2)))
-        counts, norms = zip(*(side.agg(F.count("*"), F.max(norm)).first() for side in (queries, candidates)))
-        reach = math.ceil(math.prod(longest or 0 for longest in norms) * (1 + 1e-9)) + 1
-        if reach >= 1 << 62:
-            raise ValueError("Inner products of these vectors may not fit 64 bits; quantize them with a smaller scale.")
-        return cls(*(count // block_rows + 1 for count in counts), reach, skip_own_id)
-
     def apply(self, searches: DataFrame, candidates: DataFrame, reducer: _Reducer, schema: str) -> DataFrame:
         """Score everything, and keep what ``reducer(searches, candidate ids, scores - low)`` makes of each strip."""
 

@@ -37,7 +37,7 @@ def test_the_embeddings_agree_with_scoring_all_pairs(spark, corpus_dir):
 def test_many_tiles_and_passes_with_a_third_of_the_vectors_equal(spark, as_if_large, k):
     draw = random.Random(k)
     rows = [(n, [3, 3, -1] if n % 3 == 0 else [draw.randint(-4, 4) for _ in range(3)]) for n in range(300)]
-    found = top_k(vectors(spark, rows[::2]), vectors(spark, rows), k, block_rows=70, bits_per_pass=3)
+    found = top_k(vectors(spark, rows[::2]), vectors(spark, rows), k, block_bytes=2500, bits_per_pass=3)
     assert unordered(found) == unordered(plain_top_k(rows[::2], rows, k))
 
 
