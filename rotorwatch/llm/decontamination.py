@@ -166,11 +166,10 @@ def _template_key(width: int, min_words: int) -> Column:
 def _passing_bloom_filter(windows: DataFrame, asked: DataFrame) -> DataFrame:
     """Drop nearly all windows that match nothing while the text is scanned, with a broadcast of fixed greatest size."""
     word = F.shiftrightunsigned("template", 64 - _FILTER_WORD_BITS)
-    bits = F.expr("shiftleft(1L, template & 63) | shiftleft(1L, template >> 6 & 63) | shiftleft(1L, template >> 12 & 63)")
+    bits = F.expr(" | ".join(f"shiftleft(1L, template >> {shift} & 63)" for shift in (0, 6, 12)))
     bloom = asked.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set_bits"))
-    return windows.join(F.broadcast(bloom), (word == bloom.word) & (bits.bitwiseAND(bloom.set_bits) == bits)).select(
-        *windows.columns
-    )
+    passes = (word == bloom.word) & (bits.bitwiseAND(bloom.set_bits) == bits)
+    return windows.join(F.broadcast(bloom), passes).select(*windows.columns)
 
 
 def _alignments(matches: DataFrame, window: int) -> DataFrame:

@@ -57,7 +57,8 @@ def remove_repeated_chunks(
 def line_chunks(text: Column, min_lines: int, window: int) -> Column:
     """The chunks of a text in order, as structs of ``number``, ``lines`` (a range), ``content`` and ``removable``."""
 
-    def chunk(lines: Column, number: Column, start: Column, end: Column) -> Column:
+    def chunk(lines: Column, ends: Column, number: Column) -> Column:
+        start, end = F.coalesce(F.get(ends, number - 1), F.lit(0)), ends[number]
         # Not slice(), which inside a lambda copies the whole array for every chunk.
         joined = F.array_join(F.transform(F.sequence(start, end - 1), lambda index: lines[index]), "\n")
         return let(
@@ -72,10 +73,8 @@ def line_chunks(text: Column, min_lines: int, window: int) -> Column:
 
     def cut(lines: Column) -> Column:
         rolled = let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _roll(hashes, window))
-        return let(
-            let(rolled, lambda values: _chunk_ends(values, min_lines)),
-            lambda ends: F.transform(ends, lambda end, n: chunk(lines, n, F.coalesce(F.get(ends, n - 1), F.lit(0)), end)),
-        )
+        chunk_ends = let(rolled, lambda values: _chunk_ends(values, min_lines))
+        return let(chunk_ends, lambda ends: F.transform(ends, lambda _, number: chunk(lines, ends, number)))
 
     return let(F.split(F.coalesce(text, F.lit("")), "\n"), cut)
 

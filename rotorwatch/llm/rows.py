@@ -41,7 +41,7 @@ def pack_keyed(df: DataFrame, id_col: str, content: Column) -> DataFrame:
 
 
 def whole_row(df: DataFrame) -> Column:
-    """The packed row of ``df`` in a form that can be hashed: maps as text, and nulls marked because hashes skip them."""
+    """The packed row of ``df`` in a form to hash: maps as text, and nulls marked because hashes skip them."""
     values = [field(name).cast("string") if "map<" in kind else field(name) for name, kind in df.dtypes]
     return F.struct(*values, *(value.isNull() for value in values))
 

@@ -113,11 +113,13 @@ def near_pairs(
     rows = np.arange(len(order))
     for ahead in count(1):
         rows = rows[rows + ahead < len(order)]
-        rows = rows[(buckets[rows + ahead] == buckets[rows]) & (table[rows + ahead, 0] - table[rows, 0] <= max_distance)]
+        rows = rows[buckets[rows + ahead] == buckets[rows]]
+        rows = rows[table[rows + ahead, 0] - table[rows, 0] <= max_distance]
         if not len(rows):
             return
         survivors = rows[np.abs(table[rows + ahead] - table[rows]).max(axis=1) <= max_distance]
-        verified = survivors[np.bitwise_count(fingerprints[survivors] ^ fingerprints[survivors + ahead]) <= max_distance]
+        distances = np.bitwise_count(fingerprints[survivors] ^ fingerprints[survivors + ahead])
+        verified = survivors[distances <= max_distance]
         yield order[verified], order[verified + ahead]
 
 
@@ -166,7 +168,7 @@ def _bounded_buckets(fingerprints: DataFrame, options: SimHash) -> DataFrame:
 
 def _deal_bits(bits: Column, parts: int) -> Column:
     """``parts`` masks that take the set bits in turn."""
-    single = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda n: F.call_function("shiftleft", F.lit(1).cast("long"), n))
+    single = F.expr("transform(sequence(0, 63), position -> shiftleft(1L, position))")
 
     def mask(chosen: Column, part: int) -> Column:
         own = F.filter(chosen, lambda _, turn: turn % parts == part)

@@ -4,6 +4,7 @@ import inspect
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,14 @@ import corpus_pipeline
 from rotorwatch.llm import queries
 from rotorwatch.sources.tables import read_table
 from rotorwatch.workspace import materialize
-from tests.llm.corpus import assert_clashing_columns_kept, document_table, odd_rows, prose, unordered, with_clashing_columns
+from tests.llm.corpus import (
+    assert_clashing_columns_kept,
+    document_table,
+    odd_rows,
+    prose,
+    unordered,
+    with_clashing_columns,
+)
 from tests.support import plan_of
 
 QUERIES = [
@@ -31,7 +39,7 @@ def write_corpus(folder, rows: list[tuple], labels: list[tuple], items: list[str
     tables = {
         "documents": document_table(rows),
         "labels": pa.Table.from_pylist([dict(zip(integers.names, row)) for row in labels], integers),
-        "benchmark": pa.table({"item_id": pa.array(range(len(items)), pa.int64()), "text": pa.array(items, pa.string())}),
+        "benchmark": pa.table({"item_id": np.arange(len(items)), "text": pa.array(items, pa.string())}),
         "pages": pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}).empty_table(),
         "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}).empty_table(),
     }
@@ -73,7 +81,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, plan
 @pytest.mark.parametrize("stage", [corpus_pipeline.keep_one_of_near_duplicates, corpus_pipeline.mix_to_weights])
 def test_a_stage_that_joins_its_decisions_to_the_texts_shuffles_them_once(spark, planted, stage):
     plan = plan_of(stage(spark, read_table(spark, planted, "documents"), planted))
-    assert len(re.findall(r"Exchange\nInput \[(?:[5-9]|\d\d)\].*\nArguments: hashpartitioning\((?:cast\()?key", plan)) == 1
+    columns_shuffled = re.findall(r"Exchange\nInput \[(\d+)\].*\nArguments: hashpartitioning\((?:cast\()?key", plan)
+    assert sum(int(count) >= 5 for count in columns_shuffled) == 1
 
 
 def test_the_result_is_the_same_when_every_other_writing_task_fails_once(spark, planted, monkeypatch):
