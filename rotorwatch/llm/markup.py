@@ -119,7 +119,7 @@ def page_lines(html: str) -> list[Line]:
         if closing:
             if open_tags[tag]:
                 close(tag)
-        elif tag and tag not in VOID and not (tag not in BLOCKS and attributes.endswith(('"/', "'/", " /"))):
+        elif tag and tag not in VOID and not _closes_itself(tag, attributes):
             if (stack[-1].tag == "p" and tag in BLOCKS) or (stack[-1].tag == tag and tag in ENDED_BY_SIBLING):
                 close(stack[-1].tag)
             stack.append(_enter(stack[-1], tag, attributes, len(lines)))
@@ -142,6 +142,11 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
     yield html[position:], False, "", ""
 
 
+def _closes_itself(tag: str, attributes: str) -> bool:
+    """As in ``<svg/>``. A slash that ends an unquoted value belongs to that value."""
+    return tag not in BLOCKS and f" {attributes}".endswith(('"/', "'/", " /"))
+
+
 def _enter(parent: _Open, tag: str, attribute_text: str, line_no: int) -> _Open:
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
     box, doubts, role = parent.box, parent.doubts, attributes.get("role")
