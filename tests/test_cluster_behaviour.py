@@ -5,11 +5,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from rotorwatch import workspace
 from rotorwatch.operators import alerts, messages, sweeps
 from rotorwatch.operators.ordered import first_rows
 from rotorwatch.operators.scores import long_scores
 from rotorwatch.queries import alerting, evaluation, files, operations, preparation
+from rotorwatch.sources import filesystem
 from rotorwatch.sources.tables import read_table
 from rotorwatch.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
 from tests.support import assert_same_rows, plan_of
@@ -62,6 +65,26 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(10)).inputFiles())
 
 
+@pytest.mark.parametrize("figures_arrive", [True, False])
+def test_a_stored_table_is_measured_even_if_its_observed_figures_are_lost(spark, monkeypatch, figures_arrive):
+    if not figures_arrive:
+        monkeypatch.setattr(workspace, "_arrives", lambda _: False)
+    rows = spark.range(10).selectExpr("id", "array('ab', 'c') AS texts", "named_struct('ints', array(1, 2)) AS nested")
+    table, highest = workspace.materialize_with(rows, F.max("id"))
+    assert highest == 9 and workspace.measure(table) == workspace.measure(rows) == (10, 10 * (8 + 27 + 24))
+
+
+def test_only_the_result_of_a_step_outlasts_it(spark):
+    steps = []
+
+    def build():
+        steps.append(materialize(spark.range(5)))
+        return steps[0].where("id > 1")
+
+    assert workspace.materialize_from(spark, build).count() == 3
+    assert not any(filesystem.exists(spark, path) for path in steps[0].inputFiles())
+
+
 @pytest.mark.parametrize(
     "query",
     [

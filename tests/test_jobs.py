@@ -90,7 +90,7 @@ def command(spark, monkeypatch, tmp_path):
     monkeypatch.setitem(PRESETS, "small", SMALL_MODELS.boosting)
 
     def run(job: str, *arguments) -> None:
-        trains = job in ("train", "workflow", "screen", "sites")
+        trains = job in ("train", "workflow", "screen", "sites", "uploads")
         sizes = ["--forest-trees", "20", "--isolation-trees", "20", "--boosting", "small"] if trains else []
         cli.main([job, *map(str, arguments), "--out", str(tmp_path), *sizes])
 
@@ -214,6 +214,14 @@ def test_a_rerun_after_a_stop_leaves_one_complete_set(spark, fleet, command, mon
     assert sorted(read_written(tmp_path, exports.UNION_ALERTS).row_index.astype(int)) == sorted(alerts.row_index)
 
 
+def test_training_takes_the_ingested_table_alone_or_in_one_go(spark, fleet, command, tmp_path):
+    command("uploads", "--files", fleet / "csv_uploads.parquet", "--max-fit-rows", "500")
+    command("train", "--data", tmp_path / "ingest" / "typed_readings.parquet", "--max-fit-rows", "500")
+    alone, in_one_go = (exports.read_manifest(spark, str(tmp_path / folder), "training") for folder in ("", "training"))
+    assert alone["features"] == list(SENSORS) and alone["options"]["max_fit_rows"] == 500
+    assert alone == in_one_go
+
+
 def test_screening_never_reads_the_label(spark, fleet, command, tmp_path):
     command("screen", "--data", fleet / "readings.parquet")
     screened = spark.read.parquet(str(tmp_path / "screened_readings.parquet"))

@@ -105,7 +105,7 @@ def test_a_lone_row_or_a_silly_share_cannot_be_split(spark):
 
 def test_rows_that_share_an_identity_cannot_be_split(spark):
     with pytest.raises(ValueError, match="row_index must be unique"):
-        stratified_split(spark.range(2010).selectExpr("id % 1005 AS row_index", "0 AS true_label"))
+        stratified_split(spark.range(2012).selectExpr("id % 1006 AS row_index", "0 AS true_label"))
 
 
 def test_the_fleet_split_has_the_announced_sizes(spark, data_root):
