@@ -8,7 +8,6 @@ different names stay different.
 A token is one long: the hash of its lower-cased text, with its kind in the two lowest bits.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
