@@ -40,9 +40,11 @@ def invert_lower(lower: np.ndarray) -> np.ndarray:
     ``np.linalg.inv`` is avoided on purpose: some OpenBLAS builds deadlock in its LU factorisation after a fork, and
     PySpark forks to start its JVM.
     """
-    inverse = np.eye(len(lower))
-    for row, entries in enumerate(lower):
-        inverse[row] = (inverse[row] - entries[:row] @ inverse[:row]) / entries[row]
+    if len(lower) == 1:
+        return 1 / lower
+    half, inverse = len(lower) // 2, np.zeros_like(lower)
+    inverse[:half, :half], inverse[half:, half:] = invert_lower(lower[:half, :half]), invert_lower(lower[half:, half:])
+    inverse[half:, :half] = -inverse[half:, half:] @ lower[half:, :half] @ inverse[:half, :half]
     return inverse
 
 
@@ -72,9 +74,10 @@ class Descent:
     def weights(self) -> np.ndarray:
         return self.trial.point[:-1]
 
-    def restart(self) -> None:
-        """Go on from the present trial with other rows."""
-        self._stand_at(self.trial.point, self.trial.width)
+    def restart(self, features: int) -> None:
+        """Go on from the present trial with other rows, which may have further ``features``."""
+        point = np.insert(self.trial.point, -1, np.zeros(features - len(self.weights)))
+        self._stand_at(point, self.trial.width)
 
     def advance(self, sums: np.ndarray) -> None:
         points, width = self.trial.along_step(), self.trial.width

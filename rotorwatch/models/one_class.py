@@ -16,6 +16,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -127,14 +128,17 @@ def _fit(normal: DataFrame, outlier_shares: Sequence[float], seed: int) -> list[
     sampled = normal.where(uniform(seed, "pilot", "row_index") * rows < PILOT_ROWS).select("row_index", "features")
     pilot = to_matrix(sampled.toArrow().sort_by("row_index")["features"])
     vectors = normal.select("features")
-    basis, descents = _Basis.around(pilot[0], gamma).extended(pilot, PILOT_LANDMARKS), []
-    while True:
+    basis = _Basis.around(pilot[0], gamma).extended(pilot, PILOT_LANDMARKS)
+    expanded = basis.expand(pilot)
+    descents = [Descent(expanded, share) for share in outlier_shares]
+    _descend(descents, lambda trials: hinge_sums(expanded, trials))
+    for refinement in count():
         known = len(basis.landmarks)
         basis = basis.extended(_worst_explained(vectors, basis), max(2 * known, 2 * PILOT_LANDMARKS))
         if len(basis.landmarks) > MAX_LANDMARKS:
             raise RuntimeError(f"The one-class boundary still depends on more than {MAX_LANDMARKS} landmarks.")
-        if len(basis.landmarks) > known or not descents:
-            descents = _solve(vectors, pilot, basis, outlier_shares)
+        if len(basis.landmarks) > known or not refinement:
+            _solve(vectors, basis, descents)
         squares = np.square([descent.weights for descent in descents])
         if (squares[:, known:].sum(axis=1) <= _NEGLIGIBLE_WEIGHT * squares.sum(axis=1)).all():
             break
@@ -197,16 +201,12 @@ def _worst_explained(vectors: DataFrame, basis: _Basis) -> np.ndarray:
     return to_matrix(worst["features"]) if worst.num_rows else basis.landmarks[:0]
 
 
-def _solve(vectors: DataFrame, pilot: np.ndarray, basis: _Basis, outlier_shares: Sequence[float]) -> list[Descent]:
-    expanded = basis.expand(pilot)
-    descents = [Descent(expanded, share) for share in outlier_shares]
-    _descend(descents, lambda trials: hinge_sums(expanded, trials))
+def _solve(vectors: DataFrame, basis: _Basis, descents: Sequence[Descent]) -> None:
     for descent in descents:
-        descent.restart()
+        descent.restart(len(basis.landmarks))
     _descend(descents, lambda trials: _sum_over_rows(vectors, lambda part: hinge_sums(basis.expand(part), trials)))
     if not all(descent.done for descent in descents):
         raise RuntimeError(f"The one-class boundary was still moving after {MAX_PASSES} passes.")
-    return descents
 
 
 def _descend(descents: Sequence[Descent], sums_at: Callable[[list], np.ndarray]) -> None:

@@ -81,13 +81,16 @@ def _run(dataset: Dataset, kinds: Sequence[type], out_dir: str, job: str) -> lis
         run = kind.fit(dataset)
         return run, run.tables()
 
-    finished = run_together(dataset.examples.sparkSession, [partial(fit_and_tabulate, kind) for kind in kinds])
-    tables = {"label_counts": materialize(dataset.class_balance()), "set_aside_readings": dataset.set_aside}
+    def reported(name: str) -> tuple[str, list[dict]]:
+        return name, [row.asDict() for row in round_metrics(tables[name]).collect()]
+
+    spark, fits = dataset.examples.sparkSession, [partial(fit_and_tabulate, kind) for kind in kinds]
+    *finished, class_balance = run_together(spark, [*fits, lambda: materialize(dataset.class_balance())])
+    tables = {"label_counts": class_balance, "set_aside_readings": dataset.set_aside}
     for _, own_tables in finished:
         tables |= own_tables
     facts = {"options": asdict(dataset.options), "features": dataset.sensors}
-    for name in filter(tables.__contains__, HEADLINE_TABLES):
-        facts[name] = [row.asDict() for row in round_metrics(tables[name]).collect()]
+    facts |= run_together(spark, [partial(reported, name) for name in HEADLINE_TABLES if name in tables])
     exports.write_tables(tables, out_dir, job, facts)
     for name, fact in facts.items():
         for line in fact if name in HEADLINE_TABLES else [fact]:
