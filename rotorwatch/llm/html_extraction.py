@@ -52,25 +52,22 @@ class _Stretch(NamedTuple):
     home: Box
     characters: int
     peak: int
+    headline: int | None = None
+
+    @property
+    def emphasis(self) -> int:
+        return LANDMARK_WEIGHT ** ((self.home.tag == "article") + (self.headline is not None))
 
 
 def main_text(html: str, window: int = 3, surge: int = 86) -> str:
     lines = _undoubted(page_lines(html.removeprefix("\ufeff")))
-    stretches = list(_stretches(lines, window))
+    stretches = list(_with_headlines(_stretches(lines, window), lines, window, surge))
     if not stretches:
         return ""
-
-    def headline(stretch: _Stretch) -> int | None:
-        near = range(max(stretch.lines.start - window, 0), min(stretch.lines.start + window, stretch.lines.stop))
-        return next((index for index in reversed(near) if lines[index].headline), None)
-
-    def emphasis(stretch: _Stretch) -> int:
-        return LANDMARK_WEIGHT ** ((stretch.home.tag == "article") + (headline(stretch) is not None))
-
-    threshold = min(surge, max(stretch.peak * emphasis(stretch) for stretch in stretches))
-    surging = [stretch for stretch in stretches if stretch.peak * emphasis(stretch) >= threshold]
-    heaviest = max(surging, key=lambda stretch: stretch.characters * emphasis(stretch))
-    title = headline(heaviest)
+    threshold = min(surge, max(stretch.peak * stretch.emphasis for stretch in stretches))
+    surging = [stretch for stretch in stretches if stretch.peak * stretch.emphasis >= threshold]
+    heaviest = max(surging, key=lambda stretch: stretch.characters * stretch.emphasis)
+    title = heaviest.headline
     if heaviest.home.tag in _WHOLE_PAGE:
         kept = [stretch for stretch in surging if stretch.home is heaviest.home]
     else:
@@ -97,11 +94,11 @@ def _article_around(home: Box, title_home: Box | None, stretches: list[_Stretch]
 
 
 def _undoubted(lines: list[Line]) -> list[Line]:
-    """Leave out forms and what is named like the surroundings, unless they wrap the page's only headline or text."""
-    sure = [line for line in lines if not line.doubts]
-    if any(line.headline or line.box.tag == "article" for line in sure):
+    """Leave out forms and what is named like the surroundings, unless they wrap most of the page's text."""
+    sure = [line for line in lines if not line.doubt]
+    if any(line.box.tag == "article" for line in sure):
         return sure
-    wrapped = [line for line in lines if not line.doubts or line.doubts.holds_article]
+    wrapped = [line for line in lines if not line.doubt or line.doubt.holds_article]
     return wrapped if _length(wrapped) > 2 * _length(sure) else sure
 
 
@@ -140,3 +137,21 @@ def _stretches(lines: list[Line], window: int) -> Iterator[_Stretch]:
     for rise, dive in np.flatnonzero(np.diff(sums > 0, prepend=False, append=False)).reshape(-1, 2):
         first, end = np.searchsorted(places, [rise, dive - window + 1])
         yield _Stretch(range(first, end), homes[first], lengths[rise:dive].sum(), sums[rise:dive].max())
+
+
+def _with_headlines(stretches: Iterator[_Stretch], lines: list[Line], window: int, surge: int) -> Iterator[_Stretch]:
+    """Give each stretch the headline at its start, or one above it with only a byline, links or its lead between."""
+    latest, text_since = None, 0
+    for stretch in stretches:
+        start, outer = stretch.lines.start, stretch.home.parent
+        own = next((index for index in stretch.lines[:window] if lines[index].headline), None)
+        if own is not None:
+            latest, text_since = own, -len(lines[own].text)
+        if latest is not None:
+            above = _home(lines[latest].box)
+            together = outer and outer.tag not in _WHOLE_PAGE and outer in (above, above.parent)
+            near, after_lead = start - latest <= window, together and above is outer
+            if (text_since < surge and (near or together)) or (near and after_lead):
+                stretch = stretch._replace(headline=latest)
+        text_since += stretch.characters
+        yield stretch

@@ -64,22 +64,21 @@ class Box:
     end: int = 0
 
 
+@dataclass(slots=True, eq=False)
+class Doubt:
+    """A form, or an element named like the surroundings. If it holds an article, it may be the page's wrapper."""
+
+    holds_article: bool = False
+
+
 class Line(NamedTuple):
-    """A block of text. ``doubts`` are the forms and suspiciously named elements around it, as a linked list."""
+    """A block of text, how many of its characters are ``linked``, and the innermost container and doubt around it."""
 
     text: str
     linked: int
     box: Box
     headline: bool
-    doubts: "Doubt | None"
-
-
-@dataclass(slots=True, eq=False)
-class Doubt:
-    """An element that looks like part of the surroundings. If it holds an article, it may be the page's wrapper."""
-
-    outer: "Doubt | None"
-    holds_article: bool = False
+    doubt: Doubt | None
 
 
 class _Open(NamedTuple):
@@ -88,7 +87,7 @@ class _Open(NamedTuple):
     stripped: bool = False
     link: bool = False
     headline: bool = False
-    doubts: Doubt | None = None
+    doubt: Doubt | None = None
 
 
 def page_lines(html: str) -> list[Line]:
@@ -149,21 +148,21 @@ def _closes_itself(tag: str, attributes: str) -> bool:
 
 def _enter(parent: _Open, tag: str, attribute_text: str, line_no: int) -> _Open:
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
-    box, doubts, role = parent.box, parent.doubts, attributes.get("role")
+    box, doubt, role = parent.box, parent.doubt, attributes.get("role")
     stripped = parent.stripped or tag in SURROUNDING_TAGS or role in SURROUNDING_ROLES or _is_hidden(attributes)
     names = _name_words(attributes) if attributes and tag not in ("html", "body", "main") else set()
     in_article = box.tag == "article"
     page_header = "header" in (tag, *names) and CONTENT_WORDS.isdisjoint([box.tag, *names])
     if tag == "form" or page_header or names & SURROUNDING_WORDS:
-        doubts = Doubt(doubts)
+        doubt = Doubt()
     is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
-    if parent.doubts and (is_article or tag in ("main", "h1")):
-        parent.doubts.holds_article = True
+    if parent.doubt and (is_article or tag in ("main", "h1")):
+        parent.doubt.holds_article = True
     # An article is one container, however it is divided inside.
     if (is_article or tag in CONTAINERS) and not in_article:
         box = Box(box, "article" if is_article else tag, attributes.get("class", ""), line_no)
     link = (tag == "a" and "href" in attributes) or (parent.link and tag != "p")
-    return _Open(tag, box, stripped, link, tag == "h1" or (parent.headline and tag not in BLOCKS), doubts)
+    return _Open(tag, box, stripped, link, tag == "h1" or (parent.headline and tag not in BLOCKS), doubt)
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
@@ -182,11 +181,11 @@ def _line(pieces: list[tuple[str, _Open]]) -> list[Line]:
     visible = [owner for text, owner in pieces if not text.isspace()]
     if not visible:
         return []
-    first = next((owner for owner in visible if not owner.doubts), visible[0])
-    kept = [(_decode(text), owner.link) for text, owner in pieces if owner.doubts is first.doubts]
+    first = next((owner for owner in visible if not owner.doubt), visible[0])
+    kept = [(_decode(text), owner.link) for text, owner in pieces if owner.doubt is first.doubt]
     text = " ".join("".join(piece for piece, _ in kept).split())
     linked = sum(len(" ".join(piece.split())) for piece, link in kept if link)
-    return [Line(text, linked, first.box, first.headline, first.doubts)] if text else []
+    return [Line(text, linked, first.box, first.headline, first.doubt)] if text else []
 
 
 def _decode(text: str) -> str:
