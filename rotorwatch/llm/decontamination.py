@@ -5,12 +5,16 @@ are hash-joined with those of the benchmark by template. Windows that continue e
 slots must be filled consistently: a value that recurs in the item is replaced by the same value each time, and
 different names stay different.
 
+A stock phrase that many items and many documents share would pair them all. So the windows of an item that are most
+common in the corpus, as far as they cannot make a finding by themselves, are compared only in documents that another
+of its windows has matched. This prefix filter (Chaudhuri, Ganti and Kaushik, ICDE 2006) loses no finding.
+
 A token is one long: the hash of its lower-cased text, with its kind in the two lowest bits.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.numbers import flag, quoted
@@ -49,6 +53,7 @@ _FILTER_WORD_BITS = 21
 class Templates:
     """A document is contaminated if matching windows cover ``min_tokens`` tokens of an item, or all of a shorter one.
 
+    They must cover as many tokens of the document, so one phrase does not count twice because the item repeats it.
     A window has ``window`` tokens, or is a whole shorter item. One with fewer than ``min_words`` plain words says too
     little as a template and must match in its values too. Items of under ``shortest_item`` tokens are not looked for.
     """
@@ -126,7 +131,7 @@ def _with_findings(docs: DataFrame, benchmark: DataFrame, options: Templates) ->
     templates = [_template_key(width, options.min_words) for width in widths]
     hashed = windows.withColumn("template", F.explode(F.array(*templates)) if templates[1:] else templates[0])
     suspects = materialize(_passing_bloom_filter(hashed, asked))
-    findings = _findings(lookup(suspects, asked, ["template"], "inner"), options)
+    findings = _findings(_matches(suspects, asked, options), options)
     return lookup(keyed, materialize(findings), ["key"])
 
 
@@ -171,6 +176,24 @@ def _passing_bloom_filter(windows: DataFrame, asked: DataFrame) -> DataFrame:
     return windows.join(F.broadcast(bloom), passes).select(*windows.columns)
 
 
+def _matches(suspects: DataFrame, asked: DataFrame, options: Templates) -> DataFrame:
+    """All pairs of windows with one template, for each document and item that share more than stock phrases."""
+    met = materialize(_with_stock_flag(asked.join(suspects.groupBy("template").count(), "template"), options))
+    leads = materialize(lookup(suspects, met.where("NOT stock"), ["template"], "inner"))
+    questions = materialize(lookup(leads.select("key", "item").distinct(), met.where("stock"), ["item"], "inner"))
+    return leads.unionByName(lookup(suspects, questions, ["key", "template"], "inner"))
+
+
+def _with_stock_flag(counted: DataFrame, options: Templates) -> DataFrame:
+    """Flag each item's windows as ``stock``, the most common first, while together they cover too few tokens."""
+    # Every window starts at a token of its own, so a longer frame could not change the answer.
+    commoner = Window.partitionBy("item").orderBy(F.desc("count"), "item_start").rowsBetween(-options.min_tokens, 0)
+    starts = F.collect_list("item_start").over(commoner)
+    covered = F.array_distinct(F.flatten(F.transform("starts", lambda at: F.sequence(at, at + options.window - 1))))
+    stock = F.size(covered) < F.least("length", F.lit(options.min_tokens))
+    return counted.withColumn("starts", starts).withColumn("stock", stock).drop("starts", "count")
+
+
 def _alignments(matches: DataFrame, window: int) -> DataFrame:
     """The item ``positions`` that each placement of an item in a document accounts for.
 
@@ -210,8 +233,9 @@ def _all_differ(values: Column) -> Column:
 def _findings(matches: DataFrame, options: Templates) -> DataFrame:
     """One row per contaminated document. Its alignments with an item add up, so an inserted word hides nothing."""
     positions = _alignments(matches, options.window).withColumn("position", F.explode("positions"))
+    of_item, of_document = (F.size(F.collect_set(F.expr(place))) for place in ("position", "position + shift"))
     items = positions.groupBy("key", "item", "length").agg(
-        F.size(F.collect_set("position")).alias("covered"), F.bool_or("changed").alias("changed")
+        F.least(of_item, of_document).alias("covered"), F.bool_or("changed").alias("changed")
     )
     found = items.where(F.col("covered") >= F.least("length", F.lit(options.min_tokens)))
     return found.groupBy("key").agg(

@@ -1,9 +1,11 @@
 """The benchmark questions here are made up for the tests."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
+from rotorwatch.llm import decontamination
 from rotorwatch.llm.decontamination import drop_contaminated, find_contamination
 from rotorwatch.llm.queries import benchmark_leaks
 from tests.llm.corpus import (
@@ -72,6 +74,25 @@ def test_the_corpus_is_flagged_exactly_where_it_shares_thirteen_words_with_an_it
     assert any(leaked for _, leaked in expected)
 
 
+def test_a_stock_phrase_pairs_no_document_with_all_items_yet_counts_towards_a_finding(spark, monkeypatch):
+    stock = "choose the one best answer to the question that follows below"
+    items = [(n, f"{stock} {prose(10, n)}") for n in range(200)]
+    rows = [(n, f"{stock} {prose(5, -n)} {stock}") for n in range(1, 300)]
+    rows += [(300, f"{stock} {prose(2, 7)}"), (301, f"{stock} {prose(1, 8)}"), (302, f"{prose(8, 9)} then {stock}")]
+    monkeypatch.setattr(decontamination, "_findings", Mock(wraps=decontamination._findings))
+    found = find_contamination(documents(spark, rows), benchmark_of(spark, items)).where("contaminated")
+    assert unordered(found.select("doc_id", "item_ids", "matched_tokens")) == [(300, [7], 13), (302, [9], 19)]
+    assert decontamination._findings.call_args.args[0].count() < 20
+
+
+def test_a_phrase_does_not_count_twice_because_the_item_repeats_it(spark):
+    phrase, refrain = prose(9, "phrase"), "la " * 20
+    items = [(1, f"{phrase} {prose(6, 1)} {phrase}"), (2, refrain)]
+    rows = [(1, f"{prose(5, 2)} {phrase}"), (2, items[0][1]), (3, "la " * 8), (4, refrain)]
+    kept = drop_contaminated(documents(spark, rows), benchmark_of(spark, items))
+    assert unordered(kept.select("doc_id")) == [(1,), (3,)]
+
+
 def test_odd_rows_on_both_sides(spark):
     clean = odd_rows()
     leaks = [(5, QUESTION, "a"), (None, LONG_ITEM, "a"), (8, f"{clean[-1][1]} {QUESTION}", None)] * 2
