@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rotorwatch.functions.draws import uniform
 from rotorwatch.functions.vectors import schema_with, to_matrix, with_group_key
 from rotorwatch.operators.skew import estimated_sizes, lookup
-from rotorwatch.workspace import materialize, materialize_with
+from rotorwatch.workspace import hold, hold_with, measure
 
 HALVINGS_PER_PASS = 7
 SAMPLE_ROWS = 8192
@@ -40,18 +40,20 @@ def divide(points: DataFrame, by: Sequence[str], cell_rows: int) -> tuple[DataFr
         axes, cuts = _halve(to_matrix(sample["features"]), levels)
         return with_group_key(pa.table({"axes": [axes], "cuts": [cuts]}), sample, keys)
 
-    placed, passes = points.withColumn("cell", F.lit("")), 0
+    placed, passes, new_cells = points.withColumn("cell", F.lit("")), 0, 1
     while True:
         sizes = estimated_sizes(placed, keys, ["features"], cell_rows).withColumnRenamed("count", "_rows")
-        crowded, smallest = materialize_with(sizes.where(F.col("_rows") > 2 * cell_rows), F.min("_rows"))
+        too_full = sizes.where(F.col("_rows") > 2 * cell_rows)
+        crowded, smallest = hold_with(too_full, F.min("_rows"), expected_rows=new_cells)
         if not smallest:
             return placed, passes
         draw = uniform(passes, "cell sample", *by, "features")
         # Points that no cell would sample are dropped before they are routed.
         eligible = placed.where(draw * smallest < SAMPLE_ROWS)
         sample = lookup(eligible, crowded, keys, "inner").where(draw * F.col("_rows") < SAMPLE_ROWS)
-        halvings = materialize(sample.groupBy(*keys).applyInArrow(plan_halvings, schema))
+        halvings = hold(sample.groupBy(*keys).applyInArrow(plan_halvings, schema), measure(crowded).rows)
         placed, passes = _descend(placed, halvings, keys), passes + 1
+        new_cells = measure(crowded).rows << HALVINGS_PER_PASS
 
 
 def _descend(placed: DataFrame, halvings: DataFrame, keys: list[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from rotorwatch.operators.ordered import first_rows
 from rotorwatch.operators.prepare import label_counts
 from rotorwatch.operators.skew import lookup, sliced_cogroup
 from rotorwatch.parallel import task_count
-from rotorwatch.workspace import materialize, materialize_with
+from rotorwatch.workspace import hold, materialize, materialize_with, measure
 
 CELL_ROWS = 2048
 VISITORS_PER_SLICE = 200_000
@@ -92,7 +92,8 @@ def _search(points: DataFrame, group: list[str], k: int, tolerance: float, cell_
         reaching = cells.applyInArrow(add_reach, schema_with(placed, placed.columns, "reach double"))
         residents, depth, width = materialize_with(reaching, F.max(F.length("cell")), F.max(F.size("features")))
         visitors, hosts = _route(residents, group, tolerance, depth, width), residents.drop("reach")
-        pairs = sliced_cogroup(visitors, hosts, keys, ["row_index"], VISITORS_PER_SLICE, visit, _PAIRS)
+        everyone = measure(residents).rows
+        pairs = sliced_cogroup(visitors, hosts, keys, ["row_index"], VISITORS_PER_SLICE, visit, _PAIRS, everyone)
     else:
         # Every group fits one cell, so there is nowhere else to look.
         pairs = placed.groupBy(*group).applyInArrow(search_alone, _PAIRS)
@@ -114,7 +115,8 @@ def _route(residents: DataFrame, group: list[str], tolerance: float, depth: int,
     levels, below, corners = [], residents, ("features", "features")
     for level in reversed(range(0, depth, HALVINGS_PER_JOIN)):
         region = F.expr(f"left(cell, {level}) AS cell"), F.expr(f"left(cell, {level + HALVINGS_PER_JOIN}) AS part")
-        below, corners = materialize(below.groupBy(*group, *region).agg(*bounds(*corners))), ("low", "high")
+        boxes = below.groupBy(*group, *region).agg(*bounds(*corners))
+        below, corners = hold(boxes, expected_rows=2 ** (level + HALVINGS_PER_JOIN)), ("low", "high")
         levels.append(below)
 
     visitors = residents.withColumn("cell", F.lit(""))

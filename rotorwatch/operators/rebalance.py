@@ -11,7 +11,7 @@ from rotorwatch.operators.ordered import with_position
 from rotorwatch.operators.prepare import label_counts
 from rotorwatch.operators.skew import lookup
 from rotorwatch.parallel import run_together, shuffle_tasks
-from rotorwatch.workspace import materialize, materialize_from, materialize_with
+from rotorwatch.workspace import columns_of, hold_with, materialize, materialize_from
 
 
 def smote(train: DataFrame, k: int = 5, seed: int = 42, by: Sequence[str] = ()) -> DataFrame:
@@ -29,13 +29,13 @@ def smote(train: DataFrame, k: int = 5, seed: int = 42, by: Sequence[str] = ())
         "least(positives, negatives) AS class_rows",
         "abs(positives - negatives) AS needed",
     )
-    deficits, smallest = materialize_with(deficits.where("needed > 0"), F.min("class_rows"))
+    deficits, smallest = hold_with(deficits.where("needed > 0"), F.min("class_rows"))
     if smallest is not None and smallest <= k:
         too_small = deficits.where(F.col("class_rows") <= k).drop("needed").first()
         raise ValueError(f"Rebalancing takes at least {k + 1} rows of the rarer class: {too_small.asDict()}")
 
     members = materialize(lookup(train.select(*stratum, "row_index", "features"), deficits, stratum, "inner"))
-    steps = [lambda: _draws(members, by, k, seed), lambda: materialize(_segments(members, by, k))]
+    steps = [lambda: _draws(members, by, k, seed), lambda: materialize(_neighbors(members, by, k))]
     new = lookup(*run_together(train.sparkSession, steps), ["base_row", "rank_no"], "inner").selectExpr(
         *by,
         "1 AS synthetic",
@@ -56,21 +56,20 @@ def balanced_examples(train: DataFrame, seed: int = 42, by: Sequence[str] = ())
     return materialize_from(train.sparkSession, lambda: smote(train, seed=seed, by=by).selectExpr(*columns))
 
 
-def _segments(members: DataFrame, by: Sequence[str], k: int) -> DataFrame:
-    """Both ends of the ``k`` segments that start at each member."""
-    bases = members.selectExpr("row_index", "features AS base")
-    ends = members.selectExpr("row_index AS neighbor_row", "features AS neighbor")
-    segments = nearest_neighbors(members, k, by).join(bases, "row_index").withColumnRenamed("row_index", "base_row")
-    return lookup(segments, ends, ["neighbor_row"], "inner")
+def _neighbors(members: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+    """The vectors of each member's ``k`` neighbours."""
+    nearest = nearest_neighbors(members, k, by).selectExpr("row_index AS base_row", "rank_no", "neighbor_row")
+    vectors = columns_of(members, neighbor_row="row_index", neighbor="features")
+    return lookup(nearest, vectors, ["neighbor_row"], "inner")
 
 
 def _draws(members: DataFrame, by: Sequence[str], k: int, seed: int) -> DataFrame:
-    """One row per new sample, with the ``base_row``, the neighbour's ``rank_no`` and the ``gap`` it drew.
+    """One row per new sample, with the ``base_row`` and its vector, the neighbour's ``rank_no`` and the ``gap`` it drew.
 
     Sample numbers are laid out in sqrt(needed) runs that are shuffled before they are expanded, so no task
     generates a whole group.
     """
-    numbered = with_position(members.drop("features"), [*by, "row_index"], "position")
+    numbered = materialize(with_position(members, [*by, "row_index"], "position"))
     classes = numbered.groupBy(*by, "true_label", "class_rows", "needed").agg(F.min("position").alias("first_member"))
     runs = classes.withColumn("run_rows", F.ceil(F.sqrt("needed")))
     runs = runs.withColumn("run_start", F.expr("explode(sequence(0L, needed - 1, run_rows))"))
@@ -86,4 +85,4 @@ def _draws(members: DataFrame, by: Sequence[str], k: int, seed: int) -> DataFram
         (F.floor(rank * k) + 1).cast("int").alias("rank_no"),
         gap.alias("gap"),
     )
-    return lookup(draws, numbered.selectExpr("position", "row_index AS base_row"), ["position"], "inner")
+    return lookup(draws, columns_of(numbered, "position", base_row="row_index", base="features"), ["position"], "inner")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rotorwatch.functions.draws import uniform
 from rotorwatch.functions.numbers import quoted
 from rotorwatch.parallel import task_count
-from rotorwatch.workspace import materialize, materialize_with, measure
+from rotorwatch.workspace import hold, materialize_with, measure
 
 BROADCAST_SETTING = "spark.rotorwatch.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
@@ -56,17 +56,20 @@ def sliced_cogroup(
     slice_rows: int,
     apply: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
+    largest_key: int | None = None,
 ) -> DataFrame:
     """Call ``apply(some of a key's rows, all its entries of table)`` on about ``slice_rows`` rows at most.
 
     Every row is passed exactly once. The caller bounds the entries per key; a key may have any number of rows, which
-    ``identity`` tells apart. Keys that only one side has are skipped.
+    ``identity`` tells apart. Keys that only one side has are skipped. The keys are sized first, unless a known bound on
+    the rows of the ``largest_key`` fits one slice.
     """
     keys = list(keys)
-    hot = materialize(_hot_keys(estimated_sizes(rows, keys, identity, slice_rows), slice_rows))
-    if measure(hot).rows:
-        rows, table = _deal(lookup(rows, hot, keys)), _copy(lookup(table, hot, keys))
-        keys.append(_SLICE)
+    if largest_key is None or largest_key > slice_rows:
+        hot = hold(_hot_keys(estimated_sizes(rows, keys, identity, slice_rows), slice_rows))
+        if measure(hot).rows:
+            rows, table = _deal(lookup(rows, hot, keys)), _copy(lookup(table, hot, keys))
+            keys.append(_SLICE)
 
     def apply_if_matched(some_rows: pa.Table, entries: pa.Table) -> pa.Table:
         return apply(some_rows, entries) if some_rows.num_rows and entries.num_rows else pa.table({})

@@ -10,7 +10,7 @@ from rotorwatch.functions.draws import among_lowest, uniform
 from rotorwatch.functions.numbers import quoted
 from rotorwatch.operators.prepare import label_counts
 from rotorwatch.operators.skew import lookup
-from rotorwatch.workspace import materialize, materialize_with, measure
+from rotorwatch.workspace import hold, hold_with, measure
 
 # The q-th smallest of c uniform draws lies within this many 1/sqrt(c) of q/c, but for a chance below 1e-20.
 BAND_WIDTH = 6.0
@@ -39,7 +39,7 @@ def stratified_split(examples: DataFrame, test_size: float = 0.2, seed: int = 42
     exactly its share because rows have the same ``row_index``.
     """
     stratum = [*by, "true_label"]
-    quotas, smallest, cuts_needed = materialize_with(
+    quotas, smallest, cuts_needed = hold_with(
         _quotas(examples, by, test_size), F.expr("min(nullif(_rows, 0))"), F.expr("count(nullif(_quota, 0))")
     )
     if smallest == 1:
@@ -47,7 +47,7 @@ def stratified_split(examples: DataFrame, test_size: float = 0.2, seed: int = 42
         raise ValueError(f"A class with a single row cannot be split: {lone.asDict()}")
     ticket = F.struct(uniform(seed, "split", "row_index").alias("draw"), "row_index")
     tickets = lookup(examples.select(*stratum, ticket.alias("_ticket")), quotas, stratum, "inner")
-    cuts = materialize(_last_held_out(tickets, stratum))
+    cuts = hold(_last_held_out(tickets, stratum), cuts_needed)
     if measure(cuts).rows != cuts_needed:
         raise ValueError("No cut holds out exactly a class's share; row_index must be unique.")
     split = F.when(ticket <= F.col("_cut"), "test").otherwise("train")

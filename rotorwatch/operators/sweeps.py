@@ -13,7 +13,7 @@ from rotorwatch.functions.numbers import edges_reached, evenly_spaced
 from rotorwatch.operators.metrics import CONFUSION, METRICS, tally, with_flagged_metrics
 from rotorwatch.operators.ranking import Ranking
 from rotorwatch.operators.scores import with_model_facts
-from rotorwatch.workspace import materialize
+from rotorwatch.workspace import hold
 
 # Classifier thresholds 0.05, 0.10, ..., 0.95, each the double nearest to its decimal.
 PROBABILITY_GRID = tuple(step / 20 for step in range(1, 20))
@@ -119,7 +119,7 @@ def _exact_grids(
 
 def _sweep_grids(scored: DataFrame, grids: DataFrame, cutoffs: int) -> DataFrame:
     # Both joins must see the same cutoffs, and a sketch can differ from one evaluation to the next.
-    grids = materialize(grids)
+    grids = hold(grids)
     levels = _levels(with_model_facts(scored, grids), ["model"], cutoffs)
     return _sweep(with_model_facts(_gather(levels, ["model"]), grids), ["model"])
 

@@ -17,7 +17,7 @@ from rotorwatch.parallel import run_together
 from rotorwatch.plans import exports
 from rotorwatch.plans.dataset import Dataset, load_examples
 from rotorwatch.plans.options import DEFAULT_OPTIONS, TrainingOptions
-from rotorwatch.workspace import materialize
+from rotorwatch.workspace import hold, materialize
 
 
 @dataclass(frozen=True)
@@ -62,23 +62,34 @@ class AnomalyRun:
 
     def tables(self) -> exports.Tables:
         scored = long_scores(self.scores, DETECTORS, keep=present(self.scores, "turbine_id"))
-        ranking = Ranking(scored)
-        summaries = [
-            lambda: materialize(score_sweep(scored, ranking=ranking)),
-            lambda: materialize(ranking_quality(ranking)),
-            lambda: materialize(top_anomalies(scored)),
+        parts = [
+            lambda: _ranked_tables(scored),
+            lambda: exports.top_lists(hold(top_anomalies(scored))),
+            lambda: exports.summary(hold(score_histogram(scored)), "model", "bin_no"),
         ]
-        sweep, quality, top = run_together(scored.sparkSession, summaries)
-        return {
-            **exports.detector_sweeps(sweep),
-            **exports.threshold_picks(top_thresholds(sweep), "anomaly"),
-            **exports.detector_results(materialize(anomaly_results(sweep, quality))),
-            **exports.top_lists(top),
-            **exports.detector_scores(self.scores),
-            "anomaly_roc_curves": roc_curve(ranking),
-            "anomaly_precision_recall_curves": precision_recall_curve(ranking),
-            "anomaly_histograms": exports.summary(score_histogram(scored), "model", "bin_no"),
-        }
+        ranked, top_lists, histograms = run_together(scored.sparkSession, parts)
+        return {**ranked, **top_lists, **exports.detector_scores(self.scores), "anomaly_histograms": histograms}
+
+
+def _ranked_tables(scored: DataFrame) -> exports.Tables:
+    """The sweeps, cutoffs, results and curves, which share one sort of the scores."""
+    spark, ranking = scored.sparkSession, Ranking(scored)
+    from_ranking = [
+        lambda: hold(score_sweep(scored, ranking=ranking)),
+        lambda: hold(ranking_quality(ranking)),
+        lambda: roc_curve(ranking),
+        lambda: precision_recall_curve(ranking),
+    ]
+    sweep, quality, roc, precision_recall = run_together(spark, from_ranking)
+    from_sweep = [lambda: hold(top_thresholds(sweep)), lambda: hold(anomaly_results(sweep, quality))]
+    picks, results = run_together(spark, from_sweep)
+    return {
+        **exports.detector_sweeps(sweep),
+        **exports.threshold_picks(picks, "anomaly"),
+        **exports.detector_results(results),
+        "anomaly_roc_curves": roc,
+        "anomaly_precision_recall_curves": precision_recall,
+    }
 
 
 def screen_unlabelled(

@@ -7,15 +7,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rotorwatch.names import DEFAULT_SITE
+from rotorwatch.names import DEFAULT_SITE, ID_HEADER
 from rotorwatch.operators.alerts import union_alerts
 from rotorwatch.operators.messages import alert_messages, site_alert_messages
 from rotorwatch.operators.scores import long_scores
 from rotorwatch.operators.sweeps import probability_sweep
 from rotorwatch.operators.thresholds import AlertPolicy, classifier_cutoffs
 from rotorwatch.plans import exports
-from rotorwatch.sources.files import read_alerts, write_table
-from rotorwatch.workspace import materialize
+from rotorwatch.sources.files import read_alerts, read_written_csv, write_table
+from rotorwatch.workspace import hold
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +27,10 @@ class MessageFile(NamedTuple):
     path: str
     messages: int
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """``turbine_id, message`` as they stand in the file."""
+        return read_written_csv(spark, self.path, f"{ID_HEADER} string, Message string").toDF("turbine_id", "message")
+
 
 def export_messages(
     spark: SparkSession,
@@ -71,7 +75,7 @@ def retune_and_notify(
 
     Returns the alerts with their messages.
     """
-    sweep = materialize(probability_sweep(long_scores(scores)))
+    sweep = hold(probability_sweep(long_scores(scores)))
     cutoffs = classifier_cutoffs(sweep, policy)
     alerts = union_alerts(scores, cutoffs)
     messages = alert_messages(alerts, site_name, generated_at)

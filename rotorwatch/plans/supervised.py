@@ -19,7 +19,7 @@ from rotorwatch.operators.thresholds import Cutoff, classifier_cutoffs, supervis
 from rotorwatch.parallel import run_together
 from rotorwatch.plans import exports
 from rotorwatch.plans.dataset import Dataset
-from rotorwatch.workspace import materialize
+from rotorwatch.workspace import hold, materialize
 
 log = logging.getLogger(__name__)
 
@@ -84,7 +84,7 @@ class SupervisedRun:
     def fit(cls, dataset: Dataset) -> "SupervisedRun":
         classifiers = Classifiers.fit(dataset)
         scores = materialize(classifiers.score(dataset.test).drop("features"))
-        sweep = materialize(probability_sweep(long_scores(scores)))
+        sweep = hold(probability_sweep(long_scores(scores)))
         return cls(dataset, classifiers, scores, sweep, classifier_cutoffs(sweep, dataset.options.policy))
 
     def readings(self) -> DataFrame:
@@ -98,10 +98,10 @@ class SupervisedRun:
         return {
             **exports.classifier_sweeps(self.sweep),
             **exports.threshold_picks(top_thresholds(self.sweep), "supervised"),
-            **exports.classifier_results(materialize(supervised_results(self.sweep, ranking_quality(ranking)))),
+            **exports.classifier_results(hold(supervised_results(self.sweep, ranking_quality(ranking)))),
             **exports.classifier_alerts(model_alerts(self.scores, self.cutoffs)),
             exports.UNION_ALERTS: alerts,
-            "alert_counts": materialize(alert_counts(alerts)),
+            "alert_counts": hold(alert_counts(alerts)),
             "supervised_roc_curves": roc_curve(ranking),
             "supervised_precision_recall_curves": precision_recall_curve(ranking),
             "feature_importances": exports.summary(importances, "model", "rank_no"),

@@ -22,7 +22,7 @@ from rotorwatch.plans.options import DEFAULT_OPTIONS, TrainingOptions
 from rotorwatch.plans.supervised import SupervisedRun
 from rotorwatch.sources.csv_files import CsvFiles
 from rotorwatch.sources.files import table_location
-from rotorwatch.workspace import materialize
+from rotorwatch.workspace import hold
 
 log = logging.getLogger(__name__)
 
@@ -85,7 +85,7 @@ def _run(dataset: Dataset, kinds: Sequence[type], out_dir: str, job: str) -> lis
         return name, [row.asDict() for row in round_metrics(tables[name]).collect()]
 
     spark, fits = dataset.examples.sparkSession, [partial(fit_and_tabulate, kind) for kind in kinds]
-    *finished, class_balance = run_together(spark, [*fits, lambda: materialize(dataset.class_balance())])
+    *finished, class_balance = run_together(spark, [*fits, lambda: hold(dataset.class_balance())])
     tables = {"label_counts": class_balance, "set_aside_readings": dataset.set_aside}
     for _, own_tables in finished:
         tables |= own_tables

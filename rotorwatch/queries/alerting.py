@@ -7,7 +7,6 @@ from rotorwatch.operators.scores import attach_readings
 from rotorwatch.operators.thresholds import BEST_F1, AlertPolicy
 from rotorwatch.plans import exports, notify, stores
 from rotorwatch.queries.inputs import PRECISION_FLOOR, RUN_TIME, detector_scores, export, output_folder
-from rotorwatch.sources.files import read_csv
 from rotorwatch.sources.tables import read_table, table_path
 from rotorwatch.workspace import materialize
 
@@ -42,7 +41,7 @@ def sms_alert_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """The message job on the alert feed; returns the messages as read back from its file."""
     folder = output_folder(spark, out_dir, "messages")
     written = notify.export_messages(spark, table_path(data_dir, "alert_feed"), folder, generated_at=RUN_TIME)
-    return read_csv(spark, written.path).toDF("turbine_id", "message")
+    return written.read(spark)
 
 
 def retune_and_notify(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from rotorwatch.queries.inputs import (
     stored_detector_scores,
 )
 from rotorwatch.sources.tables import read_table
-from rotorwatch.workspace import materialize
+from rotorwatch.workspace import hold
 
 
 def classification_metrics(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
@@ -35,7 +35,7 @@ def predicted_labels(spark: SparkSession, data_dir: str, policy: AlertPolicy = B
 
 def probability_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How each classifier trades misses against false alarms over 19 thresholds."""
-    sweep = materialize(sweeps.probability_sweep(classifier_scores(spark, data_dir)))
+    sweep = hold(sweeps.probability_sweep(classifier_scores(spark, data_dir)))
     export(spark, exports.classifier_sweeps(sweep), out_dir, "probability_sweep")
     return sweep.select("model", "step", "threshold", *METRICS)
 
@@ -51,7 +51,7 @@ def percentile_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How each detector trades misses against false alarms over its 31 cutoffs."""
-    sweep = materialize(sweeps.score_sweep(stored_detector_scores(spark, data_dir)))
+    sweep = hold(sweeps.score_sweep(stored_detector_scores(spark, data_dir)))
     export(spark, exports.detector_sweeps(sweep), out_dir, "score_sweep")
     return sweep.select("model", "step", "threshold", *METRICS)
 
@@ -119,14 +119,14 @@ def cheapest_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_thresholds_supervised(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Three recommended thresholds per classifier: best F1, and best recall at precision 0.3 and 0.5."""
-    picks = materialize(thresholds.top_thresholds(sweeps.probability_sweep(classifier_scores(spark, data_dir))))
+    picks = hold(thresholds.top_thresholds(sweeps.probability_sweep(classifier_scores(spark, data_dir))))
     export(spark, exports.threshold_picks(picks, "supervised"), out_dir, "top_thresholds_supervised")
     return picks
 
 
 def top_thresholds_anomaly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Three recommended cutoffs per detector: best F1, and best recall at precision 0.3 and 0.5."""
-    picks = materialize(thresholds.top_thresholds(sweeps.score_sweep(stored_detector_scores(spark, data_dir))))
+    picks = hold(thresholds.top_thresholds(sweeps.score_sweep(stored_detector_scores(spark, data_dir))))
     export(spark, exports.threshold_picks(picks, "anomaly"), out_dir, "top_thresholds_anomaly")
     return picks
 
@@ -150,7 +150,7 @@ def pick_alert_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supervised_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Both classifiers on six measures, at the default threshold and at the tuned one."""
-    results = materialize(_classifier_results(spark, data_dir))
+    results = hold(_classifier_results(spark, data_dir))
     export(spark, exports.classifier_results(results), out_dir, "supervised_results")
     return results
 
@@ -169,6 +169,6 @@ def anomaly_results(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Both detectors on six measures, each at its best cutoff."""
     scored = stored_detector_scores(spark, data_dir)
     sweep, quality = run_together(spark, [lambda: sweeps.score_sweep(scored), lambda: ranking.ranking_quality(scored)])
-    results = materialize(thresholds.anomaly_results(sweep, quality))
+    results = hold(thresholds.anomaly_results(sweep, quality))
     export(spark, exports.detector_results(results), out_dir, "anomaly_results")
     return results

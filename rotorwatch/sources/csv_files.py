@@ -20,7 +20,7 @@ from rotorwatch.operators.ordered import SortedRanges
 from rotorwatch.operators.skew import lookup
 from rotorwatch.sources import filesystem
 from rotorwatch.sources.csv_text import field_count, fields, leaves_quote_open, with_computed
-from rotorwatch.workspace import materialize, materialize_with
+from rotorwatch.workspace import columns_of, materialize, materialize_with
 
 _SPLIT = ["file", "start"]
 _ASSUMPTIONS = ("outside", "inside")
@@ -90,7 +90,7 @@ class CsvFiles:
         """``file, record_no, record`` without the line end. The header is record -1."""
         key = ["file", *of_file, "record_no"]
         lines = (
-            lookup(self._lines, splits.select(*_SPLIT, *of_file, "starts_inside", "earlier"), _SPLIT, "inner")
+            lookup(self._lines, columns_of(splits, *_SPLIT, *of_file, "starts_inside", "earlier"), _SPLIT, "inner")
             .withColumn("truth", F.expr("if(starts_inside, inside, outside)"))
             .withColumn("record_no", F.expr("earlier + truth.records - 2"))
         )

@@ -26,6 +26,7 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+CSV_PART_ROWS = 1_000_000
 _TABLE_CONTENTS = "{part-*,_*,.*,*=*}"
 
 ALERT_TYPES = {
@@ -59,13 +60,23 @@ def write_table(df: DataFrame, folder: str, name: str, file_format: str = "csv",
     ):
         raise FileExistsError(f"{path} is not a table from an earlier run, so it will not be replaced.")
     if file_format == "csv":
-        writer = df.withColumnRenamed("turbine_id", ID_HEADER).write.options(**_DIALECT)
+        writer = df.withColumnRenamed("turbine_id", ID_HEADER).write.options(**_DIALECT, maxRecordsPerFile=CSV_PART_ROWS)
     else:
         writer = df.write
     writer.option("partitionOverwriteMode", "static").save(path, file_format, "overwrite", list(divide_by))
     return path
 
 
+def read_written_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A CSV table straight from :func:`write_table`, in one scan. ``schema`` spells the names as its header does.
+
+    Its quotes are known to close and its part files are bounded, so each is parsed whole by one task. Files from
+    anywhere else need :func:`read_csv`.
+    """
+    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return with_table_names(reader.csv(filesystem.literal_path(path)))
+
+
 def column_names(header: Sequence[str]) -> list[str]:
     """A header's names as tables spell them. One that is empty or, ignoring case, already taken gets its position."""
     folded = [name.lower() for name in header]

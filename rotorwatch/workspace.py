@@ -1,13 +1,14 @@
 """Intermediate tables in the cluster's shared folder.
 
 Lineage is cut by writing Parquet under ``spark.checkpoint.dir``. Such a table outlives any executor, later passes
-read only the columns they need, and its size is measured as it is written.
+read only the columns they need, and its size is measured as it is written. A summary of a few rows is held in the
+plan itself instead, which no executor can lose either.
 """
 
 import tempfile
 import threading
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any, NamedTuple
@@ -22,6 +23,7 @@ from rotorwatch.functions.numbers import quoted
 from rotorwatch.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+HELD_ROWS = 1024
 
 _OBSERVATION_SECONDS = 10
 _NARROW_BYTES = {"smallint": 2, "int": 4, "float": 4}
@@ -40,9 +42,13 @@ _sizes: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a single-machine session may leave it unset."""
+    """The folder that all executors can reach.
+
+    Only a single-machine session may leave it unset. It gets a new folder, which goes at exit unless it holds results.
+    """
     context = spark.sparkContext
-    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    own = _local_folders.get(context.applicationId)
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or own or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
     if context.master.partition("[")[0] != "local":
@@ -50,13 +56,15 @@ def shared_folder(spark: SparkSession) -> str:
     with _lock:
         if context.applicationId not in _local_folders:
             _local_folders[context.applicationId] = tempfile.mkdtemp(prefix="rotorwatch-")
+            # Java removes a folder only if it is empty, and tries after the scratch tables are gone.
+            spark._jvm.java.io.File(_local_folders[context.applicationId]).deleteOnExit()
         return _local_folders[context.applicationId]
 
 
 def ensure_checkpoint_folder(spark: SparkSession) -> None:
     """Let iterative MLlib fits cut their lineage in the shared folder."""
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+        spark.sparkContext.setCheckpointDir(_scratch_folder(spark))
 
 
 def new_output_folder(spark: SparkSession, purpose: str) -> str:
@@ -84,6 +92,34 @@ def materialize_from(spark: SparkSession, build: Callable[[], DataFrame]) -> Dat
         return _store(build(), path)[0]
 
 
+def hold(summary: DataFrame, expected_rows: int = 0) -> DataFrame:
+    """:func:`materialize` for a table of narrow rows that is nearly always short, such as one row per class.
+
+    Up to ``HELD_ROWS`` rows become literals, which spares a write and a file scan for every use. A longer table is
+    computed again and stored. Where the length grows with the data, give ``expected_rows`` to have it stored at once.
+    """
+    return hold_with(summary, expected_rows=expected_rows)[0]
+
+
+def hold_with(summary: DataFrame, *aggregates: Column, expected_rows: int = 0) -> tuple[Any, ...]:
+    """The table of :func:`hold`, then the values of scalar ``aggregates``."""
+    if expected_rows <= HELD_ROWS:
+        spark, figures = summary.sparkSession, _Figures(summary, aggregates)
+        # The rows stay in the JVM, so that every type comes back exactly as it was.
+        rows = figures.watched._jdf.takeAsList(HELD_ROWS + 1)
+        if rows.size() <= HELD_ROWS:
+            held = spark._jsparkSession.createDataFrame(rows, summary._jdf.schema().toNullable())
+            return figures.of(DataFrame(held, spark))
+    return materialize_with(summary, *aggregates)
+
+
+def columns_of(table: DataFrame, *columns: str, **renamed: str) -> DataFrame:
+    """Some columns of a materialized table. Its size serves as their upper bound, so they are not measured again."""
+    chosen = table.select(*map(quoted, (*columns, *renamed.values()))).toDF(*columns, *renamed)
+    _sizes[chosen] = measure(table)
+    return chosen
+
+
 def measure(df: DataFrame) -> Size:
     """The uncompressed size of a table of scalars, texts, structs and arrays. A pass, unless it was materialized."""
     return _sizes.get(df) or Size(*df.agg(*_size_aggregates(df)).first())
@@ -110,15 +146,28 @@ def scratch_path(spark: SparkSession) -> str:
     return path
 
 
+class _Figures:
+    """A table's size and further aggregates, gathered while ``watched`` is computed in its place."""
+
+    def __init__(self, df: DataFrame, aggregates: Sequence[Column]):
+        self._observed = Observation()
+        self._named = {f"figure_{number}": figure for number, figure in enumerate([*_size_aggregates(df), *aggregates])}
+        self.watched = df.observe(self._observed, *(figure.alias(name) for name, figure in self._named.items()))
+
+    def of(self, copy: DataFrame) -> tuple[Any, ...]:
+        """The finished ``copy``, whose size is now on record, then the aggregates."""
+        if _arrives(self._observed):
+            rows, size, *others = map(self._observed.get.get, self._named)
+        else:
+            rows, size, *others = copy.agg(*self._named.values()).first()
+        _sizes[copy] = Size(rows, size)
+        return copy, *others
+
+
 def _store(df: DataFrame, path: str, *aggregates: Column) -> tuple[Any, ...]:
-    observed = Observation()
-    figures = {f"figure_{number}": figure for number, figure in enumerate([*_size_aggregates(df), *aggregates])}
-    df.observe(observed, *(figure.alias(name) for name, figure in figures.items())).write.parquet(path)
-    stored = df.sparkSession.read.schema(df.schema).parquet(path)
-    values = map(observed.get.get, figures) if _arrives(observed) else stored.agg(*figures.values()).first()
-    rows, size, *others = values
-    _sizes[stored] = Size(rows, size)
-    return stored, *others
+    figures = _Figures(df, aggregates)
+    figures.watched.write.parquet(path)
+    return figures.of(df.sparkSession.read.schema(df.schema).parquet(path))
 
 
 def _arrives(observed: Observation) -> bool:

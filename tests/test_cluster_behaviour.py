@@ -74,6 +74,26 @@ def test_a_stored_table_is_measured_even_if_its_observed_figures_are_lost(spark,
     assert highest == 9 and workspace.measure(table) == workspace.measure(rows) == (10, 10 * (8 + 27 + 24))
 
 
+@pytest.mark.parametrize(
+    ("rows", "expected_rows", "stored"),
+    [(0, 0, False), (workspace.HELD_ROWS, 0, False), (workspace.HELD_ROWS + 1, 0, True), (3, 10**6, True)],
+)
+def test_a_summary_is_held_only_while_it_is_short_and_stays_whole_either_way(spark, rows, expected_rows, stored):
+    values = "timestamp_ntz'2025-03-09 02:30:00' AS skipped_hour", "array(double('NaN'), 0.1D * id, NULL) AS odd"
+    summary = spark.range(rows, numPartitions=5).selectExpr("id", *values)
+    held, highest = workspace.hold_with(summary, F.max("id"), expected_rows=expected_rows)
+    assert bool(held.inputFiles()) == stored and highest == max(range(rows), default=None)
+    assert workspace.measure(held) == workspace.measure(summary)
+    assert held.count() == rows and summary.exceptAll(held).isEmpty()
+
+
+def test_columns_of_a_stored_table_keep_its_size_as_their_bound(spark):
+    table = materialize(spark.range(4).selectExpr("id", "-id AS `a.b`", "'text' AS unused"))
+    chosen = workspace.columns_of(table, "id", negated="a.b")
+    assert chosen.where("id = 3").first().asDict() == {"id": 3, "negated": -3}
+    assert workspace.measure(chosen) == workspace.measure(table)
+
+
 def test_only_the_result_of_a_step_outlasts_it(spark):
     steps = []
 

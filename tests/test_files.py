@@ -12,6 +12,7 @@ from rotorwatch.plans.ingest import ingest_files
 from rotorwatch.plans.notify import export_messages
 from rotorwatch.plans.report import report_folders
 from rotorwatch.queries import alerting, evaluation
+from rotorwatch.sources import files
 from rotorwatch.sources.csv_files import CsvFiles
 from rotorwatch.sources.csv_text import explode_records, split_files
 from rotorwatch.sources.files import read_alerts, write_table
@@ -170,6 +171,18 @@ def test_messages_from_a_plain_csv_file(spark, tmp_path):
     assert "Turbine nan at" in written.Message[1] and written.Message.str[-20:].nunique() == 1
 
 
+def test_a_message_file_has_bounded_parts_and_reads_back_as_any_csv_file_does(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "CSV_PART_ROWS", 4)
+    ids = [None, " padded ", "a,b", '"', 'say "hi"', "a\nb", "a\r\nb", "a\rb", "end\r", "back\\", "#1", "NA", "Süd"]
+    alerts = str(tmp_path / "alerts.parquet")
+    spark.createDataFrame([(one,) for one in ids], "turbine_id string").coalesce(1).write.parquet(alerts)
+    written = export_messages(spark, alerts, str(tmp_path))
+    messages = written.read(spark)
+    assert len(messages.inputFiles()) == 4 and "Exchange" not in plan_of(messages)
+    assert sorted((row.turbine_id for row in messages.collect()), key=repr) == sorted(ids, key=repr)
+    assert set(map(tuple, messages.collect())) == set(map(tuple, files.read_csv(spark, written.path).collect()))
+
+
 def test_no_alerts_make_an_empty_message_file(spark, tmp_path):
     alerts = write_table(spark.range(0).selectExpr("id AS turbine_id"), str(tmp_path), "alerts")
     assert export_messages(spark, alerts, str(tmp_path)).messages == 0

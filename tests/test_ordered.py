@@ -80,15 +80,16 @@ def test_the_broadcast_check_measures_texts_arrays_and_structs(spark):
         assert not skew.fits_broadcast(spark.range(100).selectExpr("struct(id, repeat('x', 200))"))
 
 
-def test_a_sliced_cogroup_passes_every_row_once_in_bounded_calls(spark, uneven):
+@pytest.mark.parametrize(("slice_rows", "largest_key"), [(100, None), (100, 3000), (3000, 3000)])
+def test_a_sliced_cogroup_passes_every_row_once_in_bounded_calls(spark, uneven, slice_rows, largest_key):
     def describe(rows: pa.Table, entries: pa.Table) -> pa.Table:
         return pa.table({"ids": [rows["id"].to_pylist()], "entries": [entries.num_rows]})
 
     table = spark.createDataFrame(pa.table({"key": ["hot", "hot", "unused"]}))
     schema = "ids array<bigint>, entries bigint"
-    calls = skew.sliced_cogroup(uneven, table, ["key"], ["id"], 100, describe, schema).collect()
+    calls = skew.sliced_cogroup(uneven, table, ["key"], ["id"], slice_rows, describe, schema, largest_key).collect()
     assert sorted(row for call in calls for row in call.ids) == list(range(0, 3000, 3))
-    assert all(len(call.ids) < 150 and call.entries == 2 for call in calls)
+    assert all(len(call.ids) < 1.5 * slice_rows and call.entries == 2 for call in calls)
 
 
 @pytest.mark.parametrize("forward", [False, True])
