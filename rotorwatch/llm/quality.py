@@ -4,6 +4,9 @@ One classifier sees only a document's text and another only its metadata. In eve
 documents that it is confident about, and the other is fitted again with a sample of them. Each fit is calibrated on
 held-out labels. In the end the two log-odds are added, the views being taken as independent given the label.
 
+The rounds use the vocabulary of the labelled documents, so they need not read any text again. For the last fit it is
+chosen anew together with the documents that the metadata labelled, which brings in words that no given label shows.
+
 Several criteria, such as quality and civility, are learnt side by side from the same passes over the corpus.
 """
 
@@ -113,34 +116,51 @@ def fit_quality_model(
     )
     known = F.broadcast(_label_sample(packed, labels, criteria, options))
     labelled = materialize(_one_per(_one_per(packed.join(known, "id"), "id"), "text"))
-    own_terms = _telling_terms(labelled.where("NOT held_out"), len(criteria), options.vocabulary)
-    vocabulary = tuple(sorted(set().union(*own_terms)))
-    shapes = {TEXT: Shape(TEXT_STATISTICS, len(vocabulary)), METADATA: Shape(len(options.number_cols), METADATA_SLOTS)}
-
-    views = [text_view(F.col("text"), vocabulary).alias(TEXT), METADATA]
-    examples = labelled.select("id", "held_out", "labels", *views).toArrow().sort_by("id")
-    held_out, training = examples.filter(examples["held_out"]), examples.filter(pc.invert(examples["held_out"]))
-    priors = [_share_met(examples, number) for number in range(len(criteria))]
-
-    def fit(lessons: pa.Table | None) -> _Classifiers:
-        fitted = {}
-        for number, view in product(range(len(criteria)), VIEWS):
-            tables = [training] if lessons is None else [training, lessons.filter(pc.field("pupil") == view)]
-            matrix, met = map(np.concatenate, zip(*(_examples(table, number, view, shapes[view]) for table in tables)))
-            if view == TEXT:
-                matrix[:, TEXT_STATISTICS:] *= [term in own_terms[number] for term in vocabulary]
-            linear = Linear.fit(shapes[view], matrix, met, PENALTY[view], _logit(priors[number]))
-            fitted[number, view] = linear.calibrated(*_examples(held_out, number, view, shapes[view]))
-        return fitted
-
-    classifiers = fit(None)
+    labelled_texts = labelled.where("NOT held_out").select("text", "labels")
+    learner = _Learner(labelled, _telling_terms(labelled_texts, len(criteria), options.vocabulary), options)
+    classifiers = learner.fit(TEXT) | learner.fit(METADATA)
     if options.rounds:
-        draw = uniform(options.seed, "lesson", "id", "text").alias("draw")
-        unlabelled = materialize(packed.join(known, "id", "anti").select(draw, *views))
+        unlabelled = packed.join(known, "id", "anti").withColumn("draw", uniform(options.seed, "lesson", "id", "text"))
+        described = materialize(unlabelled.select("draw", *learner.views))
         for round_no in range(1, options.rounds + 1):
             quota = round_no * options.labels_per_round
-            classifiers = fit(_lessons(unlabelled, classifiers, priors, quota, options.confidence))
-    return QualityModel(options, tuple(criteria), vocabulary, classifiers, tuple(map(_logit, priors)))
+            lessons = _lessons(described, classifiers, learner.priors, quota, options.confidence)
+            classifiers = learner.fit(TEXT, lessons[TEXT]) | learner.fit(METADATA, lessons[METADATA])
+        if lessons[TEXT].num_rows:
+            taught = _with_texts(lessons[TEXT], unlabelled)
+            texts = labelled_texts.unionByName(taught.select("text", "labels"))
+            learner = _Learner(labelled, _telling_terms(texts, len(criteria), options.vocabulary), options)
+            reread = taught.select("draw", "criterion", "labels", *learner.views).toArrow()
+            classifiers |= learner.fit(TEXT, _ordered(reread, "draw", "criterion"))
+    return QualityModel(options, tuple(criteria), learner.vocabulary, classifiers, tuple(map(_logit, learner.priors)))
+
+
+class _Learner:
+    """Fits calibrated classifiers to the labelled sample, whose texts it reads for each criterion's ``terms``."""
+
+    def __init__(self, labelled: DataFrame, terms: list[set[str]], options: CoTraining):
+        self.vocabulary = tuple(sorted(set().union(*terms)))
+        self.views = [text_view(F.col("text"), self.vocabulary).alias(TEXT), METADATA]
+        examples = labelled.select("id", "held_out", "labels", *self.views).toArrow().sort_by("id")
+        self.priors = [_share_met(examples, number) for number in range(len(terms))]
+        self._terms = terms
+        self._held_out = examples.filter(examples["held_out"])
+        self._training = examples.filter(pc.invert(examples["held_out"]))
+        self._shapes = {
+            TEXT: Shape(TEXT_STATISTICS, len(self.vocabulary)),
+            METADATA: Shape(len(options.number_cols), METADATA_SLOTS),
+        }
+
+    def fit(self, view: str, *lessons: pa.Table) -> _Classifiers:
+        shape, fitted = self._shapes[view], {}
+        for number, prior in enumerate(self.priors):
+            parts = [_examples(table, number, view, shape) for table in (self._training, *lessons)]
+            matrix, met = map(np.concatenate, zip(*parts))
+            if view == TEXT:
+                matrix[:, TEXT_STATISTICS:] *= [term in self._terms[number] for term in self.vocabulary]
+            linear = Linear.fit(shape, matrix, met, PENALTY[view], _logit(prior))
+            fitted[number, view] = linear.calibrated(*_examples(self._held_out, number, view, shape))
+        return fitted
 
 
 def _label_sample(docs: DataFrame, labels: DataFrame, criteria: Sequence[str], options: CoTraining) -> DataFrame:
@@ -152,8 +172,8 @@ def _label_sample(docs: DataFrame, labels: DataFrame, criteria: Sequence[str], o
     return materialize(sample.withColumn("held_out", uniform(options.seed, "calibration", "id") < CALIBRATION_SHARE))
 
 
-def _one_per(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(F.xxhash64(key)).agg(F.min(F.struct(*rows.columns)).alias("chosen")).select("chosen.*")
+def _one_per(rows: DataFrame, *key: str) -> DataFrame:
+    return rows.groupBy(F.xxhash64(*key)).agg(F.min(F.struct(*rows.columns)).alias("chosen")).select("chosen.*")
 
 
 def _telling_terms(examples: DataFrame, criteria: int, per_criterion: int) -> list[set[str]]:
@@ -185,8 +205,8 @@ def _log_likelihood(count: Column, met: Column) -> Column:
 
 def _lessons(
     unlabelled: DataFrame, classifiers: _Classifiers, priors: Sequence[float], quota: int, confidence: float
-) -> pa.Table:
-    """About ``quota`` confident labels from each classifier for the ``pupil`` that has the other view.
+) -> dict[str, pa.Table]:
+    """For each view, about ``quota`` confident labels from each classifier that has the other one.
 
     They are drawn from all the documents it is confident about, in the proportions of the true labels.
     """
@@ -210,7 +230,17 @@ def _lessons(
     labels = F.array(*(F.when(F.col("criterion") == number, F.col("met")) for number in range(len(priors))))
     lessons = drawn.groupBy("draw", *kinds).agg(F.min(F.struct(*VIEWS)).alias("views"))
     table = lessons.select("draw", *kinds, labels.alias("labels"), "views.*").toArrow()
-    return table.sort_by([(name, "ascending") for name in ("draw", *kinds)])
+    return {view: _ordered(table.filter(pc.field("pupil") == view), "draw", *kinds) for view in VIEWS}
+
+
+def _with_texts(lessons: pa.Table, unlabelled: DataFrame) -> DataFrame:
+    """The documents behind a round's lessons, whose quota bounds the broadcast. Copies of a text count once."""
+    drawn = unlabelled.sparkSession.createDataFrame(lessons.select(["draw", "criterion", "labels"]))
+    return materialize(_one_per(unlabelled.join(F.broadcast(drawn), "draw"), "text", "criterion"))
+
+
+def _ordered(table: pa.Table, *columns: str) -> pa.Table:
+    return table.sort_by([(name, "ascending") for name in columns])
 
 
 def _examples(table: pa.Table, criterion: int, view: str, shape: Shape) -> tuple[np.ndarray, np.ndarray]:

@@ -78,6 +78,16 @@ def test_each_view_learns_from_the_other_what_no_label_shows(spark):
     assert shouting < 0.02 and from_bad_source < 0.7 and from_good_source > 0.98
 
 
+def test_the_text_view_learns_words_that_occur_in_no_labelled_document(spark):
+    """Only the source tells the labelled documents apart. Unlabelled ones from the bad source share a word."""
+    endings = ["casino" if n >= 300 and n % 2 == 0 else prose(1, -n) for n in range(900)]
+    rows = [(n, f"{prose(8, n)} {ending}", ("bad", "good")[n % 2]) for n, ending in enumerate(endings)]
+    labels = labels_of(spark, [(n, n % 2) for n in range(300)])
+    model = fit_quality_model(documents(spark, rows), labels, options=CoTraining(rounds=1, number_cols=()))
+    probes = documents(spark, [(1, f"{prose(8, 'p')} casino", "unseen"), (2, f"{prose(8, 'p')} garden", "unseen")])
+    assert "casino" in model.vocabulary and [row.doc_id for row in model.filter(probes).collect()] == [2]
+
+
 def test_the_labelled_sample_is_bounded_and_the_model_does_not_depend_on_the_layout(spark, as_if_large, monkeypatch):
     rows = [(n, (prose if n % 4 else junk)(20, n)) for n in range(600)]
     labels, options = labels_of(spark, [(n, int(n % 4 > 0)) for n in range(500)]), CoTraining(100, 1, 50)
