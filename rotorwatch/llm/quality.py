@@ -180,10 +180,8 @@ def _telling_terms(examples: DataFrame, criteria: int, per_criterion: int) -> li
     """For each criterion the terms whose presence says most about it, by the G statistic of their two-by-two table."""
     judged = examples.select("text", F.posexplode("labels").alias("criterion", "met")).dropna(subset="met")
     totals = judged.groupBy("criterion").agg(F.count("*").alias("all"), F.sum("met").alias("all_met"))
-    tallies = [
-        F.struct(F.count(F.col("labels")[number]).alias("seen"), F.sum(F.col("labels")[number]).alias("seen_met"))
-        for number in range(criteria)
-    ]
+    labels = [F.col("labels")[number] for number in range(criteria)]
+    tallies = [F.struct(F.count(label).alias("seen"), F.count_if(label == 1).alias("seen_met")) for label in labels]
     terms = (
         examples.select("labels", F.explode(distinct_terms(F.col("text"))).alias("term"))
         .groupBy("term")

@@ -101,6 +101,14 @@ def test_the_labelled_sample_is_bounded_and_the_model_does_not_depend_on_the_lay
     assert sizes[0] <= 100 and sizes[0] < max(sizes) < 200
 
 
+def test_documents_labelled_for_one_criterion_only_give_the_other_no_words(spark):
+    rows = [(n, prose(30, n) + " nitwit" * (n % 4 == 0)) for n in range(200)]
+    labels = [(n, 1, None if n >= 150 else int(n % 4 > 0)) for n in range(200)]
+    labels = spark.createDataFrame(labels, "doc_id long, quality int, civility int")
+    model = fit_quality_model(documents(spark, rows), labels, ["quality", "civility"], CoTraining(rounds=0))
+    assert model.vocabulary == ("nitw", "nitwit") and model.filter(documents(spark, rows)).count() == 150
+
+
 def test_odd_rows_odd_labels_and_clashing_columns(spark):
     rows = odd_rows() + [(n, (prose if n % 4 else junk)(20, n), "web") for n in range(100, 200)]
     odd_labels = [(None, 1), (1, 0), (2, None), (5, 1), (5, 0), (7, 1), (999, 1)]
