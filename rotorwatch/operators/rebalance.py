@@ -64,7 +64,7 @@ def _neighbors(members: DataFrame, by: Sequence[str], k: int) -> DataFrame:
 
 
 def _draws(members: DataFrame, by: Sequence[str], k: int, seed: int) -> DataFrame:
-    """One row per new sample, with the ``base_row`` and its vector, the neighbour's ``rank_no`` and the ``gap`` it drew.
+    """Each new sample with what it drew: a ``base_row`` and its vector, a neighbour's ``rank_no`` and a ``gap``.
 
     Sample numbers are laid out in sqrt(needed) runs that are shuffled before they are expanded, so no task
     generates a whole group.

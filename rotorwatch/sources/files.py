@@ -60,7 +60,8 @@ def write_table(df: DataFrame, folder: str, name: str, file_format: str = "csv",
     ):
         raise FileExistsError(f"{path} is not a table from an earlier run, so it will not be replaced.")
     if file_format == "csv":
-        writer = df.withColumnRenamed("turbine_id", ID_HEADER).write.options(**_DIALECT, maxRecordsPerFile=CSV_PART_ROWS)
+        writer = df.withColumnRenamed("turbine_id", ID_HEADER).write.options(**_DIALECT)
+        writer = writer.option("maxRecordsPerFile", CSV_PART_ROWS)
     else:
         writer = df.write
     writer.option("partitionOverwriteMode", "static").save(path, file_format, "overwrite", list(divide_by))
