@@ -28,6 +28,7 @@ from rotorwatch.functions.vectors import blocks, map_vectors, score_vectors, squ
 from rotorwatch.models.newton import Descent, hinge_sums, invert_lower
 from rotorwatch.names import ONE_CLASS
 from rotorwatch.sources import filesystem
+from rotorwatch.workspace import cached
 
 NU_RANGE = (0.01, 0.49)
 PILOT_ROWS = 8192
@@ -112,11 +113,8 @@ def fit_one_class_svm(normal: DataFrame, contamination: float = 0.05, seed: int
 
 def fit_one_class_svms(normal: DataFrame, contaminations: Sequence[float], seed: int = 42) -> list[OneClassSVM]:
     """Fit one boundary per contamination, in shared passes. Raises ``RuntimeError`` if one does not converge."""
-    cached = normal.select("row_index", "features").persist()
-    try:
-        return _fit(cached, list(map(outlier_share, contaminations)), seed)
-    finally:
-        cached.unpersist()
+    with cached(normal.select("row_index", "features")) as vectors:
+        return _fit(vectors, list(map(outlier_share, contaminations)), seed)
 
 
 def _fit(normal: DataFrame, outlier_shares: Sequence[float], seed: int) -> list[OneClassSVM]:

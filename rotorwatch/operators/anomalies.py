@@ -49,9 +49,13 @@ def describe_top(top: DataFrame, readings: DataFrame, columns: Sequence[str] = (
 
 
 def combined_anomaly_scores(log: DataFrame, readings: DataFrame) -> DataFrame:
-    """Both detectors' scores side by side, with the reading's turbine and its ``rank_no`` by falling ``iso_score``."""
-    order = [F.desc_nulls_last(ISOLATION.score_column), "row_index"]
-    return with_position(attach_readings(wide_scores(log), readings), order, "rank_no", start=1)
+    """Both detectors' scores side by side with the reading's turbine, the most unusual first."""
+    return most_unusual_first(attach_readings(wide_scores(log), readings))
+
+
+def most_unusual_first(scores: DataFrame) -> DataFrame:
+    """Sort by falling ``iso_score``, nulls last; ties go to the lower ``row_index``."""
+    return scores.orderBy(F.desc_nulls_last(ISOLATION.score_column), "row_index")
 
 
 def flag_most_unusual(scores: DataFrame, share: float) -> DataFrame:

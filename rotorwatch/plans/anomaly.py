@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rotorwatch.models.isolation import IsolationForest, fit_isolation_forest
 from rotorwatch.models.one_class import OneClassSVM, fit_one_class_svm
 from rotorwatch.names import DETECTORS
-from rotorwatch.operators.anomalies import flag_most_unusual, top_anomalies
+from rotorwatch.operators.anomalies import flag_most_unusual, most_unusual_first, top_anomalies
 from rotorwatch.operators.prepare import normal_rows, present, usable_rows
 from rotorwatch.operators.ranking import Ranking, precision_recall_curve, ranking_quality, roc_curve
 from rotorwatch.operators.scores import long_scores, score_histogram
@@ -68,7 +68,8 @@ class AnomalyRun:
             lambda: exports.summary(hold(score_histogram(scored)), "model", "bin_no"),
         ]
         ranked, top_lists, histograms = run_together(scored.sparkSession, parts)
-        return {**ranked, **top_lists, **exports.detector_scores(self.scores), "anomaly_histograms": histograms}
+        all_scores = exports.detector_scores(most_unusual_first(self.scores))
+        return {**ranked, **top_lists, **all_scores, "anomaly_histograms": histograms}
 
 
 def _ranked_tables(scored: DataFrame) -> exports.Tables:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.numbers import ColumnOrName
-from rotorwatch.names import CLASSIFIERS, DETECTORS, ISOLATION, Classifier, Detector
+from rotorwatch.names import CLASSIFIERS, DETECTORS, Classifier, Detector
 from rotorwatch.operators.metrics import METRICS
 from rotorwatch.operators.prepare import present
 from rotorwatch.operators.thresholds import PRECISION_FLOORS, floor_prefix
@@ -108,10 +108,9 @@ def top_lists(top: DataFrame) -> Tables:
 
 
 def detector_scores(scores: DataFrame) -> Tables:
-    """Most unusual first, across the part files in order of their names."""
+    """Sorted ``scores`` keep their order across the part files, taken by name."""
     columns = present(scores, "row_index", "true_label", *(model.score_column for model in DETECTORS), "turbine_id")
-    ordered = scores.select(*columns).orderBy(F.desc_nulls_last(ISOLATION.score_column), "row_index")
-    return {"anomaly_scores_test": ordered}
+    return {"anomaly_scores_test": scores.select(*columns)}
 
 
 def message_layout(messages: DataFrame, *more: ColumnOrName) -> DataFrame:

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rotorwatch.operators import alerts, anomalies, messages
+from rotorwatch.operators.ordered import number_rows
 from rotorwatch.operators.scores import attach_readings
 from rotorwatch.operators.thresholds import BEST_F1, AlertPolicy
 from rotorwatch.plans import exports, notify, stores
 from rotorwatch.queries.inputs import PRECISION_FLOOR, RUN_TIME, detector_scores, export, output_folder
 from rotorwatch.sources.tables import read_table, table_path
-from rotorwatch.workspace import materialize
+from rotorwatch.workspace import cached, materialize
 
 
 def model_alerts(
@@ -86,9 +87,9 @@ def turbine_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def combined_anomaly_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Both detectors' scores side by side for every reading, ranked by how unusual it is."""
     log, readings = read_table(spark, data_dir, "detector_scores"), read_table(spark, data_dir, "classifier_scores")
-    combined = anomalies.combined_anomaly_scores(log, readings)
-    export(spark, exports.detector_scores(combined), out_dir, "combined_anomaly_scores")
-    return combined
+    with cached(anomalies.combined_anomaly_scores(log, readings)) as ordered:
+        export(spark, exports.detector_scores(ordered), out_dir, "combined_anomaly_scores")
+        return number_rows(ordered, "rank_no", start=1)
 
 
 def inspection_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,6 +125,15 @@ def measure(df: DataFrame) -> Size:
     return _sizes.get(df) or Size(*df.agg(*_size_aggregates(df)).first())
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors, in its partitions and order, until leaving. What one loses is computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the tables that were materialized inside. Whatever is to last must be written elsewhere."""

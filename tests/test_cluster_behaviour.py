@@ -48,6 +48,20 @@ def test_the_split_does_not_shuffle_its_rows(spark, data_root):
     assert "partitioning" not in plan_of(preparation.stratified_split(spark, str(data_root / "sf0.001")))
 
 
+def test_combined_scores_are_exported_and_ranked_from_one_sort(spark, awkward_fleet, tmp_path, monkeypatch):
+    plans, create_writer = [], DataFrameWriter.__init__
+
+    def record(writer, df):
+        if "iso_score" in df.columns:
+            plans.append(plan_of(df))
+        create_writer(writer, df)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    ranked = alerting.combined_anomaly_scores(spark, str(awkward_fleet), str(tmp_path))
+    assert len(plans) == 2 and all("InMemoryRelation" in plan for plan in plans)
+    assert not any("Sort" in plan.partition("InMemoryRelation")[0] for plan in [*plans, plan_of(ranked)])
+
+
 def session_on(master: str, settings: dict) -> SimpleNamespace:
     context = SimpleNamespace(master=master, applicationId="application", getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf=settings)
