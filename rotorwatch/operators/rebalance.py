@@ -11,7 +11,7 @@ from rotorwatch.operators.ordered import with_position
 from rotorwatch.operators.prepare import label_counts
 from rotorwatch.operators.skew import lookup
 from rotorwatch.parallel import run_together, shuffle_tasks
-from rotorwatch.workspace import columns_of, hold_with, materialize, materialize_from
+from rotorwatch.workspace import columns_of, hold_with, materialize, materialize_from, materialize_with
 
 
 def smote(train: DataFrame, k: int = 5, seed: int = 42, by: Sequence[str] = ()) -> DataFrame:
@@ -34,7 +34,10 @@ def smote(train: DataFrame, k: int = 5, seed: int = 42, by: Sequence[str] = ())
         too_small = deficits.where(F.col("class_rows") <= k).drop("needed").first()
         raise ValueError(f"Rebalancing takes at least {k + 1} rows of the rarer class: {too_small.asDict()}")
 
-    members = materialize(lookup(train.select(*stratum, "row_index", "features"), deficits, stratum, "inner"))
+    rarer = lookup(train.select(*stratum, "row_index", "features"), deficits, stratum, "inner")
+    members, width = materialize_with(rarer, F.max(F.size("features")))
+    # Spelled out by axis because zip_with is not compiled, and would box every value of every new row.
+    between = ", ".join(f"base[{axis}] + gap * (neighbor[{axis}] - base[{axis}])" for axis in range(width or 0))
     steps = [lambda: _draws(members, by, k, seed), lambda: materialize(_neighbors(members, by, k))]
     new = lookup(*run_together(train.sparkSession, steps), ["base_row", "rank_no"], "inner").selectExpr(
         *by,
@@ -44,7 +47,7 @@ def smote(train: DataFrame, k: int = 5, seed: int = 42, by: Sequence[str] = ())
         "base_row",
         "neighbor_row",
         "gap",
-        "zip_with(base, neighbor, (start, stop) -> start + gap * (stop - start)) AS features",
+        f"array({between}) AS features",
     )
     originals = train.selectExpr(*by, "0 AS synthetic", "row_index AS sample_no", "true_label", "features")
     return new.unionByName(originals, allowMissingColumns=True)
