@@ -131,11 +131,16 @@ def fit_boosted_trees(
         return BoostedTrees(spark, learner.fit(_fixed_sample(train, max_rows, seed)))
 
 
+def boosting_tasks(rows: int) -> int:
+    """The tasks in each pass over so many sampled rows."""
+    return max(1, math.ceil(rows / TASK_ROWS))
+
+
 def _fixed_sample(train: DataFrame, max_rows: int, seed: int) -> DataFrame:
     """MLlib draws its bins and subsamples by partition and position, so both are derived from the row identity."""
     drawn = train.select("features", "true_label", uniform(seed, "boosting", "row_index").alias("draw"))
     sample = materialize(bounded_sample(drawn, max_rows, F.col("draw")))
-    tasks = max(1, math.ceil(measure(sample).rows / TASK_ROWS))
+    tasks = boosting_tasks(measure(sample).rows)
     # Without the checkpoint each of the many small jobs would carry the whole query plan.
     return _with_vectors(sample.repartition(tasks, "draw").sortWithinPartitions("draw", "true_label")).checkpoint()
 

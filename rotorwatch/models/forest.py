@@ -108,11 +108,12 @@ def fit_random_forest(
     seed: int = 42,
     by: Sequence[str] = (),
     max_rows: int = MAX_FIT_ROWS,
+    tasks: int | None = None,
 ) -> RandomForest:
     """Fit a forest to the ``features`` and ``true_label`` of each ``by`` group of a stored table, or to all of it.
 
     One tree learns from ``max_rows`` rows at most, drawn by their ``row_index``. A group's forest depends only on its
-    own rows and the seed, not on their order or on other groups.
+    own rows and the seed, not on their order, on other groups or on how many ``tasks`` share the groves.
     """
     if min(num_trees, max_rows) < 1:
         raise ValueError(f"A forest needs at least one tree and one row, not {num_trees} and {max_rows}.")
@@ -133,7 +134,7 @@ def fit_random_forest(
         return with_group_key(grow_trees(vectors[chosen], labels[chosen], count, random), sample, keys)
 
     # A group's groves go to consecutive tasks; hashing each would leave some tasks with several and others idle.
-    tasks = task_count(train.sparkSession)
+    tasks = tasks or task_count(train.sparkSession)
     dealt = drawn.withColumn("task", (F.pmod(F.xxhash64(F.lit(0), *by), F.lit(tasks)) + F.col("grove")).cast("int"))
     groves = dealt.repartitionById(tasks, "task").groupBy("task", *keys)
     trees = groves.applyInArrow(grow_grove, schema_with(dealt, keys, GROWN_COLUMNS))

@@ -1,13 +1,14 @@
 """The supervised half of training: two classifiers, their thresholds and their alerts."""
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotorwatch.models.boosting import BoostedTrees, fit_boosted_trees
+from rotorwatch.models.boosting import BoostedTrees, boosting_tasks, fit_boosted_trees
 from rotorwatch.models.forest import RandomForest, fit_random_forest
 from rotorwatch.models.importance import top_features
 from rotorwatch.names import BOOSTED, FOREST
@@ -19,7 +20,7 @@ from rotorwatch.operators.thresholds import Cutoff, classifier_cutoffs, supervis
 from rotorwatch.parallel import run_together
 from rotorwatch.plans import exports
 from rotorwatch.plans.dataset import Dataset
-from rotorwatch.workspace import hold, materialize
+from rotorwatch.workspace import hold, materialize, measure
 
 log = logging.getLogger(__name__)
 
@@ -33,11 +34,17 @@ class Classifiers:
 
     @classmethod
     def fit(cls, dataset: Dataset) -> "Classifiers":
-        """Fit both on the same rebalanced train rows, side by side: boosting's many short jobs leave cores idle."""
+        """Fit both on the same rebalanced train rows, side by side.
+
+        Boosting is a long chain of short jobs that stalls whenever the forest's long tasks hold every core. So the
+        forest takes only the cores that boosting leaves idle, but at least a third.
+        """
         balanced, options = dataset.balanced(), dataset.options
+        cores, max_rows = balanced.sparkSession.sparkContext.defaultParallelism, options.max_fit_rows
+        idle = max(cores - boosting_tasks(min(measure(balanced).rows, max_rows)), math.ceil(cores / 3))
         fits = [
-            lambda: fit_random_forest(balanced, options.forest_trees, options.seed, max_rows=options.max_fit_rows),
-            lambda: fit_boosted_trees(balanced, options.boosting, options.seed, options.max_fit_rows),
+            lambda: fit_random_forest(balanced, options.forest_trees, options.seed, max_rows=max_rows, tasks=idle),
+            lambda: fit_boosted_trees(balanced, options.boosting, options.seed, max_rows),
         ]
         return cls(*run_together(balanced.sparkSession, fits))
 

@@ -109,6 +109,11 @@ def test_every_tree_has_its_own_bounded_bootstrap_and_root_and_all_impurity_is_a
     assert min(gains[0], gains[1]) > 3 * gains[2] and gains[3] == 0
 
 
+def test_a_forest_is_the_same_when_its_groves_share_a_task(spark, forest):
+    crowded = fit_random_forest(examples_frame(spark, *ring(3000, seed=1)), num_trees=51, max_rows=2000, tasks=1)
+    assert rows_of(crowded.trees) == rows_of(forest.trees)
+
+
 def test_a_group_s_forest_depends_on_its_own_rows_only(spark):
     points, labels = ring(1200, seed=3)
     sites = np.repeat(["large", "contrary", "unseen"], [900, 200, 100])
