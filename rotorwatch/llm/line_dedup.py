@@ -3,6 +3,9 @@
 A rolling hash runs over the hashes of a document's lines, and a chunk ends wherever it is lower than all its near
 neighbours (Bjorner, Blass and Gurevich, "Content-Dependent Chunking for Differential Compression", 2010). A cut
 depends only on the few lines around it, so a passage is cut alike wherever it stands.
+
+Where one line or a short cycle of lines repeats, the hashes tie and none is lowest. Such a run is cut at its ends and
+at even steps from its start, so that its pieces equal each other and those of the same run elsewhere.
 """
 
 import operator
@@ -24,6 +27,9 @@ def remove_repeated_chunks(
     lines. Of all chunks with equal bytes the first stays: that in the smallest id, then the earliest. ``removed`` lists
     the line ranges ``[start, end)`` of the others. Lines end at LF alone.
 
+    A run of over ``min_lines`` equal lines is cut every ``min_lines`` lines, and its last piece takes the remainder.
+    Neighbouring lines that are too few for a chunk of their own share one with the nearest piece.
+
     Texts of fewer than ``min_lines`` lines and chunks of white space are left alone. A null text stays null and, like
     an empty one, has no lines. Long texts are chunked whole. Null ids come last, and different texts under one id are
     ordered by their hash. Rows equal in id and text are one document and get the same result. No rows give no rows.
@@ -73,7 +79,7 @@ def line_chunks(text: Column, min_lines: int, window: int) -> Column:
 
     def cut(lines: Column) -> Column:
         rolled = let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _roll(hashes, window))
-        chunk_ends = let(rolled, lambda values: _chunk_ends(values, min_lines))
+        chunk_ends = let(rolled, lambda values: _chunk_ends(lines, values, min_lines))
         return let(chunk_ends, lambda ends: F.transform(ends, lambda _, number: chunk(lines, ends, number)))
 
     return let(F.split(F.coalesce(text, F.lit("")), "\n"), cut)
@@ -92,15 +98,52 @@ def _roll(hashes: Column, window: int) -> Column:
     return F.transform(hashes, ending_at)
 
 
-def _chunk_ends(rolled: Column, min_lines: int) -> Column:
-    """The line counts after which a chunk ends. Two local minima are never closer than ``min_lines``."""
+def _chunk_ends(lines: Column, rolled: Column, min_lines: int) -> Column:
+    """The line counts after which a chunk ends, at least ``min_lines`` apart. A minimum gives way to a run's cut."""
+    count, minima = F.size(lines), _local_minima(rolled, min_lines)
+
+    def spaced(cuts: Column) -> Column:
+        return F.filter(cuts, lambda cut, index: (index == 0) | (cut - F.get(cuts, index - 1) >= min_lines))
+
+    def merged(run_cuts: Column) -> Column:
+        near = F.flatten(F.transform(run_cuts, lambda cut: F.sequence(cut - min_lines + 1, cut + min_lines - 1)))
+        inner = F.filter(run_cuts, lambda cut: cut.between(min_lines, count - min_lines))
+        cuts = F.sort_array(F.array_union(F.array_except(minima, near), inner))
+        return F.when(F.size(run_cuts) == 0, minima).otherwise(let(cuts, spaced))
+
+    return F.concat(let(_run_cuts(lines, min_lines), merged), F.array(count))
+
+
+def _local_minima(rolled: Column, min_lines: int) -> Column:
+    """The line counts at which the hash is lower than all around it. Two are never closer than ``min_lines``."""
     count = F.size(rolled)
 
-    def is_end(end: Column) -> Column:
+    def is_minimum(end: Column) -> Column:
         lowest = [rolled[end - 1] < F.get(rolled, end - 1 + step) for step in range(1 - min_lines, min_lines) if step]
-        return (end == count) | reduce(operator.and_, lowest, end.between(min_lines, count - min_lines))
+        return reduce(operator.and_, lowest, end.between(min_lines, count - min_lines))
+
+    return F.filter(F.sequence(F.lit(1), count), is_minimum)
+
+
+def _run_cuts(lines: Column, min_lines: int) -> Column:
+    """The cuts of all runs, in which ``min_lines`` or more lines in a row each repeat one under ``min_lines`` back.
+
+    A run starts at the line that is repeated first.
+    """
+
+    def original(index: Column) -> Column:
+        earlier = [index - back for back in range(1, min_lines)]
+        return F.coalesce(*(F.when(F.get(lines, other) == F.get(lines, index), other) for other in earlier))
+
+    def between(fresh: Column) -> Column:
+        def cuts(index: Column, number: Column) -> Column:
+            end = F.get(fresh, number + 1)
+            steps = F.sequence(original(index + 1), end - min_lines, F.lit(min_lines))
+            return F.when(end - index > min_lines, F.concat(steps, F.array(end))).otherwise(F.array())
+
+        return F.flatten(F.transform(fresh, cuts))
 
-    return F.filter(F.sequence(F.lit(1), count), is_end)
+    return let(F.filter(F.sequence(F.lit(0), F.size(lines)), lambda index: original(index).isNull()), between)
 
 
 def _first_occurrences(chunks: DataFrame) -> DataFrame:

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -20,6 +22,17 @@ def signed(value: int) -> int:
     return (value + 2**63) % 2**64 - 2**63
 
 
+def plain_run_cuts(lines: list[str], min_lines: int) -> set[int]:
+    cuts, start = set(), 0
+    for end in range(1, len(lines) + 1):
+        if end == len(lines) or lines[end] not in lines[max(0, end - min_lines + 1) : end]:
+            if end - start > min_lines:
+                first = max(index for index in range(start + 1) if lines[index] == lines[start + 1])
+                cuts |= {*range(first, end - min_lines + 1, min_lines), end}
+            start = end
+    return cuts
+
+
 def plain_chunks(text: str, min_lines: int, window: int) -> list[list[str]]:
     lines = text.split("\n")
     hashes, rolled = [xxh64_intdigest(line.encode(), 42) for line in lines], []
@@ -33,6 +46,10 @@ def plain_chunks(text: str, min_lines: int, window: int) -> list[list[str]]:
         for end in range(min_lines, len(lines) - min_lines + 1)
         if sum(other <= rolled[end - 1] for other in rolled[end - min_lines : end + min_lines - 1]) == 1
     ]
+    of_runs = plain_run_cuts(lines, min_lines)
+    cuts = [cut for cut in cuts if all(abs(cut - other) >= min_lines for other in of_runs)]
+    cuts = sorted(cuts + [cut for cut in of_runs if min_lines <= cut <= len(lines) - min_lines])
+    cuts = [cut for previous, cut in zip([0, *cuts], cuts) if cut - previous >= min_lines]
     return [lines[start:end] for start, end in zip([0, *cuts], [*cuts, len(lines)])]
 
 
@@ -79,6 +96,33 @@ def test_a_shared_block_goes_wherever_it_stands_and_own_lines_stay(spark):
         assert row.n_removed >= 28 and {*before, *after} <= set(row.text.split("\n"))
 
 
+@pytest.mark.parametrize(("min_lines", "window"), [(2, 2), (4, 3)])
+def test_a_run_of_one_line_goes_within_a_document_and_across_documents(spark, min_lines, window):
+    def around(doc_id: int, run: list[str]) -> str:
+        return "\n".join([*lines_of(4 + doc_id % 3, doc_id), *run, *lines_of(4, -doc_id)])
+
+    rows = [(1, around(1, ["Read more."] * 92)), *((n, around(n, ["Share this."] * 41)) for n in range(2, 20))]
+    cleaned = remove_repeated_chunks(documents(spark, rows), min_lines, window)
+    firsts = [(1, around(1, ["Read more."] * min_lines)), (2, around(2, ["Share this."] * (2 * min_lines + 1)))]
+    assert unordered(cleaned.select("doc_id", "text")) == unordered(firsts + [(n, around(n, [])) for n in range(3, 20)])
+
+
+def test_a_cycle_shorter_than_a_chunk_goes_too(spark):
+    cleaned = remove_repeated_chunks(documents(spark, [(1, "\n".join(["tick", "tock"] * 50))]), min_lines=4)
+    assert cleaned.first().text == "tick\ntock\ntick\ntock"
+
+
+@pytest.mark.parametrize(("min_lines", "window"), [(2, 2), (4, 3)])
+def test_crowded_runs_agree_with_a_plain_version_and_copies_go_whole(spark, min_lines, window):
+    draw = random.Random(1)
+    texts = ["\n".join("".join(draw.choice("abcde") * draw.randint(1, 7) for _ in range(6))) for _ in range(200)]
+    rows = list(enumerate(texts * 2))
+    cleaned = remove_repeated_chunks(documents(spark, rows), min_lines, window)
+    results = unordered(cleaned.select("doc_id", "text", "n_lines", "n_removed"))
+    assert results == unordered(plain_dedup(rows, min_lines, window))
+    assert not any(text for doc_id, text, *_ in results if doc_id >= len(texts))
+
+
 def test_equal_hashes_remove_nothing_unless_the_bytes_are_equal(spark, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda *_: F.length(F.lit("")).cast("long"))
     cleaned = remove_repeated_chunks(documents(spark, [(1, "a\nb"), (2, "a\nc"), (3, "a\nb")]))
