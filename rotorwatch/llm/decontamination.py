@@ -5,11 +5,14 @@ are hash-joined with those of the benchmark by template. Windows that continue e
 slots must be filled consistently: a value that recurs in the item is replaced by the same value each time, and
 different names stay different.
 
+A window of nearly nothing but slots would match any table of figures, so its template starts no match. The matches of
+the item's other windows are extended over it, token by token. An item without such other windows is compared whole.
+
 A stock phrase that many items and many documents share would pair them all. So the windows of an item that are most
 common in the corpus, as far as they cannot make a finding by themselves, are compared only in documents that another
 of its windows has matched. This prefix filter (Chaudhuri, Ganti and Kaushik, ICDE 2006) loses no finding.
 
-A token is one long: the hash of its lower-cased text, with its kind in the two lowest bits.
+A token is one long: the hash of its lower-cased text, with its kind in the two lowest bits and a mark in the third.
 """
 
 from dataclasses import dataclass
@@ -23,6 +26,8 @@ from rotorwatch.operators.skew import lookup
 from rotorwatch.workspace import materialize
 
 WORD, NUMBER, NAME, UNIT = range(4)
+# Marks a slot that is often an ordinary word: a unit that follows no number, or a capitalised opening word.
+_WORDLIKE = 4
 
 # English number words.
 NUMBER_WORDS = """
@@ -31,7 +36,7 @@ NUMBER_WORDS = """
 """.split()
 # Signs that are units wherever they stand.
 UNIT_SIGNS = "%$€£¥°"
-# Units of length, mass, volume, time, speed, energy, data, money and proportion. They count after a number only.
+# Units of length, mass, volume, time, speed, energy, data, money and proportion.
 UNIT_WORDS = """
     mm cm m km millimeter millimeters centimeter centimeters meter meters metre metres kilometer kilometers kilometre
     kilometres inch inches ft foot feet yd yard yards mi mile miles
@@ -43,6 +48,12 @@ UNIT_WORDS = """
     cent cents dollar dollars euro euros yen usd eur gbp percent degree degrees
 """.split()
 
+# English words that open a question or an instruction.
+OPENING_WORDS = """
+    what which who whose when where why how if is are was were do does did can the
+    add calculate compute convert divide evaluate express find multiply round simplify solve subtract write
+""".split()
+
 _TOKEN = rf"[\p{{L}}\p{{M}}]++|[0-9]++(?:[.,][0-9]++){{0,8}}|[{UNIT_SIGNS}]"
 _CAPITALISED = r"^\p{Lu}\p{Ll}"
 # The Bloom filter has at most 2 ** 21 words of 64 bits. With ten million windows it lets one in a hundred others pass.
@@ -55,7 +66,10 @@ class Templates:
 
     They must cover as many tokens of the document, so one phrase does not count twice because the item repeats it.
     A window has ``window`` tokens, or is a whole shorter item. One with fewer than ``min_words`` plain words says too
-    little as a template and must match in its values too. Items of under ``shortest_item`` tokens are not looked for.
+    little as a template, so it counts if its values match too or as far as it continues the match of a wordier window.
+    An item that has no wordier window is also found by its whole template. Its opening words must then be unchanged,
+    and its names too if it has no plain word. One of only numbers and units must match in its values.
+    Items of under ``shortest_item`` tokens are not looked for.
     """
 
     window: int = 8
@@ -105,13 +119,15 @@ def typed_tokens(text: Column) -> Column:
     def encode(written: Column, lowered: Column) -> Column:
         def token(word: Column, index: Column) -> Column:
             counted = word.isin(*UNIT_SIGNS) | is_number(F.get(lowered, index - 1))
+            capitalised = (word != written[index]) & written[index].rlike(_CAPITALISED)
+            as_unit = F.when(counted, UNIT).when(capitalised, NAME).otherwise(UNIT | _WORDLIKE)
             kind = (
                 F.when(is_number(word), NUMBER)
-                .when(word.isin(*UNIT_SIGNS, *UNIT_WORDS) & counted, UNIT)
-                .when((word != written[index]) & written[index].rlike(_CAPITALISED), NAME)
+                .when(word.isin(*UNIT_SIGNS, *UNIT_WORDS), as_unit)
+                .when(capitalised, F.when(word.isin(OPENING_WORDS), NAME | _WORDLIKE).otherwise(NAME))
                 .otherwise(WORD)
             )
-            return F.shiftleft(F.xxhash64(word), 2).bitwiseOR(kind)
+            return F.shiftleft(F.xxhash64(word), 3).bitwiseOR(kind)
 
         return F.transform(lowered, token)
 
@@ -128,15 +144,18 @@ def _with_findings(docs: DataFrame, benchmark: DataFrame, options: Templates) ->
     widths = sorted(asked.agg(F.collect_set(F.least("length", F.lit(options.window)))).first()[0]) or [options.window]
 
     windows = _windows(keyed.select("key", typed_tokens(text).alias("tokens")), options.window, "key")
-    templates = [_template_key(width, options.min_words) for width in widths]
-    hashed = windows.withColumn("template", F.explode(F.array(*templates)) if templates[1:] else templates[0])
+    templates = [key for width in widths for key in (_template_key(width), _literal_key(width, options.min_words))]
+    hashed = windows.withColumn("template", F.stack(F.lit(len(templates)), *templates))
     suspects = materialize(_passing_bloom_filter(hashed, asked))
-    findings = _findings(_matches(suspects, asked, options), options)
+    findings = _findings(_matches(suspects, asked, options), keyed.select("key", text.alias("text")), options)
     return lookup(keyed, materialize(findings), ["key"])
 
 
 def _item_windows(benchmark: DataFrame, options: Templates) -> DataFrame:
-    """The windows of every item, as written and in lower case, where its names are plain words."""
+    """The windows of every item, as written and in lower case, where its names are plain words.
+
+    A window whose match can be extended carries the item's tokens ``in_reach``.
+    """
     text = F.col(quoted(options.item_text_col))
     spellings = benchmark.select(
         F.col(quoted(options.item_id_col)).alias("id"), F.explode(F.array(text, F.lower(text))).alias("text")
@@ -144,10 +163,49 @@ def _item_windows(benchmark: DataFrame, options: Templates) -> DataFrame:
     items = spellings.select(
         F.struct("id", F.xxhash64("text").alias("spelling")).alias("item"), typed_tokens(F.col("text")).alias("tokens")
     ).withColumn("length", F.size("tokens"))
-    windows = _windows(items.where(F.col("length") >= options.shortest_item), options.window, "item", "length")
-    whole = windows.where((F.col("start") == 0) | (F.col("start") + options.window <= F.col("length")))
-    keyed = whole.withColumn("template", _template_key(options.window, options.min_words))
-    return keyed.withColumnsRenamed({"start": "item_start", "window": "item_window"})
+    probes = let(F.col("tokens"), lambda tokens: _probes(tokens, options))
+    windows = items.where(F.col("length") >= options.shortest_item).select("item", "length", F.inline(probes))
+    literal = F.when(~F.col("whole"), _literal_key(options.window, options.min_words, "item_window"))
+    return windows.withColumn("template", F.coalesce(literal, _template_key(options.window, "item_window")))
+
+
+def _probes(tokens: Column, options: Templates) -> Column:
+    """An item's windows, each with the ``reach`` over which a match of it is extended.
+
+    A window with enough words reaches until the next such one would match by itself. If there is none, the wordiest
+    window is added once more and stands for the ``whole`` item.
+    """
+    width, length = options.window, F.size(tokens)
+    starts = F.sequence(F.lit(0), F.greatest(length - width, F.lit(0)))
+
+    def window(start: Column) -> list[Column]:
+        return [F.get(tokens, start + offset) for offset in range(width)]
+
+    def probe(start: Column, first: Column, last: Column, whole: bool = False) -> Column:
+        in_reach = F.transform(F.sequence(first, last), lambda position: tokens[position])
+        return F.struct(
+            start.alias("item_start"),
+            F.struct(*(token.alias(f"t{offset}") for offset, token in enumerate(window(start)))).alias("item_window"),
+            F.struct(first.alias("first"), last.alias("last")).alias("reach"),
+            F.when((last - first >= width) | F.lit(whole), in_reach).alias("in_reach"),
+            F.lit(whole).alias("whole"),
+        )
+
+    def wordiness(start: Column) -> Column:
+        names = sum(flag(_kind(token) == NAME) for token in window(start))
+        return F.struct((_plain_words(window(start)) * width + names).alias("score"), start.alias("start"))
+
+    def all_probes(telling: Column) -> Column:
+        def reaching(start: Column, number: Column) -> Column:
+            first = F.coalesce(F.get(telling, number - 1) + 1, F.lit(0))
+            return probe(start, first, F.coalesce(F.get(telling, number + 1) + width - 2, length - 1))
+
+        literal = F.transform(F.array_except(starts, telling), lambda start: probe(start, start, start + width - 1))
+        wordiest = F.filter(F.array(F.array_max(F.transform(starts, wordiness))), lambda best: best.score > 0)
+        whole = F.transform(wordiest, lambda best: probe(best.start, F.lit(0), length - 1, whole=True))
+        return F.concat(literal, F.when(F.size(telling) == 0, whole).otherwise(F.transform(telling, reaching)))
+
+    return let(F.filter(starts, lambda start: _plain_words(window(start)) >= options.min_words), all_probes)
 
 
 def _windows(tokenised: DataFrame, width: int, *carried: str) -> DataFrame:
@@ -160,11 +218,39 @@ def _kind(token: Column) -> Column:
     return token.bitwiseAND(3)
 
 
-def _template_key(width: int, min_words: int) -> Column:
-    tokens = [F.col(f"window.t{offset}") for offset in range(width)]
-    template = [F.when(_kind(token) == WORD, token).otherwise(_kind(token)) for token in tokens]
-    telling = sum(flag(_kind(token) == WORD) for token in tokens) >= min_words
-    return F.when(telling, F.xxhash64(*template)).otherwise(F.xxhash64(*tokens))
+def _is_wordlike(token: Column, kind: int) -> Column:
+    return token.bitwiseAND(_WORDLIKE | 3) == (_WORDLIKE | kind)
+
+
+def _is_plain(token: Column) -> Column:
+    return token.bitwiseAND(_WORDLIKE | 3).isin(WORD, UNIT | _WORDLIKE)
+
+
+def _plain_words(tokens: list[Column]) -> Column:
+    return sum(flag(_is_plain(token)) for token in tokens)
+
+
+def _value(token: Column) -> Column:
+    """A token in a form that is the same whether or not a number precedes it."""
+    return token.bitwiseOR(_WORDLIKE)
+
+
+def _is_unchanged(pair: Column) -> Column:
+    return _value(pair.asked) == _value(pair.found)
+
+
+def _placeholder(token: Column) -> Column:
+    return F.when(_kind(token) == WORD, token).otherwise(_kind(token))
+
+
+def _template_key(width: int, window: str = "window") -> Column:
+    return F.xxhash64(*(_placeholder(F.col(f"{window}.t{offset}")) for offset in range(width)))
+
+
+def _literal_key(width: int, min_words: int, window: str = "window") -> Column:
+    """The hash of a window's values if it has too few plain words, else null."""
+    tokens = [F.col(f"{window}.t{offset}") for offset in range(width)]
+    return F.when(_plain_words(tokens) < min_words, F.xxhash64(*tokens))
 
 
 def _passing_bloom_filter(windows: DataFrame, asked: DataFrame) -> DataFrame:
@@ -185,54 +271,107 @@ def _matches(suspects: DataFrame, asked: DataFrame, options: Templates) -> DataF
 
 
 def _with_stock_flag(counted: DataFrame, options: Templates) -> DataFrame:
-    """Flag each item's windows as ``stock``, the most common first, while together they cover too few tokens."""
+    """Flag each item's windows as ``stock``, the most common first, while together they reach too few tokens."""
+
+    def positions(reach: Column) -> Column:
+        return F.sequence(reach["first"], F.least(reach["last"], reach["first"] + options.min_tokens))
+
     # Every window starts at a token of its own, so a longer frame could not change the answer.
-    commoner = Window.partitionBy("item").orderBy(F.desc("count"), "item_start").rowsBetween(-options.min_tokens, 0)
-    starts = F.collect_list("item_start").over(commoner)
-    covered = F.array_distinct(F.flatten(F.transform("starts", lambda at: F.sequence(at, at + options.window - 1))))
+    by_count = Window.partitionBy("item").orderBy(F.desc("count"), "item_start", "whole")
+    reaches = F.collect_list("reach").over(by_count.rowsBetween(-options.min_tokens, 0))
+    covered = F.array_distinct(F.flatten(F.transform("reaches", positions)))
     stock = F.size(covered) < F.least("length", F.lit(options.min_tokens))
-    return counted.withColumn("starts", starts).withColumn("stock", stock).drop("starts", "count")
+    return counted.withColumn("reaches", reaches).withColumn("stock", stock).drop("reaches", "count")
+
+
+def _pair(position: Column, asked: Column, found: Column) -> Column:
+    return F.struct(position.alias("position"), asked.alias("asked"), found.alias("found"))
+
+
+def _extensions(matches: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``pairs`` of tokens around each match, as far within its reach as they agree by template.
+
+    Only documents with a match that can be extended are tokenised again.
+    """
+    match = F.struct("item", "length", "shift", "item_start", "reach", "in_reach", "whole")
+    wanted = matches.where("in_reach IS NOT NULL").groupBy("key").agg(F.collect_set(match).alias("matches"))
+
+    def with_pairs(match: Column, tokens: Column) -> Column:
+        def pair(asked: Column, offset: Column) -> Column:
+            position = match.reach["first"] + offset
+            return _pair(position, asked, F.get(tokens, position + match.shift))
 
+        return match.withField("pairs", F.transform(match.in_reach, pair))
 
-def _alignments(matches: DataFrame, window: int) -> DataFrame:
+    def must_stay(pair: Column) -> Column:
+        return _is_wordlike(pair.asked, NAME) | ((_kind(pair.asked) == NAME) & F.col("wordless"))
+
+    read = let(typed_tokens(F.col("text")), lambda tokens: F.transform("matches", lambda one: with_pairs(one, tokens)))
+    paired = lookup(texts, materialize(wanted), ["key"], "inner").select("key", F.inline(read))
+    misfits = F.filter("pairs", lambda pair: ~_placeholder(pair.asked).eqNullSafe(_placeholder(pair.found))).position
+    bounded = paired.withColumns(
+        {
+            "before": F.coalesce(F.array_max(F.filter(misfits, lambda at: at < F.col("item_start"))), F.lit(-1)),
+            "after": F.coalesce(F.array_min(F.filter(misfits, lambda at: at >= F.col("item_start"))), "length"),
+            "wordless": ~F.exists("in_reach", _is_plain),
+        }
+    )
+    fitting = F.filter("pairs", lambda pair: (pair.position > F.col("before")) & (pair.position < F.col("after")))
+    complete = F.size(F.filter("pairs", lambda pair: _is_unchanged(pair) | ~must_stay(pair))) == F.col("length")
+    return bounded.withColumn("pairs", fitting).where(~F.col("whole") | complete)
+
+
+def _alignments(matches: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     """The item ``positions`` that each placement of an item in a document accounts for.
 
-    If its slots are inconsistent it keeps only the windows that match value for value.
+    If its slots are inconsistent it gives up its extensions and the windows in which a unit without a number changed.
+    If they still are, it keeps only the windows that match value for value.
     """
+    placement = ["key", "item", "length", "shift"]
+    placed = matches.withColumn("shift", F.col("start") - F.col("item_start"))
     pairs = [
-        F.struct(
-            (F.col("item_start") + offset).alias("position"),
-            F.col(f"item_window.t{offset}").alias("asked"),
-            F.col(f"window.t{offset}").alias("found"),
-        )
+        _pair(F.col("item_start") + offset, F.col(f"item_window.t{offset}"), F.col(f"window.t{offset}"))
         for offset in range(window)
     ]
-    paired = matches.withColumn("pairs", F.filter(F.array(*pairs), lambda pair: pair.asked.isNotNull()))
-    tokens = paired.withColumn("verbatim", F.forall("pairs", lambda pair: pair.asked == pair.found)).select(
-        "key", "item", "length", "verbatim", (F.col("start") - F.col("item_start")).alias("shift"), F.inline("pairs")
+    paired = placed.withColumn("pairs", F.filter(F.array(*pairs), lambda pair: pair.asked.isNotNull()))
+    windows = paired.where("NOT whole").select(
+        *placement,
+        "pairs",
+        F.forall("pairs", lambda pair: _is_unchanged(pair) | ~_is_wordlike(pair.asked, UNIT)).alias("firm"),
+        F.forall("pairs", _is_unchanged).alias("verbatim"),
     )
-    aligned = tokens.groupBy("key", "item", "length", "shift").agg(
+    extended = windows.unionByName(_extensions(placed, texts).select(*placement, "pairs"), allowMissingColumns=True)
+    tokens = extended.select(*placement, "firm", "verbatim", F.inline("pairs"))
+    values = [_value(F.col(side)).alias(side) for side in ("asked", "found")]
+    slot = F.when(_kind(F.col("asked")) != WORD, F.struct(*values))
+    # An unchanged unit without a number may be an ordinary word, as in "each day", so it binds no slot.
+    binds = ~_is_wordlike(F.col("asked"), UNIT) | ~_is_unchanged(F.struct("asked", "found"))
+    aligned = tokens.groupBy(*placement).agg(
         F.collect_set("position").alias("covered"),
+        F.collect_set(F.when(binds, slot)).alias("slots"),
+        F.collect_set(F.when(F.col("firm"), F.col("position"))).alias("firmly_covered"),
+        F.collect_set(F.when(F.col("firm") & binds, slot)).alias("firm_slots"),
         F.collect_set(F.when(F.col("verbatim"), F.col("position"))).alias("copied"),
-        F.collect_set(F.when(_kind(F.col("asked")) != WORD, F.struct("asked", "found"))).alias("slots"),
-    )
-    names = F.filter("slots", lambda slot: _kind(slot.asked) == NAME)
-    consistent = _all_differ(F.col("slots.asked")) & _all_differ(names.getField("found"))
-    return aligned.withColumns(
-        {
-            "positions": F.when(consistent, F.col("covered")).otherwise(F.col("copied")),
-            "changed": consistent & F.exists("slots", lambda slot: slot.asked != slot.found),
-        }
     )
+    copied = F.struct(F.col("copied").alias("positions"), F.lit(False).alias("changed"))
+    best = F.coalesce(_if_consistent("covered", "slots"), _if_consistent("firmly_covered", "firm_slots"), copied)
+    return aligned.withColumn("best", best).select(*placement, "best.*")
+
+
+def _if_consistent(positions: str, slots: str) -> Column:
+    names = F.filter(slots, lambda slot: _kind(slot.asked) == NAME)
+    consistent = _all_differ(F.col(slots).getField("asked")) & _all_differ(names.getField("found"))
+    changed = F.exists(slots, lambda slot: slot.asked != slot.found)
+    return F.when(consistent, F.struct(F.col(positions).alias("positions"), changed.alias("changed")))
 
 
 def _all_differ(values: Column) -> Column:
     return F.size(F.array_distinct(values)) == F.size(values)
 
 
-def _findings(matches: DataFrame, options: Templates) -> DataFrame:
+def _findings(matches: DataFrame, texts: DataFrame, options: Templates) -> DataFrame:
     """One row per contaminated document. Its alignments with an item add up, so an inserted word hides nothing."""
-    positions = _alignments(matches, options.window).withColumn("position", F.explode("positions"))
+    positions = _alignments(matches, texts, options.window).withColumn("position", F.explode("positions"))
     of_item, of_document = (F.size(F.collect_set(F.expr(place))) for place in ("position", "position + shift"))
     items = positions.groupBy("key", "item", "length").agg(
         F.least(of_item, of_document).alias("covered"), F.bool_or("changed").alias("changed")

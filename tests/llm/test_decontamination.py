@@ -62,6 +62,44 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark, reques
     assert all(row.contaminated == bool(row.item_ids) == (row.matched_tokens > 0) for row in judged)
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_short_questions_full_of_slots_are_found_with_other_values(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    items = [
+        "If Tom drives 60 km in 2 hours, what is his speed?",
+        "What is 15% of 240 dollars?",
+        "Tom walks 3 miles each day. How many miles does Tom walk in 5 days?",
+        "How many pounds does Ann lift in 5 days?",
+        "Tom owes Ann 5 dollars, 7 euros and 9 yen.",
+        "Give the mean of 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12.",
+        SUM,
+    ]
+    expected = {
+        "If Tom drives 90 km in 2 hours, what is his speed?": [0],
+        "If Raj drives 45 miles in 3 days, what is his speed?": [0],
+        "so Tom drives 90 km in 2 hours, what is his speed?": [],
+        "What is 20% of 85 euros?": [1],
+        "what is 20% of 85 euros?": [1],
+        "Revenue is 20% of 85 euros.": [],
+        "Tom walks 3 km each day. How many km does Tom walk in 5 days?": [2],
+        "Tom walks 3 km each day. How many miles does Tom walk in 5 days?": [2],
+        "Tom walks 3 km each day. How many litres does Tom walk in 5 days?": [],
+        "How many kg does Eve lift in 2 weeks?": [3],
+        "Bob owes Eve 1 euro, 2 cents and 3 pounds.": [4],
+        "Bob owes Bob 1 euro, 2 cents and 3 pounds.": [],
+        "Bob owes Eve 1 euro, 2 cents and a favour.": [],
+        "Give the mean of 21, 22, 23, 24, 25, 26, 27, 28, 29, 30, 31, 32.": [5],
+        "Give the mean of 21, 22, 23, 24, 25, 26 or 28, 29, 30, 31, 32.": [],
+        "Compute " + " + ".join(map(str, range(100, 113))): [6],
+    }
+    texts = [(text, passage) for passage in expected for text in (passage, f"{prose(9, 1)} {passage} {prose(9, 2)}")]
+    docs = documents(spark, [(n, *text) for n, text in enumerate(texts)])
+    judged = find_contamination(docs, benchmark_of(spark, list(enumerate(items)))).collect()
+    assert {row.text: row.item_ids for row in judged} == {text: expected[passage] for text, passage in texts}
+    assert all(row.reparameterised == row.contaminated for row in judged)
+
+
 def test_the_corpus_is_flagged_exactly_where_it_shares_thirteen_words_with_an_item(spark, corpus_dir):
     def sequences(text: str) -> set[tuple]:
         words = re.findall(r"\w+", text.lower())
