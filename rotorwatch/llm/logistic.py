@@ -1,8 +1,10 @@
 """Logistic regression on a view of a document: fitted to a bounded sample in memory, applied as a Spark expression.
 
 A view is a struct of ``values``, a fixed number of measurements, and ``flags``, the numbers of the set indicators.
+Only set flags are stored and no Hessian is formed, so a fit costs as much as the sample has flags set.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -14,20 +16,48 @@ from pyspark.sql import functions as F
 VIEW = "struct<values: array<float>, flags: array<int>>"
 
 _TOLERANCE = 1e-4
+# A Newton step is solved until its residual is this share of the gradient. The next step corrects the rest.
+_STEP_RESIDUAL = 0.05
 
 
 class Shape(NamedTuple):
     values: int
     flags: int
 
-    def matrix(self, views: pa.ChunkedArray) -> np.ndarray:
-        """One row per view: its values, then 0 or 1 for every flag."""
+
+class SparseMatrix:
+    """One row per view: its values, then 0 or 1 for every flag. It multiplies with a vector from either side.
+
+    With a mask of ``wanted`` flags, all others are 0.
+    """
+
+    # Makes NumPy leave ``vector @ matrix`` to this class.
+    __array_ufunc__ = None
+
+    def __init__(self, shape: Shape, views: pa.ChunkedArray, wanted: np.ndarray | None = None):
         views = views.combine_chunks()
-        matrix = np.zeros((len(views), self.values + self.flags), np.float32)
-        matrix[:, : self.values] = views.field("values").flatten().to_numpy().reshape(len(views), self.values)
-        flags = views.field("flags")
-        matrix[pc.list_parent_indices(flags).to_numpy(), self.values + flags.flatten().to_numpy()] = 1
-        return matrix
+        self._shape = shape
+        self._values = views.field("values").flatten().to_numpy().reshape(len(views), shape.values).astype(float)
+        flags, rows = views.field("flags").flatten().to_numpy(), pc.list_parent_indices(views.field("flags")).to_numpy()
+        kept = slice(None) if wanted is None else wanted[flags]
+        self._flags = flags[kept].astype(np.intp)
+        self._counts = np.bincount(rows[kept], minlength=len(views))
+        self._starts = (np.cumsum(self._counts) - self._counts)[self._counts > 0]
+
+    def __len__(self) -> int:
+        return len(self._values)
+
+    def __matmul__(self, weights: np.ndarray) -> np.ndarray:
+        sums = self._values @ weights[: self._shape.values]
+        sums[self._counts > 0] += np.add.reduceat(weights[self._shape.values :][self._flags], self._starts)
+        return sums
+
+    def __rmatmul__(self, weights: np.ndarray) -> np.ndarray:
+        of_flags = np.bincount(self._flags, np.repeat(weights, self._counts), self._shape.flags)
+        return np.concatenate([weights @ self._values, of_flags])
+
+
+Matrix = np.ndarray | SparseMatrix
 
 
 class Linear(NamedTuple):
@@ -38,27 +68,32 @@ class Linear(NamedTuple):
     bias: float
 
     @classmethod
-    def fit(cls, shape: Shape, matrix: np.ndarray, labels: np.ndarray, penalty: float, prior: float = 0.0) -> "Linear":
+    def fit(cls, shape: Shape, matrix: Matrix, labels: np.ndarray, penalty: float, prior: float = 0.0) -> "Linear":
         """Fit 0/1 labels. An L2 penalty on standardised values draws the result towards the ``prior`` log-odds."""
-        weights = np.zeros(sum(shape))
+        width = sum(shape)
         if not len(labels):
-            return cls(shape, weights, prior)
-        used = np.flatnonzero(np.ptp(matrix, axis=0))
-        design = np.column_stack([matrix[:, used], np.ones(len(labels), np.float32)])
-        centre = np.append(design[:, :-1].mean(axis=0), np.float32(0))
-        scale = np.ones_like(centre)
-        measured = np.flatnonzero(used < shape.values)
-        scale[measured] = design[:, measured].std(axis=0)
-        design -= centre
-        design /= scale
-        fitted = _newton(design, labels, np.full(len(labels), prior), penalty) / scale
-        weights[used] = fitted[:-1]
-        return cls(shape, weights, float(prior + fitted[-1] - fitted @ centre))
-
-    def calibrated(self, matrix: np.ndarray, labels: np.ndarray) -> "Linear":
+            return cls(shape, np.zeros(width), prior)
+        centre, factor = np.ones(len(labels)) @ matrix / len(labels), np.ones(width)
+        for number in range(shape.values):
+            column = matrix @ np.eye(1, width, number)[0]
+            factor[number] = 1 / column.std() if np.ptp(column) else 0
+
+        def forward(fitted: np.ndarray) -> np.ndarray:
+            weights = fitted[:-1] * factor
+            return matrix @ weights + fitted[-1] - centre @ weights
+
+        def backward(of_row: np.ndarray) -> np.ndarray:
+            return np.append((of_row @ matrix - of_row.sum() * centre) * factor, of_row.sum())
+
+        fitted = _newton(forward, backward, width + 1, labels, prior, penalty)
+        weights = fitted[:-1] * factor
+        return cls(shape, weights, float(prior + fitted[-1] - centre @ weights))
+
+    def calibrated(self, matrix: Matrix, labels: np.ndarray) -> "Linear":
         """Platt scaling on examples that the fit has not seen. The fewer they are, the less it changes."""
         margins = matrix @ self.weights + self.bias
-        stretch, shift = _newton(np.column_stack([margins, np.ones(len(labels))]), labels, margins, penalty=1.0)
+        design = np.column_stack([margins, np.ones(len(labels))])
+        stretch, shift = _newton(design.dot, design.T.dot, 2, labels, margins, penalty=1.0)
         return Linear(self.shape, self.weights * (1 + stretch), float(self.bias * (1 + stretch) + shift))
 
     def log_odds(self, view: Column) -> Column:
@@ -70,22 +105,36 @@ class Linear(NamedTuple):
         return F.aggregate(terms, F.lit(self.bias), lambda total, term: total + term)
 
 
-def _newton(design: np.ndarray, labels: np.ndarray, offset: np.ndarray, penalty: float) -> np.ndarray:
-    def margins(weights: np.ndarray) -> np.ndarray:
-        return offset + design @ weights.astype(design.dtype)
+def _newton(
+    forward: Callable, backward: Callable, size: int, labels: np.ndarray, offset: np.ndarray | float, penalty: float
+) -> np.ndarray:
+    """Fit ``size`` weights. ``forward`` multiplies the design matrix with a vector, and ``backward`` its transpose."""
 
     def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, (1 - 2 * labels) * margins(weights)).sum() + penalty / 2 * weights @ weights
+        return np.logaddexp(0, (1 - 2 * labels) * (offset + forward(weights))).sum() + penalty / 2 * weights @ weights
+
+    def times_hessian(vector: np.ndarray) -> np.ndarray:
+        return backward(chances * (1 - chances) * forward(vector)) + penalty * vector
 
-    weights = np.zeros(design.shape[1])
+    weights = np.zeros(size)
     lowest = loss(weights)
     while True:
-        chances = (1 + np.tanh(margins(weights) / 2)) / 2
-        gradient = (chances - labels).astype(design.dtype) @ design + penalty * weights
-        weighted = design * np.sqrt(chances * (1 - chances)).astype(design.dtype)[:, None]
-        step = np.linalg.solve(weighted.T @ weighted + penalty * np.eye(len(weights)), gradient)
+        chances = (1 + np.tanh((offset + forward(weights)) / 2)) / 2
+        gradient = backward(chances - labels) + penalty * weights
+        step = _conjugate_gradients(times_hessian, gradient)
         while gradient @ step > _TOLERANCE and (reached := loss(weights - step)) >= lowest:
             step /= 2
         if gradient @ step <= _TOLERANCE:
             return weights
         weights, lowest = weights - step, reached
+
+
+def _conjugate_gradients(multiply: Callable, target: np.ndarray) -> np.ndarray:
+    """The vector that ``multiply``, which is linear and positive definite, takes nearly to ``target``."""
+    solution, residual, direction = np.zeros_like(target), target, target
+    while (error := residual @ residual) > _STEP_RESIDUAL**2 * (target @ target):
+        image = multiply(direction)
+        length = error / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        direction = residual + (residual @ residual) / error * direction
+    return solution

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rotorwatch.functions.draws import uniform
 from rotorwatch.functions.numbers import quoted
-from rotorwatch.llm.logistic import Linear, Shape
+from rotorwatch.llm.logistic import Linear, Shape, SparseMatrix
 from rotorwatch.llm.rows import field, pack, unpack
 from rotorwatch.llm.views import METADATA_SLOTS, TEXT_STATISTICS, distinct_terms, metadata_view, text_view
 from rotorwatch.operators.split import bounded_sample
@@ -46,15 +46,14 @@ class CoTraining:
 
     ``max_labelled`` bounds the labelled documents, drawn at random; further ones count as unlabelled. Each round
     scores all unlabelled documents and hands each classifier about ``labels_per_round`` more of those that the other
-    gives a chance of ``confidence`` either way, and would even if both labels were equally common. ``vocabulary``
-    bounds the terms chosen for each criterion.
+    gives a chance of ``confidence`` either way, and would even if both labels were equally common. Every term that
+    these rows tie to a criterion gets a weight.
     """
 
     max_labelled: int = 10_000
     rounds: int = 3
     labels_per_round: int = 1_000
     confidence: float = 0.9
-    vocabulary: int = 256
     seed: int = 42
     id_col: str = "doc_id"
     text_col: str = "text"
@@ -117,7 +116,7 @@ def fit_quality_model(
     known = F.broadcast(_label_sample(packed, labels, criteria, options))
     labelled = materialize(_one_per(_one_per(packed.join(known, "id"), "id"), "text"))
     labelled_texts = labelled.where("NOT held_out").select("text", "labels")
-    learner = _Learner(labelled, _telling_terms(labelled_texts, len(criteria), options.vocabulary), options)
+    learner = _Learner(labelled, _telling_terms(labelled_texts, len(criteria)), options)
     classifiers = learner.fit(TEXT) | learner.fit(METADATA)
     if options.rounds:
         unlabelled = packed.join(known, "id", "anti").withColumn("draw", uniform(options.seed, "lesson", "id", "text"))
@@ -129,7 +128,7 @@ def fit_quality_model(
         if lessons[TEXT].num_rows:
             taught = _with_texts(lessons[TEXT], unlabelled)
             texts = labelled_texts.unionByName(taught.select("text", "labels"))
-            learner = _Learner(labelled, _telling_terms(texts, len(criteria), options.vocabulary), options)
+            learner = _Learner(labelled, _telling_terms(texts, len(criteria)), options)
             reread = taught.select("draw", "criterion", "labels", *learner.views).toArrow()
             classifiers |= learner.fit(TEXT, _ordered(reread, "draw", "criterion"))
     return QualityModel(options, tuple(criteria), learner.vocabulary, classifiers, tuple(map(_logit, learner.priors)))
@@ -154,12 +153,10 @@ class _Learner:
     def fit(self, view: str, *lessons: pa.Table) -> _Classifiers:
         shape, fitted = self._shapes[view], {}
         for number, prior in enumerate(self.priors):
-            parts = [_examples(table, number, view, shape) for table in (self._training, *lessons)]
-            matrix, met = map(np.concatenate, zip(*parts))
-            if view == TEXT:
-                matrix[:, TEXT_STATISTICS:] *= [term in self._terms[number] for term in self.vocabulary]
+            own = np.array([term in self._terms[number] for term in self.vocabulary], bool) if view == TEXT else None
+            matrix, met = _examples([self._training, *lessons], number, view, shape, own)
             linear = Linear.fit(shape, matrix, met, PENALTY[view], _logit(prior))
-            fitted[number, view] = linear.calibrated(*_examples(self._held_out, number, view, shape))
+            fitted[number, view] = linear.calibrated(*_examples([self._held_out], number, view, shape, own))
         return fitted
 
 
@@ -176,8 +173,8 @@ def _one_per(rows: DataFrame, *key: str) -> DataFrame:
     return rows.groupBy(F.xxhash64(*key)).agg(F.min(F.struct(*rows.columns)).alias("chosen")).select("chosen.*")
 
 
-def _telling_terms(examples: DataFrame, criteria: int, per_criterion: int) -> list[set[str]]:
-    """For each criterion the terms whose presence says most about it, by the G statistic of their two-by-two table."""
+def _telling_terms(examples: DataFrame, criteria: int) -> list[set[str]]:
+    """For each criterion all terms whose presence tells about it, by the G statistic of their two-by-two table."""
     judged = examples.select("text", F.posexplode("labels").alias("criterion", "met")).dropna(subset="met")
     totals = judged.groupBy("criterion").agg(F.count("*").alias("all"), F.sum("met").alias("all_met"))
     labels = [F.col("labels")[number] for number in range(criteria)]
@@ -192,9 +189,8 @@ def _telling_terms(examples: DataFrame, criteria: int, per_criterion: int) -> li
     seen, seen_met, total, total_met = map(F.col, ("tally.seen", "tally.seen_met", "all", "all_met"))
     gain = _log_likelihood(seen, seen_met) + _log_likelihood(total - seen, total_met - seen_met)
     scored = terms.withColumn("association", 2 * (gain - _log_likelihood(total, total_met)))
-    telling = materialize(scored.where(F.col("association") >= MIN_ASSOCIATION)).orderBy(F.desc("association"), "term")
-    best = (telling.where(F.col("criterion") == number).take(per_criterion) for number in range(criteria))
-    return [{row.term for row in rows} for rows in best]
+    telling = scored.where(F.col("association") >= MIN_ASSOCIATION).select("criterion", "term").toArrow()
+    return [set(telling.filter(pc.field("criterion") == number)["term"].to_pylist()) for number in range(criteria)]
 
 
 def _log_likelihood(count: Column, met: Column) -> Column:
@@ -241,9 +237,13 @@ def _ordered(table: pa.Table, *columns: str) -> pa.Table:
     return table.sort_by([(name, "ascending") for name in columns])
 
 
-def _examples(table: pa.Table, criterion: int, view: str, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
+def _examples(
+    tables: Sequence[pa.Table], criterion: int, view: str, shape: Shape, own_flags: np.ndarray | None
+) -> tuple[SparseMatrix, np.ndarray]:
+    """The rows that have a label for the criterion, and those labels."""
+    table = pa.concat_tables([part.select(["labels", view]) for part in tables], promote_options="permissive")
     labels = pc.list_element(table["labels"], criterion)
-    return shape.matrix(table[view].filter(labels.is_valid())), labels.drop_null().to_numpy()
+    return SparseMatrix(shape, table[view].filter(labels.is_valid()), own_flags), labels.drop_null().to_numpy()
 
 
 def _share_met(examples: pa.Table, criterion: int) -> float:

@@ -4,9 +4,10 @@ import random
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from rotorwatch.llm.logistic import Linear, Shape
+from rotorwatch.llm.logistic import Linear, Shape, SparseMatrix
 from rotorwatch.llm.quality import CoTraining, fit_quality_model
 from rotorwatch.llm.queries import quality_model, quality_verdicts
 from rotorwatch.sources.tables import read_table
@@ -39,6 +40,30 @@ def test_logistic_regression_recovers_known_odds_and_calibration_corrects_overco
     assert [*corrected.weights, corrected.bias] == pytest.approx([*fitted.weights, fitted.bias], rel=0.01)
 
 
+def test_a_sparse_matrix_multiplies_like_the_dense_one():
+    draw = np.random.default_rng(1)
+    values, flags, wanted = draw.random((50, 2)), draw.random((50, 9)) < 0.15, np.arange(9) % 4 > 0
+    views = pa.chunked_array([[{"values": row, "flags": np.flatnonzero(on)} for row, on in zip(values, flags)]])
+    sparse, dense = SparseMatrix(Shape(2, 9), views, wanted), np.column_stack([values, flags & wanted])
+    of_column, of_row = draw.random(11), draw.random(50)
+    assert sparse @ of_column == pytest.approx(dense @ of_column) and of_row @ sparse == pytest.approx(of_row @ dense)
+
+
+def test_each_of_several_hundred_abusive_words_is_learnt(spark):
+    # The abusive words are made up for the test. Their first letter keeps their stems apart from the other words'.
+    insults = [f"z{word}" for word in prose(400, "insults").split()]
+
+    def text(number: int) -> str:
+        return f"{prose(6, number)} {prose(1, -number) if number % 3 else insults[number // 3 % len(insults)]}"
+
+    docs = documents(spark, [(n, text(n)) for n in range(24_000)])
+    labels = labels_of(spark, [(n, int(n % 3 > 0)) for n in range(24_000)])
+    model = fit_quality_model(docs, labels, options=CoTraining(max_labelled=24_000, rounds=0))
+    unseen = range(24_000, 25_200)
+    kept = model.filter(documents(spark, [(n, text(n)) for n in unseen])).select("doc_id")
+    assert set(insults) <= set(model.vocabulary) and unordered(kept) == [(n,) for n in unseen if n % 3]
+
+
 def test_held_out_junk_and_abuse_are_rejected_with_calibrated_chances(spark, data_root):
     docs, labels = (read_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
     scored = quality_model(docs.repartition(8), labels.where("doc_id % 3 != 0")).score(docs.join(labels, "doc_id"))
