@@ -42,3 +42,10 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iter
                 held, count = table.slice(last_group).to_batches(), count - last_group
     if count:
         yield pa.Table.from_batches(held)
+
+
+def spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every position in each of the ranges ``[start, end)``: the number of its range, and the position."""
+    sizes = ends - starts
+    number = np.repeat(np.arange(len(sizes)), sizes)
+    return number, np.arange(len(number)) + (ends - np.cumsum(sizes))[number]

@@ -1,10 +1,12 @@
 """Each corpus operator with its production settings, as a ``query(spark, data_dir)`` over a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwatch.llm.decontamination import find_contamination
 from rotorwatch.llm.html_extraction import extract_main_text
+from rotorwatch.llm.language import fit_language_profiles
+from rotorwatch.llm.lexical_search import Bm25, build_index
 from rotorwatch.llm.line_dedup import remove_repeated_chunks
 from rotorwatch.llm.mixing import cycled_weights, plan_mix
 from rotorwatch.llm.quality import QualityModel, fit_quality_model
@@ -13,9 +15,11 @@ from rotorwatch.llm.simhash import near_duplicate_groups
 from rotorwatch.llm.substring_dedup import remove_repeated_passages
 from rotorwatch.llm.url_filter import judge_urls, rule_table
 from rotorwatch.llm.vector_search import quantize, top_k
+from rotorwatch.llm.whitening import Center, fit_whitening
 from rotorwatch.llm.words import words
 from rotorwatch.parallel import spread
 from rotorwatch.sources.tables import read_table
+from rotorwatch.workspace import materialize
 
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
@@ -26,6 +30,11 @@ VECTOR_SCALE = 256
 QUERY_EVERY = 50
 NEIGHBOURS = 5
 PASSAGE_WORDS = 13
+GRID_SCALE, GRID_ORIGIN = 64, 1_000_000
+WHITENED_COMPONENTS = 16
+LANGUAGE_FOLDS, HELD_OUT_FOLD = 4, 2
+SEARCH_SCORING = Bm25(k1_tenths=20, b_percent=50)
+SEARCH_HITS = 50
 
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +115,49 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, as written or with other numbers, names or units, and which."""
     judged = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return judged.select("doc_id", "contaminated", "matched_tokens", "reparameterised", "item_ids")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's 16 leading whitened components, one per row, with figures that tell how good the fit is.
+
+    Embeddings are first put on an integer grid, and those that fall on one point count once in the fit.
+    """
+    on_grid = F.transform(quantize(F.col("embedding"), GRID_SCALE), lambda value: value + GRID_ORIGIN)
+    points = spread(read_table(spark, data_dir, "embeddings")).select("vec_id", on_grid.alias("embedding"))
+    distinct = materialize(points.select("embedding").distinct())
+    model = fit_whitening(distinct, WHITENED_COMPONENTS, fill=GRID_ORIGIN)
+    whitened = model.transform(points).withColumn("deviation", _scaled_deviation(F.col("embedding"), model.center))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("position", "whitened")).select(
+        "vec_id",
+        (F.col("position") + 1).alias("component"),
+        F.lit(model.center.rows).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained).cast("array<double>")[F.col("position")].alias("explained"),
+        F.lit(model.identity_error(distinct)).alias("identity_error"),
+    )
+
+
+def _scaled_deviation(point: Column, center: Center) -> Column:
+    """The squared distance from the mean times the squared row count: an exact integer, or null past 64 bits."""
+
+    def gap(value: Column, total: Column) -> Column:
+        return F.try_subtract(F.try_multiply(F.coalesce(value, F.lit(center.fill)), F.lit(center.rows)), total)
+
+    sums = F.lit([str(total) for total in center.sums]).try_cast("array<long>")
+    gaps = F.zip_with(point, sums, gap)
+    return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, one: F.try_add(total, F.try_multiply(one, one)))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language by its text, as learnt from three quarters of them. The others are ``held_out``."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % LANGUAGE_FOLDS == HELD_OUT_FOLD
+    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out")))
+    profiles = fit_language_profiles(docs.where("NOT held_out"))
+    return profiles.identify(docs).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def best_matching_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents with the highest BM25 score for each benchmark item."""
+    index = build_index(spread(read_table(spark, data_dir, "documents").select("doc_id", "text")))
+    return index.search(read_table(spark, data_dir, "benchmark"), SEARCH_HITS, SEARCH_SCORING, "item_id")

@@ -40,3 +40,24 @@ covered AS (
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id"""
+
+BEST_MATCHING_DOCUMENTS = r"""
+WITH texts AS (
+    SELECT true AS asks, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents),
+terms AS (
+    SELECT asks, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts),
+counts AS (SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE NOT asks GROUP BY ALL),
+corpus AS (SELECT count(DISTINCT doc_id) AS documents, sum(tf) AS all_terms FROM counts),
+postings AS (
+    SELECT doc_id, term, tf,
+           floor(1000 * ln((2 * documents + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS weight,
+           50 + 50 * sum(tf) OVER (PARTITION BY doc_id) * documents // all_terms AS norm
+    FROM counts, corpus),
+scores AS (
+    SELECT item_id, doc_id, sum(weight * (1000000000 * tf // (1000 * tf + 20 * norm)))::BIGINT AS score
+    FROM (SELECT DISTINCT id AS item_id, term FROM terms WHERE asks) JOIN postings USING (term) GROUP BY ALL)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50"""
