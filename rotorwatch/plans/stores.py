@@ -31,7 +31,7 @@ def upsert_alerts(exports: DataFrame, path: str) -> DataFrame:
     any order and any number of times.
     """
     store = alert_store(exports, path)
-    store.upsert(latest_alerts(exports))
+    store.write(latest_alerts(exports))
     return store.read()
 
 
@@ -63,5 +63,5 @@ def retune_policy_history(
     earlier = stored.where("is_new = 1").join(retuned, ["model", "valid_from"], "left_anti").select(*retuned.columns)
     changed = materialize(merge_history(logged, retuned.unionByName(earlier)).exceptAll(stored))
     if not changed.isEmpty():
-        store.upsert(changed)
+        store.write(changed)
     return store.read()

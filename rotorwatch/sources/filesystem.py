@@ -46,12 +46,6 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in _matches(spark, folder, pattern))
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files under a folder."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``path`` of every file that Spark listed for a scan, empty ones too. The list does not leave the JVM."""
     spark, jvm = scan.sparkSession, scan.sparkSession._jvm
@@ -85,15 +79,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that readers see whole or not at all."""
-    draft = f"{path}.{uuid4().hex}"
-    write_text(spark, draft, text)
-    system, location = _locate(spark, path)
-    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
-        raise FileExistsError(f"Another writer has created {path}")
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file, such as a manifest."""
     system, location = _locate(spark, path)

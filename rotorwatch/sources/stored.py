@@ -1,12 +1,9 @@
 """Parquet tables that grow batch by batch and survive a stop at any moment.
 
-Each batch goes to a new sub-folder, and counts once a numbered commit file names it. A commit also names the one that
-it builds on, so nothing is ever listed, and a batch costs the same however long the table's history. Nothing is
-rewritten or removed, so readers always see a complete state. A table has one writer at a time.
+Each batch is an ordinary Parquet write to a sub-folder of its own, and counts once Spark has marked that write as
+finished. Nothing is rewritten or removed, so readers always see a complete state. A table has one writer at a time.
 """
 
-import json
-from bisect import bisect_left
 from collections.abc import Sequence
 from typing import NamedTuple
 from uuid import uuid4
@@ -17,10 +14,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from rotorwatch.sources import filesystem
 
-# A keyed table with this many folders merges some of them with its next batch, which keeps reads short.
-MAX_FOLDERS = 16
-
-_VERSION = "_batch"
+_NUMBER = "_batch"
+_FINISHED = "_SUCCESS"
+_MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class Batch(NamedTuple):
@@ -30,97 +26,54 @@ class Batch(NamedTuple):
     number: int
 
 
-class _Commit(NamedTuple):
-    version: int
-    builds_on: int | None
-    folder: str
-    size: int
-    batch: Sequence | None
-
-
 class StoredTable:
-    """A table to which batches are appended, or which they replace whole."""
+    """A table that holds the rows of all its batches."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark, self.path = spark, str(path)
-        self._schema = StructType([*schema, StructField(_VERSION, LongType())])
-        self._versions_seen = 0
+        self._schema = StructType([*schema, StructField(_NUMBER, LongType())])
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows. If they are a stream's ``batch``, a replay of the last one is skipped.
+    def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add a batch. If it is a stream's ``batch``, a replay of the last one is skipped.
 
         Any other batch but the next of the same stream raises ``ValueError``: the checkpoint and the table do not
         belong together, and going on would lose or double rows.
         """
-        versions = self._count_versions()
-        self._write(rows, versions - 1 if versions else None, batch)
-
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Make ``rows`` the whole table. They may be computed from :meth:`read`."""
-        self._write(rows, None, batch)
+        number = self._count_batches()
+        if batch and self._count_batches(batch.stream) != number:
+            raise ValueError(f"{self.path} was written by another stream. Restore its checkpoint or use a new folder.")
+        if batch and batch.number == number - 1:
+            # A stateful stream commits its state only as the batch is computed, so a replay must still run.
+            rows.write.format("noop").mode("append").save()
+            return
+        if batch and batch.number != number:
+            raise ValueError(f"{self.path} expects batch {number}, but the checkpoint is at {batch.number}.")
+        # Every attempt has a new folder, so nothing that a stopped one left behind has to be removed.
+        folder = f"{self.path}/batch_{number:010d}_{batch.stream if batch else 'job'}_{uuid4().hex}"
+        rows.withColumn(_NUMBER, F.lit(number).cast("long")).write.options(**_MARK_FINISHED).parquet(folder)
 
     def read(self) -> DataFrame:
         """The table as of now. Later batches do not change the returned DataFrame."""
-        return self._scan(self._live_commits()).drop(_VERSION)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that new readers no longer need, for whoever is in charge of retention."""
-        superseded = set(range(self._count_versions())) - {commit.version for commit in self._live_commits()}
-        return [f"{self.path}/{self._commit(version).folder}" for version in sorted(superseded)]
-
-    def _commit_path(self, version: int) -> str:
-        return f"{self.path}/_commits/{version:010d}.json"
-
-    def _commit(self, version: int) -> _Commit:
-        return _Commit(**json.loads(filesystem.read_text(self.spark, self._commit_path(version))))
-
-    def _count_versions(self) -> int:
-        """Find the first missing commit by galloping on from the last one seen."""
-
-        def is_missing(version: int) -> bool:
-            return not filesystem.exists(self.spark, self._commit_path(version))
-
-        step = 1
-        while not is_missing(self._versions_seen + step - 1):
-            self._versions_seen, step = self._versions_seen + step, 2 * step
-        unknown = range(self._versions_seen, self._versions_seen + step - 1)
-        self._versions_seen += bisect_left(unknown, True, key=is_missing)
-        return self._versions_seen
-
-    def _live_commits(self) -> list[_Commit]:
-        """The commits that make up the table, oldest first."""
-        versions = self._count_versions()
-        commits = [self._commit(versions - 1)] if versions else []
-        while commits and commits[-1].builds_on is not None:
-            commits.append(self._commit(commits[-1].builds_on))
-        return commits[::-1]
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        folders = [filesystem.literal_path(f"{self.path}/{commit.folder}") for commit in commits]
+        return self._scan().drop(_NUMBER)
+
+    def _count_batches(self, stream: str = "*") -> int:
+        return filesystem.count_matching(self.spark, self.path, f"batch_*_{stream}_*/{_FINISHED}")
+
+    def _scan(self, number: str = "*") -> DataFrame:
+        markers = filesystem.matching(self.spark, self.path, f"batch_{number}_*/{_FINISHED}")
+        folders = [filesystem.literal_path(marker.removesuffix(_FINISHED)) for marker in markers]
         return self.spark.read.schema(self._schema).parquet(*folders)
 
-    def _is_replay(self, batch: Batch, versions: int) -> bool:
-        last = self._commit(versions - 1).batch if versions else (batch.stream, -1)
-        if not last or last[0] != batch.stream:
-            raise ValueError(f"{self.path} was written by another stream. Restore its checkpoint or use a new folder.")
-        if batch.number - last[1] not in (0, 1):
-            raise ValueError(f"{self.path} expects batch {last[1] + 1}, but the checkpoint is at {batch.number}.")
-        return batch.number == last[1]
 
-    def _write(self, rows: DataFrame, builds_on: int | None, batch: Batch | None) -> None:
-        version = self._count_versions()
-        if batch and self._is_replay(batch, version):
-            # A stateful stream commits its state only as the batch is computed, so a replay must still run.
-            rows.write.format("noop").mode("append").save()
-            return
-        folder = f"rows-{version:010d}-{uuid4().hex}"
-        rows.withColumn(_VERSION, F.lit(version).cast("long")).write.parquet(f"{self.path}/{folder}")
-        commit = _Commit(version, builds_on, folder, filesystem.size(self.spark, f"{self.path}/{folder}"), batch)
-        filesystem.publish_text(self.spark, self._commit_path(version), json.dumps(commit._asdict()))
+class SnapshotTable(StoredTable):
+    """A table that each batch replaces whole. A batch may be computed from :meth:`read`."""
+
+    def read(self) -> DataFrame:
+        return self._scan(f"{self._count_batches() - 1:010d}").drop(_NUMBER)
 
 
 class KeyedTable(StoredTable):
-    """A table with upserts, which mostly cost as much as their batch and are resolved when the table is read.
+    """A table whose batches are upserts. They cost as much as their own rows, and are resolved when the table is read.
 
     A key's rows come from the latest batch that has the key or, if a ``version`` column is named, from the batch
     that has its highest version.
@@ -131,26 +84,15 @@ class KeyedTable(StoredTable):
     ):
         super().__init__(spark, path, schema)
         self._key = list(key)
-        self._precedence = [version, _VERSION] if version else [_VERSION]
-
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        merged = self._live_commits()
-        if len(merged) < MAX_FOLDERS:
-            self.append(rows, batch)
-            return
-        # A folder that is larger than all later ones together is not worth writing again yet.
-        while len(merged) > 1 and merged[0].size > sum(commit.size for commit in merged[1:]):
-            merged = merged[1:]
-        versions = rows.withColumn(_VERSION, F.lit(merged[-1].version + 1)).unionByName(self._scan(merged))
-        self._write(self._resolve(versions), merged[0].builds_on, batch)
+        self._precedence = [version, _NUMBER] if version else [_NUMBER]
 
     def read(self) -> DataFrame:
-        return self._resolve(self._scan(self._live_commits()))
+        return self._resolve(self._scan())
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The current rows of just the keys that occur in ``keys``."""
-        return self._resolve(self._scan(self._live_commits()).join(keys.select(*self._key), self._key, "left_semi"))
+        return self._resolve(self._scan().join(keys.select(*self._key), self._key, "left_semi"))
 
     def _resolve(self, versions: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._key).orderBy(*map(F.desc, self._precedence))
-        return versions.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age", _VERSION)
+        return versions.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age", _NUMBER)

@@ -43,7 +43,7 @@ def fill_outbox(
     said = with_text_id(alerts).select(*ALERT_KEY, "turbine_id", firing_models(alerts).alias("triggered_by"))
     messages = alert_messages(first_sightings(said), site_name, generated_at).drop("triggered_by")
     outbox = StoredTable(alerts.sparkSession, f"{folder}/outbox", messages.schema)
-    return StreamingJob(start_batches(messages, "update", outbox.append, folder, interval), outbox.read)
+    return StreamingJob(start_batches(messages, "update", outbox.write, folder, interval), outbox.read)
 
 
 def track_episodes(
@@ -61,7 +61,7 @@ def track_episodes(
         spans = alert_spans(arrived, gap).persist()
         try:
             spans.count()
-            episodes.upsert(merge_spans(episodes.read_keys(spans).unionByName(spans), gap), batch)
+            episodes.write(merge_spans(episodes.read_keys(spans).unionByName(spans), gap), batch)
         finally:
             spans.unpersist()
 

@@ -11,7 +11,7 @@ from rotorwatch.operators.scores import long_scores
 from rotorwatch.operators.sites import with_site
 from rotorwatch.operators.sweeps import probability_levels, sweep_probability_levels
 from rotorwatch.operators.thresholds import mark_best
-from rotorwatch.sources.stored import Batch, KeyedTable, StoredTable
+from rotorwatch.sources.stored import Batch, KeyedTable, SnapshotTable
 from rotorwatch.streaming.runner import StreamingJob, start_batches
 
 # date_trunc would pass through the session's time zone and lose the hour that its clocks skip in spring.
@@ -25,10 +25,10 @@ def track_sweep(scores: DataFrame, folder: str, interval: str | None = None) ->
         return mark_best(sweep_probability_levels(levels))
 
     running_levels = probability_levels(long_scores(scores))
-    sweep = StoredTable(scores.sparkSession, f"{folder}/sweep", sweep_of(running_levels).schema)
+    sweep = SnapshotTable(scores.sparkSession, f"{folder}/sweep", sweep_of(running_levels).schema)
 
     def refresh(levels: DataFrame, batch: Batch) -> None:
-        sweep.replace(sweep_of(levels.repartition(1)), batch)
+        sweep.write(sweep_of(levels.repartition(1)), batch)
 
     return StreamingJob(start_batches(running_levels, "complete", refresh, folder, interval), sweep.read)
 
@@ -42,7 +42,7 @@ def track_site_load(
         F.count("*").alias("reading_count"), *trigger_counts(), F.count("triggered_by").alias("union_alerts")
     )
     hours = KeyedTable(scores.sparkSession, f"{folder}/site_hours", load.schema, ["site_name", "hour_start"])
-    return StreamingJob(start_batches(load, "update", hours.upsert, folder, interval), hours.read)
+    return StreamingJob(start_batches(load, "update", hours.write, folder, interval), hours.read)
 
 
 def track_turbines(
@@ -62,7 +62,7 @@ def track_turbines(
         .select("turbine_id", "reading_count", "alerts", "latest.*")
     )
     status = KeyedTable(scores.sparkSession, f"{folder}/turbine_status", changed.schema, ["turbine_id"])
-    return StreamingJob(start_batches(changed, "update", status.upsert, folder, interval), status.read)
+    return StreamingJob(start_batches(changed, "update", status.write, folder, interval), status.read)
 
 
 def track_top_anomalies(
@@ -71,9 +71,9 @@ def track_top_anomalies(
     """Refresh each detector's ``top_anomalies`` after each batch. The stored lists are all the state there is."""
     scores = log.select("model", "row_index", "score", "true_label")
     schema = scores.select("model", F.lit(0).alias("rank_no"), "row_index", "score", "true_label").schema
-    lists = StoredTable(log.sparkSession, f"{folder}/top_anomalies", schema)
+    lists = SnapshotTable(log.sparkSession, f"{folder}/top_anomalies", schema)
 
     def refresh(arrived: DataFrame, batch: Batch) -> None:
-        lists.replace(top_anomalies(lists.read().drop("rank_no").unionByName(arrived), count), batch)
+        lists.write(top_anomalies(lists.read().drop("rank_no").unionByName(arrived), count), batch)
 
     return StreamingJob(start_batches(scores, "append", refresh, folder, interval), lists.read)

@@ -28,8 +28,8 @@ def ingest_uploads(
     def ingest(files: DataFrame, batch: Batch) -> None:
         files.persist()
         try:
-            readings.append(accepted_records(files), batch)
-            rejected.append(rejected_uploads(files), batch)
+            readings.write(accepted_records(files), batch)
+            rejected.write(rejected_uploads(files), batch)
         finally:
             files.unpersist()
 
@@ -55,6 +55,6 @@ def score_readings(
     scores = StoredTable(spark, f"{folder}/scores", schema)
 
     def score(arrived: DataFrame, batch: Batch) -> None:
-        scores.append(models.score_readings(spread(arrived)), batch)
+        scores.write(models.score_readings(spread(arrived)), batch)
 
     return StreamingJob(start_batches(readings, "append", score, folder, interval), scores.read)

@@ -2,44 +2,39 @@
 
 import random
 from datetime import datetime
-from unittest.mock import Mock
 
 import pytest
 
-from rotorwatch.plans.stores import alert_store, retune_policy_history, upsert_alerts
+from rotorwatch.plans.stores import retune_policy_history, upsert_alerts
 from rotorwatch.queries import alerting_sql, operations
-from rotorwatch.sources import filesystem, stored
-from rotorwatch.sources.stored import Batch, KeyedTable, StoredTable
+from rotorwatch.sources.stored import Batch, KeyedTable, SnapshotTable, StoredTable
 from rotorwatch.sources.tables import read_table
 from tests.fleet import awkward_rows, spark_table
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, rows_of, settings
 
 
-def test_alerts_end_the_same_however_exports_are_batched_or_replayed(spark, awkward_fleet, monkeypatch, tmp_path):
-    monkeypatch.setattr(stored, "MAX_FOLDERS", 3)
+def test_alerts_end_the_same_however_exports_are_batched_or_replayed(spark, awkward_fleet, tmp_path):
     rows = awkward_rows()["alert_feed"]
     batches = [spark_table(spark, "alert_feed", rows[n::5]) for n in range(5)]
     for batch in random.Random(1).sample(batches + batches[:2], 7):
         current = upsert_alerts(batch, str(tmp_path))
     assert_matches_sql(current, alerting_sql.ALERT_STORE_UPSERT, awkward_fleet)
-    assert len(alert_store(batches[0], str(tmp_path)).superseded_folders()) == 6
 
 
-def test_a_stop_in_mid_batch_leaves_the_last_complete_state(spark, tmp_path, monkeypatch):
+def test_a_stop_in_mid_batch_leaves_the_last_complete_state(spark, tmp_path):
     keys = spark.range(0, 40, numPartitions=4)
     table = KeyedTable(spark, str(tmp_path), keys.selectExpr("id", "'' AS state").schema, ["id"])
     assert table.read().count() == 0
-    table.upsert(keys.selectExpr("id", "'old' AS state"), Batch("stream", 0))
+    table.write(keys.selectExpr("id", "'old' AS state"), Batch("stream", 0))
     before = table.read()
     with pytest.raises(Exception, match="power cut"):
-        table.upsert(keys.selectExpr("id", "if(id = 39, raise_error('power cut'), 'lost') AS state"))
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(filesystem, "publish_text", Mock(side_effect=OSError))
-        table.upsert(keys.selectExpr("id", "'written but not committed' AS state"))
+        table.write(keys.selectExpr("id", "if(id = 39, raise_error('power cut'), 'lost') AS state"))
+    table.write(keys.selectExpr("id", "'written but not marked as finished' AS state"))
+    max(tmp_path.glob("*/_SUCCESS")).unlink()
     assert rows_of(table.read()) == [(n, "old") for n in range(40)]
 
-    table.upsert(keys.where("id >= 30").selectExpr("id", "'new' AS state"), Batch("stream", 1))
-    table.upsert(keys.selectExpr("id", "'replayed' AS state"), Batch("stream", 1))
+    table.write(keys.where("id >= 30").selectExpr("id", "'new' AS state"), Batch("stream", 1))
+    table.write(keys.selectExpr("id", "'replayed' AS state"), Batch("stream", 1))
     assert rows_of(table.read()) == [(n, "new" if n >= 30 else "old") for n in range(40)]
     assert rows_of(before) == [(n, "old") for n in range(40)]
 
@@ -47,35 +42,30 @@ def test_a_stop_in_mid_batch_leaves_the_last_complete_state(spark, tmp_path, mon
 def test_a_batch_that_does_not_follow_the_table_s_last_is_refused(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), spark.range(1).schema)
     with pytest.raises(ValueError, match="expects batch 0"):
-        table.append(spark.range(1), Batch("stream", 5))
+        table.write(spark.range(1), Batch("stream", 5))
     for number in range(2):
-        table.append(spark.range(1), Batch("stream", number))
+        table.write(spark.range(1), Batch("stream", number))
     for stream, number, problem in [("other", 0, "another stream"), ("stream", 0, "batch 2"), ("stream", 3, "batch 2")]:
         with pytest.raises(ValueError, match=problem):
-            table.append(spark.range(1), Batch(stream, number))
+            table.write(spark.range(1), Batch(stream, number))
     assert table.read().count() == 2
 
 
-def test_a_batch_costs_no_more_file_system_calls_as_the_history_grows(spark, tmp_path, monkeypatch):
-    table, locate, calls = StoredTable(spark, str(tmp_path), spark.range(1).schema), Mock(wraps=filesystem._locate), []
-    monkeypatch.setattr(filesystem, "_locate", locate)
-    monkeypatch.delattr(filesystem, "_matches")
-    for number in range(21):
-        locate.reset_mock()
-        table.append(spark.range(number, number + 1, numPartitions=1), Batch("stream", number))
-        calls.append(locate.call_count)
-    assert len(set(calls[1:])) == 1
-    assert rows_of(StoredTable(spark, str(tmp_path), spark.range(1).schema).read()) == [(n,) for n in range(21)]
+def test_a_snapshot_is_read_from_its_last_batch_alone_even_where_writes_are_usually_unmarked(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path / "odd [name]"), spark.range(1).schema)
+    with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        for number in range(12):
+            table.write(table.read().union(spark.range(number, number + 1)).coalesce(1), Batch("stream", number))
+    assert rows_of(table.read()) == [(n,) for n in range(12)] and len(table.read().inputFiles()) == 1
 
 
-def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_FOLDERS", 3)
+def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
     rows = spark.range(20_000).selectExpr("id", "md5(string(id)) AS state")
     table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"])
-    table.upsert(rows)
+    table.write(rows)
     for number in range(5):
-        table.upsert(spark.range(number, 5, numPartitions=1).selectExpr("id", f"'{number}' AS state"))
-    assert table.superseded_folders() and not any("rows-0000000000" in path for path in table.superseded_folders())
+        table.write(spark.range(number, 5, numPartitions=1).selectExpr("id", f"'{number}' AS state"))
+    assert spark.read.parquet(f"{tmp_path}/batch_*").count() == 20_000 + 15
     assert table.read().count() == 20_000 and rows_of(table.read().where("id < 5")) == [(n, str(n)) for n in range(5)]
 
 

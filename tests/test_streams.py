@@ -102,7 +102,7 @@ def test_fifty_scoring_batches_leave_no_scratch_tables(spark, awkward_fleet, tmp
 
 def test_rejected_uploads_are_listed(spark, awkward_fleet, tmp_path):
     streams.stream_reading_files(spark, str(awkward_fleet), str(tmp_path))
-    rejected = spark.read.parquet(f"{tmp_path}/rejected_files/rows-*").where("reason IS NOT NULL")
+    rejected = spark.read.parquet(f"{tmp_path}/rejected_files/batch_*").where("reason IS NOT NULL")
     expected = f"SELECT upload_id, file_name, status FROM ({files_sql.VALIDATE_READING_FILES}) WHERE status != 'ok'"
     assert_matches_sql(rejected.drop("reason", "_batch"), expected, awkward_fleet)
 
