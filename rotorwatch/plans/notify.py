@@ -41,7 +41,7 @@ def export_messages(
 ) -> MessageFile:
     """Write ``sms_alert_recipients`` with one message per row of the alerts at a Parquet or header CSV path.
 
-    No alert is shuffled unless it spans lines of a CSV file. The messages are counted as they are written.
+    No alert is stored or shuffled unless it spans lines of a CSV file. The messages are counted as they are written.
     """
     messages = exports.message_layout(alert_messages(read_alerts(spark, alerts_path), site_name, generated_at))
     counter = Observation()

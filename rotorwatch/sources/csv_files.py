@@ -1,66 +1,60 @@
-"""Header CSV files of any size, in the dialect of :mod:`rotorwatch.sources.csv_text`.
+"""Header CSV files of any size, in the dialect of :mod:`rotorwatch.sources.csv_text`, read in place by the JVM.
 
 Spark's own reader either splits a file or lets cells span lines, and it takes the rest of a file for one cell if a
-quote never closes. Here files are split at line ends. A task cannot know whether its split starts inside a quoted
-cell, so it numbers its records under both assumptions, and the splits' summaries then settle which was true (Ge et
-al., "Speculative Distributed CSV Data Parsing for Big Data Analytics", SIGMOD 2019). Only the lines of records that
-span several are shuffled, to be joined again.
-"""
+quote never closes. Here files are split at line ends, and only the lines that hold a quote are traced. A split may or
+may not start inside a quoted cell, so it is traced under both assumptions, and the splits' summaries then settle which
+was true (Ge et al., "Speculative Distributed CSV Data Parsing for Big Data Analytics", SIGMOD 2019).
 
-from collections.abc import Iterator
-from itertools import accumulate, pairwise
+Headers and records that span lines are *set apart*, to be joined again. Every other line is a record where it lies, and
+is neither stored nor, while those set apart can be broadcast, shuffled.
+"""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rotorwatch.functions.numbers import flag
 from rotorwatch.operators.ordered import SortedRanges
-from rotorwatch.operators.skew import lookup
+from rotorwatch.operators.skew import fits_broadcast, lookup
 from rotorwatch.sources import filesystem
 from rotorwatch.sources.csv_text import field_count, fields, leaves_quote_open, with_computed
-from rotorwatch.workspace import columns_of, materialize, materialize_with
+from rotorwatch.workspace import hold, materialize, materialize_with, pin_partitions
 
 _SPLIT = ["file", "start"]
 _ASSUMPTIONS = ("outside", "inside")
-_TRACED = "file string, start long, serial long, line string, filled boolean, " + ", ".join(
-    f"{assumption} struct<records: long, continues: boolean, open: boolean>" for assumption in _ASSUMPTIONS
-)
+# A serial number has its task above this many bits, and below them counts the task's rows.
+_TASK_SHIFT = 33
+_FILLED = r"\S"
 
 
 class CsvFiles:
-    """The files at ``paths``, scanned once. Raises ``ValueError``, naming the file, if a quote never closes."""
+    """The files at ``paths``. Raises ``ValueError``, naming the file, if a quote never closes."""
 
     def __init__(self, spark: SparkSession, *paths: str):
-        scan = spark.read.text(list(map(filesystem.literal_path, paths)), lineSep="\n")
-        line = F.col("line")
-        lines = scan.select(
+        scan = spark.read.text(list(map(filesystem.literal_path, paths)), lineSep="\n").select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("start"),
             F.monotonically_increasing_id().alias("serial"),
             F.make_valid_utf8("value").alias("line"),
-        ).withColumns(
-            {
-                "filled": line.rlike(r"\S"),
-                "split": F.xxhash64(*_SPLIT),
-                "opens": leaves_quote_open(line),
-                "stays_open": ~line.contains('"') | leaves_quote_open(F.concat(F.lit('"'), line)),
-            }
         )
-        self._lines = materialize(lines.mapInArrow(_trace, _TRACED))
-        self._splits, unclosed = materialize_with(_settle(self._lines), F.expr("min(if(unclosed, file, NULL))"))
+        self._lines = pin_partitions(scan)
+        self._marks, any_open = materialize_with(_marks(self._lines), F.bool_or("outside"))
+        apart = _header_lines(self._marks)
+        if any_open:
+            apart = apart.drop("record_no", "unclosed").join(_spanning_lines(self._marks), "serial", "full")
+        apart, unclosed = materialize_with(apart, F.min("unclosed"))
         if unclosed:
             raise ValueError(f"A quote never closes in {unclosed}.")
+        pieces = F.sort_array(F.collect_list(F.struct("start", "serial", "line"))).alias("pieces")
+        records = _by_serial(self._lines, apart, apart, "inner").groupBy("file", "record_no")
+        self._apart = materialize(records.agg(pieces, (F.count("is_header") > 0).alias("is_header")))
 
     def shapes(self) -> DataFrame:
         """``file, header, records, widest`` for each non-blank file; ``widest`` is the most fields in a record."""
-        shapes = self._records(self._splits).groupBy("file").agg(
-            F.collect_list(F.when(F.col("record_no") < 0, F.col("record")))[0].alias("header"),
-            F.count_if(F.col("record_no") >= 0).alias("records"),
-            F.max(field_count("record")).alias("widest"),
+        shapes = self._tallies().groupBy("file").agg(
+            F.max("header").alias("header"),
+            F.sum("records").alias("records"),
+            F.max(F.when(F.col("records") > 0, F.col("width"))).alias("widest"),
         )
-        return shapes.withColumn("header", fields("header"))
+        return shapes.where("header IS NOT NULL").withColumn("header", fields("header"))
 
     def header(self) -> list[str]:
         """The header that all files share. Raises ``ValueError``, naming a file, on another one or a longer record."""
@@ -75,79 +69,133 @@ class CsvFiles:
 
     def cells(self) -> DataFrame:
         """Each record's ``cells``, in no particular order."""
-        return _cells(self._records(self._splits)).select("cells")
+        return _with_cells(self._records()).select("cells")
 
     def numbered_cells(self) -> DataFrame:
         """Each record's ``cells`` and its ``position``, counting from 0 through the files in order of their paths."""
-        # The split that begins a file's first record holds the header, which takes no position.
-        sized = self._splits.withColumn("rows", F.expr("records - int(earlier = 0 AND records > 0)"))
-        ranges = SortedRanges(sized, [], _SPLIT)
-        offsets = ranges.with_columns(through=ranges.running_sum("rows"))
-        splits = materialize(offsets.withColumn("offset", F.expr("through - rows - greatest(earlier - 1, 0)")))
-        return _cells(self._records(splits, "offset")).selectExpr("offset + record_no AS position", "cells")
-
-    def _records(self, splits: DataFrame, *of_file: str) -> DataFrame:
-        """``file, record_no, record`` without the line end. The header is record -1."""
-        key = ["file", *of_file, "record_no"]
-        lines = (
-            lookup(self._lines, columns_of(splits, *_SPLIT, *of_file, "starts_inside", "earlier"), _SPLIT, "inner")
-            .withColumn("truth", F.expr("if(starts_inside, inside, outside)"))
-            .withColumn("record_no", F.expr("earlier + truth.records - 2"))
+        records, tasks = self._records(), max(self._lines.rdd.getNumPartitions(), 1)
+        task = F.shiftright("serial", _TASK_SHIFT)
+        if not fits_broadcast(self._apart):
+            records = records.repartitionById(tasks, task.cast("int")).sortWithinPartitions("serial")
+        splits = self._tallies().groupBy(*_SPLIT).agg(F.expr("sum(records) AS records"), F.expr("min(serial) serial"))
+        through_in_task = F.sum("records").over(Window.partitionBy(task).orderBy("serial"))
+        ranges = SortedRanges(splits.withColumn("count", F.shiftleft(task, _TASK_SHIFT) + through_in_task), [], _SPLIT)
+        offsets = ranges.with_columns(through=ranges.running_sum("records"))
+        offsets = hold(offsets.selectExpr(*_SPLIT, "through - count AS offset"), tasks)
+        counted = lookup(records.withColumn("count", F.monotonically_increasing_id()), offsets, _SPLIT, "inner")
+        return _with_cells(counted).selectExpr("count + offset AS position", "cells")
+
+    def _records(self) -> DataFrame:
+        """Each record's text as ``line``, in the place of its first line."""
+        pieces = self._apart.select("*", F.posexplode("pieces.serial").alias("piece_no", "serial"))
+        joined = F.when((F.col("piece_no") == 0) & ~F.col("is_header"), _joined_pieces()).otherwise("")
+        lines = _by_serial(self._lines, pieces.select("serial", joined.alias("joined")), self._apart, "left")
+        return lines.withColumn("line", F.coalesce("joined", "line")).where(F.col("line").rlike(_FILLED)).drop("joined")
+
+    def _tallies(self) -> DataFrame:
+        """The ``records`` of each split and ``width``: its filled lines, less those set apart, plus what they form."""
+        first = F.col("pieces")[0]
+        joined = self._apart.select(
+            "file",
+            first.start.alias("start"),
+            field_count(_joined_pieces()).alias("width"),
+            (~F.col("is_header")).cast("long").alias("records"),
+            F.when(F.col("is_header"), _without_line_end(_joined_pieces())).alias("header"),
         )
-        is_piece = F.expr("truth.continues OR truth.open")
-        pieces = F.sort_array(F.collect_list(F.struct("start", "serial", "line")))
-        joined = lines.where(is_piece).groupBy(*key).agg(F.array_join(pieces.getField("line"), "\n").alias("line"))
-        records = lines.where(~is_piece & F.col("filled")).select(*key, "line").unionByName(joined)
-        return records.selectExpr(*key, r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS record")
-
-
-def _cells(records: DataFrame) -> DataFrame:
-    return with_computed(records.where("record_no >= 0"), "cells", fields("record"))
-
-
-def _trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Under each assumption: the ``records`` begun in the split so far, and if the line starts or ends in a cell."""
-    split, states = None, {}
-    for batch in batches:
-        ends = np.flatnonzero(np.diff(batch["split"].to_numpy())) + 1
-        for first, end in pairwise([0, *ends.tolist(), batch.num_rows]):
-            lines = batch[first:end]
-            if lines["split"][0] != split:
-                split, states = lines["split"][0], {name: (0, name == "inside") for name in _ASSUMPTIONS}
-            effects = list(zip(lines["opens"].to_pylist(), lines["stays_open"].to_pylist()))
-            traced = lines.drop_columns(["split", "opens", "stays_open"])
-            for name, (begun, inside) in states.items():
-                quoted = np.fromiter(accumulate(effects, lambda state, effect: effect[state], initial=inside), bool)
-                records = begun + np.cumsum(np.asarray(lines["filled"]) & ~quoted[:-1])
-                states[name] = records[-1], bool(quoted[-1])
-                outcome = pa.record_batch({"records": records, "continues": quoted[:-1], "open": quoted[1:]})
-                traced = traced.append_column(name, outcome.to_struct_array())
-            yield traced
-
-
-def _settle(lines: DataFrame) -> DataFrame:
-    """For each split: if it ``starts_inside`` a cell, the ``records`` it begins, and those begun ``earlier``."""
-    in_file = Window.partitionBy("file").orderBy("start")
-
-    def ends_open(assumption: str) -> Column:
-        return flag(F.max_by(f"{assumption}.open", "serial")).alias(f"{assumption}_open")
-
-    splits = lines.groupBy(*_SPLIT).agg(
-        *map(ends_open, _ASSUMPTIONS), *(F.max(f"{name}.records").alias(f"{name}_records") for name in _ASSUMPTIONS)
+        pieces = self._apart.select("file", F.inline("pieces")).where(F.col("line").rlike(_FILLED))
+        taken = pieces.select(*_SPLIT, field_count("line").alias("width"), F.lit(-1).alias("records"))
+        lines = self._marks.select(*_SPLIT, "width", "serial", F.col("filled").alias("records"))
+        changes = lines.unionByName(taken, allowMissingColumns=True).unionByName(joined, allowMissingColumns=True)
+        sums = F.sum("records").alias("records"), F.min("serial").alias("serial"), F.max("header").alias("header")
+        return changes.groupBy(*_SPLIT, "width").agg(*sums)
+
+
+def _joined_pieces() -> Column:
+    return F.array_join("pieces.line", "\n")
+
+
+def _without_line_end(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _with_cells(records: DataFrame) -> DataFrame:
+    return with_computed(records.withColumn("line", _without_line_end(F.col("line"))), "cells", fields("line"))
+
+
+def _by_serial(lines: DataFrame, table: DataFrame, as_large: DataFrame, how: str) -> DataFrame:
+    """Join a table that is no larger than a measured one. Serial numbers are unique, so there is no hot key."""
+    return lines.join(table.hint("broadcast" if fits_broadcast(as_large) else "merge"), "serial", how)
+
+
+def _marks(lines: DataFrame) -> DataFrame:
+    """A row for each line with a quote, and for each split one per ``width`` of its other lines.
+
+    ``outside`` and ``inside`` tell whether the line ends within a quoted cell if it starts outside or inside one.
+    """
+    line = F.col("line")
+    has_quote, if_filled = line.contains('"'), F.when(line.rlike(_FILLED), F.col("serial"))
+    kinds = lines.withColumn("if_filled", if_filled).groupBy(
+        *_SPLIT,
+        F.when(has_quote, F.col("serial")).alias("quoted"),
+        field_count(line).alias("width"),
+        leaves_quote_open(line).alias("outside"),
+        (~has_quote | leaves_quote_open(F.concat(F.lit('"'), line))).alias("inside"),
     )
-    # A split either ends in the same state however it starts, or keeps the state, or flips it.
-    flips = F.sum(flag(F.expr("outside_open > inside_open"))).over(in_file)
-    last_certain = F.last(F.expr("if(outside_open = inside_open, outside_open + flips, NULL)"), True).over(in_file)
-    return (
-        splits.withColumn("flips", flips)
-        .withColumn("open", (F.col("flips") + F.coalesce(last_certain, F.lit(0))) % 2 == 1)
-        .withColumn("starts_inside", F.lag("open", default=False).over(in_file))
-        .withColumn("records", F.expr("if(starts_inside, inside_records, outside_records)"))
-        .select(
-            *_SPLIT,
-            "starts_inside",
-            "records",
-            (F.sum("records").over(in_file) - F.col("records")).alias("earlier"),
-            (F.col("open") & F.lead("start").over(in_file).isNull()).alias("unclosed"),
-        )
+    return kinds.agg(
+        F.min("serial").alias("serial"),
+        F.max("serial").alias("last"),
+        F.min("if_filled").alias("first_filled"),
+        F.count("if_filled").alias("filled"),
+    ).drop("quoted")
+
+
+def _header_lines(marks: DataFrame) -> DataFrame:
+    firsts = marks.where("filled > 0").groupBy("file").agg(F.min(F.struct("start", "first_filled")).alias("first"))
+    return firsts.selectExpr(
+        "first.first_filled AS serial", "true AS is_header", "0L AS record_no", "string(NULL) AS unclosed"
+    )
+
+
+def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Make ``outside`` and ``inside`` tell the effect of all steps so far.
+
+    A step either ends in the same state however it starts, or keeps the state, or flips it.
+    """
+    flipped = steps.withColumn("flips", F.count_if(F.expr("outside AND NOT inside")).over(order))
+    certain = F.last(F.expr("if(outside = inside, int(outside) + flips, NULL)"), True).over(order)
+    ends_open = {name: f"(flips + coalesce(certain, {start})) % 2 = 1" for start, name in enumerate(_ASSUMPTIONS)}
+    return flipped.withColumn("certain", certain).withColumns({name: F.expr(sql) for name, sql in ends_open.items()})
+
+
+def _spanning_lines(marks: DataFrame) -> DataFrame:
+    """``serial, record_no`` for the lines of each record that has several, and the file if it is ``unclosed``."""
+    whole_split, whole_file = Window.partitionBy(*_SPLIT), Window.partitionBy("file")
+    in_split, in_file = whole_split.orderBy("serial"), whole_file.orderBy("start")
+
+    def opened(assumption: str) -> Column:
+        return F.col(assumption) & ~F.lag(assumption, default=assumption == "inside").over(in_split)
+
+    chained = _chained(marks, in_split).withColumns({f"opens_{name}": opened(name) for name in _ASSUMPTIONS})
+    summaries = chained.groupBy(*_SPLIT).agg(
+        *(F.max_by(name, "serial").alias(name) for name in _ASSUMPTIONS),
+        *(F.count_if(name).alias(name) for name in ("opens_outside", "opens_inside")),
+    )
+    own = F.expr("if(starts_inside, opens_inside, opens_outside)")
+    settled = _chained(summaries, in_file).withColumn("starts_inside", F.lag("outside", default=False).over(in_file))
+    splits = settled.select(
+        *_SPLIT,
+        "starts_inside",
+        (F.sum(own).over(in_file) - own).alias("earlier"),
+        F.when(F.max_by("outside", "start").over(whole_file), F.col("file")).alias("unclosed"),
+    )
+    traced = chained.join(splits.hint("merge"), _SPLIT).withColumn("open", F.expr("if(starts_inside, inside, outside)"))
+    spans = traced.select(
+        "serial",
+        "open",
+        "unclosed",
+        F.coalesce(F.lag("open").over(in_split), "starts_inside").alias("continues"),
+        (F.col("earlier") + F.count_if(own).over(in_split)).alias("record_no"),
+        F.coalesce(F.lead("serial").over(in_split) - 1, F.max("last").over(whole_split)).alias("before_next"),
     )
+    serials = "explode(sequence(serial, if(open AND unclosed IS NULL, before_next, serial))) AS serial"
+    return spans.where("open OR continues").selectExpr(serials, "record_no", "unclosed")

@@ -7,12 +7,11 @@ from rotorwatch.functions.text import fitting_types, narrowest_type, text_or_nul
 from rotorwatch.names import LABEL_HEADER
 from rotorwatch.operators.ordered import number_rows
 from rotorwatch.operators.prepare import LABEL, with_row_index
-from rotorwatch.parallel import spread
+from rotorwatch.parallel import run_together
 from rotorwatch.sources import filesystem
 from rotorwatch.sources.csv_files import CsvFiles
 from rotorwatch.sources.files import column_names, with_table_names
 from rotorwatch.sources.tables import is_parquet, read_parquet
-from rotorwatch.workspace import materialize
 
 
 def read_readings(spark: SparkSession, path: str, labelled: bool = True) -> DataFrame:
@@ -51,10 +50,12 @@ def _check_label(names: list[str], source: str, labelled: bool) -> None:
 def _read_csv(files: CsvFiles, path: str, labelled: bool) -> DataFrame:
     names = column_names(files.header())
     _check_label(names, path, labelled)
-    records = spread(materialize(files.numbered_cells()))
     cells = [F.get("cells", column_no) for column_no in range(len(names))]
-    by_column = records.select(F.posexplode(F.array(*cells)).alias("column_no", "cell")).groupBy("column_no")
-    types = dict(by_column.agg(narrowest_type(F.bit_and(fitting_types("cell")))).collect())
+    unnumbered = files.cells()
+    by_column = unnumbered.select(F.posexplode(F.array(*cells)).alias("column_no", "cell")).groupBy("column_no")
+    inferred = by_column.agg(narrowest_type(F.bit_and(fitting_types("cell"))))
+    numbering = files.cells if "row_index" in names else files.numbered_cells
+    records, types = run_together(unnumbered.sparkSession, [numbering, lambda: dict(inferred.collect())])
     typed = [text_or_null(cells[n]).try_cast(types.get(n, "string")).alias(name) for n, name in enumerate(names)]
     if "row_index" in names:
         return with_row_index(records.select(*typed))

@@ -125,6 +125,12 @@ def measure(df: DataFrame) -> Size:
     return _sizes.get(df) or Size(*df.agg(*_size_aggregates(df)).first())
 
 
+def pin_partitions(scan: DataFrame) -> DataFrame:
+    """A scan whose files are split the same way in every pass, even if the settings or the cluster change."""
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.javaRDD(), scan._jdf.schema()), spark)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors, in its partitions and order, until leaving. What one loses is computed again."""

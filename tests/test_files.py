@@ -4,9 +4,11 @@ import csv
 import io
 import random
 import re
+from unittest.mock import Mock
 
 import pytest
 
+from rotorwatch import workspace
 from rotorwatch.operators.prepare import numeric_features
 from rotorwatch.plans.ingest import ingest_files
 from rotorwatch.plans.notify import export_messages
@@ -91,6 +93,31 @@ class TestBothCsvReaders:
             tuple(self.HEADER.split(",")),
         ]
 
+    def test_plain_lines_pass_no_python_and_are_neither_stored_nor_shuffled(self, spark, tmp_path, monkeypatch, read):
+        records = [f"T{n},no," + ('"two\nlines"' if n % 500 == 0 else "plain") for n in range(5000)]
+        stores = Mock(wraps=workspace._store)
+        monkeypatch.setattr(workspace, "_store", stores)
+        table = read(spark, write_file(tmp_path / "a.csv", "\n".join([self.HEADER, *records])))
+        stored = [call.args[0] for call in stores.call_args_list]
+        assert table.count() == 5000 and "partitioning" not in plan_of(table)
+        assert sum(df.count() for df in stored) < 100
+        assert not any(re.search("Arrow|Python|Pandas", plan_of(df)) for df in [*stored, table])
+
+    def test_many_files_in_many_splits_without_broadcasts(self, spark, as_if_large, tmp_path, read):
+        header, notes = 'Turbine_ID,Maintenance_Label,"no\nte"', ["x", 'a\n\n1,2,3,4,5\n"', "y", "z"]
+        records = [(f"T{n:03}", "no", notes[n % 4]) for n in range(90)]
+        for number, (first, end) in enumerate([(0, 7), (7, 7), (7, 70), (70, 90)]):
+            text = io.StringIO()
+            csv.writer(text, lineterminator="\n\n").writerows(records[first:end])
+            write_file(tmp_path / f"{number}.csv", f"\n{header}\n{text.getvalue()}")
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "70", "spark.sql.files.maxPartitionNum": "4"}):
+            table = read(spark, str(tmp_path))
+        assert rows_of(table) == ([(n, *row) for n, row in enumerate(records)] if read is read_readings else records)
+
+    def test_a_record_with_too_many_fields_is_an_error_even_across_lines(self, spark, tmp_path, read):
+        with pytest.raises(ValueError, match="more fields than the header"):
+            read(spark, write_file(tmp_path / "wide.csv", f'{self.HEADER}\nT1,"n\no",fine,extra\n'))
+
     def test_cells_that_span_lines_and_splits_are_read_as_by_one_task(self, spark, tmp_path, read):
         draw, text = random.Random(2), io.StringIO()
         pieces = ["a", ",", '"', ',"', "\n", "\r\n", "\n\n", "T9,no,é\n"]
@@ -101,7 +128,7 @@ class TestBothCsvReaders:
         for split_bytes in ("200", "1g"):
             splitting = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": "9"}
             with settings(spark, splitting):
-                assert (len(CsvFiles(spark, path)._lines.inputFiles()) > 5) == (split_bytes == "200")
+                assert (CsvFiles(spark, path)._lines.rdd.getNumPartitions() > 5) == (split_bytes == "200")
                 table = read(spark, path)
             numbered = [(n, *row) for n, row in enumerate(records)]
             assert rows_of(table) == (numbered if read is read_readings else records)
