@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rotorwatch.functions.numbers import quoted
 from rotorwatch.functions.vectors import schema_with, to_matrix, to_vectors
+from rotorwatch.operators.ordered import SortedRanges
 from rotorwatch.operators.skew import lookup
 from rotorwatch.parallel import task_count
 from rotorwatch.workspace import materialize
@@ -46,18 +47,17 @@ def rolling_features(examples: DataFrame, span: timedelta = ROLLING_SPAN, slice_
         raise ValueError(f"A rolling window must have a positive length, not {span}.")
     is_placed = F.expr("turbine_id IS NOT NULL AND read_at IS NOT NULL")
     placed = examples.where(is_placed).withColumn("_time", F.expr(_MICROSECONDS))
-    sizes = placed.groupBy("turbine_id").count().where(F.col("count") > slice_rows)
-    busy = materialize(sizes.select("turbine_id", F.ceil(micros / F.ceil(F.col("count") / slice_rows)).alias("_width")))
-    phase, width = F.pmod("_time", F.lit(micros)), F.coalesce("_width", F.lit(micros))
-    sliced = lookup(placed, busy, ["turbine_id"]).withColumns(
-        {"_slice": phase - phase % width, "_cell": F.col("_time") - phase % width}
+    phased = placed.withColumn("_phase", F.pmod("_time", F.lit(micros)))
+    start = F.coalesce("_start", F.lit(0))
+    sliced = lookup(phased, _slice_starts(phased, slice_rows), ["turbine_id", "_phase"]).withColumns(
+        {"_slice": start, "_cell": F.col("_time") - F.col("_phase") + start}
     )
     kept = examples.columns
 
     def describe(rows: pa.Table, cells: pa.Table) -> pa.Table:
         return _describe_slice(rows.sort_by([("_time", "ascending"), ("row_index", "ascending")]), cells, kept, micros)
 
-    tasks, cells = task_count(examples.sparkSession), _other_cells(sliced.where("_width IS NOT NULL"), micros)
+    tasks, cells = task_count(examples.sparkSession), _other_cells(sliced.where("_start IS NOT NULL"), micros)
     left, right = (side.toDF(*side.columns).repartition(tasks, *_SLICE).groupBy(*_SLICE) for side in (sliced, cells))
     described = left.cogroup(right).applyInArrow(describe, schema_with(examples, kept, _FEATURES))
     alone = examples.where(~is_placed).selectExpr(
@@ -66,6 +66,16 @@ def rolling_features(examples: DataFrame, span: timedelta = ROLLING_SPAN, slice_
     return described.unionByName(alone, allowMissingColumns=True)
 
 
+def _slice_starts(phased: DataFrame, slice_rows: int) -> DataFrame:
+    """For each time of day of a busy turbine, the ``_start`` of its slice. Cuts at quantiles also divide a burst."""
+    busy = materialize(phased.groupBy("turbine_id").count().where(F.col("count") > slice_rows).drop("count"))
+    counts = lookup(phased, busy, ["turbine_id"], "inner").groupBy("turbine_id", "_phase").count()
+    ranges = SortedRanges(counts, ["turbine_id"], ["_phase"])
+    same_slice = Window.partitionBy("turbine_id", F.expr(f"(through - count) div {slice_rows}"))
+    counted = ranges.with_columns(through=ranges.running_sum("count"))
+    return materialize(counted.select("turbine_id", "_phase", F.min("_phase").over(same_slice).alias("_start")))
+
+
 def as_training_table(described: DataFrame, sensors: Sequence[str]) -> DataFrame:
     """One numeric column per sensor and statistic.
 

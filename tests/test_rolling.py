@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from rotorwatch.names import SENSORS
+from rotorwatch.operators import rolling
 from rotorwatch.operators.rolling import rolling_features
 from rotorwatch.plans.dataset import Dataset
 from rotorwatch.queries import preparation
@@ -42,6 +43,20 @@ def test_slices_of_any_size_agree_with_a_plain_version(spark, as_if_large, slice
     assert_same_rows(described.collect(), plain_features(rows))
 
 
+def test_a_burst_of_readings_is_divided_into_bounded_slices(spark, monkeypatch):
+    describe_slice = rolling._describe_slice
+
+    def describe_if_bounded(rows, *arguments):
+        if rows.num_rows > 1000:
+            raise MemoryError(f"A slice has {rows.num_rows} rows.")
+        return describe_slice(rows, *arguments)
+
+    monkeypatch.setattr(rolling, "_describe_slice", describe_if_bounded)
+    moment = "timestampadd(MILLISECOND, 50 * id, timestamp_ntz'2025-03-07 10:00:00') AS read_at"
+    burst = spark.range(20_000).selectExpr("id AS row_index", "'T1' AS turbine_id", moment, "array(1D * id) features")
+    assert rolling_features(burst, slice_rows=1000).where("window_rows = row_index + 1").count() == 20_000
+
+
 def test_training_takes_the_written_table_with_all_its_features(spark, data_root, tmp_path):
     described = preparation.rolling_sensor_features(spark, str(data_root / "sf0.001"), str(tmp_path))
     dataset = Dataset.prepare(spark, str(tmp_path / "rolling_readings.parquet"))
