@@ -1,4 +1,7 @@
-"""Gradient-boosted trees with log loss, fitted by MLlib, and class-1 scores from any MLlib classifier."""
+"""Boosted trees with log loss by preset, and class-1 scores from any MLlib classifier.
+
+First-order boosting is MLlib's. Second-order boosting, which MLlib lacks, is in :mod:`rotorwatch.models.second_order`.
+"""
 
 import logging
 import math
@@ -8,11 +11,13 @@ import numpy as np
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.draws import uniform
 from rotorwatch.functions.vectors import map_vectors
+from rotorwatch.models.growth import SecondOrderBoosting
+from rotorwatch.models.second_order import SETTINGS_FILE, SecondOrderTrees, fit_second_order_trees
 from rotorwatch.models.trees import MAX_FIT_ROWS, Trees
 from rotorwatch.names import BOOSTED
 from rotorwatch.operators.scores import rescale
@@ -40,15 +45,17 @@ class Boosting:
 
 # The three supported parameter sets, named after the library whose users will know them.
 PRESETS = {
-    "xgb": Boosting(rounds=600, depth=6, rate=0.05, row_share=0.8, feature_share=0.8),
-    "lgbm": Boosting(rounds=700, depth=5, rate=0.05, feature_share=0.8),
+    "xgb": SecondOrderBoosting(rounds=600, rate=0.05, depth=6, row_share=0.8, feature_share=0.8),
+    "lgbm": SecondOrderBoosting(rounds=700, rate=0.05, leaves=31, feature_share=0.8, min_rows=20, min_hessian=0.001),
     "sklearn": Boosting(rounds=300, depth=3, rate=0.08),
 }
 DEFAULT_PRESET = "sklearn"
 
+Preset = str | Boosting | SecondOrderBoosting
+
 
-def resolve_preset(preset: str | Boosting) -> Boosting:
-    if isinstance(preset, Boosting):
+def resolve_preset(preset: Preset) -> Boosting | SecondOrderBoosting:
+    if not isinstance(preset, str):
         return preset
     if preset not in PRESETS:
         raise ValueError(f"Unknown boosting preset {preset!r}; choose from {', '.join(PRESETS)}.")
@@ -106,9 +113,23 @@ class BoostedTrees:
         return cls(spark, GBTClassificationModel.read().session(spark).load(filesystem.literal_path(folder)))
 
 
+Booster = BoostedTrees | SecondOrderTrees
+
+
+def load_boosted_trees(spark: SparkSession, folder: str) -> Booster:
+    """Load saved trees of either kind."""
+    kind = SecondOrderTrees if filesystem.exists(spark, f"{folder}/{SETTINGS_FILE}") else BoostedTrees
+    return kind.load(spark, folder)
+
+
+def boosting_draw(seed: int) -> Column:
+    """Each row's draw. Boosting learns from the rows with the lowest."""
+    return uniform(seed, "boosting", "row_index")
+
+
 def fit_boosted_trees(
-    train: DataFrame, preset: str | Boosting = DEFAULT_PRESET, seed: int = 42, max_rows: int = MAX_FIT_ROWS
-) -> BoostedTrees:
+    train: DataFrame, preset: Preset = DEFAULT_PRESET, seed: int = 42, max_rows: int = MAX_FIT_ROWS
+) -> Booster:
     """Fit boosted trees to ``features`` and ``true_label`` of a stored table, by a preset or your own settings.
 
     Boosting passes over its rows once per tree level, so it learns from ``max_rows`` of them at most, drawn by their
@@ -116,6 +137,10 @@ def fit_boosted_trees(
     """
     spark, settings = train.sparkSession, resolve_preset(preset)
     log.info("Boosting preset: %s, %s", preset if isinstance(preset, str) else "custom", settings)
+    if isinstance(settings, SecondOrderBoosting):
+        with scratch_scope(spark):
+            sample = materialize(bounded_sample(train, max_rows, boosting_draw(seed)))
+            return fit_second_order_trees(sample, settings, seed)
     ensure_checkpoint_folder(spark)
     learner = GBTClassifier(
         labelCol="true_label",
@@ -138,7 +163,7 @@ def boosting_tasks(rows: int) -> int:
 
 def _fixed_sample(train: DataFrame, max_rows: int, seed: int) -> DataFrame:
     """MLlib draws its bins and subsamples by partition and position, so both are derived from the row identity."""
-    drawn = train.select("features", "true_label", uniform(seed, "boosting", "row_index").alias("draw"))
+    drawn = train.select("features", "true_label", boosting_draw(seed).alias("draw"))
     sample = materialize(bounded_sample(drawn, max_rows, F.col("draw")))
     tasks = boosting_tasks(measure(sample).rows)
     # Without the checkpoint each of the many small jobs would carry the whole query plan.

@@ -65,6 +65,10 @@ class Trees(NamedTuple):
                 totals[rows] += self.value[self._leaves(points[rows], self.roots[trees])].sum(axis=0, dtype=np.int64)
         return totals
 
+    def leaf_values(self, points: np.ndarray) -> np.ndarray:
+        """For each tree and point, the value of the leaf that the point reaches."""
+        return self.value[self._leaves(points, self.roots)]
+
     def explain(self, points: np.ndarray) -> np.ndarray:
         """For each point, the sum of the roots' values and then one part per axis; together they make :meth:`total`.
 
