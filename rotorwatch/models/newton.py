@@ -21,6 +21,9 @@ _TOLERANCE = 1e-3
 # Every pass also tries these fractions of the last step, so that one that went too far costs only one more pass.
 _STEP_FRACTIONS = np.append(0.5 ** np.arange(16), 0)
 
+# For each trial, a matrix of rows in its band.
+Bands = list[np.ndarray]
+
 
 class Trial(NamedTuple):
     """Weights followed by the offset, the step that led there, and the half-width of the rounded corner."""
@@ -48,17 +51,25 @@ def invert_lower(lower: np.ndarray) -> np.ndarray:
     return inverse
 
 
-def hinge_sums(rows: np.ndarray, trials: Sequence[Trial]) -> np.ndarray:
-    """For each trial in turn: row count, rows in the band, the hinge along the step, its gradient and its Hessian."""
+def hinge_sums(rows: np.ndarray, trials: Sequence[Trial]) -> tuple[np.ndarray, Bands]:
+    """For each trial a row of sums, and its rows in the band.
+
+    The sums are the row count, the rows in the band, the hinge along the step and the hinge's gradient.
+    """
     signed = np.column_stack([-rows, np.ones(len(rows))])
-    sums = []
+    sums, bands = [], []
     for trial in trials:
         violations, width = trial.along_step() @ signed.T, trial.width
         slopes = np.clip((violations + width) / (2 * width), 0, 1)
         hinges = np.where(violations >= width, violations, width * np.square(slopes)).sum(axis=1)
-        band = signed[np.abs(violations[0]) < width]
-        sums += [[len(rows), len(band)], hinges, slopes[0] @ signed, (band.T @ band).ravel() / (2 * width)]
-    return np.concatenate(sums)
+        bands.append(signed[np.abs(violations[0]) < width].astype(rows.dtype))
+        sums.append(np.concatenate([[len(rows), len(bands[-1])], hinges, slopes[0] @ signed]))
+    return np.array(sums), bands
+
+
+def band_products(parts: Sequence[Bands]) -> np.ndarray:
+    """For each trial, the summed outer products of its band rows in all ``parts``: its Hessian but for a factor."""
+    return np.array([band.T @ band for band in (np.vstack(own, dtype=float) for own in zip(*parts))])
 
 
 class Descent:
@@ -79,10 +90,10 @@ class Descent:
         point = np.insert(self.trial.point, -1, np.zeros(features - len(self.weights)))
         self._stand_at(point, self.trial.width)
 
-    def advance(self, sums: np.ndarray) -> None:
+    def advance(self, sums: np.ndarray, products: np.ndarray) -> None:
         points, width = self.trial.along_step(), self.trial.width
         point, size = points[0], points.shape[1]
-        (rows, band), hinges, gradient, hessian = np.split(sums, np.cumsum([2, len(points), size]))
+        (rows, band), hinges, gradient = np.split(sums, [2, 2 + len(points)])
         outliers = self.nu * rows
         values = np.square(points[:, :-1]).sum(axis=1) / 2 - points[:, -1] + hinges / outliers
         if self.trial.step.any() and values[0] > values[-1]:
@@ -92,7 +103,7 @@ class Descent:
         gradient = gradient / outliers + np.append(self.weights, -1)
         # An empty band leaves the offset without curvature; lend it that of a single row.
         own_curvature = np.append(np.ones(size - 1), 0 if band else 1 / (2 * width * outliers))
-        root = invert_lower(np.linalg.cholesky(hessian.reshape(size, size) / outliers + np.diag(own_curvature)))
+        root = invert_lower(np.linalg.cholesky(products / (2 * width * outliers) + np.diag(own_curvature)))
         step = -root.T @ (root @ gradient)
         crowded = band > max(_BAND_ROWS, _BAND_SHARE * outliers)
         if -gradient @ step > _TOLERANCE * width:

@@ -7,16 +7,18 @@ The exact problem is at least quadratic in rows. Here the kernel is expanded ove
 
 The hinge's corner is rounded off so that Newton's method applies. Each step needs sums over all rows, which one Spark
 job provides. A bounded pilot sample supplies the first landmarks and a starting point, and so saves most of the steps.
+The rows are expanded once per set of landmarks and kept on the executors for all its steps. Their curvature is added
+up there too, block by block, so what is fetched does not grow with the number of tasks.
 
 The kernel error is then measured on every row, and the landmarks are doubled with the rows that it is worst for. That
 goes on until all rows are explained, or until the latest landmarks hardly take part in the solution.
 """
 
 import math
+import operator
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import count
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,8 @@ from pyspark.sql import functions as F
 
 from rotorwatch.functions.draws import uniform
 from rotorwatch.functions.vectors import blocks, map_vectors, score_vectors, squared_distances, to_matrix
-from rotorwatch.models.newton import Descent, hinge_sums, invert_lower
+from rotorwatch.models.newton import Descent, Trial, band_products, hinge_sums, invert_lower
+from rotorwatch.models.passes import Blocks, in_pieces
 from rotorwatch.names import ONE_CLASS
 from rotorwatch.sources import filesystem
 from rotorwatch.workspace import cached
@@ -33,7 +36,7 @@ from rotorwatch.workspace import cached
 NU_RANGE = (0.01, 0.49)
 PILOT_ROWS = 8192
 PILOT_LANDMARKS = 128
-# A fit that needs more than these raises an error instead of returning a poor boundary.
+# A fit that needs more than it is allowed raises an error instead of returning a poor boundary.
 MAX_LANDMARKS = 4096
 MAX_PASSES = 200
 
@@ -44,7 +47,12 @@ _NEGLIGIBLE_WEIGHT = 0.01
 _CANDIDATES = 4096
 _QUANTILE_ACCURACY = 10_000
 _BLOCK_ROWS = 256
-_MERGE_FAN_IN = 64
+_BLOCK_VALUES = 1 << 21
+# So many band rows of all tasks together are fetched as they are, which is far less than each task's products of them.
+_FETCHED_BAND_ROWS = 4096
+
+# Some rows' kernel features, and their candidates for landmarks as rows of bucket, kernel error and features.
+_Block = tuple[np.ndarray, np.ndarray]
 
 
 def outlier_share(contamination: float) -> float:
@@ -106,18 +114,30 @@ def _kernel_sums(gamma: float, landmarks: np.ndarray, weights: Sequence[np.ndarr
     return sums
 
 
-def fit_one_class_svm(normal: DataFrame, contamination: float = 0.05, seed: int = 42) -> OneClassSVM:
+def fit_one_class_svm(normal: DataFrame, contamination: float = 0.05, seed: int = 42, **limits: int) -> OneClassSVM:
     """Fit a boundary that leaves a share ``outlier_share(contamination)`` of the rows' ``features`` outside."""
-    return fit_one_class_svms(normal, [contamination], seed)[0]
+    return fit_one_class_svms(normal, [contamination], seed, **limits)[0]
+
 
+def fit_one_class_svms(
+    normal: DataFrame,
+    contaminations: Sequence[float],
+    seed: int = 42,
+    max_landmarks: int = MAX_LANDMARKS,
+    max_passes: int = MAX_PASSES,
+) -> list[OneClassSVM]:
+    """Fit one boundary per contamination, in shared passes.
 
-def fit_one_class_svms(normal: DataFrame, contaminations: Sequence[float], seed: int = 42) -> list[OneClassSVM]:
-    """Fit one boundary per contamination, in shared passes. Raises ``RuntimeError`` if one does not converge."""
+    Raises ``RuntimeError`` if one needs over ``max_landmarks``, or over ``max_passes`` for one set of them. The solver
+    holds a few square matrices of the landmarks' size.
+    """
     with cached(normal.select("row_index", "features")) as vectors:
-        return _fit(vectors, list(map(outlier_share, contaminations)), seed)
+        return _fit(vectors, list(map(outlier_share, contaminations)), seed, max_landmarks, max_passes)
 
 
-def _fit(normal: DataFrame, outlier_shares: Sequence[float], seed: int) -> list[OneClassSVM]:
+def _fit(
+    normal: DataFrame, outlier_shares: Sequence[float], seed: int, max_landmarks: int, max_passes: int
+) -> list[OneClassSVM]:
     rows, _, gamma = rbf_gamma(normal).first()
     if not rows:
         raise ValueError("A one-class SVM needs at least one row to learn from.")
@@ -129,17 +149,17 @@ def _fit(normal: DataFrame, outlier_shares: Sequence[float], seed: int) -> list[
     basis = _Basis.around(pilot[0], gamma).extended(pilot, PILOT_LANDMARKS)
     expanded = basis.expand(pilot)
     descents = [Descent(expanded, share) for share in outlier_shares]
-    _descend(descents, lambda trials: hinge_sums(expanded, trials))
-    for refinement in count():
-        known = len(basis.landmarks)
-        basis = basis.extended(_worst_explained(vectors, basis), max(2 * known, 2 * PILOT_LANDMARKS))
-        if len(basis.landmarks) > MAX_LANDMARKS:
-            raise RuntimeError(f"The one-class boundary still depends on more than {MAX_LANDMARKS} landmarks.")
-        if len(basis.landmarks) > known or not refinement:
-            _solve(vectors, basis, descents)
-        squares = np.square([descent.weights for descent in descents])
-        if (squares[:, known:].sum(axis=1) <= _NEGLIGIBLE_WEIGHT * squares.sum(axis=1)).all():
-            break
+    _descend(descents, partial(_sum_over_pilot, expanded), max_passes)
+    with _kernel_features(vectors, basis) as kept:
+        refined = _refined(basis, kept, max_landmarks)
+    while refined is not basis:
+        known, basis = len(basis.landmarks), refined
+        with _kernel_features(vectors, basis) as kept:
+            _solve(kept, len(basis.landmarks), descents, max_passes)
+            squares = np.square([descent.weights for descent in descents])
+            if (squares[:, known:].sum(axis=1) > _NEGLIGIBLE_WEIGHT * squares.sum(axis=1)).any():
+                larger = _refined(basis, kept, max_landmarks)
+                refined = larger if len(larger.landmarks) > len(basis.landmarks) else basis
 
     # Scaled by nu * rows, the weights correspond to support-vector weights in [0, 1]. With the true, sharp hinge the
     # best offset for given weights is the nu-quantile of the kernel sums.
@@ -189,46 +209,74 @@ class _Basis:
         return np.exp(-self.gamma * np.maximum(distances, 0)) @ self.whitening
 
 
-def _worst_explained(vectors: DataFrame, basis: _Basis) -> np.ndarray:
-    """Measure every row's kernel error, and fetch the worst row of each of a fixed number of buckets."""
-    # As a plain expression, the filter would make Spark compute the error twice.
-    error = F.explode(F.array(score_vectors(lambda points: 1 - np.square(basis.expand(points)).sum(axis=1))))
-    poor = vectors.withColumn("error", error).where(F.col("error") > _KERNEL_ERROR)
-    buckets = poor.groupBy(F.pmod(F.xxhash64("features"), F.lit(_CANDIDATES)).alias("bucket"))
-    worst = buckets.agg(F.max(F.struct("error", "features")).features.alias("features")).toArrow().sort_by("bucket")
-    return to_matrix(worst["features"]) if worst.num_rows else basis.landmarks[:0]
+def _kernel_features(vectors: DataFrame, basis: _Basis) -> Blocks:
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+        for batch in batches:
+            for rows in blocks(batch.num_rows, _BLOCK_VALUES // len(basis.landmarks)):
+                points = to_matrix(batch["features"][rows])
+                expanded = basis.expand(points)
+                error = 1 - np.square(expanded).sum(axis=1)
+                poor = np.column_stack([batch["bucket"][rows], error, points])[error > _KERNEL_ERROR]
+                yield expanded.astype(np.float32), _worst_per_bucket(poor)
+
+    return Blocks.of(vectors.withColumn("bucket", F.pmod(F.xxhash64("features"), F.lit(_CANDIDATES))), expand)
+
+
+def _worst_per_bucket(*candidates: np.ndarray) -> np.ndarray:
+    rows = np.vstack(candidates)
+    rows = rows[np.lexsort((rows[:, 2], -rows[:, 1]))]
+    return rows[np.unique(rows[:, 0], return_index=True)[1]]
 
 
-def _solve(vectors: DataFrame, basis: _Basis, descents: Sequence[Descent]) -> None:
+def _refined(basis: _Basis, kept: Blocks, max_landmarks: int) -> _Basis:
+    """Double the landmarks, choosing among the worst-explained row of each of a fixed number of buckets."""
+    none = np.empty((0, 2 + basis.landmarks.shape[1]))
+
+    def summarize(own: Iterator[_Block]) -> list[np.ndarray]:
+        return [reduce(_worst_per_bucket, (candidates for _, candidates in own), none)]
+
+    (worst,) = kept.merge(summarize, _worst_per_bucket, 8 * _CANDIDATES * none.shape[1])
+    larger = basis.extended(worst[:, 2:], 2 * max(len(basis.landmarks), PILOT_LANDMARKS))
+    if len(larger.landmarks) > max_landmarks:
+        raise RuntimeError(f"The one-class boundary still depends on more than {max_landmarks} landmarks.")
+    return larger
+
+
+def _solve(kept: Blocks, landmarks: int, descents: Sequence[Descent], max_passes: int) -> None:
     for descent in descents:
-        descent.restart(len(basis.landmarks))
-    _descend(descents, lambda trials: _sum_over_rows(vectors, lambda part: hinge_sums(basis.expand(part), trials)))
+        descent.restart(landmarks)
+    _descend(descents, lambda trials: _sum_over_rows(kept, trials), max_passes)
     if not all(descent.done for descent in descents):
-        raise RuntimeError(f"The one-class boundary was still moving after {MAX_PASSES} passes.")
+        raise RuntimeError(f"The one-class boundary was still moving after {max_passes} passes.")
 
 
-def _descend(descents: Sequence[Descent], sums_at: Callable[[list], np.ndarray]) -> None:
-    for _ in range(MAX_PASSES):
+def _descend(descents: Sequence[Descent], sums_at: Callable[[list[Trial]], tuple], max_passes: int) -> None:
+    for _ in range(max_passes):
         running = [descent for descent in descents if not descent.done]
         if not running:
             return
-        for descent, sums in zip(running, np.split(sums_at([descent.trial for descent in running]), len(running))):
-            descent.advance(sums)
+        for descent, sums, products in zip(running, *sums_at([descent.trial for descent in running])):
+            descent.advance(sums, products)
+
 
+def _sum_over_pilot(expanded: np.ndarray, trials: list[Trial]) -> tuple[np.ndarray, np.ndarray]:
+    sums, bands = hinge_sums(expanded, trials)
+    return sums, band_products([bands])
 
-def _sum_over_rows(vectors: DataFrame, summarize: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Add up ``summarize`` over all batches of a one-column table, merging the tasks' sums in a tree."""
 
-    def adder(of_batch: Callable[[np.ndarray], np.ndarray]) -> Callable:
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = sum(of_batch(to_matrix(batch.column(0))) for batch in batches if batch.num_rows)
-            if np.ndim(total):
-                yield pa.record_batch({"sums": [total]})
+def _sum_over_rows(kept: Blocks, trials: list[Trial]) -> tuple[np.ndarray, np.ndarray]:
+    """Each trial's :func:`hinge_sums` and :func:`band_products` over all rows, in one pass."""
+    allowance = _FETCHED_BAND_ROWS // kept.tasks
 
-        return add
+    def summarize(own: Iterator[_Block]) -> list:
+        sums, held, products = 0, [], 0
+        for expanded, _ in own:
+            more, bands = hinge_sums(expanded, trials)
+            sums, held = sums + more, [*held, bands]
+            if sum(len(band) for bands in held for band in bands) > allowance:
+                products, held = products + band_products(held), []
+        return [sums, held, *(in_pieces(products) if np.ndim(products) else [])]
 
-    sums, parts = vectors.mapInArrow(adder(summarize), "sums array<double>"), vectors.rdd.getNumPartitions()
-    while parts > _MERGE_FAN_IN:
-        parts = math.ceil(parts / _MERGE_FAN_IN)
-        sums = sums.repartition(parts).mapInArrow(adder(lambda partial: partial.sum(axis=0)), "sums array<double>")
-    return to_matrix(sums.toArrow()["sums"]).sum(axis=0)
+    sums, held, *pieces = kept.merge(summarize, operator.add, 8 * len(trials) * len(trials[0].point) ** 2)
+    products = np.concatenate(pieces).reshape(len(trials), len(trials[0].point), -1) if pieces else 0
+    return sums, products + (band_products(held) if held else 0)
