@@ -1,18 +1,24 @@
-"""Nearest neighbours within a class, as a spatial join.
+"""Nearest neighbours within a class, as a spatial join in waves.
 
-Points are divided into cells. A point's k-th neighbour inside its own cell bounds how far its true neighbours can
-be, so the point visits only the cells whose bounding box comes that close. Those are found by descending the
-hierarchy of boxes with equi-joins. Each visit returns at most k rows, and pairs of points never leave a task.
+Points are divided into cells. A point's k-th neighbour so far is its *reach*: no true neighbour is farther. The search
+starts in the point's own cell. A first wave visits the cells whose bounding box is well within reach, which shortens
+the reach, and a second wave visits what is still within it. Those cells are found by descending the hierarchy of boxes
+with equi-joins. A visit returns one row at most, and pairs of points never leave a task.
+
+With many features a point is near to a large share of all cells. So cells grow with the table, up to what a task can
+hold, and their number only with its cube root; inside a cell the search is pruned by balls.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotorwatch.functions.vectors import blocks, schema_with, squared_distances, to_matrix
+from rotorwatch.functions.vectors import schema_with, to_matrix
+from rotorwatch.operators.balls import ROUNDING, Balls
 from rotorwatch.operators.cells import divide
 from rotorwatch.operators.ordered import first_rows
 from rotorwatch.operators.prepare import label_counts
@@ -20,111 +26,157 @@ from rotorwatch.operators.skew import lookup, sliced_cogroup
 from rotorwatch.parallel import task_count
 from rotorwatch.workspace import hold, materialize, materialize_with, measure
 
-CELL_ROWS = 2048
+# The least and the most points that a cell is meant to hold.
+CELL_ROWS = (2048, 32_768)
 VISITORS_PER_SLICE = 200_000
 HALVINGS_PER_JOIN = 4
 
 # A tolerance that finds well over nine in ten true neighbours while visiting a fraction of the cells.
 APPROXIMATE = 1.0
 
-_BLOCK_PAIRS = 1 << 17
-# Relative allowance for rounding wherever a bound on a distance rules candidates out.
-_ROUNDING = 1e-9
-_PAIRS = "row_index bigint, neighbor_row bigint, distance double"
+# The share of its reach that a point covers in the first wave, and the halvings from which that wave pays off.
+_FIRST_WAVE, _FIRST_WAVE_DEPTH = 0.35, 4
+_NEAREST = "nearest array<struct<distance: double, neighbor_row: bigint>>"
 
 
-def minority_neighbors(examples: DataFrame, k: int = 5, tolerance: float = 0.0) -> DataFrame:
-    """:func:`nearest_neighbors` within the rarer class, label 1 on a tie. It must have more than ``k`` rows."""
+def minority(examples: DataFrame, k: int = 5) -> DataFrame:
+    """The rarer class, label 1 on a tie. It must have more than ``k`` rows."""
     sizes = label_counts(examples).first()
     label, size = (1, sizes.positives) if sizes.positives <= sizes.negatives else (0, sizes.negatives)
     if size <= k:
         raise ValueError(f"Label {label} has {size} usable rows; {k} neighbours each take at least {k + 1}.")
-    return nearest_neighbors(examples.where(F.col("true_label") == label), k, tolerance=tolerance)
+    return examples.where(F.col("true_label") == label)
+
+
+def minority_neighbors(examples: DataFrame, k: int = 5, tolerance: float = 0.0) -> DataFrame:
+    """:func:`nearest_neighbors` within the :func:`minority`."""
+    return nearest_neighbors(minority(examples, k), k, tolerance=tolerance)
 
 
 def nearest_neighbors(
-    examples: DataFrame, k: int = 5, by: Sequence[str] = (), tolerance: float = 0.0, cell_rows: int = CELL_ROWS
+    examples: DataFrame,
+    k: int = 5,
+    by: Sequence[str] = (),
+    tolerance: float = 0.0,
+    cell_rows: int | None = None,
+    only: Column | bool = True,
 ) -> DataFrame:
-    """Each example's ``k`` nearest others with the same ``true_label`` and ``by`` columns.
+    """Each example's ``k`` nearest others with the same ``true_label`` and ``by`` columns, or ``only`` some examples'.
 
     Returns ``row_index, rank_no, neighbor_row, distance``, by unscaled Euclidean distance with ties to the lower
     row. The search is exact at ``tolerance`` 0. Otherwise it skips cells that could only offer a slightly nearer
     neighbour: each distance returned is still true, and at most ``1 + tolerance`` times the best for its rank.
     """
-    if cell_rows <= k:
-        raise ValueError(f"Cells of {cell_rows} rows are too small for {k} neighbours.")
     group = [*by, "true_label"]
-    examples = examples.select(*group, "row_index", "features")
+    return search_few_copies(examples, group, k, only, lambda points: _search(points, group, k, tolerance, cell_rows))
+
+
+def search_few_copies(
+    examples: DataFrame, group: list[str], k: int, only: Column | bool, search: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Have ``search`` find the ``nearest`` of stored points that ``seeks`` marks, with few copies of any one vector."""
+    examples = examples.select(*group, "row_index", "features", F.coalesce(F.lit(only), F.lit(False)).alias("seeks"))
     # Of equal vectors only the first k + 1 can be anyone's neighbour. One more is kept to show that others exist.
     copies, most = materialize_with(first_rows(examples, [*group, "features"], ["row_index"], k + 2), F.max("rank_no"))
-    found = _search(copies.where(F.col("rank_no") <= k + 1).drop("rank_no"), group, k, tolerance, cell_rows)
+    lists = search(copies.where(F.col("rank_no") <= k + 1).drop("rank_no")).select("row_index", "nearest")
     if most == k + 2:
-        found = found.unionByName(_neighbors_of_surplus_copies(examples, copies, group, k))
-    return found.select("row_index", "rank_no", "neighbor_row", "distance")
+        lists = lists.unionByName(_nearest_to_surplus_copies(examples.where("seeks"), copies, group, k))
+    entries = lists.selectExpr("row_index", "posexplode(nearest) AS (position, entry)")
+    return entries.selectExpr("row_index", "position + 1 AS rank_no", "entry.neighbor_row", "entry.distance")
+
+
+def cell_size(rows: int, k: int, wanted: int | None = None) -> int:
+    """The points per cell for so many ``rows``, unless a size is ``wanted``."""
+    size = wanted or int(np.clip(4 * rows ** (2 / 3), *CELL_ROWS))
+    if size <= k:
+        raise ValueError(f"Cells of {size} rows are too small for {k} neighbours.")
+    return size
+
+
+def search_own_cells(placed: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """Add the ``nearest`` within its cell to each point that ``seeks``, and null to the others."""
 
+    def search(cell: pa.Table) -> pa.Table:
+        return cell.append_column("nearest", Balls(cell).nearest_to_own(k, np.asarray(cell["seeks"])))
 
-def _neighbors_of_surplus_copies(examples: DataFrame, copies: DataFrame, group: list[str], k: int) -> DataFrame:
+    cells = placed.repartition(task_count(placed.sparkSession), *keys).groupBy(*keys)
+    return cells.applyInArrow(search, schema_with(placed, placed.columns, _NEAREST))
+
+
+def best_of_lists(k: int) -> Column:
+    """An aggregate that merges a point's ``nearest`` lists."""
+    return F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("nearest")))), 1, k).alias("nearest")
+
+
+def _nearest_to_surplus_copies(examples: DataFrame, copies: DataFrame, group: list[str], k: int) -> DataFrame:
     vector = [*group, "features"]
     firsts = copies.groupBy(*vector).agg(F.expr("sort_array(collect_list(row_index)) AS firsts"))
     surplus = lookup(examples, materialize(firsts.where(F.size("firsts") == k + 2)), vector, "inner")
-    return (
-        surplus.where(f"row_index > firsts[{k}]")
-        .selectExpr("row_index", f"posexplode(slice(firsts, 1, {k})) AS (position, neighbor_row)")
-        .selectExpr("row_index", "neighbor_row", "0D AS distance", "position + 1 AS rank_no")
-    )
+    nearest = f"transform(slice(firsts, 1, {k}), row -> struct(0D AS distance, bigint(row) AS neighbor_row)) AS nearest"
+    return surplus.where(f"row_index > firsts[{k}]").selectExpr("row_index", nearest)
 
 
-def _search(points: DataFrame, group: list[str], k: int, tolerance: float, cell_rows: int) -> DataFrame:
+def _search(points: DataFrame, group: list[str], k: int, tolerance: float, cell_rows: int | None) -> DataFrame:
     keys = [*group, "cell"]
-    placed, passes = divide(points, group, cell_rows)
-
-    def add_reach(cell: pa.Table) -> pa.Table:
-        return cell.append_column("reach", pa.array(_reach(to_matrix(cell["features"]), k)))
-
-    def visit(visitors: pa.Table, cell: pa.Table) -> pa.Table:
-        return _nearest_within_reach(visitors, cell, k)
-
-    def search_alone(cell: pa.Table) -> pa.Table:
-        return visit(add_reach(cell), cell)
-
-    if passes:
-        cells = placed.repartition(task_count(points.sparkSession), *keys).groupBy(*keys)
-        reaching = cells.applyInArrow(add_reach, schema_with(placed, placed.columns, "reach double"))
-        residents, depth, width = materialize_with(reaching, F.max(F.length("cell")), F.max(F.size("features")))
-        visitors, hosts = _route(residents, group, tolerance, depth, width), residents.drop("reach")
-        everyone = measure(residents).rows
-        pairs = sliced_cogroup(visitors, hosts, keys, ["row_index"], VISITORS_PER_SLICE, visit, _PAIRS, everyone)
-    else:
+    placed, passes = divide(points, group, cell_size(points.count(), k, cell_rows))
+    at_home = search_own_cells(placed, keys, k)
+    if not passes:
         # Every group fits one cell, so there is nowhere else to look.
-        pairs = placed.groupBy(*group).applyInArrow(search_alone, _PAIRS)
-    return first_rows(pairs, ["row_index"], ["distance", "neighbor_row"], k)
+        return at_home
+    residents, depth, width = materialize_with(at_home, F.max(F.length("cell")), F.max(F.size("features")))
+    hosts, boxes = residents.select(*keys, "row_index", "features"), _boxes(residents, group, depth, width)
 
-
-def _route(residents: DataFrame, group: list[str], tolerance: float, depth: int, width: int) -> DataFrame:
-    """One row per point and cell whose bounding box lies within the point's reach."""
+    def visit(visitors: pa.Table, cell: pa.Table) -> pa.Table:
+        ids = np.asarray(visitors["row_index"], np.int64)
+        nearest = Balls(cell).nearest(ids, to_matrix(visitors["features"]), np.asarray(visitors["reach"]), k)
+        return pa.table({"row_index": ids, "nearest": nearest}).filter(pc.greater(nearest.value_lengths(), 0))
+
+    def wave(seekers: DataFrame, beyond: Column, within: Column) -> DataFrame:
+        """The seekers' lists after they have visited the cells in a band of distances."""
+        band = {"reach": reach, "beyond": F.signum(beyond) * beyond**2, "within": within**2}
+        visitors, everyone = _route(seekers.withColumns(band), boxes, group, width), measure(residents).rows
+        schema = f"row_index bigint, {_NEAREST}"
+        found = sliced_cogroup(visitors, hosts, keys, ["row_index"], VISITORS_PER_SLICE, visit, schema, everyone)
+        return found.unionByName(seekers.select(*found.columns)).groupBy("row_index").agg(best_of_lists(k))
+
+    reach = F.expr(f"coalesce(get(nearest, {k - 1}).distance, double('infinity'))")
+    radius = reach * ((1 + ROUNDING) / (1 + tolerance))
+    seekers = residents.where("seeks").withColumn("covered", F.lit(-1.0))
+    if depth >= _FIRST_WAVE_DEPTH:
+        tightened = materialize(wave(seekers, F.col("covered"), radius * _FIRST_WAVE))
+        seekers = seekers.withColumn("covered", radius * _FIRST_WAVE).drop("nearest")
+        seekers = lookup(seekers, tightened, ["row_index"], "inner")
+    return wave(seekers, F.col("covered"), radius)
+
+
+def _boxes(residents: DataFrame, group: list[str], depth: int, width: int) -> list[DataFrame]:
+    """From the top down, each level's table with the bounding boxes of the parts of its regions."""
 
     def bounds(low: str, high: str) -> list:
         lows = ", ".join(f"min({low}[{axis}])" for axis in range(width))
         highs = ", ".join(f"max({high}[{axis}])" for axis in range(width))
         return [F.expr(f"array({lows}) AS low"), F.expr(f"array({highs}) AS high")]
 
-    # A plain filter would move the distance into the join's generated method, making that too long to be compiled.
-    part_if_near = f"explode(if(distance <= reach * {(1 + _ROUNDING) / (1 + tolerance) ** 2!r}D, array(part), NULL))"
-
-    # Each level's table has the boxes of the parts of its regions, and is summarised from the level below.
     levels, below, corners = [], residents, ("features", "features")
     for level in reversed(range(0, depth, HALVINGS_PER_JOIN)):
         region = F.expr(f"left(cell, {level}) AS cell"), F.expr(f"left(cell, {level + HALVINGS_PER_JOIN}) AS part")
         boxes = below.groupBy(*group, *region).agg(*bounds(*corners))
         below, corners = hold(boxes, expected_rows=2 ** (level + HALVINGS_PER_JOIN)), ("low", "high")
         levels.append(below)
+    return levels[::-1]
 
-    visitors = residents.withColumn("cell", F.lit(""))
-    for parts in reversed(levels):
+
+def _route(seekers: DataFrame, boxes: list[DataFrame], group: list[str], width: int) -> DataFrame:
+    """One row per seeker and other cell whose box is at a squared distance above ``beyond`` and at most ``within``."""
+    carried = [*group, "row_index", "features", "reach", "home", "beyond", "within"]
+    visitors = seekers.withColumnRenamed("cell", "home").select(*carried, F.lit("").alias("cell"))
+    for parts in boxes:
         options = lookup(visitors, parts, [*group, "cell"], "inner")
         options = options.withColumn("distance", F.expr(_squared_box_distance(range(width))))
-        visitors = options.selectExpr(*group, f"{part_if_near} AS cell", "row_index", "features", "reach")
-    return visitors
+        wanted = "distance <= within" + " AND distance > beyond AND part != home" * (parts is boxes[-1])
+        # A plain filter would move the distance into the join's generated method, making that too long to be compiled.
+        visitors = options.selectExpr(*carried, f"explode(if({wanted}, array(part), NULL)) AS cell")
+    return visitors.drop("home", "beyond", "within")
 
 
 def _squared_box_distance(axes: range) -> str:
@@ -134,43 +186,3 @@ def _squared_box_distance(axes: range) -> str:
         return f"({_squared_box_distance(axes[:middle])} + {_squared_box_distance(axes[middle:])})"
     gap = "greatest(low[{0}] - features[{0}], features[{0}] - high[{0}], 0D)".format(axes[0])
     return f"{gap} * {gap}"
-
-
-def _lower_bounds(queries: np.ndarray, points: np.ndarray):
-    """Yield blocks of queries with a lower bound on their squared distance to each point, by one matrix product."""
-    center = np.median(points, axis=0)
-    queries, points = queries - center, points - center
-    query_norms, point_norms = ((1 - _ROUNDING) * np.square(side).sum(axis=1) for side in (queries, points))
-    left = np.column_stack([queries, query_norms, np.ones(len(queries))])
-    right = np.vstack([-2 * points.T, np.ones(len(points)), point_norms])
-    # Where a norm overflows, the only safe bound is 0.
-    left[~np.isfinite(4 * query_norms)] = right[:, ~np.isfinite(4 * point_norms)] = 0
-    for block in blocks(len(queries), _BLOCK_PAIRS // len(points)):
-        yield block, left[block] @ right
-
-
-def _reach(points: np.ndarray, k: int) -> np.ndarray:
-    """For each point, a squared distance within which it has at least ``k`` other points."""
-    reach = np.full(len(points), np.inf)
-    if len(points) > k:
-        for block, bounds in _lower_bounds(points, points):
-            closest = np.argpartition(bounds, k, axis=1)[:, : k + 1]
-            reach[block] = squared_distances(points[block, None], points[closest]).max(axis=1)
-    return reach * (1 + _ROUNDING)
-
-
-def _nearest_within_reach(visitors: pa.Table, cell: pa.Table, k: int) -> pa.Table:
-    queries, points = to_matrix(visitors["features"]), to_matrix(cell["features"])
-    query_ids, point_ids = (np.asarray(side["row_index"], dtype=np.int64) for side in (visitors, cell))
-    reach = np.asarray(visitors["reach"])
-    found = []
-    for block, bounds in _lower_bounds(queries, points):
-        query, point = np.divmod(np.flatnonzero(bounds <= reach[block, None]), len(points))
-        query += block.start
-        other = query_ids[query] != point_ids[point]
-        query, point = query[other], point[other]
-        distance = np.sqrt(squared_distances(queries[query], points[point]))
-        order = np.lexsort((point_ids[point], distance, query))
-        best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
-        found.append((query_ids[query[best]], point_ids[point[best]], distance[best]))
-    return pa.table([np.concatenate(column) for column in zip(*found)], ["row_index", "neighbor_row", "distance"])

@@ -1,45 +1,75 @@
 """Balancing classes with synthetic rows (Chawla et al., "SMOTE", JAIR 2002)."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.draws import uniform
 from rotorwatch.operators.neighbors import nearest_neighbors
 from rotorwatch.operators.ordered import with_position
 from rotorwatch.operators.prepare import label_counts
+from rotorwatch.operators.projections import projected_neighbors
 from rotorwatch.operators.skew import lookup
 from rotorwatch.parallel import run_together, shuffle_tasks
 from rotorwatch.workspace import columns_of, hold_with, materialize, materialize_from, materialize_with
 
+NEIGHBORS = 5
+SEARCHES = ("exact", "projections")
 
-def smote(train: DataFrame, k: int = 5, seed: int = 42, by: Sequence[str] = ()) -> DataFrame:
+# Given the size of a balanced group, a filter on ``row_index`` for those of its rows that are needed.
+Wanted = Callable[[Column], Column]
+
+_ROW_INDEX = "if(synthetic = 1, -1 - sample_no, sample_no) AS row_index"
+
+
+def smote(
+    train: DataFrame,
+    k: int = NEIGHBORS,
+    seed: int = 42,
+    by: Sequence[str] = (),
+    search: str = "exact",
+    wanted: Wanted | None = None,
+) -> DataFrame:
     """Add rows to the rarer class of each ``by`` group until both classes are equally large.
 
     A new row lies a random ``gap`` of the way from a random row of the class (``base_row``) to one of that row's
     ``k`` nearest neighbours (``neighbor_row``). Returns ``by, synthetic, sample_no, true_label, base_row,
     neighbor_row, gap, features``; ``sample_no`` is the ``row_index`` of an original row and counts a group's new
     rows from 0. Raises ``ValueError`` if rows are needed and the rarer class has no more than ``k``.
+
+    The ``search`` for neighbours is 'exact' at any size unless you choose 'projections'. With ``wanted``, which sees
+    new rows as ``row_index`` -1, -2 and so on, only those rows are built and only their base rows are searched for.
     """
+    if search not in SEARCHES:
+        raise ValueError(f"Unknown neighbour search {search!r}; choose from {', '.join(SEARCHES)}.")
     stratum = [*by, "true_label"]
-    deficits = label_counts(train, by).selectExpr(
+    classes = label_counts(train, by).selectExpr(
         *by,
-        "int(positives < negatives) AS true_label",
-        "least(positives, negatives) AS class_rows",
-        "abs(positives - negatives) AS needed",
+        "2 * greatest(negatives, positives) AS balanced_rows",
+        "posexplode(array(negatives, positives)) AS (true_label, class_rows)",
     )
-    deficits, smallest = hold_with(deficits.where("needed > 0"), F.min("class_rows"))
+    classes = classes.withColumn("needed", F.expr("balanced_rows div 2 - class_rows"))
+    classes, smallest = hold_with(classes, F.expr("min(if(needed > 0, class_rows, NULL))"))
     if smallest is not None and smallest <= k:
-        too_small = deficits.where(F.col("class_rows") <= k).drop("needed").first()
+        too_small = classes.where(f"needed > 0 AND class_rows <= {k}").select(*stratum, "class_rows").first()
         raise ValueError(f"Rebalancing takes at least {k + 1} rows of the rarer class: {too_small.asDict()}")
 
-    rarer = lookup(train.select(*stratum, "row_index", "features"), deficits, stratum, "inner")
-    members, width = materialize_with(rarer, F.max(F.size("features")))
+    originals = train.select(*stratum, "row_index", "features")
+    sized = lookup(originals, classes, stratum)
+    members, width = materialize_with(sized.where("needed > 0"), F.max(F.size("features")))
+    if wanted:
+        originals = sized.where(wanted(F.coalesce("balanced_rows", F.lit(0))))
+        draws = materialize(_draws(members, by, k, seed, wanted))
+        bases = materialize(draws.selectExpr("base_row AS row_index", "true AS is_base").distinct())
+        neighbors = _neighbors(members, lookup(members, bases, ["row_index"]), by, k, seed, search)
+    else:
+        marked = members.withColumn("is_base", F.lit(True))
+        steps = [lambda: _draws(members, by, k, seed, None), lambda: _neighbors(members, marked, by, k, seed, search)]
+        draws, neighbors = run_together(train.sparkSession, steps)
     # Spelled out by axis because zip_with is not compiled, and would box every value of every new row.
     between = ", ".join(f"base[{axis}] + gap * (neighbor[{axis}] - base[{axis}])" for axis in range(width or 0))
-    steps = [lambda: _draws(members, by, k, seed), lambda: materialize(_neighbors(members, by, k))]
-    new = lookup(*run_together(train.sparkSession, steps), ["base_row", "rank_no"], "inner").selectExpr(
+    new = lookup(draws, neighbors, ["base_row", "rank_no"], "inner").selectExpr(
         *by,
         "1 AS synthetic",
         "sample_no",
@@ -49,36 +79,48 @@ def smote(train: DataFrame, k: int = 5, seed: int = 42, by: Sequence[str] = ())
         "gap",
         f"array({between}) AS features",
     )
-    originals = train.selectExpr(*by, "0 AS synthetic", "row_index AS sample_no", "true_label", "features")
+    originals = originals.selectExpr(*by, "0 AS synthetic", "row_index AS sample_no", "true_label", "features")
     return new.unionByName(originals, allowMissingColumns=True)
 
 
-def balanced_examples(train: DataFrame, seed: int = 42, by: Sequence[str] = ()) -> DataFrame:
+def balanced_examples(
+    train: DataFrame, seed: int = 42, by: Sequence[str] = (), search: str = "exact", wanted: Wanted | None = None
+) -> DataFrame:
     """The result of :func:`smote` as stored examples. New rows get a negative ``row_index``."""
-    columns = [*by, "if(synthetic = 1, -1 - sample_no, sample_no) AS row_index", "true_label", "features"]
-    return materialize_from(train.sparkSession, lambda: smote(train, seed=seed, by=by).selectExpr(*columns))
+
+    def build() -> DataFrame:
+        balanced = smote(train, seed=seed, by=by, search=search, wanted=wanted)
+        return balanced.selectExpr(*by, _ROW_INDEX, "true_label", "features")
+
+    return materialize_from(train.sparkSession, build)
 
 
-def _neighbors(members: DataFrame, by: Sequence[str], k: int) -> DataFrame:
-    """The vectors of each member's ``k`` neighbours."""
-    nearest = nearest_neighbors(members, k, by).selectExpr("row_index AS base_row", "rank_no", "neighbor_row")
+def _neighbors(members: DataFrame, marked: DataFrame, by: Sequence[str], k: int, seed: int, search: str) -> DataFrame:
+    """The vectors of the ``k`` neighbours of at least those members that are ``marked`` with ``is_base``."""
+    if search == "exact":
+        nearest = nearest_neighbors(marked, k, by, only=F.col("is_base"))
+    else:
+        nearest = projected_neighbors(members, k, by, seed)
+    pairs = nearest.selectExpr("row_index AS base_row", "rank_no", "neighbor_row")
     vectors = columns_of(members, neighbor_row="row_index", neighbor="features")
-    return lookup(nearest, vectors, ["neighbor_row"], "inner")
+    return materialize(lookup(pairs, vectors, ["neighbor_row"], "inner"))
 
 
-def _draws(members: DataFrame, by: Sequence[str], k: int, seed: int) -> DataFrame:
+def _draws(members: DataFrame, by: Sequence[str], k: int, seed: int, wanted: Wanted | None) -> DataFrame:
     """Each new sample with what it drew: a ``base_row`` and its vector, a neighbour's ``rank_no`` and a ``gap``.
 
     Sample numbers are laid out in sqrt(needed) runs that are shuffled before they are expanded, so no task
     generates a whole group.
     """
     numbered = materialize(with_position(members, [*by, "row_index"], "position"))
-    classes = numbered.groupBy(*by, "true_label", "class_rows", "needed").agg(F.min("position").alias("first_member"))
-    runs = classes.withColumn("run_rows", F.ceil(F.sqrt("needed")))
+    classes = numbered.groupBy(*by, "true_label", "class_rows", "needed", "balanced_rows")
+    runs = classes.agg(F.min("position").alias("first_member")).withColumn("run_rows", F.ceil(F.sqrt("needed")))
     runs = runs.withColumn("run_start", F.expr("explode(sequence(0L, needed - 1, run_rows))"))
     samples = runs.repartition(shuffle_tasks(members.sparkSession), *by, "run_start").withColumn(
         "sample_no", F.expr("explode(sequence(run_start, least(run_start + run_rows, needed) - 1))")
     )
+    if wanted:
+        samples = samples.selectExpr("*", "1 AS synthetic", _ROW_INDEX).where(wanted(F.col("balanced_rows")))
     member, rank, gap = (uniform(seed, purpose, *by, "sample_no") for purpose in ("base", "neighbor", "gap"))
     draws = samples.select(
         *by,
