@@ -3,7 +3,10 @@
 Numbers, names and units are slots. A window's template has a typed placeholder for each, and the windows of the corpus
 are hash-joined with those of the benchmark by template. Windows that continue each other form an alignment, whose
 slots must be filled consistently: a value that recurs in the item is replaced by the same value each time, and
-different names stay different.
+different names stay different. A name or number of several words is one slot, and an amount comes before its unit.
+
+Names are told by their capitals, which a copy may have changed. So both sides are also read *folded* to lower case,
+where names are plain words.
 
 A window of nearly nothing but slots would match any table of figures, so its template starts no match. The matches of
 the item's other windows are extended over it, token by token. An item without such other windows is compared whole.
@@ -22,7 +25,8 @@ from pyspark.sql import functions as F
 
 from rotorwatch.functions.numbers import flag, quoted
 from rotorwatch.llm.rows import field, let, pack_keyed, unpack
-from rotorwatch.operators.skew import lookup
+from rotorwatch.operators.skew import fits_broadcast, lookup
+from rotorwatch.sources.csv_text import with_computed
 from rotorwatch.workspace import materialize
 
 WORD, NUMBER, NAME, UNIT = range(4)
@@ -35,7 +39,8 @@ NUMBER_WORDS = """
     eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
 """.split()
 # Signs that are units wherever they stand.
-UNIT_SIGNS = "%$€£¥°"
+CURRENCY_SIGNS = "$€£¥"
+UNIT_SIGNS = f"%°{CURRENCY_SIGNS}"
 # Units of length, mass, volume, time, speed, energy, data, money and proportion.
 UNIT_WORDS = """
     mm cm m km millimeter millimeters centimeter centimeters meter meters metre metres kilometer kilometers kilometre
@@ -54,10 +59,19 @@ OPENING_WORDS = """
     add calculate compute convert divide evaluate express find multiply round simplify solve subtract write
 """.split()
 
-_TOKEN = rf"[\p{{L}}\p{{M}}]++|[0-9]++(?:[.,][0-9]++){{0,8}}|[{UNIT_SIGNS}]"
+# Scripts without spaces, in which each character is a token: Thai to Myanmar, Khmer, kana and Han.
+_UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+_LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
+_NUMBER_WORD = rf"(?i:{'|'.join(NUMBER_WORDS)})(?!{_LETTER})"
+_NUMBER = rf"(?:[0-9]++(?:[.,/][0-9]++){{0,8}}|{_NUMBER_WORD})(?:[ -]{_NUMBER_WORD}){{0,8}}"
+_NAME_WORD = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?i:{'|'.join(OPENING_WORDS)})(?!{_LETTER})){_LETTER}++"
+_TOKEN = rf"{_NUMBER}|{_NAME_WORD}(?:[ -]{_NAME_WORD}){{0,3}}|{_LETTER}++|\p{{L}}\p{{M}}*+|[{UNIT_SIGNS}]"
+_SIGN_BEFORE_AMOUNT = rf"([{CURRENCY_SIGNS}])(?<![0-9] ?.) ?({_NUMBER})"
 _CAPITALISED = r"^\p{Lu}\p{Ll}"
 # The Bloom filter has at most 2 ** 21 words of 64 bits. With ten million windows it lets one in a hundred others pass.
 _FILTER_WORD_BITS = 21
+# First tokens are hashed to so many bits, which bounds the table of the window shapes that start with them.
+_OPENING_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -68,29 +82,34 @@ class Templates:
     A window has ``window`` tokens, or is a whole shorter item. One with fewer than ``min_words`` plain words says too
     little as a template, so it counts if its values match too or as far as it continues the match of a wordier window.
     An item that has no wordier window is also found by its whole template. Its opening words must then be unchanged,
-    and its names too if it has no plain word. One of only numbers and units must match in its values.
-    Items of under ``shortest_item`` tokens are not looked for.
+    and its names too if it has no plain word.
+
+    Every item is looked for, but some matches could well be chance and are only *weak*: the template of an item of
+    nothing but numbers and units or of under ``telling_tokens`` tokens, and even the copy of such a short item if it
+    has under ``telling_characters`` letters and digits.
     """
 
     window: int = 8
     min_tokens: int = 13
     min_words: int = 3
-    shortest_item: int = 5
+    telling_tokens: int = 5
+    telling_characters: int = 16
     id_col: str = "doc_id"
     text_col: str = "text"
     item_id_col: str = "item_id"
     item_text_col: str = "text"
 
     def __post_init__(self):
-        if min(self.window, self.min_tokens, self.shortest_item) < 1:
-            raise ValueError("window, min_tokens and shortest_item must be positive.")
+        if min(self.window, self.min_tokens) < 1:
+            raise ValueError("window and min_tokens must be positive.")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, options: Templates = Templates()) -> DataFrame:
     """Every row with ``contaminated``, the sorted ``item_ids`` found in it, ``matched_tokens`` and ``reparameterised``.
 
     ``matched_tokens`` is the most that one found item has covered, else 0, and ``reparameterised`` says that a match
-    had changed slots. Punctuation and spacing never matter, and copies all in lower or upper case are found too.
+    had changed slots. Case, and punctuation and spacing between tokens, never hide a copy. ``weak_item_ids`` lists the
+    items with a weak match alone, which does not contaminate.
 
     Null and empty texts match nothing on either side, and long ones are searched whole. Rows are judged by their own
     text, whether their ids are null or repeated. An item with a null id contaminates but is not listed. No documents
@@ -102,6 +121,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, options: Templates
         item_ids=F.coalesce("item_ids", F.array()),
         matched_tokens=F.coalesce("matched_tokens", F.lit(0)),
         reparameterised=F.coalesce("reparameterised", F.lit(False)),
+        weak_item_ids=F.coalesce("weak_item_ids", F.array()),
     )
 
 
@@ -114,7 +134,8 @@ def typed_tokens(text: Column) -> Column:
     """The tokens of a text. Any capitalised word is taken for a name, since a sentence may start with one."""
 
     def is_number(lowered: Column) -> Column:
-        return ((lowered < ":") & (lowered >= "0")) | lowered.isin(NUMBER_WORDS)
+        first_word = F.substring_index(F.substring_index(lowered, " ", 1), "-", 1)
+        return ((lowered < ":") & (lowered >= "0")) | first_word.isin(NUMBER_WORDS)
 
     def encode(written: Column, lowered: Column) -> Column:
         def token(word: Column, index: Column) -> Column:
@@ -132,7 +153,7 @@ def typed_tokens(text: Column) -> Column:
         return F.transform(lowered, token)
 
     return let(
-        F.regexp_extract_all(text, F.lit(_TOKEN), 0),
+        F.regexp_extract_all(F.regexp_replace(text, _SIGN_BEFORE_AMOUNT, " $2$1"), F.lit(_TOKEN), 0),
         lambda written: let(F.transform(written, lambda word: F.lower(word)), lambda lowered: encode(written, lowered)),
     )
 
@@ -141,39 +162,59 @@ def _with_findings(docs: DataFrame, benchmark: DataFrame, options: Templates) ->
     text = field(options.text_col)
     keyed = pack_keyed(docs, options.id_col, text)
     asked = materialize(_item_windows(benchmark, options))
-    widths = sorted(asked.agg(F.collect_set(F.least("length", F.lit(options.window)))).first()[0]) or [options.window]
+    readings = keyed.withColumn("folded", F.explode(F.lit([False, True])))
+    windows = _windows(readings.select("key", "folded", _read(text).alias("tokens")), options.window, "key", "folded")
+    hashed = _with_shapes(windows, asked).withColumn("template", _template("window", options.window))
+    suspects = materialize(_bloom_filtered(hashed, asked, F.col("template")).drop("folded", "shape"))
+    texts = keyed.select("key", text.alias("text"))
+    return _join_few(keyed, materialize(_findings(_matches(suspects, asked, options), texts, options)), "left")
+
+
+def _read(text: Column) -> Column:
+    return typed_tokens(F.when(F.col("folded"), F.lower(text)).otherwise(text))
 
-    windows = _windows(keyed.select("key", typed_tokens(text).alias("tokens")), options.window, "key")
-    templates = [key for width in widths for key in (_template_key(width), _literal_key(width, options.min_words))]
-    hashed = windows.withColumn("template", F.stack(F.lit(len(templates)), *templates))
-    suspects = materialize(_passing_bloom_filter(hashed, asked))
-    findings = _findings(_matches(suspects, asked, options), keyed.select("key", text.alias("text")), options)
-    return lookup(keyed, materialize(findings), ["key"])
+
+def _join_few(docs: DataFrame, few: DataFrame, how: str) -> DataFrame:
+    """Join a stored table on ``key``. If it is too large to broadcast, the documents that it lacks still stay put."""
+    if fits_broadcast(few):
+        return lookup(docs, few, ["key"], how)
+    joined = lookup(_bloom_filtered(docs, few, F.xxhash64("key")), few, ["key"], how)
+    others = _bloom_filtered(docs, few, F.xxhash64("key"), "left_anti")
+    return joined.unionByName(others, allowMissingColumns=True) if how == "left" else joined
 
 
 def _item_windows(benchmark: DataFrame, options: Templates) -> DataFrame:
-    """The windows of every item, as written and in lower case, where its names are plain words.
+    """The windows of every item, folded and, if it has capitals, as written.
 
-    A window whose match can be extended carries the item's tokens ``in_reach``.
+    A window's ``shape`` is its width, negated if its values must match too. One whose match can be extended carries the
+    item's tokens ``in_reach``.
     """
-    text = F.col(quoted(options.item_text_col))
-    spellings = benchmark.select(
-        F.col(quoted(options.item_id_col)).alias("id"), F.explode(F.array(text, F.lower(text))).alias("text")
-    ).distinct()
-    items = spellings.select(
-        F.struct("id", F.xxhash64("text").alias("spelling")).alias("item"), typed_tokens(F.col("text")).alias("tokens")
-    ).withColumn("length", F.size("tokens"))
-    probes = let(F.col("tokens"), lambda tokens: _probes(tokens, options))
-    windows = items.where(F.col("length") >= options.shortest_item).select("item", "length", F.inline(probes))
-    literal = F.when(~F.col("whole"), _literal_key(options.window, options.min_words, "item_window"))
-    return windows.withColumn("template", F.coalesce(literal, _template_key(options.window, "item_window")))
+    text, tokens = F.col("text"), F.col("tokens")
+    texts = benchmark.select(quoted(options.item_id_col), quoted(options.item_text_col)).toDF("id", "text").distinct()
+    readings = texts.withColumn("folded", F.explode(F.array_distinct(F.array(F.lit(True), text == F.lower(text)))))
+    long_enough = F.size(tokens) >= options.telling_tokens
+    worded = F.exists(tokens, lambda token: _is_plain(token) | (_kind(token) == NAME))
+    characters = F.regexp_count(text, F.lit(r"[\p{L}\p{N}]"))
+    item = F.struct(
+        "id",
+        F.xxhash64(text).alias("spelling"),
+        "folded",
+        (long_enough & worded).alias("template_tells"),
+        (long_enough | (characters >= options.telling_characters)).alias("copy_tells"),
+    )
+    items = with_computed(readings, "tokens", _read(text)).withColumn("length", F.size(tokens)).where("length > 0")
+    windows = items.select(item.alias("item"), "folded", "length", F.inline(_probes(tokens, options)))
+    width = F.least("length", F.lit(options.window))
+    literal = ~F.col("whole") & (_plain_words(_tokens_of("item_window", options.window)) < options.min_words)
+    hashes = {"opening": _opening("item_window"), "template": _template("item_window", options.window)}
+    return windows.withColumn("shape", F.when(literal, -width).otherwise(width)).withColumns(hashes).drop("folded")
 
 
 def _probes(tokens: Column, options: Templates) -> Column:
     """An item's windows, each with the ``reach`` over which a match of it is extended.
 
     A window with enough words reaches until the next such one would match by itself. If there is none, the wordiest
-    window is added once more and stands for the ``whole`` item.
+    window is added once more and stands for the ``whole`` item. A single token makes no template.
     """
     width, length = options.window, F.size(tokens)
     starts = F.sequence(F.lit(0), F.greatest(length - width, F.lit(0)))
@@ -201,7 +242,7 @@ def _probes(tokens: Column, options: Templates) -> Column:
             return probe(start, first, F.coalesce(F.get(telling, number + 1) + width - 2, length - 1))
 
         literal = F.transform(F.array_except(starts, telling), lambda start: probe(start, start, start + width - 1))
-        wordiest = F.filter(F.array(F.array_max(F.transform(starts, wordiness))), lambda best: best.score > 0)
+        wordiest = F.filter(F.array(F.array_max(F.transform(starts, wordiness))), lambda _: length > 1)
         whole = F.transform(wordiest, lambda best: probe(best.start, F.lit(0), length - 1, whole=True))
         return F.concat(literal, F.when(F.size(telling) == 0, whole).otherwise(F.transform(telling, reaching)))
 
@@ -243,23 +284,35 @@ def _placeholder(token: Column) -> Column:
     return F.when(_kind(token) == WORD, token).otherwise(_kind(token))
 
 
-def _template_key(width: int, window: str = "window") -> Column:
-    return F.xxhash64(*(_placeholder(F.col(f"{window}.t{offset}")) for offset in range(width)))
+def _tokens_of(window: str, width: int) -> list[Column]:
+    return [F.col(f"{window}.t{offset}") for offset in range(width)]
+
 
+def _template(window: str, width: int) -> Column:
+    """The hash of a window in its ``shape``. Hashes skip the nulls that stand for the tokens beyond its width."""
+    shape, tokens = F.col("shape"), enumerate(_tokens_of(window, width))
+    parts = [F.when(shape > offset, _placeholder(token)).when(-shape > offset, token) for offset, token in tokens]
+    return F.xxhash64("folded", shape, *parts)
 
-def _literal_key(width: int, min_words: int, window: str = "window") -> Column:
-    """The hash of a window's values if it has too few plain words, else null."""
-    tokens = [F.col(f"{window}.t{offset}") for offset in range(width)]
-    return F.when(_plain_words(tokens) < min_words, F.xxhash64(*tokens))
 
+def _opening(window: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64("folded", _placeholder(F.col(f"{window}.t0"))), 64 - _OPENING_BITS)
 
-def _passing_bloom_filter(windows: DataFrame, asked: DataFrame) -> DataFrame:
-    """Drop nearly all windows that match nothing while the text is scanned, with a broadcast of fixed greatest size."""
-    word = F.shiftrightunsigned("template", 64 - _FILTER_WORD_BITS)
-    bits = F.expr(" | ".join(f"shiftleft(1L, template >> {shift} & 63)" for shift in (0, 6, 12)))
-    bloom = asked.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set_bits"))
-    passes = (word == bloom.word) & (bits.bitwiseAND(bloom.set_bits) == bits)
-    return windows.join(F.broadcast(bloom), passes).select(*windows.columns)
+
+def _with_shapes(windows: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each window once per ``shape`` of the items' windows that start with its first token; mostly one or none."""
+    shapes = asked.select("opening", "shape").distinct()
+    return windows.withColumn("opening", _opening("window")).join(F.broadcast(shapes), "opening").drop("opening")
+
+
+def _bloom_filtered(rows: DataFrame, table: DataFrame, hashed: Column, how: str = "left_semi") -> DataFrame:
+    """The rows whose ``hashed`` value is in ``table`` and few others, by a broadcast of fixed greatest size."""
+    word = F.shiftrightunsigned(hashed, 64 - _FILTER_WORD_BITS)
+    places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    bloom = table.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set_bits"))
+    return rows.join(F.broadcast(bloom), (word == bloom.word) & (bits.bitwiseAND(bloom.set_bits) == bits), how)
 
 
 def _matches(suspects: DataFrame, asked: DataFrame, options: Templates) -> DataFrame:
@@ -294,7 +347,8 @@ def _extensions(matches: DataFrame, texts: DataFrame) -> DataFrame:
     Only documents with a match that can be extended are tokenised again.
     """
     match = F.struct("item", "length", "shift", "item_start", "reach", "in_reach", "whole")
-    wanted = matches.where("in_reach IS NOT NULL").groupBy("key").agg(F.collect_set(match).alias("matches"))
+    readings = matches.where("in_reach IS NOT NULL").groupBy("key", "item.folded")
+    wanted = materialize(readings.agg(F.collect_set(match).alias("matches")))
 
     def with_pairs(match: Column, tokens: Column) -> Column:
         def pair(asked: Column, offset: Column) -> Column:
@@ -306,8 +360,8 @@ def _extensions(matches: DataFrame, texts: DataFrame) -> DataFrame:
     def must_stay(pair: Column) -> Column:
         return _is_wordlike(pair.asked, NAME) | ((_kind(pair.asked) == NAME) & F.col("wordless"))
 
-    read = let(typed_tokens(F.col("text")), lambda tokens: F.transform("matches", lambda one: with_pairs(one, tokens)))
-    paired = lookup(texts, materialize(wanted), ["key"], "inner").select("key", F.inline(read))
+    read = let(_read(F.col("text")), lambda tokens: F.transform("matches", lambda one: with_pairs(one, tokens)))
+    paired = _join_few(texts, wanted, "inner").select("key", F.inline(read))
     misfits = F.filter("pairs", lambda pair: ~_placeholder(pair.asked).eqNullSafe(_placeholder(pair.found))).position
     bounded = paired.withColumns(
         {
@@ -322,7 +376,7 @@ def _extensions(matches: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _alignments(matches: DataFrame, texts: DataFrame, window: int) -> DataFrame:
-    """The item ``positions`` that each placement of an item in a document accounts for.
+    """The ``places`` that each occurrence of an item in a document accounts for, and its ``slots``.
 
     If its slots are inconsistent it gives up its extensions and the windows in which a unit without a number changed.
     If they still are, it keeps only the windows that match value for value.
@@ -341,44 +395,77 @@ def _alignments(matches: DataFrame, texts: DataFrame, window: int) -> DataFrame:
         F.forall("pairs", _is_unchanged).alias("verbatim"),
     )
     extended = windows.unionByName(_extensions(placed, texts).select(*placement, "pairs"), allowMissingColumns=True)
-    tokens = extended.select(*placement, "firm", "verbatim", F.inline("pairs"))
+    tokens = _in_occurrences(extended.select(*placement, "firm", "verbatim", F.inline("pairs")), window)
+    place = F.struct(F.col("position").alias("in_item"), (F.col("position") + F.col("shift")).alias("in_document"))
     values = [_value(F.col(side)).alias(side) for side in ("asked", "found")]
     slot = F.when(_kind(F.col("asked")) != WORD, F.struct(*values))
     # An unchanged unit without a number may be an ordinary word, as in "each day", so it binds no slot.
     binds = ~_is_wordlike(F.col("asked"), UNIT) | ~_is_unchanged(F.struct("asked", "found"))
-    aligned = tokens.groupBy(*placement).agg(
-        F.collect_set("position").alias("covered"),
-        F.collect_set(F.when(binds, slot)).alias("slots"),
-        F.collect_set(F.when(F.col("firm"), F.col("position"))).alias("firmly_covered"),
-        F.collect_set(F.when(F.col("firm") & binds, slot)).alias("firm_slots"),
-        F.collect_set(F.when(F.col("verbatim"), F.col("position"))).alias("copied"),
-    )
-    copied = F.struct(F.col("copied").alias("positions"), F.lit(False).alias("changed"))
-    best = F.coalesce(_if_consistent("covered", "slots"), _if_consistent("firmly_covered", "firm_slots"), copied)
-    return aligned.withColumn("best", best).select(*placement, "best.*")
+    tiers = [
+        F.struct(
+            F.collect_set(F.when(counts, place)).alias("places"),
+            F.collect_set(F.when(counts & binds, slot)).alias("slots"),
+        )
+        for counts in (F.lit(True), F.col("firm"), F.col("verbatim"))
+    ]
+    aligned = tokens.groupBy("key", "item", "length", "occurrence").agg(F.array(*tiers).alias("tiers"))
+    best = F.filter("tiers", lambda tier: _is_consistent(tier.slots))[0]
+    return aligned.select("key", "item", "length", best.alias("alignment"))
 
 
-def _if_consistent(positions: str, slots: str) -> Column:
+def _in_occurrences(tokens: DataFrame, window: int) -> DataFrame:
+    """Placements up to ``window`` tokens apart are one ``occurrence``, as if words had been put in or left out.
+
+    Where they overlap, as they do if an item repeats its own pattern, the placement with the most matches holds.
+    """
+    by_shift = Window.partitionBy("key", "item").orderBy("shift")
+    apart = F.col("shift") - F.lag("shift").over(by_shift) > window
+    support = F.struct(F.count("*").over(Window.partitionBy("key", "item", "shift")), "shift")
+    placed = tokens.repartition("key").withColumns({"apart": apart, "support": support})
+    numbered = placed.withColumn("occurrence", F.count_if("apart").over(by_shift))
+    strongest = F.max("support").over(Window.partitionBy("key", "item", "occurrence", "position"))
+    return numbered.withColumn("strongest", strongest).where("support = strongest")
+
+
+def _is_consistent(slots: Column) -> Column:
     names = F.filter(slots, lambda slot: _kind(slot.asked) == NAME)
-    consistent = _all_differ(F.col(slots).getField("asked")) & _all_differ(names.getField("found"))
-    changed = F.exists(slots, lambda slot: slot.asked != slot.found)
-    return F.when(consistent, F.struct(F.col(positions).alias("positions"), changed.alias("changed")))
+    return (_different(slots.asked) == F.size(slots)) & (_different(names.found) == F.size(names))
+
+
+def _is_changed(alignment: Column) -> Column:
+    return F.exists(alignment.slots, lambda slot: slot.asked != slot.found)
+
 
+def _different(values: Column) -> Column:
+    return F.size(F.array_distinct(values))
 
-def _all_differ(values: Column) -> Column:
-    return F.size(F.array_distinct(values)) == F.size(values)
+
+def _together(alignments: Column) -> Column:
+    return F.struct(*(F.array_distinct(F.flatten(alignments[name])).alias(name) for name in ("places", "slots")))
 
 
 def _findings(matches: DataFrame, texts: DataFrame, options: Templates) -> DataFrame:
-    """One row per contaminated document. Its alignments with an item add up, so an inserted word hides nothing."""
-    positions = _alignments(matches, texts, options.window).withColumn("position", F.explode("positions"))
-    of_item, of_document = (F.size(F.collect_set(F.expr(place))) for place in ("position", "position + shift"))
-    items = positions.groupBy("key", "item", "length").agg(
-        F.least(of_item, of_document).alias("covered"), F.bool_or("changed").alias("changed")
-    )
-    found = items.where(F.col("covered") >= F.least("length", F.lit(options.min_tokens)))
-    return found.groupBy("key").agg(
-        F.sort_array(F.collect_set("item.id")).alias("item_ids"),
-        F.max("covered").alias("matched_tokens"),
-        F.bool_or("changed").alias("reparameterised"),
+    """One row per document that holds an item. Its occurrences add up as far as their slots agree with each other."""
+
+    def rated(alignment: Column) -> Column:
+        covered = F.least(_different(alignment.places.in_item), _different(alignment.places.in_document))
+        enough, changed = covered >= F.least("length", F.lit(options.min_tokens)), _is_changed(alignment)
+        return F.struct(
+            (enough & _is_consistent(alignment.slots)).alias("found"),
+            F.when(changed, F.col("item.template_tells")).otherwise(F.col("item.copy_tells")).alias("tells"),
+            covered.alias("covered"),
+            (~changed).alias("unchanged"),
+        )
+
+    aligned, each = _alignments(matches, texts, options.window), F.col("alignments")
+    readings = aligned.groupBy("key", "item", "length").agg(F.collect_list("alignment").alias("alignments"))
+    copies = F.filter(each, lambda alignment: ~_is_changed(alignment))
+    ratings = F.transform(F.concat(each, F.array(_together(each), _together(copies))), rated)
+    found = readings.select("key", "item.id", F.explode(ratings).alias("rating")).where("rating.found")
+    items = found.groupBy("key", "id").agg(F.max("rating").alias("best")).select("key", "id", "best.*")
+    return items.groupBy("key").agg(
+        F.expr("sort_array(collect_set(id) FILTER (WHERE tells)) AS item_ids"),
+        F.expr("max(covered) FILTER (WHERE tells) AS matched_tokens"),
+        F.expr("bool_or(tells AND NOT unchanged) AS reparameterised"),
+        F.expr("sort_array(collect_set(id) FILTER (WHERE NOT tells)) AS weak_item_ids"),
     )

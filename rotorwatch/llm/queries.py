@@ -114,7 +114,7 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, as written or with other numbers, names or units, and which."""
     judged = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
-    return judged.select("doc_id", "contaminated", "matched_tokens", "reparameterised", "item_ids")
+    return judged.select("doc_id", "contaminated", "matched_tokens", "reparameterised", "item_ids", "weak_item_ids")
 
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The benchmark questions here are made up for the tests."""
 
+import random
 import re
 from unittest.mock import Mock
 
@@ -22,7 +23,14 @@ WALK = "{0} walks {2} {4} to meet {1}, who then walks {3} {4} with {0}. How far
 QUESTION = WALK.format("Tom", "Ann", 3, 4, "miles")
 LONG_ITEM = prose(40, "item")
 SUM = "Compute 12 + 345 - 67 + 8 - 90 + 11 - 23 + 45 - 6 + 78 - 9 + 10 - 2"
+PAINTER = "Who painted Guernica?"
+CHINESE = "小明有{}个苹果，他给了小红{}个苹果，请问小明现在还剩下多少个苹果？"
+SHIRT = "A shirt costs {} and is reduced by {}. What is the new price?"
+APPLES = "{0} buys {2} apples and gives {3} to {1}. How many apples does {0} have left?"
+AMOUNTS = "12 km + 7 km + 9 km = 3 h + 4 h"
 ITEMS = [(1, QUESTION), (2, LONG_ITEM), (3, "Which river flows through both capitals?"), (4, SUM), (5, "Is it so?")]
+ITEMS += [(6, PAINTER), (7, CHINESE.format(5, 3)), (8, SHIRT.format("20 dollars", "15 percent"))]
+ITEMS += [(9, APPLES.format("Tom", "Ann", 5, 2)), (10, AMOUNTS), (11, "Mitochondria")]
 
 
 def benchmark_of(spark, items):
@@ -47,7 +55,29 @@ PASSAGES = {
     "part of a short item": ("Which river flows through both", [], False),
     "a sum verbatim": (SUM, [4], False),
     "any other row of numbers": ("Totals " + " ".join(map(str, range(100, 130))), [], False),
-    "an item too short to tell": (ITEMS[4][1], [], False),
+    "a stock phrase": (ITEMS[4][1], [], False),
+    "a very short question": (PAINTER, [6], False),
+    "a very short question about something else": ("Who painted Olympia?", [], False),
+    "Chinese": (CHINESE.format(5, 3), [7], False),
+    "Chinese with new numbers": ("题目" + CHINESE.format(12, 7) + "答案", [7], True),
+    "title case": (ITEMS[2][1].title(), [3], False),
+    "one word capitalised": (ITEMS[2][1].replace("capitals", "Capitals"), [3], False),
+    "title case with new numbers": (SHIRT.format("45 euros", "5 percent").title(), [8], True),
+    "signs for unit words": (SHIRT.format("$30", "10%"), [8], True),
+    "a name of two words": (APPLES.format("Mary Jane", "Ann", 5, 2), [9], True),
+    "numbers of two words": (APPLES.format("Tom", "Ann", "forty-five", "twenty-two"), [9], True),
+    "a fraction": (APPLES.format("Tom", "Ann", 5, "1/2"), [9], True),
+    "a capital just before a copy": (f"Question {QUESTION}", [1], False),
+    "two variants": (f"{WALK.format('Bob', 'Eve', 5, 6, 'km')} {WALK.format('Eve', 'Raj', 1, 2, 'm')}", [1], True),
+    "a variant with a word put in": (WALK.format("Bob", "Eve", 5, 6, "km").replace("with", "along with"), [1], True),
+    "an inconsistent variant with a word put in": (
+        "Bob walks 5 km to meet Eve, who then walks 6 km with Bob. Say, How far has Dan gone after the first 9 km?",
+        [],
+        False,
+    ),
+    "nothing but amounts": (AMOUNTS, [10], False),
+    "other amounts": ("1 m 2 m 3 m 4 kg 5 kg", [], False),
+    "a single word": ("MITOCHONDRIA", [], False),
 }
 
 
@@ -60,6 +90,50 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark, reques
     expected = {name: case[1:] for name, case in PASSAGES.items()}
     assert {row.source: (row.item_ids, row.reparameterised) for row in judged} == expected
     assert all(row.contaminated == bool(row.item_ids) == (row.matched_tokens > 0) for row in judged)
+    assert {row.source: row.weak_item_ids for row in judged if row.weak_item_ids} == {
+        "a stock phrase": [5],
+        "a very short question about something else": [6],
+        "other amounts": [10],
+        "a single word": [11],
+    }
+
+
+def plainly_fits(template: str, text: str) -> bool:
+    """Whether the text holds the template with one value for each slot, and two different names."""
+    seen, kinds = set(), [r"[A-ZÉ]\w+(?:[ -][A-Z]\w+)?"] * 2 + [r"[\d.,/]+|[a-z]+(?:[ -][a-z]+)?"] * 2 + ["[a-z]+"]
+
+    def slot(found: re.Match) -> str:
+        number, is_new = int(found[1]), found[1] not in seen
+        seen.add(found[1])
+        return f"(?P<s{number}>{kinds[number]})" if is_new else f"(?P=s{number})"
+
+    found = re.search(": " + re.sub(r"\\\{(\d)\\\}", slot, re.escape(template)), text)
+    return bool(found) and found["s0"] != found["s1"]
+
+
+def test_generated_variants_are_flagged_as_by_a_plain_matcher(spark):
+    templates = [
+        WALK,
+        APPLES,
+        "If {0} lends {1} {2} {4} and gets back {3} {4}, what does {1} still owe {0}?",
+        "A tank holds {2} {4}. {0} drains {3} {4} while {1} watches. What share of the {2} {4} did {0} drain?",
+        "{0} is {2} and {1} is {3}. When was {0} twice as old?",
+    ]
+    names = ["Raj", "Émile", "Mary Jane", "Jean-Luc", "Priya", "Li Wei"]
+    numbers = ["17", "2.5", "1,200", "3/4", "nine", "forty-five", "two hundred"]
+    draw, values = random.Random(3), [names, names, numbers, numbers, ["km", "litres", "euros"]]
+
+    def variant(template: str) -> str:
+        if draw.random() < 0.6:
+            return template.format(*map(draw.choice, values))
+        return re.sub(r"\{(\d)\}", lambda slot: draw.choice(values[int(slot[1])]), template)
+
+    rows = [(n, f"{prose(n % 7, n)}: {variant(templates[n % 5])} {prose(n % 3, -n)}") for n in range(400)]
+    items = [(n, template.format("Tom", "Ann", 3, 4, "miles")) for n, template in enumerate(templates)]
+    expected = [(n, [item for item, form in enumerate(templates) if plainly_fits(form, text)]) for n, text in rows]
+    judged = find_contamination(documents(spark, rows), benchmark_of(spark, items))
+    assert unordered(judged.select("doc_id", "item_ids")) == unordered(expected)
+    assert 150 < sum(bool(found) for _, found in expected) < 300
 
 
 @pytest.mark.parametrize("large", [False, True])
