@@ -17,12 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotorwatch.llm.batches import utf8
-from rotorwatch.llm.markup import Box, Line, page_lines
+from rotorwatch.llm.markup import Box, Doubt, Line, page_lines
 from rotorwatch.llm.rows import field, pack, unpack
 
 MAX_LINKED_SHARE = 0.6
 # A stretch weighs this much more inside a declared article, and again under the page's headline.
 LANDMARK_WEIGHT = 6
+DOUBTED_WEIGHT = 0.5
+# However short its headline is, a stretch under it counts as at least so many characters.
+HEADLINE_CHARACTERS = 30
 
 _WHOLE_PAGE = ("", "body")
 
@@ -54,19 +57,20 @@ class _Stretch(NamedTuple):
     peak: int
     headline: int | None = None
 
-    @property
-    def emphasis(self) -> int:
-        return LANDMARK_WEIGHT ** ((self.home.tag == "article") + (self.headline is not None))
+    def emphasised(self, characters: int) -> int:
+        titled = self.headline is not None
+        least = HEADLINE_CHARACTERS if titled and self.lines[-1] != self.headline else 0
+        return max(characters, least) * LANDMARK_WEIGHT ** ((self.home.tag == "article") + titled)
 
 
 def main_text(html: str, window: int = 3, surge: int = 86) -> str:
-    lines = _undoubted(page_lines(html.removeprefix("\ufeff")))
+    lines = _undoubted(_with_prose_cleared(page_lines(html.removeprefix("\ufeff")), window, surge))
     stretches = list(_with_headlines(_stretches(lines, window), lines, window, surge))
     if not stretches:
         return ""
-    threshold = min(surge, max(stretch.peak * stretch.emphasis for stretch in stretches))
-    surging = [stretch for stretch in stretches if stretch.peak * stretch.emphasis >= threshold]
-    heaviest = max(surging, key=lambda stretch: stretch.characters * stretch.emphasis)
+    threshold = min(surge, max(stretch.emphasised(stretch.peak) for stretch in stretches))
+    surging = [stretch for stretch in stretches if stretch.emphasised(stretch.peak) >= threshold]
+    heaviest = max(surging, key=lambda stretch: stretch.emphasised(stretch.characters))
     title = heaviest.headline
     if heaviest.home.tag in _WHOLE_PAGE:
         kept = [stretch for stretch in surging if stretch.home is heaviest.home]
@@ -87,12 +91,34 @@ def _article_around(home: Box, title_home: Box | None, stretches: list[_Stretch]
     def belongs(stretch: _Stretch) -> bool:
         box = stretch.home
         related = (box.parent and _continues(home, box.parent)) or (titled and (box is title_home or _alike(home, box)))
-        return _continues(home, box) or (related and stretch.peak >= surge)
+        lead = titled and box is title_home and stretch.headline is not None and stretch.lines.start < home.first
+        return _continues(home, box) or lead or (related and stretch.peak >= surge)
 
     members = [position for position, stretch in enumerate(stretches) if belongs(stretch)]
     return stretches[members[0] : members[-1] + 1]
 
 
+def _with_prose_cleared(lines: list[Line], window: int, surge: int) -> list[Line]:
+    """An ambiguous name only lowers the weight of an element's lines. It is text like any other if they still surge.
+
+    A section needs no more than a paragraph of its own. Comments and teasers have none: they are lists of records.
+    """
+    remaining: dict[Doubt | None, Doubt | None] = {None: None}
+
+    def is_cleared(doubt: Doubt) -> bool:
+        peak = np.convolve([0, *map(_counted, doubt.prose)], np.ones(window)).max()
+        return not doubt.firm and (peak > 0 if doubt.tag == "section" else DOUBTED_WEIGHT * peak >= surge)
+
+    for line in lines:
+        unsettled, doubt = [], line.doubt
+        while doubt not in remaining:
+            unsettled.append(doubt)
+            doubt = doubt.outer
+        for doubt in reversed(unsettled):
+            remaining[doubt] = remaining[doubt.outer] if is_cleared(doubt) else doubt
+    return [line._replace(doubt=remaining[line.doubt]) if line.doubt else line for line in lines]
+
+
 def _undoubted(lines: list[Line]) -> list[Line]:
     """Leave out forms and what is named like the surroundings, unless they wrap most of the page's text."""
     sure = [line for line in lines if not line.doubt]
@@ -150,7 +176,9 @@ def _with_headlines(stretches: Iterator[_Stretch], lines: list[Line], window: in
         if latest is not None:
             above = _home(lines[latest].box)
             together = outer and outer.tag not in _WHOLE_PAGE and outer in (above, above.parent)
-            near, after_lead = start - latest <= window, together and above is outer
+            # A lone line on the page, after a headline that has text of its own, is a footer rather than its sequel.
+            stray = text_since and len(stretch.lines) == 1 and stretch.home.tag in _WHOLE_PAGE
+            near, after_lead = start - latest <= window and not stray, together and above is outer
             if (text_since < surge and (near or together)) or (near and after_lead):
                 stretch = stretch._replace(headline=latest)
         text_since += stretch.characters

@@ -7,7 +7,7 @@ to be something other than content are stripped together with their text.
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
 
@@ -19,6 +19,8 @@ BLOCKS = CONTAINERS | frozenset(
     """address blockquote br caption dd details dialog dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html legend
     li menu ol p pre summary table tbody tfoot th thead tr ul""".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+CODE = frozenset("code kbd pre samp".split())
 ENDED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
 
 # Elements, ARIA roles and words in class names or ids that mark the surroundings of an article.
@@ -30,12 +32,15 @@ SURROUNDING_ROLES = frozenset(
 )
 SURROUNDING_WORDS = frozenset(
     """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies copyright discussion disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo recommended related replies reply respond share sharing sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+    cookies copyright disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup
+    promo sidebar signup sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# Words that name the surroundings about as often as they name the topic of a part of the article.
+AMBIGUOUS_WORDS = frozenset("discussion foot recommended related replies reply respond share sharing social".split())
+# Words that say only where or in what an element is, as in "left-sidebar".
+LAYOUT_WORDS = frozenset("area bar block bottom box container left list main right section site top wrapper".split())
 # A header inside such an element, or named like one, belongs to the content.
-CONTENT_WORDS = frozenset("article content entry post section story".split())
+CONTENT_WORDS = frozenset("article content entry main post section story".split())
 # A class name with one of these describes the element's state or topic, as in "has-sidebar".
 QUALIFIERS = frozenset("category has no tag with without".split())
 
@@ -50,6 +55,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in RAW_TEXT}
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_SENTENCE_ENDS = frozenset(".!?。")
 _OVERLONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
 
@@ -66,13 +72,23 @@ class Box:
 
 @dataclass(slots=True, eq=False)
 class Doubt:
-    """A form, or an element named like the surroundings. If it holds an article, it may be the page's wrapper."""
+    """A form, a reply, or an element named like the surroundings. If it holds an article, it may be the page's wrapper.
 
+    Unless it is ``firm``, the ``prose`` lines that lie directly in it may clear it, which leaves the ``outer`` doubt.
+    """
+
+    tag: str
+    firm: bool
+    outer: "Doubt | None"
     holds_article: bool = False
+    prose: "list[Line]" = field(default_factory=list)
 
 
 class Line(NamedTuple):
-    """A block of text, how many of its characters are ``linked``, and the innermost container and doubt around it."""
+    """A block of text, how many of its characters are ``linked``, and the innermost container and doubt around it.
+
+    Links that are part of a sentence do not count as linked.
+    """
 
     text: str
     linked: int
@@ -88,6 +104,8 @@ class _Open(NamedTuple):
     link: bool = False
     headline: bool = False
     doubt: Doubt | None = None
+    direct: bool = False
+    code: bool = False
 
 
 def page_lines(html: str) -> list[Line]:
@@ -148,21 +166,33 @@ def _closes_itself(tag: str, attributes: str) -> bool:
 
 def _enter(parent: _Open, tag: str, attribute_text: str, line_no: int) -> _Open:
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
-    box, doubt, role = parent.box, parent.doubt, attributes.get("role")
+    box, role, code = parent.box, attributes.get("role"), parent.code or tag in CODE
     stripped = parent.stripped or tag in SURROUNDING_TAGS or role in SURROUNDING_ROLES or _is_hidden(attributes)
-    names = _name_words(attributes) if attributes and tag not in ("html", "body", "main") else set()
-    in_article = box.tag == "article"
-    page_header = "header" in (tag, *names) and CONTENT_WORDS.isdisjoint([box.tag, *names])
-    if tag == "form" or page_header or names & SURROUNDING_WORDS:
-        doubt = Doubt()
+    own_doubt = None if code else _doubt(parent, tag, attributes, line_no)
     is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
     if parent.doubt and (is_article or tag in ("main", "h1")):
         parent.doubt.holds_article = True
-    # An article is one container, however it is divided inside.
-    if (is_article or tag in CONTAINERS) and not in_article:
+    # An article is one container, however it is divided inside, and a header is part of the content that it heads.
+    if (is_article or tag in CONTAINERS) and box.tag != "article" and (tag != "header" or own_doubt):
         box = Box(box, "article" if is_article else tag, attributes.get("class", ""), line_no)
     link = (tag == "a" and "href" in attributes) or (parent.link and tag != "p")
-    return _Open(tag, box, stripped, link, tag == "h1" or (parent.headline and tag not in BLOCKS), doubt)
+    headline = tag == "h1" or (parent.headline and tag not in BLOCKS)
+    direct = bool(own_doubt) or (parent.direct and tag not in CONTAINERS and tag not in HEADINGS and tag != "li")
+    return _Open(tag, box, stripped, link, headline, own_doubt or parent.doubt, direct, code)
+
+
+def _doubt(parent: _Open, tag: str, attributes: dict[str, str], line_no: int) -> Doubt | None:
+    """A class tells what an element is for, while an id often only repeats what a heading is about."""
+    classes = _name_words(attributes.get("class", ""))
+    anchor = _name_words("" if tag in HEADINGS or parent.tag in HEADINGS else attributes.get("id", ""))
+    names, box = classes | anchor, parent.box
+    page_header = "header" in (tag, *names) and CONTENT_WORDS.isdisjoint([box.tag, *names - {"main"}])
+    reply = tag == box.tag == "article" and line_no - box.first > 1
+    named = classes & SURROUNDING_WORDS or (anchor & SURROUNDING_WORDS and anchor <= SURROUNDING_WORDS | LAYOUT_WORDS)
+    firm = tag == "form" or page_header or reply or named
+    if firm or anchor & SURROUNDING_WORDS or names & AMBIGUOUS_WORDS:
+        return Doubt(tag, bool(firm), parent.doubt)
+    return None
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
@@ -170,9 +200,8 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     return styled_away or "hidden" in attributes or attributes.get("aria-hidden") == "true"
 
 
-def _name_words(attributes: dict[str, str]) -> set[str]:
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    parted = ([part.lower() for part in _NAME_PART.findall(name)] for name in names)
+def _name_words(names: str) -> set[str]:
+    parted = ([part.lower() for part in _NAME_PART.findall(name)] for name in names.split())
     return {part for parts in parted if QUALIFIERS.isdisjoint(parts) for part in parts}
 
 
@@ -185,7 +214,12 @@ def _line(pieces: list[tuple[str, _Open]]) -> list[Line]:
     kept = [(_decode(text), owner.link) for text, owner in pieces if owner.doubt is first.doubt]
     text = " ".join("".join(piece for piece, _ in kept).split())
     linked = sum(len(" ".join(piece.split())) for piece, link in kept if link)
-    return [Line(text, linked, first.box, first.headline, first.doubt)] if text else []
+    unlinked = "".join(piece for piece, link in kept if not link).rstrip() if linked else ""
+    in_sentence = any(map(str.isalpha, unlinked)) and {unlinked[-1], text[-1]} <= _SENTENCE_ENDS
+    lines = [Line(text, 0 if in_sentence else linked, first.box, first.headline, first.doubt)] if text else []
+    if first.direct:
+        first.doubt.prose += lines
+    return lines
 
 
 def _decode(text: str) -> str:
