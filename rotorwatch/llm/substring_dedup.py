@@ -5,8 +5,9 @@ against the smallest id that has it. The other documents are sent the hashes tha
 and merge them into maximal intervals.
 
 There are about as many windows as words, so they travel in arrays rather than a row each, and without positions.
-A hash has two independent 64-bit lanes: one chooses the bucket and only the other is sent. Buckets have a bounded size,
-so the chance that a window is mistaken for another is about 1e-13 however large the corpus.
+A hash has two independent 64-bit lanes: one chooses the address and only the other is sent. A slice is dealt over a
+bounded number of addresses, so that its arrays stay long. Where a corpus has more buckets than that, each address
+divides what it receives once more. About one window in 1e13 is mistaken for another, or in 1e10 at a hundred terabytes.
 """
 
 import math
@@ -15,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -28,9 +30,11 @@ _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 _INVERSES = tuple(pow(base, -1, 1 << 64) for base in _BASES)
 _HOME_PRIME, _HOME_FACTOR = 2**31 - 1, 1_583_458_089
 _MERGE_WINDOWS = 1 << 21
+_FAN_OUT = 8192
 _IS_WORD_BYTE = np.array([not bytes([code]).isspace() for code in range(256)])
 
 _PARCELS = "address int, hashes array<long>, ids array<long>"
+_MARKED_PARCELS = f"{_PARCELS}, lost boolean"
 _CUT = "struct<n_words: long, removed: array<struct<start: long, end: long>>, text: string>"
 _ARROW_SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _ARROW_CUT = pa.struct({"n_words": pa.int64(), "removed": pa.list_(_ARROW_SPAN), "text": pa.string()})
@@ -84,8 +88,18 @@ class _Windows(NamedTuple):
     ids: np.ndarray
 
     @classmethod
-    def joined(cls, parts: list["_Windows"]) -> "_Windows":
-        return cls(*map(np.concatenate, zip(*parts)))
+    def taken_from(cls, parts: list["_Windows"]) -> "_Windows":
+        """The parts as one. The list is emptied, which frees their memory."""
+        joined = cls(*map(np.concatenate, zip(*parts)))
+        parts.clear()
+        return joined
+
+    @classmethod
+    def unpacked(cls, parcels: pa.RecordBatch) -> "_Windows":
+        """The contents of all parcels at once. Their ids are written as steps, whose sums may wrap around."""
+        sizes, sums = parcels["ids"].value_lengths().to_numpy(), parcels["ids"].flatten().to_numpy().cumsum()
+        earlier = np.append(0, sums)[np.cumsum(sizes) - sizes]
+        return cls(parcels["hashes"].flatten().to_numpy(), sums - np.repeat(earlier, sizes))
 
     def take(self, chosen: np.ndarray) -> "_Windows":
         return _Windows(self.hashes[chosen], self.ids[chosen])
@@ -123,12 +137,17 @@ def _home(ids: Column | np.ndarray, homes: int) -> Column | np.ndarray:
 def _lost_windows(docs: DataFrame, window: int, bucket_bytes: int, tasks: int) -> DataFrame:
     """``address, id, hashes``: the windows of each document that a smaller id has too, in the task that is its home."""
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    buckets = tasks * math.ceil(text_bytes / bucket_bytes / tasks)
+    addresses, buckets_each = _fan_out(tasks * math.ceil(text_bytes / bucket_bytes / tasks))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch["text"]):
-                yield from _deal_windows(batch[rows], window, buckets)
+                yield from _deal_windows(batch[rows], window, addresses)
+
+    def relay(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lost, windows in _arrivals(batches):
+            bucket = (windows.hashes >> 32) % buckets_each
+            yield _marked_parcels(windows, key[0].as_py() * buckets_each + bucket, lost)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for losers in _losers(batches):
@@ -136,12 +155,19 @@ def _lost_windows(docs: DataFrame, window: int, bucket_bytes: int, tasks: int) -
 
     # Where a window is sent depends on its slice, so a task that runs again must meet its rows in the same order.
     ordered = docs.sortWithinPartitions("id", "text")
-    sent = ordered.mapInArrow(send, f"{_PARCELS}, lost boolean").repartitionById(tasks, "address")
+    sent = ordered.mapInArrow(send, _MARKED_PARCELS).repartitionById(tasks, "address")
+    if buckets_each > 1:
+        sent = sent.groupBy("address").applyInArrow(relay, _MARKED_PARCELS).repartitionById(tasks, "address")
     returned = sent.groupBy("address").applyInArrow(settle, _PARCELS).repartitionById(tasks, "address")
     lost = returned.select("address", F.inline(F.arrays_zip("ids", "hashes")).alias("id", "hash"))
     return lost.groupBy("address", "id").agg(F.collect_set("hash").alias("hashes"))
 
 
+def _fan_out(buckets: int) -> tuple[int, int]:
+    """How many addresses a slice is dealt over, and how many buckets each of them stands for."""
+    return min(buckets, _FAN_OUT), math.ceil(buckets / _FAN_OUT)
+
+
 def _deal_windows(docs: pa.RecordBatch, window: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Send each distinct window to its bucket once. Those that lose already here are spread by id instead."""
     hashed = [window_hashes(text.split(), window) for text in utf8(docs["text"])]
@@ -151,34 +177,36 @@ def _deal_windows(docs: pa.RecordBatch, window: int, buckets: int) -> Iterator[p
     windows = _Windows(hashes, np.repeat(docs["id"].to_numpy(), [lanes.shape[1] for lanes in hashed]))
     leads, beaten = windows.contest()
     for chosen, addresses, lost in ((leads, routes % buckets, False), (beaten, _home(windows.ids, buckets), True)):
-        parcels = windows.take(chosen).parcels(addresses[chosen], as_steps=True)
-        yield parcels.append_column("lost", pa.repeat(lost, parcels.num_rows))
+        yield _marked_parcels(windows.take(chosen), addresses[chosen], lost)
+
+
+def _marked_parcels(windows: _Windows, addresses: np.ndarray, lost: bool) -> pa.RecordBatch:
+    parcels = windows.parcels(addresses, as_steps=True)
+    return parcels.append_column("lost", pa.repeat(lost, parcels.num_rows))
+
+
+def _arrivals(parcels: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, _Windows]]:
+    """The windows in some parcels, in loads of bounded size, each with whether it has lost already."""
+    loads = {False: [], True: []}
+    for batch in parcels:
+        for lost, load in loads.items():
+            if (own := batch.filter(pc.equal(batch["lost"], lost))).num_rows:
+                load.append(_Windows.unpacked(own))
+            if sum(len(windows.ids) for windows in load) >= _MERGE_WINDOWS:
+                yield lost, _Windows.taken_from(load)
+    yield from ((lost, _Windows.taken_from(load)) for lost, load in loads.items() if load)
 
 
 def _losers(bucket: Iterator[pa.RecordBatch]) -> Iterator[_Windows]:
     """Find a bucket's losers as its parcels arrive, holding little more than one leader per distinct window."""
-    held, fresh = [], 0
-    for batch in bucket:
-        for lost, hashes, steps in zip(batch["lost"].to_pylist(), batch["hashes"], batch["ids"]):
-            parcel = _Windows(hashes.values.to_numpy(), steps.values.to_numpy().cumsum())
-            if lost:
-                yield parcel
-                continue
-            held.append(parcel)
-            fresh += len(parcel.ids)
-            if fresh >= _MERGE_WINDOWS:
-                fresh = 0
-                yield _drop_losers(held)
-    if held:
-        yield _drop_losers(held)
-
-
-def _drop_losers(held: list[_Windows]) -> _Windows:
-    windows = _Windows.joined(held)
-    held.clear()
-    leads, lost = windows.contest()
-    held.append(windows.take(leads))
-    return windows.take(lost)
+    leaders = []
+    for lost, windows in _arrivals(bucket):
+        if not lost:
+            leaders.append(windows)
+            windows = _Windows.taken_from(leaders)
+            leads, beaten = windows.contest()
+            leaders, windows = [windows.take(leads)], windows.take(beaten)
+        yield windows
 
 
 def _cut(text: Column, lost: Column, window: int) -> Column:

@@ -1,5 +1,8 @@
 import random
+import timeit
 
+import pyarrow as pa
+import pytest
 from xxhash import xxh3_128_digest
 
 from rotorwatch.llm import batches, substring_dedup
@@ -57,7 +60,25 @@ def test_odd_rows_agree_with_a_plain_version(spark):
     assert cleaned.where("text IS NULL").count() == 2
 
 
-def test_very_frequent_windows_over_many_slices_buckets_and_merges(spark, as_if_large, monkeypatch):
+def test_a_slice_costs_about_the_same_however_many_buckets_the_corpus_has():
+    draw = random.Random(1)
+    texts = [" ".join(map(str, draw.choices(range(10**5), k=600))) for _ in range(900)]
+    docs = pa.record_batch({"id": range(1000), "text": texts + texts[:100]})
+
+    def settle(buckets: int) -> tuple[float, int, list]:
+        parcels = list(substring_dedup._deal_windows(docs, 13, substring_dedup._fan_out(buckets)[0]))
+        seconds = min(timeit.repeat(lambda: list(substring_dedup._losers(parcels)), number=1, repeat=7))
+        losers = sorted(pair for windows in substring_dedup._losers(parcels) for pair in zip(*windows))
+        return seconds, sum(map(len, parcels)), losers
+
+    (few_seconds, _, expected), (many_seconds, parcels, losers) = settle(64), settle(10**7)
+    assert losers == expected and len(losers) == 100 * 588
+    assert parcels < 9000 and many_seconds < 2 * few_seconds
+
+
+@pytest.mark.parametrize("fan_out", [5, 8192])
+def test_very_frequent_windows_over_many_slices_buckets_and_merges(spark, as_if_large, monkeypatch, fan_out):
+    monkeypatch.setattr(substring_dedup, "_FAN_OUT", fan_out)
     monkeypatch.setattr(batches, "SLICE_BYTES", 300)
     monkeypatch.setattr(substring_dedup, "_MERGE_WINDOWS", 20)
     draw = random.Random(2)
