@@ -73,7 +73,8 @@ def test_the_documents_agree_with_plain_profiles_and_held_out_ones_are_right(spa
 
 def test_unseen_texts_in_five_scripts_are_identified_by_a_stored_model_in_one_scan(spark, tmp_path):
     fit_language_profiles(labelled(spark, SENTENCES)).ranks.write.parquet(str(tmp_path / "model"))
-    unseen = [("en", "WHETHER THEY THINK"), ("de", "die schönen Spiele"), ("ru", "Погода"), ("hi", "बच्चा"), ("zh", "天气")]
+    unseen = [("en", "WHETHER THEY THINK"), ("de", "die schönen Spiele"), ("ru", "Погода")]
+    unseen += [("hi", "बच्चा"), ("zh", "天气")]
     judged = LanguageProfiles(spark.read.parquet(str(tmp_path / "model"))).identify(labelled(spark, unseen))
     assert all(row.lang == row.lang_pred and 0 < row.score < 1 for row in judged.collect())
     assert "Exchange" not in plan_of(judged)

@@ -1,9 +1,10 @@
 import math
 from collections import Counter, defaultdict
-from itertools import cycle
+from itertools import cycle, pairwise
 
 import pytest
 
+from rotorwatch.functions.draws import uniform
 from rotorwatch.llm.mixing import Mix, cycled_weights, mix_sources, plan_mix
 from rotorwatch.llm.queries import source_mix
 from tests.llm.corpus import (
@@ -54,6 +55,18 @@ def test_every_source_comes_within_one_document_of_its_target(spark, corpus_dir)
     assert all(row.taken == row.size * row.copies for row in plan)
 
 
+def test_the_draws_equal_plain_systematic_sampling(spark):
+    rows = [(n, "word " * (1 + n * n % 17), "abc"[n % 7 % 3]) for n in range(300)]
+    docs = documents(spark, rows)
+    offsets = dict(docs.select("source", uniform(42, "mix", "source")).distinct().collect())
+    ordered = {source: sorted((len(words_of(row[1])), row[0]) for row in rows if row[2] == source) for source in "abc"}
+    sizes, expected = {source: sum(size for size, _ in own) for source, own in ordered.items()}, []
+    for source, target in plain_targets(sizes).items():
+        ends = [math.floor(offsets[source] + n * target / sizes[source]) for n in range(len(ordered[source]) + 1)]
+        expected += [(doc_id, after - before) for (_, doc_id), (before, after) in zip(ordered[source], pairwise(ends))]
+    assert unordered(plan_mix(docs, cycled_weights(docs, [5, 2, 1])).select("doc_id", "copies")) == unordered(expected)
+
+
 def test_a_hot_source_limits_reached_in_turn_and_odd_rows_however_they_are_divided(spark, as_if_large):
     rows = odd_rows() + [(100 + n, "word " * (n % 50), "hot") for n in range(2000)] + [(9, None, "wordless")]
     plans = []

@@ -1,3 +1,5 @@
+import math
+import struct
 import zlib
 from collections import Counter
 
@@ -5,6 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from rotorwatch.llm.queries import shard_assignments
 from rotorwatch.llm.sharding import assign_shards, permute, row_number_at, unpermute, write_shards
@@ -22,6 +25,27 @@ def test_the_permutation_is_one_to_one_and_can_be_undone(spark, size):
     assert sorted(row.place for row in rows) == list(range(size)) and all(row.back == row.id for row in rows)
 
 
+@pytest.mark.parametrize("size", [3, 82, 1000])
+def test_the_permutation_equals_a_plain_feistel_walk(spark, size):
+    side = math.ceil(math.sqrt(size))
+
+    def round_key(round_no: int, half: int) -> int:
+        state = 42
+        for value in (struct.pack("<q", 7), struct.pack("<i", round_no), struct.pack("<q", half)):
+            state = xxh64_intdigest(value, state)
+        return state - (state >> 63 << 64)
+
+    def walk(number: int) -> int:
+        left, right = divmod(number, side)
+        for round_no in range(1, 9):
+            left, right = right, (left + round_key(round_no, right)) % side
+        place = left * side + right
+        return place if place < size else walk(place)
+
+    places = spark.range(size).select(permute(F.col("id"), size, seed=7)).collect()
+    assert [place for (place,) in places] == list(map(walk, range(size)))
+
+
 def test_places_say_nothing_about_the_number_its_neighbour_or_another_seed(spark):
     places = spark.range(5000).select(*(permute(F.col("id"), 5000, seed) for seed in (1, 2)))
     first, second = np.array(places.collect()).T
