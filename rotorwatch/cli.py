@@ -3,11 +3,13 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
 from rotorwatch.models.boosting import PRESETS
 from rotorwatch.names import DEFAULT_SITE, SENSORS
+from rotorwatch.operators.rebalance import SEARCHES
 from rotorwatch.operators.reports import REPORT_DIGITS
 from rotorwatch.operators.thresholds import POLICIES, AlertPolicy
 from rotorwatch.plans.anomaly import screen_unlabelled
@@ -19,6 +21,7 @@ from rotorwatch.plans.report import report_folders
 from rotorwatch.plans.sites import train_site_forests
 from rotorwatch.plans.training import train_and_export
 from rotorwatch.plans.uploads import train_on_uploads
+from rotorwatch.plans.validation import FOLDS, cross_validate
 from rotorwatch.plans.workflow import STAGES, WORKFLOW_OPTIONS, run_workflow
 from rotorwatch.queries.catalog import QUERIES, run_query
 from rotorwatch.session import build_session
@@ -82,19 +85,27 @@ def _sites(spark: SparkSession, args: argparse.Namespace) -> None:
     write_table(runs.readings, args.out, "site_scores", "parquet")
 
 
+def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score every reading with classifiers that never saw its turbine."""
+    validation = cross_validate(spark, args.data, args.out, _options(args), args.folds)
+    write_table(validation.scores, args.out, "cross_validation_scores", "parquet")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of the fleet's tables. Streams resume from their last run."""
     write_table(run_query(spark, args.name, args.data_dir, args.out), args.out, f"{args.name}_result", "parquet")
 
 
+_JOBS = (_train, _report, _messages, _workflow, _retune, _ingest, _uploads, _score, _screen, _sites, _validate, _query)
+
+
 def _policy(args: argparse.Namespace) -> AlertPolicy:
     return AlertPolicy(args.policy, args.min_precision)
 
 
 def _options(args: argparse.Namespace) -> TrainingOptions:
-    plain = ("test_size", "contamination", "seed", "forest_trees", "boosting", "max_fit_rows", "isolation_trees")
-    given = {name: getattr(args, name) for name in plain}
-    return TrainingOptions(policy=_policy(args), exclude=tuple(args.exclude), **given)
+    given = {option.name: getattr(args, option.name) for option in fields(TrainingOptions)}
+    return TrainingOptions(**given | {"policy": _policy(args), "exclude": tuple(args.exclude)})
 
 
 def _add_policy(job: argparse.ArgumentParser, default: AlertPolicy) -> None:
@@ -111,21 +122,25 @@ def _add_training(job: argparse.ArgumentParser, defaults: TrainingOptions) -> No
     job.add_argument("--max-fit-rows", type=int, default=defaults.max_fit_rows, help="most rows a tree learns from")
     job.add_argument("--isolation-trees", type=int, default=defaults.isolation_trees, help="isolation forest size")
     job.add_argument("--exclude", nargs="*", default=(), help="numeric columns that are not features")
+    job.add_argument("--neighbor-search", choices=SEARCHES, default=defaults.neighbor_search, help="for rebalancing")
+    job.add_argument("--standardize", action="store_true", help="scale the sensors to equal spread for the detectors")
+    job.add_argument("--max-landmarks", type=int, default=defaults.max_landmarks, help="of the one-class kernel")
+    job.add_argument("--max-passes", type=int, default=defaults.max_passes, help="of the one-class solver")
     _add_policy(job, defaults.policy)
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rotorwatch", description="Predictive maintenance for turbine fleets.")
     commands, jobs = parser.add_subparsers(dest="job", required=True), {}
-    for run in (_train, _report, _messages, _workflow, _retune, _ingest, _uploads, _score, _screen, _sites, _query):
+    for run in _JOBS:
         jobs[run] = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
         jobs[run].formatter_class = argparse.ArgumentDefaultsHelpFormatter
         jobs[run].add_argument("--out", required=True, help="the folder to write tables into")
         jobs[run].set_defaults(run=run)
 
-    for run in (_train, _screen, _sites, _workflow):
+    for run in (_train, _screen, _sites, _validate, _workflow):
         jobs[run].add_argument("--data", required=run is not _workflow, help=_READINGS_HELP)
-    for run in (_train, _screen, _sites, _uploads):
+    for run in (_train, _screen, _sites, _validate, _uploads):
         _add_training(jobs[run], DEFAULT_OPTIONS)
     for run in (_messages, _workflow, _retune):
         jobs[run].add_argument("--site-name", default=DEFAULT_SITE, help="the site that messages name")
@@ -143,6 +158,7 @@ def build_parser() -> argparse.ArgumentParser:
     jobs[_ingest].add_argument("--sensors", nargs="+", default=SENSORS, help="the columns to load")
     jobs[_score].add_argument("--models", required=True, help="a folder that train --save-models wrote")
     jobs[_sites].add_argument("--turbines", required=True, help="a Parquet table of turbine_id and site_name")
+    jobs[_validate].add_argument("--folds", type=int, default=FOLDS, help="groups of turbines to hold out in turn")
     jobs[_query].add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
     jobs[_query].add_argument("--data-dir", required=True, help="the folder with the fleet's Parquet tables")
     return parser

@@ -16,7 +16,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.draws import among_lowest, generator, uniform
@@ -122,7 +122,7 @@ def fit_random_forest(
         points = lookup(points, materialize(points.groupBy(*by).count()), by, "inner")
     else:
         points = points.withColumn("count", F.lit(measure(train).rows))
-    drawn = _in_every_grove(points, num_trees).withColumn("draw", uniform(seed, "grove", "grove", "row_index"))
+    drawn = _in_every_grove(points, num_trees).withColumn("draw", _draw(seed, F.col("grove")))
     drawn = drawn.where(among_lowest(F.col("draw"), max_rows, F.col("count"))).drop("count", "row_index")
     keys = [*by, "grove"]
 
@@ -141,5 +141,14 @@ def fit_random_forest(
     return RandomForest(tuple(by), num_trees, materialize(trees))
 
 
+def lowest_forest_draw(num_trees: int, seed: int) -> Column:
+    """Each row's lowest draw in any grove. A grove learns from the rows with its lowest draws."""
+    return F.array_min(F.array(*(_draw(seed, F.lit(grove)) for grove in range(math.ceil(num_trees / TREES_PER_GROVE)))))
+
+
+def _draw(seed: int, grove: Column) -> Column:
+    return uniform(seed, "grove", grove, "row_index")
+
+
 def _in_every_grove(points: DataFrame, num_trees: int) -> DataFrame:
     return points.withColumn("grove", F.expr(f"explode(sequence(0, {math.ceil(num_trees / TREES_PER_GROVE) - 1}))"))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from rotorwatch.functions.draws import among_lowest, uniform
 from rotorwatch.functions.numbers import quoted
+from rotorwatch.operators.ordered import with_position
 from rotorwatch.operators.prepare import label_counts
 from rotorwatch.operators.skew import lookup
-from rotorwatch.workspace import hold, hold_with, measure
+from rotorwatch.workspace import hold, hold_with, materialize, measure
 
 # The q-th smallest of c uniform draws lies within this many 1/sqrt(c) of q/c, but for a chance below 1e-20.
 BAND_WIDTH = 6.0
@@ -79,6 +80,19 @@ def _last_held_out(tickets: DataFrame, stratum: list[str]) -> DataFrame:
     return counted.withColumn("_rank", rank).where("_rank = _quota").select(*stratum, "_cut")
 
 
+def group_folds(examples: DataFrame, group: str, folds: int, seed: int = 42) -> DataFrame:
+    """Add ``fold``, from 0, which is the same for all rows with one value of ``group``. Null is a value like any other.
+
+    The values are dealt in a random order, so the folds' numbers of them differ by one at most.
+    """
+    if folds < 2:
+        raise ValueError(f"Cross-validation takes at least two folds, not {folds}.")
+    keyed = examples.withColumn("_group", F.struct(group))
+    values = keyed.select("_group").distinct().withColumn("_draw", uniform(seed, "fold", "_group"))
+    dealt = with_position(values, ["_draw", "_group"], "_turn").selectExpr("_group", f"int(_turn % {folds}) AS fold")
+    return lookup(keyed, materialize(dealt), ["_group"], "inner").drop("_group")
+
+
 def bounded_sample(df: DataFrame, max_rows: int, draw: Column) -> DataFrame:
     """The ``max_rows`` rows of a stored table with the lowest uniform ``draw``, or all if there are no more."""
     return df.where(among_lowest(draw, max_rows, F.lit(measure(df).rows))).orderBy(draw).limit(max_rows)

@@ -3,9 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rotorwatch.models.isolation import IsolationForest, fit_isolation_forest
 from rotorwatch.models.one_class import OneClassSVM, fit_one_class_svm
+from rotorwatch.models.scaling import Standardizer, fit_standardizer
 from rotorwatch.names import DETECTORS
 from rotorwatch.operators.anomalies import flag_most_unusual, most_unusual_first, top_anomalies
 from rotorwatch.operators.prepare import normal_rows, present, usable_rows
@@ -22,16 +24,22 @@ from rotorwatch.workspace import hold, materialize
 
 @dataclass(frozen=True)
 class Detectors:
+    """Both detectors and, if they learnt from standardised sensors, the ``scales`` that they apply first."""
+
     isolation: IsolationForest
     one_class: OneClassSVM
+    scales: Standardizer | None = None
 
     @classmethod
     def fit(cls, normal: DataFrame, options: TrainingOptions = DEFAULT_OPTIONS) -> "Detectors":
+        scales = fit_standardizer(normal) if options.standardize else None
+        rows = scales.transform(normal) if scales else normal
+        limits = {"max_landmarks": options.max_landmarks, "max_passes": options.max_passes}
         fits = [
-            lambda: fit_isolation_forest(normal, options.isolation_trees, options.seed),
-            lambda: fit_one_class_svm(normal, options.contamination, options.seed),
+            lambda: fit_isolation_forest(rows, options.isolation_trees, options.seed),
+            lambda: fit_one_class_svm(rows, options.contamination, options.seed, **limits),
         ]
-        return cls(*run_together(normal.sparkSession, fits))
+        return cls(*run_together(normal.sparkSession, fits), scales)
 
     @classmethod
     def fit_to_train_rows(cls, dataset: Dataset) -> "Detectors":
@@ -40,7 +48,11 @@ class Detectors:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``iso_score`` and ``ocsvm_score`` to rows with ``features``."""
-        return self.one_class.score(self.isolation.score(rows))
+        if not self.scales:
+            return self.one_class.score(self.isolation.score(rows))
+        scaled = self.scales.transform(rows.withColumn("_unscaled", F.col("features")))
+        scored = self.one_class.score(self.isolation.score(scaled))
+        return scored.withColumn("features", F.col("_unscaled")).drop("_unscaled")
 
 
 @dataclass(frozen=True)
@@ -69,7 +81,8 @@ class AnomalyRun:
         ]
         ranked, top_lists, histograms = run_together(scored.sparkSession, parts)
         all_scores = exports.detector_scores(most_unusual_first(self.scores))
-        return {**ranked, **top_lists, **all_scores, "anomaly_histograms": histograms}
+        scales = {"sensor_scales": self.detectors.scales.table(self.dataset.sensors)} if self.detectors.scales else {}
+        return {**ranked, **top_lists, **all_scores, "anomaly_histograms": histograms, **scales}
 
 
 def _ranked_tables(scored: DataFrame) -> exports.Tables:

@@ -1,9 +1,14 @@
 """The first stage of every training job: readings to stored examples, split into train and test rows."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rotorwatch.functions.draws import among_lowest
+from rotorwatch.models.boosting import boosting_draw
+from rotorwatch.models.forest import lowest_forest_draw
 from rotorwatch.operators.prepare import LABEL, numeric_features, to_examples, unusable_rows, usable_rows
 from rotorwatch.operators.rebalance import balanced_examples
 from rotorwatch.operators.split import held_out, stage_counts, stratified_split, train_rows
@@ -24,6 +29,19 @@ def load_examples(
     return sensors, materialize(spread(to_examples(readings, sensors)))
 
 
+def drawn_examples(train: DataFrame, options: TrainingOptions, by: Sequence[str] = ()) -> DataFrame:
+    """The rebalanced rows that either classifier may draw, without building the others.
+
+    Their number is bounded by ``max_fit_rows`` and the number of trees, however large ``train`` is.
+    """
+
+    def may_be_drawn(balanced_rows: Column) -> Column:
+        lowest = F.least(lowest_forest_draw(options.forest_trees, options.seed), boosting_draw(options.seed))
+        return among_lowest(lowest, options.max_fit_rows, balanced_rows)
+
+    return balanced_examples(train, options.seed, by, options.neighbor_search, may_be_drawn)
+
+
 @dataclass(frozen=True)
 class Dataset:
     """``examples`` has all readings; ``split`` has the usable ones, each marked 'train' or 'test'."""
@@ -59,7 +77,11 @@ class Dataset:
 
     def balanced(self) -> DataFrame:
         """Rebalance the train rows and store the result. Test rows have no part in it."""
-        return balanced_examples(self.train, self.options.seed)
+        return balanced_examples(self.train, self.options.seed, search=self.options.neighbor_search)
+
+    def drawn(self) -> DataFrame:
+        """Just those :meth:`balanced` rows that a classifier may draw. They give the same models."""
+        return drawn_examples(self.train, self.options)
 
     def with_train_rows(self, scored_test: DataFrame) -> DataFrame:
         """Every usable reading: the scored test rows, and the train rows with nulls in place of scores."""

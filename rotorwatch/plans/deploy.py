@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.numbers import flag
-from rotorwatch.models.boosting import BoostedTrees
+from rotorwatch.models.boosting import load_boosted_trees
 from rotorwatch.models.forest import RandomForest
 from rotorwatch.models.isolation import IsolationForest
 from rotorwatch.models.one_class import OneClassSVM
+from rotorwatch.models.scaling import Standardizer
 from rotorwatch.names import CLASSIFIERS
 from rotorwatch.operators.alerts import with_triggers
 from rotorwatch.operators.prepare import to_examples, with_features
@@ -29,7 +30,13 @@ from rotorwatch.sources.tables import read_parquet
 from rotorwatch.workspace import materialize
 
 _MANIFEST, _COMPLETE = "models.json", "_SUCCESS"
-_MODEL_TYPES = {"forest": RandomForest, "boosted": BoostedTrees, "isolation": IsolationForest, "one_class": OneClassSVM}
+_LOADERS = {
+    "forest": RandomForest.load,
+    "boosted": load_boosted_trees,
+    "isolation": IsolationForest.load,
+    "one_class": OneClassSVM.load,
+    "scales": Standardizer.load,
+}
 
 
 @dataclass(frozen=True)
@@ -64,7 +71,8 @@ class Deployment:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Add a new version to ``folder``. Until it is written whole, the one before it stays in force."""
         version = f"{folder}/version-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-        models = vars(self.classifiers) | (vars(self.detectors) if self.detectors else {})
+        parts = vars(self.classifiers) | (vars(self.detectors) if self.detectors else {})
+        models = {name: model for name, model in parts.items() if model}
         run_together(spark, [partial(model.save, f"{version}/{name}") for name, model in models.items()])
         cutoffs = {model: cutoff._asdict() for model, cutoff in self.cutoffs.items()}
         manifest = {"models": list(models), "features": self.sensors, "cutoffs": cutoffs}
@@ -78,7 +86,7 @@ class Deployment:
         if not versions:
             raise FileNotFoundError(f"No saved models at {folder}")
         manifest = json.loads(filesystem.read_text(spark, f"{versions[-1]}/{_MANIFEST}"))
-        loads = [partial(_MODEL_TYPES[name].load, spark, f"{versions[-1]}/{name}") for name in manifest["models"]]
+        loads = [partial(_LOADERS[name], spark, f"{versions[-1]}/{name}") for name in manifest["models"]]
         forest, boosted, *others = run_together(spark, loads)
         detectors = Detectors(*others) if others else None
         cutoffs = {model: Cutoff(**cutoff) for model, cutoff in manifest["cutoffs"].items()}

@@ -2,10 +2,12 @@
 
 from dataclasses import dataclass
 
-from rotorwatch.models.boosting import DEFAULT_PRESET, Boosting, resolve_preset
+from rotorwatch.models.boosting import DEFAULT_PRESET, Preset, resolve_preset
 from rotorwatch.models.forest import FOREST_TREES
 from rotorwatch.models.isolation import ISOLATION_TREES
+from rotorwatch.models.one_class import MAX_LANDMARKS, MAX_PASSES
 from rotorwatch.models.trees import MAX_FIT_ROWS
+from rotorwatch.operators.rebalance import SEARCHES
 from rotorwatch.operators.thresholds import BEST_F1, AlertPolicy
 
 
@@ -24,6 +26,10 @@ class TrainingOptions:
             random. Everything else, from the split to the scores, covers all rows.
         isolation_trees: Trees in the isolation forest.
         exclude: Numeric columns that are not features, such as a numeric turbine id.
+        neighbor_search: How rebalancing finds neighbours: 'exact', or 'projections' for a very large rare class.
+        standardize: Whether the detectors see every sensor scaled to mean 0 and deviation 1 over their training rows.
+        max_landmarks: The rows that the one-class kernel may be expanded over. A fit that needs more is an error.
+        max_passes: The steps that the one-class solver may take with one set of landmarks. More are an error too.
     """
 
     test_size: float = 0.2
@@ -31,13 +37,19 @@ class TrainingOptions:
     policy: AlertPolicy = BEST_F1
     seed: int = 42
     forest_trees: int = FOREST_TREES
-    boosting: str | Boosting = DEFAULT_PRESET
+    boosting: Preset = DEFAULT_PRESET
     max_fit_rows: int = MAX_FIT_ROWS
     isolation_trees: int = ISOLATION_TREES
     exclude: tuple[str, ...] = ()
+    neighbor_search: str = "exact"
+    standardize: bool = False
+    max_landmarks: int = MAX_LANDMARKS
+    max_passes: int = MAX_PASSES
 
     def __post_init__(self) -> None:
         resolve_preset(self.boosting)
+        if self.neighbor_search not in SEARCHES:
+            raise ValueError(f"Unknown neighbour search {self.neighbor_search!r}; choose from {', '.join(SEARCHES)}.")
         for name in ("test_size", "contamination"):
             if not 0 < getattr(self, name) < 1:
                 raise ValueError(f"{name} must lie strictly between 0 and 1, not {getattr(self, name)}.")

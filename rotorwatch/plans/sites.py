@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from rotorwatch.models.forest import RandomForest, fit_random_forest
 from rotorwatch.operators.prepare import label_counts, usable_rows
-from rotorwatch.operators.rebalance import balanced_examples
 from rotorwatch.operators.sites import with_site
 from rotorwatch.operators.skew import lookup
 from rotorwatch.operators.split import held_out, stratified_split, train_rows
 from rotorwatch.plans import exports
-from rotorwatch.plans.dataset import load_examples
+from rotorwatch.plans.dataset import drawn_examples, load_examples
 from rotorwatch.plans.options import DEFAULT_OPTIONS, TrainingOptions
 from rotorwatch.workspace import materialize
 
@@ -53,7 +52,7 @@ def train_site_forests(
 
     marked = lookup(placed, sites.select(*_SITE, "skipped"), _SITE, "inner")
     split = stratified_split(marked.where("NOT skipped"), options.test_size, options.seed, by=_SITE)
-    balanced = balanced_examples(train_rows(split), options.seed, _SITE)
+    balanced = drawn_examples(train_rows(split), options, _SITE)
     forests = fit_random_forest(balanced, options.forest_trees, options.seed, _SITE, options.max_fit_rows)
     unscored = train_rows(split).unionByName(marked.where("skipped").withColumn("split", F.lit("skipped")))
     readings = forests.score(held_out(split)).unionByName(unscored, allowMissingColumns=True)

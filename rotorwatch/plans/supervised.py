@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotorwatch.models.boosting import BoostedTrees, boosting_tasks, fit_boosted_trees
+from rotorwatch.models.boosting import Booster, boosting_tasks, fit_boosted_trees
 from rotorwatch.models.forest import RandomForest, fit_random_forest
 from rotorwatch.models.importance import top_features
 from rotorwatch.names import BOOSTED, FOREST
@@ -30,7 +30,7 @@ ATTRIBUTION = "decision-path contributions (Saabas)"
 @dataclass(frozen=True)
 class Classifiers:
     forest: RandomForest
-    boosted: BoostedTrees
+    boosted: Booster
 
     @classmethod
     def fit(cls, dataset: Dataset) -> "Classifiers":
@@ -39,7 +39,7 @@ class Classifiers:
         Boosting is a long chain of short jobs that stalls whenever the forest's long tasks hold every core. So the
         forest takes only the cores that boosting leaves idle, but at least a third.
         """
-        balanced, options = dataset.balanced(), dataset.options
+        balanced, options = dataset.drawn(), dataset.options
         cores, max_rows = balanced.sparkSession.sparkContext.defaultParallelism, options.max_fit_rows
         idle = max(cores - boosting_tasks(min(measure(balanced).rows, max_rows)), math.ceil(cores / 3))
         fits = [

@@ -42,7 +42,7 @@ CORE_TABLES = (
     "anomaly_scores_test",
 )
 
-# Tables of ten rows at most that a run also reports.
+# Tables that a run also reports. They have a row per sensor, or ten rows at most.
 HEADLINE_TABLES = (
     "label_counts",
     "alert_counts",
@@ -50,6 +50,7 @@ HEADLINE_TABLES = (
     "top_thresholds_supervised",
     "anomaly_results",
     "top_thresholds_anomaly",
+    "sensor_scales",
 )
 
 

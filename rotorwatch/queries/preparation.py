@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwatch.models import one_class
-from rotorwatch.operators import monitoring, neighbors, prepare, rebalance, rolling, split
+from rotorwatch.operators import monitoring, neighbors, prepare, projections, rebalance, rolling, split
 from rotorwatch.queries.inputs import READING, output_folder, usable_examples
 from rotorwatch.sources.files import write_table
 from rotorwatch.sources.tables import read_table
@@ -93,11 +93,21 @@ def approx_minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbors.minority_neighbors(usable_examples(spark, data_dir), tolerance=neighbors.APPROXIMATE)
 
 
+def projected_minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`minority_neighbors` from random projection trees, added until 95% of a sample's neighbours are found."""
+    return projections.projected_neighbors(neighbors.minority(usable_examples(spark, data_dir)))
+
+
 def smote_rebalance(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """The usable readings plus as many synthetic ones of the rarer class as make both classes equal."""
     return rebalance.smote(usable_examples(spark, data_dir), seed=seed)
 
 
+def projected_smote_rebalance(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """:func:`smote_rebalance` between neighbours from random projection trees, for a very large rare class."""
+    return rebalance.smote(usable_examples(spark, data_dir), seed=seed, search="projections")
+
+
 def rbf_gamma(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-class detector's kernel width, from the spread of the normal readings."""
     readings = read_table(spark, data_dir, "readings")

@@ -1,23 +1,27 @@
 """Queries that fit models on the readings table, from single models to whole runs."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorwatch.models.boosting import DEFAULT_PRESET, fit_boosted_trees
+from rotorwatch.models.boosting import DEFAULT_PRESET, PRESETS, fit_boosted_trees
 from rotorwatch.models.forest import fit_random_forest
 from rotorwatch.models.isolation import fit_isolation_forest
 from rotorwatch.models.one_class import fit_one_class_svm
+from rotorwatch.models.second_order import fit_second_order_trees
 from rotorwatch.names import CLASSIFIERS
 from rotorwatch.operators.messages import alert_messages
-from rotorwatch.operators.prepare import normal_rows
+from rotorwatch.operators.prepare import normal_rows, usable_rows
 from rotorwatch.plans import diagnostics, training
 from rotorwatch.plans.anomaly import screen_unlabelled
-from rotorwatch.plans.dataset import Dataset
+from rotorwatch.plans.dataset import Dataset, load_examples
 from rotorwatch.plans.deploy import Deployment, score_with_saved_models
 from rotorwatch.plans.options import DEFAULT_OPTIONS, TrainingOptions
 from rotorwatch.plans.sites import train_site_forests
 from rotorwatch.plans.supervised import Classifiers
 from rotorwatch.plans.uploads import train_on_uploads
+from rotorwatch.plans.validation import cross_validate
 from rotorwatch.plans.workflow import WORKFLOW_OPTIONS, run_workflow
 from rotorwatch.queries.inputs import READING, RUN_TIME, output_folder, usable_examples
 from rotorwatch.sources.tables import read_table, table_path
@@ -30,7 +34,7 @@ def _readings(data_dir: str) -> str:
 def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 400-tree forest fitted on the rebalanced train rows, and its probability for each held-out reading."""
     dataset = Dataset.prepare(spark, _readings(data_dir))
-    scored = fit_random_forest(dataset.balanced()).score(dataset.test)
+    scored = fit_random_forest(dataset.drawn()).score(dataset.test)
     return dataset.with_train_rows(scored).select(*READING, "split", "prob_rf")
 
 
@@ -40,10 +44,25 @@ def boosted_tree_scores(spark: SparkSession, data_dir: str, preset: str = DEFAUL
     The preset is logged, and kept in the metadata of the ``prob_gbdt`` column.
     """
     dataset = Dataset.prepare(spark, _readings(data_dir))
-    scored = dataset.with_train_rows(fit_boosted_trees(dataset.balanced(), preset).score(dataset.test))
+    scored = dataset.with_train_rows(fit_boosted_trees(dataset.drawn(), preset).score(dataset.test))
     return scored.select(*READING, "split", "prob_gbdt").withMetadata("prob_gbdt", {"preset": str(preset)})
 
 
+def depthwise_boosting_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node of 600 second-order trees of depth 6, each fitted on its own draw of all readings and sensors."""
+    return _boosting_trees(spark, data_dir, "xgb")
+
+
+def leafwise_boosting_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node of 700 second-order trees that grow best leaf first to 31 leaves, fitted on all usable readings."""
+    return _boosting_trees(spark, data_dir, "lgbm")
+
+
+def _boosting_trees(spark: SparkSession, data_dir: str, preset: str) -> DataFrame:
+    sensors, examples = load_examples(spark, _readings(data_dir))
+    return fit_second_order_trees(usable_rows(examples), PRESETS[preset]).node_table(sensors)
+
+
 def top_feature_importances(
     spark: SparkSession, data_dir: str, options: TrainingOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
@@ -107,6 +126,21 @@ def anomaly_detection_run(
     return run.readings().select(*READING, "split", "iso_score", "ocsvm_score")
 
 
+def standardized_anomaly_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: TrainingOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """The detector job on sensors scaled to equal spread, so that none dominates. It also writes ``sensor_scales``."""
+    return anomaly_detection_run(spark, data_dir, out_dir, replace(options, standardize=True))
+
+
+def turbine_cross_validation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: TrainingOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """Each usable reading's probabilities from classifiers that never saw its turbine, in five folds."""
+    validation = cross_validate(spark, _readings(data_dir), output_folder(spark, out_dir, "validation"), options)
+    return validation.scores.select(*READING, "fold", "prob_rf", "prob_gbdt")
+
+
 def train_and_export_all(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, options: TrainingOptions = DEFAULT_OPTIONS
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 import subprocess
 import sys
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -15,7 +16,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.draws import uniform
-from rotorwatch.models import boosting, one_class
+from rotorwatch.models import boosting, one_class, passes
 from rotorwatch.models.boosting import PRESETS, BoostedTrees, Boosting, fit_boosted_trees, positive_score
 from rotorwatch.models.forest import RandomForest, fit_random_forest
 from rotorwatch.models.gini import grow_trees
@@ -25,9 +26,11 @@ from rotorwatch.models.one_class import fit_one_class_svm, fit_one_class_svms, o
 from rotorwatch.models.trees import VALUE_SCALE, Trees
 from rotorwatch.operators.prepare import normal_rows
 from rotorwatch.operators.skew import BROADCAST_SETTING
+from rotorwatch.plans.anomaly import Detectors
 from rotorwatch.plans.supervised import Classifiers
 from rotorwatch.queries.inputs import usable_examples
-from tests.support import column_of, examples_frame, plan_of, roc_area, rows_of, settings
+from rotorwatch.workspace import ensure_checkpoint_folder
+from tests.support import SMALL_MODELS, column_of, examples_frame, plan_of, roc_area, rows_of, settings
 
 
 def ring(rows: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -264,11 +267,10 @@ def test_a_rare_operating_regime_that_the_pilot_misses_still_shapes_the_boundary
     assert np.abs(scores - exact)[rare].max() < 0.1 * np.abs(exact).mean()
 
 
-@pytest.mark.parametrize(("limit", "problem"), [("MAX_PASSES", "still moving"), ("MAX_LANDMARKS", "landmarks")])
-def test_a_one_class_fit_that_does_not_converge_is_an_error(fleet, monkeypatch, limit, problem):
-    monkeypatch.setattr(one_class, limit, 2)
+@pytest.mark.parametrize(("limit", "problem"), [("max_passes", "still moving"), ("max_landmarks", "landmarks")])
+def test_a_one_class_fit_that_does_not_converge_is_an_error(fleet, limit, problem):
     with pytest.raises(RuntimeError, match=problem):
-        fit_one_class_svm(normal_rows(fleet[0]))
+        Detectors.fit(normal_rows(fleet[0]), replace(SMALL_MODELS, **{limit: 2}))
 
 
 def test_one_class_boundaries_agree_with_the_exact_solution(fleet):
@@ -290,19 +292,45 @@ def test_a_stuck_turbine_s_copies_do_not_slow_the_one_class_fit(spark, fleet, mo
     normal = np.tile(points[labels == 0], (15, 1))
     normal *= np.random.default_rng(3).normal(1, 0.01, normal.shape)
     normal[::3] = scale * normal[1]
-    passes = Mock(wraps=one_class._sum_over_rows)
-    monkeypatch.setattr(one_class, "_sum_over_rows", passes)
+    steps = Mock(wraps=one_class._sum_over_rows)
+    monkeypatch.setattr(one_class, "_sum_over_rows", steps)
     fit_one_class_svms(examples_frame(spark, normal), [0.01, 0.05, 0.49])
-    assert passes.call_count <= 15
+    assert steps.call_count <= 15
 
 
 def test_one_class_boundary_of_standardised_features_in_many_partitions(spark):
     normal = np.random.default_rng(4).normal(size=(1500, 10))
+    ensure_checkpoint_folder(spark)
     examples = examples_frame(spark, normal).repartition(70).checkpoint()
     scores = column_of(fit_one_class_svm(examples, 0.2).score(examples), "ocsvm_score")
     assert pd.Series(scores).rank().corr(pd.Series(exact_one_class_scores(normal, normal, 0.2)).rank()) > 0.95
 
 
+def test_thousands_of_landmarks_in_many_partitions_stay_within_the_default_result_size(spark, monkeypatch):
+    expansions, steps = (Mock(wraps=function) for function in (one_class._kernel_features, one_class._sum_over_rows))
+    monkeypatch.setattr(one_class, "_kernel_features", expansions)
+    monkeypatch.setattr(one_class, "_sum_over_rows", steps)
+    normal = np.random.default_rng(7).normal(size=(20_000, 18))
+    examples = examples_frame(spark, normal).repartition(64, "row_index")
+    model = fit_one_class_svm(examples)
+    scores = column_of(model.score(examples), "ocsvm_score")
+    assert len(model.landmarks) >= 1024 and 0.04 < (scores > 0).mean() < 0.06
+    assert pd.Series(scores).rank().corr(pd.Series(exact_one_class_scores(normal, normal, 0.05)).rank()) > 0.95
+    sizes = [len(call.args[1].landmarks) for call in expansions.call_args_list]
+    assert len(set(sizes)) == len(sizes) < steps.call_count
+
+
+def test_curvature_summed_on_the_executors_gives_the_same_boundary(fleet, monkeypatch):
+    def scores() -> np.ndarray:
+        models = fit_one_class_svms(normal_rows(fleet[0]).repartition(5, "row_index"), [0.05, 0.2])
+        return np.array([column_of(model.score(fleet[0]), "ocsvm_score") for model in models])
+
+    from_fetched_rows = scores()
+    monkeypatch.setattr(one_class, "_FETCHED_BAND_ROWS", 0)
+    monkeypatch.setattr(passes, "FETCHED_BYTES", 1 << 21)
+    assert scores() == pytest.approx(from_fetched_rows, abs=1e-5)
+
+
 @pytest.mark.parametrize(("fit", "score"), [(fit_isolation_forest, "iso_score"), (fit_one_class_svm, "ocsvm_score")])
 class TestDetectors:
     def test_planted_outliers_rank_first_and_scores_survive_saving(self, spark, tmp_path, fit, score):
