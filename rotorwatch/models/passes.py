@@ -4,6 +4,7 @@ This is the library's only use of RDDs. A fit takes up to thousands of passes th
 DataFrame every one would be planned anew and convert its rows to Arrow again, which costs more than the pass itself.
 """
 
+import gc
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
@@ -24,6 +25,7 @@ from rotorwatch.workspace import ensure_checkpoint_folder
 FETCHED_BYTES = 32 << 20
 _MERGE_FAN_IN = 32
 _PIECE_VALUES = 1 << 17
+_MODULE_OBJECTS = 10_000
 
 Merge = Callable[[Any, Any], Any]
 
@@ -73,6 +75,9 @@ class Blocks:
         """
 
         def keyed(task: int, own: Iterator) -> Iterator[tuple]:
+            # After each task a worker looks through all its modules for garbage, which takes longer than a short pass.
+            if len(gc.get_objects()) > _MODULE_OBJECTS:
+                gc.freeze()
             return (((place, task), piece) for place, piece in enumerate(summarize(own)))
 
         def in_order(entries: Iterable[tuple]) -> Any:
