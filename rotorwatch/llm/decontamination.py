@@ -61,11 +61,14 @@ OPENING_WORDS = """
 
 # Scripts without spaces, in which each character is a token: Thai to Myanmar, Khmer, kana and Han.
 _UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
-_LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
-_NUMBER_WORD = rf"(?i:{'|'.join(NUMBER_WORDS)})(?!{_LETTER})"
+_LETTER = rf"[a-z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]"
+# Most words are told from all number words by their first letters alone.
+_NUMBER_START = "".join(f"[{''.join(sorted(set(letters)))}]" for letters in zip(*NUMBER_WORDS))
+_NUMBER_WORD = rf"(?i:(?={_NUMBER_START}))(?i:{'|'.join(NUMBER_WORDS)})(?!{_LETTER})"
 _NUMBER = rf"(?:[0-9]++(?:[.,/][0-9]++){{0,8}}|{_NUMBER_WORD})(?:[ -]{_NUMBER_WORD}){{0,8}}"
 _NAME_WORD = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?i:{'|'.join(OPENING_WORDS)})(?!{_LETTER})){_LETTER}++"
-_TOKEN = rf"{_NUMBER}|{_NAME_WORD}(?:[ -]{_NAME_WORD}){{0,3}}|{_LETTER}++|\p{{L}}\p{{M}}*+|[{UNIT_SIGNS}]"
+_NAME = rf"{_NAME_WORD}(?:[ -]{_NAME_WORD}){{0,3}}"
+_TOKEN = rf"(?![ ,.])(?:{_NUMBER}|{_NAME}|{_LETTER}++|\p{{L}}\p{{M}}*+|[{UNIT_SIGNS}])"
 _SIGN_BEFORE_AMOUNT = rf"([{CURRENCY_SIGNS}])(?<![0-9] ?.) ?({_NUMBER})"
 _CAPITALISED = r"^\p{Lu}\p{Ll}"
 # The Bloom filter has at most 2 ** 21 words of 64 bits. With ten million windows it lets one in a hundred others pass.
