@@ -67,9 +67,10 @@ class CsvFiles:
             raise ValueError(f"A record in {first.too_wide} has more fields than the header.")
         return first.header if first else []
 
-    def cells(self) -> DataFrame:
-        """Each record's ``cells``, in no particular order."""
-        return _with_cells(self._records()).select("cells")
+    def cells(self, unless: str | None = None) -> DataFrame:
+        """Each record's ``cells``, in no particular order, ``unless`` its text matches a regular expression."""
+        records = self._records()
+        return _with_cells(records.where(~F.col("line").rlike(unless)) if unless else records).select("cells")
 
     def numbered_cells(self) -> DataFrame:
         """Each record's ``cells`` and its ``position``, counting from 0 through the files in order of their paths."""

@@ -13,6 +13,17 @@ from rotorwatch.sources.csv_files import CsvFiles
 from rotorwatch.sources.files import column_names, with_table_names
 from rotorwatch.sources.tables import is_parquet, read_parquet
 
+# The commonest spellings of a cell of each type.
+_PLAIN_CELLS = {
+    "bigint": r"-?+\d{1,18}+",
+    "double": r"(?:-?+\d++\.?+\d*+)?+",
+    "boolean": "(?i:true|false)",
+    "string": '[^,"]*+',
+}
+# A longer pattern would overflow the matcher's stack, so wider records are all taken apart.
+_MOST_PLAIN_CELLS = 256
+_FIRST_RECORDS = 1000
+
 
 def read_readings(spark: SparkSession, path: str, labelled: bool = True) -> DataFrame:
     """Read readings and number them by file and position, unless they bring a unique ``row_index`` of their own.
@@ -24,7 +35,7 @@ def read_readings(spark: SparkSession, path: str, labelled: bool = True) -> Data
     """
     filesystem.require(spark, path, "readings")
     if not is_parquet(spark, path):
-        return _read_csv(CsvFiles(spark, path), path, labelled)
+        return _read_csv(spark, path, labelled)
     table = read_parquet(spark, path)
     _check_label(with_table_names(table).columns, path, labelled)
     if "row_index" in table.columns:
@@ -47,16 +58,34 @@ def _check_label(names: list[str], source: str, labelled: bool) -> None:
         raise ValueError(f"There is no {LABEL_HEADER} column in {source}.")
 
 
-def _read_csv(files: CsvFiles, path: str, labelled: bool) -> DataFrame:
-    names = column_names(files.header())
-    _check_label(names, path, labelled)
-    cells = [F.get("cells", column_no) for column_no in range(len(names))]
-    unnumbered = files.cells()
-    by_column = unnumbered.select(F.posexplode(F.array(*cells)).alias("column_no", "cell")).groupBy("column_no")
-    inferred = by_column.agg(narrowest_type(F.bit_and(fitting_types("cell"))))
-    numbering = files.cells if "row_index" in names else files.numbered_cells
-    records, types = run_together(unnumbered.sparkSession, [numbering, lambda: dict(inferred.collect())])
-    typed = [text_or_null(cells[n]).try_cast(types.get(n, "string")).alias(name) for n, name in enumerate(names)]
-    if "row_index" in names:
+def _read_csv(spark: SparkSession, path: str, labelled: bool) -> DataFrame:
+    files = CsvFiles(spark, path)
+
+    def columns() -> dict[str, str]:
+        names = column_names(files.header())
+        _check_label(names, path, labelled)
+        return dict(zip(names, _column_types(files, len(names))))
+
+    types, records = run_together(spark, [columns, files.numbered_cells])
+    typed = [text_or_null(F.get("cells", n)).try_cast(types[name]).alias(name) for n, name in enumerate(types)]
+    if "row_index" in types:
         return with_row_index(records.select(*typed))
     return records.select(F.col("position").alias("row_index"), *typed)
+
+
+def _column_types(files: CsvFiles, width: int) -> list[str]:
+    """The narrowest type that holds all cells of each column.
+
+    A record that plainly has the types of the first few cannot change them, so only the others are taken apart.
+    """
+
+    def narrowed(records: DataFrame, known: list[int]) -> list[tuple[int, str]]:
+        paired = F.arrays_zip("cells", F.lit(known).cast("array<int>").alias("known"))
+        cells = records.select(F.posexplode(paired).alias("column_no", "pair"))
+        fits = F.bit_and(fitting_types("pair.cells").bitwiseAND(F.col("pair.known")))
+        return [row[1:] for row in sorted(cells.groupBy("column_no").agg(fits, narrowest_type(fits)).collect())]
+
+    first = narrowed(files.cells().coalesce(1).limit(_FIRST_RECORDS), [-1] * width) or [(0, "string")] * width
+    plain = ",".join(_PLAIN_CELLS[kind] for _, kind in first[:_MOST_PLAIN_CELLS])
+    others = files.cells(unless=rf"\A{plain}\r?\z")
+    return [kind for _, kind in narrowed(others, [fits for fits, _ in first]) or first]
