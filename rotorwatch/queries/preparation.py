@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorwatch.models import one_class
+from rotorwatch.models import histograms, one_class
 from rotorwatch.operators import monitoring, neighbors, prepare, projections, rebalance, rolling, split
 from rotorwatch.queries.inputs import READING, output_folder, usable_examples
 from rotorwatch.sources.files import write_table
@@ -52,6 +52,14 @@ def sensor_label_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.sensor_label_contrast(prepare.binarize_label(readings), prepare.numeric_features(readings))
 
 
+def sensor_quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The up to 256 bins of each sensor over the usable readings, whose ends second-order boosting tries as cuts."""
+    readings = read_table(spark, data_dir, "readings")
+    sensors = prepare.numeric_features(readings)
+    bins = histograms.quantile_bins(prepare.to_examples(readings, sensors))
+    return bins.select(F.lit(sensors)[F.col("axis")].alias("sensor"), "bin_no", "cut", "row_count")
+
+
 def rolling_sensor_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each usable reading with its turbine's statistics over the last 24 hours and its change since the last reading.
 

@@ -31,6 +31,18 @@ SELECT sensor, coalesce(positives, 0) AS positives, coalesce(negatives, 0) AS ne
        positive_mean, negative_mean, roc_auc
 FROM (SELECT unnest({list(SENSORS)}) AS sensor) LEFT JOIN areas USING (sensor)"""
 
+SENSOR_QUANTILE_BINS = f"""WITH {_VALUES},
+ranked AS (
+    SELECT sensor, score, row_number() OVER (own ORDER BY score) AS place, count(*) OVER own AS n,
+           count(DISTINCT score) OVER own AS different
+    FROM sensor_values WHERE usable WINDOW own AS (PARTITION BY sensor)),
+cuts AS (
+    SELECT DISTINCT sensor, score AS cut FROM ranked
+    WHERE different <= 256 OR place * 256 // n > (place - 1) * 256 // n)
+SELECT cuts.sensor, (row_number() OVER (PARTITION BY cuts.sensor ORDER BY cut) - 1)::INT AS bin_no, cut,
+       count(*) AS row_count
+FROM ranked ASOF JOIN cuts ON ranked.sensor = cuts.sensor AND score <= cut GROUP BY cuts.sensor, cut"""
+
 _MEANS, _DEVIATIONS = (", ".join(f"{name}(past.{sensor})" for sensor in SENSORS) for name in ("avg", "stddev_pop"))
 _CHANGES = ", ".join(f"own.{sensor}::DOUBLE - previous.{sensor}" for sensor in SENSORS)
 
