@@ -14,9 +14,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rotorwatch.functions.numbers import quoted
-from rotorwatch.functions.vectors import schema_with, to_matrix, to_vectors
+from rotorwatch.functions.vectors import to_matrix, to_vectors
 from rotorwatch.operators.ordered import SortedRanges
 from rotorwatch.operators.skew import lookup
 from rotorwatch.parallel import task_count
@@ -59,13 +60,18 @@ def rolling_features(examples: DataFrame, span: timedelta = ROLLING_SPAN, slice_
 
     tasks, cells = task_count(examples.sparkSession), _other_cells(sliced.where("_start IS NOT NULL"), micros)
     left, right = (side.toDF(*side.columns).repartition(tasks, *_SLICE).groupBy(*_SLICE) for side in (sliced, cells))
-    described = left.cogroup(right).applyInArrow(describe, schema_with(examples, kept, _FEATURES))
+    described = left.cogroup(right).applyInArrow(describe, _schema(examples, kept, _FEATURES))
     alone = examples.where(~is_placed).selectExpr(
         "*", "1L AS window_rows", "features AS means", "array_repeat(0D, size(features)) AS deviations"
     )
     return described.unionByName(alone, allowMissingColumns=True)
 
 
+def _schema(df: DataFrame, kept: Sequence[str], added: str) -> StructType:
+    """A task hands the ``kept`` columns back as they came, down to which of their nested values may be null."""
+    return StructType([*(df.schema[name] for name in kept), *StructType.fromDDL(added)])
+
+
 def _slice_starts(phased: DataFrame, slice_rows: int) -> DataFrame:
     """For each time of day of a busy turbine, the ``_start`` of its slice. Cuts at quantiles also divide a burst."""
     busy = materialize(phased.groupBy("turbine_id").count().where(F.col("count") > slice_rows).drop("count"))
@@ -144,7 +150,7 @@ def _other_cells(sliced: DataFrame, micros: int) -> DataFrame:
         merged = {"_rows": rows[:, 0], "_means": to_vectors(means), "_squares": to_vectors(squares)}
         return pa.table({name: some_cells[name] for name in kept} | merged)
 
-    merged = two_days.groupBy("turbine_id", "_day").applyInArrow(merge_earlier, schema_with(two_days, kept, _MOMENTS))
+    merged = two_days.groupBy("turbine_id", "_day").applyInArrow(merge_earlier, _schema(two_days, kept, _MOMENTS))
     return merged.where(F.col("_day") == day)
 
 
