@@ -37,6 +37,7 @@ PENALTY = {TEXT: 1.0, METADATA: 10.0}
 # A term enters the vocabulary only with this G statistic against a label, which chance gives one term in 10,000.
 MIN_ASSOCIATION = 15.0
 
+_COPY_SLICES = 32
 _Classifiers = dict[tuple[int, str], Linear]
 
 
@@ -114,7 +115,7 @@ def fit_quality_model(
         field(options.id_col).alias("id"), field(options.text_col).alias("text"), options.metadata().alias(METADATA)
     )
     known = F.broadcast(_label_sample(packed, labels, criteria, options))
-    labelled = materialize(_one_per(_one_per(packed.join(known, "id"), "id"), "text"))
+    labelled = _without_copies(packed.join(known, "id"), "id")
     labelled_texts = labelled.where("NOT held_out").select("text", "labels")
     learner = _Learner(labelled, _telling_terms(labelled_texts, len(criteria)), options)
     classifiers = learner.fit(TEXT) | learner.fit(METADATA)
@@ -169,8 +170,17 @@ def _label_sample(docs: DataFrame, labels: DataFrame, criteria: Sequence[str], o
     return materialize(sample.withColumn("held_out", uniform(options.seed, "calibration", "id") < CALIBRATION_SHARE))
 
 
-def _one_per(rows: DataFrame, *key: str) -> DataFrame:
-    return rows.groupBy(F.xxhash64(*key)).agg(F.min(F.struct(*rows.columns)).alias("chosen")).select("chosen.*")
+def _without_copies(sample: DataFrame, identity: str, *within: str) -> DataFrame:
+    """A stored table with one row per ``identity`` and, of those that share a text, only the least identity's.
+
+    Copies of a text meet as hashes alone, and in slices first. The sample's bound on identities bounds the broadcast.
+    """
+    key = [identity, *within]
+    single = materialize(sample.groupBy(*key).agg(F.min(F.struct(*sample.columns)).alias("least")).select("least.*"))
+    hashed = single.withColumns({"hash": F.xxhash64("text"), "salt": F.spark_partition_id() % _COPY_SLICES})
+    least = F.min(identity).alias(identity)
+    winners = hashed.groupBy("hash", *within, "salt").agg(least).groupBy("hash", *within).agg(least)
+    return materialize(single.join(F.broadcast(winners.select(*key)), key, "semi"))
 
 
 def _telling_terms(examples: DataFrame, criteria: int) -> list[set[str]]:
@@ -230,7 +240,7 @@ def _lessons(
 def _with_texts(lessons: pa.Table, unlabelled: DataFrame) -> DataFrame:
     """The documents behind a round's lessons, whose quota bounds the broadcast. Copies of a text count once."""
     drawn = unlabelled.sparkSession.createDataFrame(lessons.select(["draw", "criterion", "labels"]))
-    return materialize(_one_per(unlabelled.join(F.broadcast(drawn), "draw"), "text", "criterion"))
+    return _without_copies(unlabelled.join(F.broadcast(drawn), "draw"), "draw", "criterion")
 
 
 def _ordered(table: pa.Table, *columns: str) -> pa.Table:
