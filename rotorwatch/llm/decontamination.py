@@ -67,7 +67,7 @@ _NUMBER_START = "".join(f"[{''.join(sorted(set(letters)))}]" for letters in zip(
 _NUMBER_WORD = rf"(?i:(?={_NUMBER_START}))(?i:{'|'.join(NUMBER_WORDS)})(?!{_LETTER})"
 _NUMBER = rf"(?:[0-9]++(?:[.,/][0-9]++){{0,8}}|{_NUMBER_WORD})(?:[ -]{_NUMBER_WORD}){{0,8}}"
 _NAME_WORD = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?i:{'|'.join(OPENING_WORDS)})(?!{_LETTER})){_LETTER}++"
-_NAME = rf"{_NAME_WORD}(?:[ -]{_NAME_WORD}){{0,3}}"
+_NAME = rf"{_NAME_WORD}(?:[ -](?!{_NUMBER_WORD}){_NAME_WORD}){{0,3}}"
 _TOKEN = rf"(?![ ,.])(?:{_NUMBER}|{_NAME}|{_LETTER}++|\p{{L}}\p{{M}}*+|[{UNIT_SIGNS}])"
 _SIGN_BEFORE_AMOUNT = rf"([{CURRENCY_SIGNS}])(?<![0-9] ?.) ?({_NUMBER})"
 _CAPITALISED = r"^\p{Lu}\p{Ll}"
@@ -75,6 +75,8 @@ _CAPITALISED = r"^\p{Lu}\p{Ll}"
 _FILTER_WORD_BITS = 21
 # First tokens are hashed to so many bits, which bounds the table of the window shapes that start with them.
 _OPENING_BITS = 16
+# A window refers to a stretch of about so many tokens, which bounds its row however long the text is.
+_STRETCH_TOKENS = 128
 
 
 @dataclass(frozen=True)
@@ -134,7 +136,11 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, options: Templates
 
 
 def typed_tokens(text: Column) -> Column:
-    """The tokens of a text. Any capitalised word is taken for a name, since a sentence may start with one."""
+    """A map from ``folded`` to the tokens of a text.
+
+    As written, any capitalised word is taken for a name, since a sentence may start with one. Folding only takes these
+    names apart, so the text is split once.
+    """
 
     def is_number(lowered: Column) -> Column:
         first_word = F.substring_index(F.substring_index(lowered, " ", 1), "-", 1)
@@ -151,9 +157,9 @@ def typed_tokens(text: Column) -> Column:
                 .when(capitalised, F.when(word.isin(OPENING_WORDS), NAME | _WORDLIKE).otherwise(NAME))
                 .otherwise(WORD)
             )
-            return F.shiftleft(F.xxhash64(word), 3).bitwiseOR(kind)
+            return _token(word, kind)
 
-        return F.transform(lowered, token)
+        return let(F.transform(lowered, token), lambda tokens: _both_readings(tokens, lowered))
 
     return let(
         F.regexp_extract_all(F.regexp_replace(text, _SIGN_BEFORE_AMOUNT, " $2$1"), F.lit(_TOKEN), 0),
@@ -161,20 +167,30 @@ def typed_tokens(text: Column) -> Column:
     )
 
 
+def _both_readings(tokens: Column, lowered: Column) -> Column:
+    def folded(token: Column, index: Column) -> Column:
+        def part(word: Column, place: Column) -> Column:
+            counted = (place == 0) & (_kind(F.get(tokens, index - 1)) == NUMBER)
+            return _token(word, F.when(~word.isin(UNIT_WORDS), WORD).when(counted, UNIT).otherwise(UNIT | _WORDLIKE))
+
+        words = F.split(F.replace(lowered[index], F.lit("-"), F.lit(" ")), " ")
+        return F.when(_kind(token) == NAME, F.transform(words, part)).otherwise(F.array(token))
+
+    return F.create_map(F.lit(False), tokens, F.lit(True), F.flatten(F.transform(tokens, folded)))
+
+
 def _with_findings(docs: DataFrame, benchmark: DataFrame, options: Templates) -> DataFrame:
     text = field(options.text_col)
     keyed = pack_keyed(docs, options.id_col, text)
     asked = materialize(_item_windows(benchmark, options))
-    readings = keyed.withColumn("folded", F.explode(F.lit([False, True])))
-    windows = _windows(readings.select("key", "folded", _read(text).alias("tokens")), options.window, "key", "folded")
-    hashed = _with_shapes(windows, asked).withColumn("template", _template("window", options.window))
-    suspects = materialize(_bloom_filtered(hashed, asked, F.col("template")).drop("folded", "shape"))
+    tokenised = keyed.select("key", F.explode(typed_tokens(text)).alias("folded", "tokens"))
+    suspects = materialize(_suspect_windows(tokenised, asked, options.window))
     texts = keyed.select("key", text.alias("text"))
     return _join_few(keyed, materialize(_findings(_matches(suspects, asked, options), texts, options)), "left")
 
 
 def _read(text: Column) -> Column:
-    return typed_tokens(F.when(F.col("folded"), F.lower(text)).otherwise(text))
+    return typed_tokens(text)[F.col("folded")]
 
 
 def _join_few(docs: DataFrame, few: DataFrame, how: str) -> DataFrame:
@@ -208,8 +224,9 @@ def _item_windows(benchmark: DataFrame, options: Templates) -> DataFrame:
     items = with_computed(readings, "tokens", _read(text)).withColumn("length", F.size(tokens)).where("length > 0")
     windows = items.select(item.alias("item"), "folded", "length", F.inline(_probes(tokens, options)))
     width = F.least("length", F.lit(options.window))
-    literal = ~F.col("whole") & (_plain_words(_tokens_of("item_window", options.window)) < options.min_words)
-    hashes = {"opening": _opening("item_window"), "template": _template("item_window", options.window)}
+    window = [F.col(f"item_window.t{offset}") for offset in range(options.window)]
+    literal = ~F.col("whole") & (_plain_words(window) < options.min_words)
+    hashes = {"opening": _opening(window[0]), "template": _template(window)}
     return windows.withColumn("shape", F.when(literal, -width).otherwise(width)).withColumns(hashes).drop("folded")
 
 
@@ -229,7 +246,7 @@ def _probes(tokens: Column, options: Templates) -> Column:
         in_reach = F.transform(F.sequence(first, last), lambda position: tokens[position])
         return F.struct(
             start.alias("item_start"),
-            F.struct(*(token.alias(f"t{offset}") for offset, token in enumerate(window(start)))).alias("item_window"),
+            _as_struct(window(start)).alias("item_window"),
             F.struct(first.alias("first"), last.alias("last")).alias("reach"),
             F.when((last - first >= width) | F.lit(whole), in_reach).alias("in_reach"),
             F.lit(whole).alias("whole"),
@@ -252,10 +269,27 @@ def _probes(tokens: Column, options: Templates) -> Column:
     return let(F.filter(starts, lambda start: _plain_words(window(start)) >= options.min_words), all_probes)
 
 
-def _windows(tokenised: DataFrame, width: int, *carried: str) -> DataFrame:
-    """A row with ``start`` and a ``window`` struct for each of the ``tokens``; past the end its fields are null."""
-    shifted = [F.slice("tokens", offset + 1, F.size("tokens")).alias(f"t{offset}") for offset in range(width)]
-    return tokenised.select(*carried, F.posexplode(F.arrays_zip(*shifted)).alias("start", "window"))
+def _suspect_windows(tokenised: DataFrame, asked: DataFrame, width: int) -> DataFrame:
+    """``key, start, window, template`` for the windows that may be an item's; past the end their tokens are null.
+
+    Windows are hashed where they lie in their stretch, and only the few that pass the filters are copied out of it.
+    """
+
+    def stretch(first: Column) -> Column:
+        return F.struct(first.alias("first"), F.slice("tokens", first + 1, _STRETCH_TOKENS + width).alias("stretch"))
+
+    firsts = F.sequence(F.lit(0), F.array_size("tokens"), F.lit(_STRETCH_TOKENS))
+    stretches = tokenised.select("key", "folded", F.inline(F.transform(firsts, stretch)))
+    starts = stretches.select("*", F.posexplode(F.slice("stretch", 1, _STRETCH_TOKENS)).alias("place", "token"))
+    window = [F.col("token"), *(F.get("stretch", F.col("place") + offset) for offset in range(1, width))]
+    hashed = _with_shapes(starts, asked).withColumn("template", _template(window))
+    return _bloom_filtered(hashed, asked, F.col("template")).select(
+        "key", (F.col("first") + F.col("place")).alias("start"), _as_struct(window).alias("window"), "template"
+    )
+
+
+def _token(word: Column, kind: Column) -> Column:
+    return F.shiftleft(F.xxhash64(word), 3).bitwiseOR(kind)
 
 
 def _kind(token: Column) -> Column:
@@ -287,25 +321,25 @@ def _placeholder(token: Column) -> Column:
     return F.when(_kind(token) == WORD, token).otherwise(_kind(token))
 
 
-def _tokens_of(window: str, width: int) -> list[Column]:
-    return [F.col(f"{window}.t{offset}") for offset in range(width)]
+def _as_struct(window: list[Column]) -> Column:
+    return F.struct(*(token.alias(f"t{offset}") for offset, token in enumerate(window)))
 
 
-def _template(window: str, width: int) -> Column:
+def _template(window: list[Column]) -> Column:
     """The hash of a window in its ``shape``. Hashes skip the nulls that stand for the tokens beyond its width."""
-    shape, tokens = F.col("shape"), enumerate(_tokens_of(window, width))
+    shape, tokens = F.col("shape"), enumerate(window)
     parts = [F.when(shape > offset, _placeholder(token)).when(-shape > offset, token) for offset, token in tokens]
     return F.xxhash64("folded", shape, *parts)
 
 
-def _opening(window: str) -> Column:
-    return F.shiftrightunsigned(F.xxhash64("folded", _placeholder(F.col(f"{window}.t0"))), 64 - _OPENING_BITS)
+def _opening(token: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64("folded", _placeholder(token)), 64 - _OPENING_BITS)
 
 
-def _with_shapes(windows: DataFrame, asked: DataFrame) -> DataFrame:
-    """Each window once per ``shape`` of the items' windows that start with its first token; mostly one or none."""
+def _with_shapes(starts: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each row once per ``shape`` of the items' windows that start with its ``token``; mostly one or none."""
     shapes = asked.select("opening", "shape").distinct()
-    return windows.withColumn("opening", _opening("window")).join(F.broadcast(shapes), "opening").drop("opening")
+    return starts.withColumn("opening", _opening(F.col("token"))).join(F.broadcast(shapes), "opening").drop("opening")
 
 
 def _bloom_filtered(rows: DataFrame, table: DataFrame, hashed: Column, how: str = "left_semi") -> DataFrame:

@@ -5,9 +5,10 @@ import re
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from rotorwatch.llm import decontamination
-from rotorwatch.llm.decontamination import drop_contaminated, find_contamination
+from rotorwatch.llm.decontamination import drop_contaminated, find_contamination, typed_tokens
 from rotorwatch.llm.queries import benchmark_leaks
 from tests.llm.corpus import (
     assert_clashing_columns_kept,
@@ -98,6 +99,26 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark, reques
     }
 
 
+def test_folded_tokens_are_those_of_the_lower_cased_text(spark):
+    draw = random.Random(5)
+    words = "mary jean émile what the twenty five hundred miles km day 7 2.5 1/2 $ % apples 苹果".split()
+
+    def piece() -> str:
+        return draw.choice([str.lower, str.title, str.title, str.upper])(draw.choice(words)) + draw.choice("   -,\n")
+
+    texts = documents(spark, [(n, "".join(piece() for _ in range(n % 40))) for n in range(400)])
+    readings = texts.select(typed_tokens(F.col("text")), typed_tokens(F.lower("text"))).collect()
+    assert all(mixed[True] == lowered[False] == lowered[True] for mixed, lowered in readings)
+    assert sum(len(mixed[False]) < len(mixed[True]) for mixed, _ in readings) > 100
+
+
+def test_a_copy_is_found_at_every_distance_from_the_start(spark):
+    passage = " ".join(LONG_ITEM.split()[:13])
+    docs = documents(spark, [(n, f"{prose(n, n)} {passage}") for n in range(300)])
+    judged = find_contamination(docs, benchmark_of(spark, [(1, LONG_ITEM)]))
+    assert [row.matched_tokens for row in judged.collect()] == [13] * 300
+
+
 def plainly_fits(template: str, text: str) -> bool:
     """Whether the text holds the template with one value for each slot, and two different names."""
     seen, kinds = set(), [r"[A-ZÉ]\w+(?:[ -][A-Z]\w+)?"] * 2 + [r"[\d.,/]+|[a-z]+(?:[ -][a-z]+)?"] * 2 + ["[a-z]+"]
