@@ -320,6 +320,28 @@ def test_thousands_of_landmarks_in_many_partitions_stay_within_the_default_resul
     assert len(set(sizes)) == len(sizes) < steps.call_count
 
 
+def test_a_one_class_fit_keeps_no_rows_on_the_executors_and_still_sums_all_of_them(spark, fleet, monkeypatch):
+    examples, points, labels = fleet
+    sum_over_rows, kept = one_class._sum_over_rows, []
+
+    def persisted() -> set[int]:
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def checked(features, trials):
+        sums, products = sum_over_rows(features, trials)
+        kept.append(persisted() - before)
+        assert not kept[-1]
+        expanded = features.basis.expand(points[labels == 0]).astype(np.float32)
+        for found, plain in zip((sums, products), one_class._sum_over_pilot(expanded, trials)):
+            assert np.allclose(found, plain, rtol=0, atol=1e-6)
+        return sums, products
+
+    before = persisted()
+    monkeypatch.setattr(one_class, "_sum_over_rows", checked)
+    fit_one_class_svms(normal_rows(examples), [0.05, 0.2])
+    assert kept
+
+
 def test_curvature_summed_on_the_executors_gives_the_same_boundary(fleet, monkeypatch):
     def scores() -> np.ndarray:
         models = fit_one_class_svms(normal_rows(fleet[0]).repartition(5, "row_index"), [0.05, 0.2])
