@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rotorwatch.functions.draws import generator
 from rotorwatch.models import histograms, passes, second_order
 from rotorwatch.models.boosting import PRESETS, fit_boosted_trees, load_boosted_trees
-from rotorwatch.models.growth import SecondOrderBoosting
+from rotorwatch.models.growth import SecondOrderBoosting, grow
 from rotorwatch.models.histograms import is_drawn, quantile_cuts
 from rotorwatch.models.passes import Blocks
 from rotorwatch.models.second_order import fit_second_order_trees
@@ -126,6 +126,20 @@ def test_a_best_first_tree_is_uneven_and_takes_a_pass_per_level_not_per_leaf(spa
     assert merges.call_count <= max(depths.values()) + 1 and merges.call_args.args[0].tasks == 8
 
 
+@pytest.mark.parametrize("preset", ["xgb", "lgbm"])
+def test_a_pass_counts_each_feature_once_for_all_its_nodes(monkeypatch, preset):
+    random, settings = np.random.default_rng(0), PRESETS[preset]
+    bins, keys = random.integers(256, size=(2, 5000), dtype=np.uint8), random.integers(2**63, size=5000)
+    block = bins, random.random(5000) < bins.mean(axis=0) / 256, keys.astype(np.uint64), np.zeros(5000)
+    one_task, counts = Mock(), Mock(wraps=np.bincount)
+    one_task.merge.side_effect = lambda summarize, *_: summarize(iter([block]))
+    monkeypatch.setattr(histograms, "FETCHED_ROWS", 0)
+    monkeypatch.setattr(np, "bincount", counts)
+    rows = histograms.TreeRows(one_task, [], 1, {0: 256, 1: 256}, settings)
+    assert len(grow(rows.root(), settings, rows.examine_children)) >= 30
+    assert counts.call_count == 2 * 3 * one_task.merge.call_count
+
+
 def test_the_trees_do_not_depend_on_how_the_rows_are_divided(spark, small_tasks):
     rows, settings = examples_frame(spark, *noisy_ring(2000, 3)), replace(PRESETS["xgb"], rounds=3)
     layouts = rows.coalesce(1), rows.orderBy(F.desc("row_index")).repartition(7)
