@@ -27,12 +27,15 @@ ROLLING_SPAN = timedelta(hours=24)
 SLICE_ROWS = 50_000
 
 _MICROSECONDS = "bigint(1000000 * CAST(to_timestamp_ntz(read_at) - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(20, 6)))"
+# A row looks for its slice only among those that reach into its own part of the day.
+_DAY_PARTS = 96
 _SLICE = ["turbine_id", "_slice"]
 _MOMENTS = "_rows double, _means array<double>, _squares array<double>"
 _FEATURES = (
     "window_rows bigint, means array<double>, deviations array<double>, changes array<double>, "
     "hours_since_previous double"
 )
+_SUFFIXES = {"features": "", "means": "_mean", "deviations": "_deviation", "changes": "_change"}
 
 
 def rolling_features(examples: DataFrame, span: timedelta = ROLLING_SPAN, slice_rows: int = SLICE_ROWS) -> DataFrame:
@@ -50,7 +53,7 @@ def rolling_features(examples: DataFrame, span: timedelta = ROLLING_SPAN, slice_
     placed = examples.where(is_placed).withColumn("_time", F.expr(_MICROSECONDS))
     phased = placed.withColumn("_phase", F.pmod("_time", F.lit(micros)))
     start = F.coalesce("_start", F.lit(0))
-    sliced = lookup(phased, _slice_starts(phased, slice_rows), ["turbine_id", "_phase"]).withColumns(
+    sliced = _with_slice_start(phased, micros, slice_rows).withColumns(
         {"_slice": start, "_cell": F.col("_time") - F.col("_phase") + start}
     )
     kept = examples.columns
@@ -72,14 +75,21 @@ def _schema(df: DataFrame, kept: Sequence[str], added: str) -> StructType:
     return StructType([*(df.schema[name] for name in kept), *StructType.fromDDL(added)])
 
 
-def _slice_starts(phased: DataFrame, slice_rows: int) -> DataFrame:
-    """For each time of day of a busy turbine, the ``_start`` of its slice. Cuts at quantiles also divide a burst."""
+def _with_slice_start(phased: DataFrame, micros: int, slice_rows: int) -> DataFrame:
+    """Give each row of a busy turbine the ``_start`` of its slice. Cuts at quantiles also divide a burst.
+
+    The rows are joined with a few short lists per turbine, which can be broadcast however many readings it has.
+    """
     busy = materialize(phased.groupBy("turbine_id").count().where(F.col("count") > slice_rows).drop("count"))
     counts = lookup(phased, busy, ["turbine_id"], "inner").groupBy("turbine_id", "_phase").count()
     ranges = SortedRanges(counts, ["turbine_id"], ["_phase"])
     same_slice = Window.partitionBy("turbine_id", F.expr(f"(through - count) div {slice_rows}"))
     counted = ranges.with_columns(through=ranges.running_sum("count"))
-    return materialize(counted.select("turbine_id", "_phase", F.min("_phase").over(same_slice).alias("_start")))
+    part = F.expr(f"_phase div {micros // _DAY_PARTS + 1} AS _part")
+    starts = counted.select("turbine_id", part, F.min("_phase").over(same_slice).alias("_start"))
+    lists = materialize(starts.groupBy("turbine_id", "_part").agg(F.collect_set("_start").alias("_starts")))
+    listed = lookup(phased.select("*", part), lists, ["turbine_id", "_part"])
+    return listed.withColumn("_start", F.expr("array_max(filter(_starts, s -> s <= _phase))")).drop("_part", "_starts")
 
 
 def as_training_table(described: DataFrame, sensors: Sequence[str]) -> DataFrame:
@@ -87,13 +97,29 @@ def as_training_table(described: DataFrame, sensors: Sequence[str]) -> DataFrame
 
     Where there is no previous reading, the changes and the hours are 0, so that training does not set the row aside.
     """
-    arrays = {"features": "", "means": "_mean", "deviations": "_deviation", "changes": "_change"}
     columns = [
         f"coalesce({array}[{position}], 0D) AS {quoted(sensor + suffix)}"
-        for array, suffix in arrays.items()
+        for array, suffix in _SUFFIXES.items()
         for position, sensor in enumerate(sensors)
     ]
-    return described.selectExpr("*", *columns).drop(*arrays).fillna(0.0, ["hours_since_previous"])
+    return described.selectExpr("*", *columns).drop(*_SUFFIXES).fillna(0.0, ["hours_since_previous"])
+
+
+def from_training_table(table: DataFrame, sensors: Sequence[str]) -> DataFrame:
+    """Undo :func:`as_training_table`. A previous reading is strictly earlier, so 0 hours mean that there is none."""
+    names = {array: [sensor + suffix for sensor in sensors] for array, suffix in _SUFFIXES.items()}
+    features, means, deviations, changes = (F.array(*map(quoted, own)) for own in names.values())
+    added = {"window_rows", "hours_since_previous"}.union(*names.values())
+    has_previous = F.col("hours_since_previous") > 0
+    return table.select(
+        *(quoted(name) for name in table.columns if name not in added),
+        features.alias("features"),
+        "window_rows",
+        means.alias("means"),
+        deviations.alias("deviations"),
+        F.when(has_previous, changes).alias("changes"),
+        F.when(has_previous, F.col("hours_since_previous")).alias("hours_since_previous"),
+    )
 
 
 class _Moments(NamedTuple):

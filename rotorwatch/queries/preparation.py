@@ -9,7 +9,7 @@ from rotorwatch.models import histograms, one_class
 from rotorwatch.operators import monitoring, neighbors, prepare, projections, rebalance, rolling, split
 from rotorwatch.queries.inputs import READING, output_folder, usable_examples
 from rotorwatch.sources.files import write_table
-from rotorwatch.sources.tables import read_table
+from rotorwatch.sources.tables import read_parquet, read_table
 from rotorwatch.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -68,10 +68,9 @@ def rolling_sensor_features(spark: SparkSession, data_dir: str, out_dir: str | N
     readings = read_table(spark, data_dir, "readings")
     sensors, identity = prepare.numeric_features(readings), ("row_index", "turbine_id", "read_at")
     usable = prepare.usable_rows(prepare.with_features(readings, sensors)).select(*identity, prepare.LABEL, "features")
-    described = materialize(rolling.rolling_features(usable))
-    table = rolling.as_training_table(described, sensors)
-    write_table(table, output_folder(spark, out_dir, "features"), "rolling_readings", "parquet")
-    return described.drop(prepare.LABEL, "features")
+    table = rolling.as_training_table(rolling.rolling_features(usable), sensors)
+    path = write_table(table, output_folder(spark, out_dir, "features"), "rolling_readings", "parquet")
+    return rolling.from_training_table(read_parquet(spark, path), sensors).drop(prepare.LABEL, "features")
 
 
 def label_counts(spark: SparkSession, data_dir: str, test_size: float = 0.2) -> DataFrame:

@@ -8,9 +8,10 @@ import pytest
 from rotorwatch.names import SENSORS
 from rotorwatch.operators import rolling
 from rotorwatch.operators.rolling import rolling_features
+from rotorwatch.operators.skew import BROADCAST_SETTING
 from rotorwatch.plans.dataset import Dataset
 from rotorwatch.queries import preparation
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of, settings
 
 DAY = timedelta(hours=24)
 SCHEMA = "row_index long, turbine_id string, read_at timestamp_ntz, features array<double>"
@@ -57,9 +58,23 @@ def test_a_burst_of_readings_is_divided_into_bounded_slices(spark, monkeypatch):
     assert rolling_features(burst, slice_rows=1000).where("window_rows = row_index + 1").count() == 20_000
 
 
+def test_readings_are_not_shuffled_to_find_their_slices_however_many_times_of_day_they_have(spark):
+    moment = "timestampadd(SECOND, 4 * id, timestamp_ntz'2025-03-07 10:00:00') AS read_at"
+    busy = spark.range(20_000).selectExpr("id AS row_index", "'T1' AS turbine_id", moment, "array(1D * id) features")
+    with settings(spark, {BROADCAST_SETTING: "20000"}):
+        described = rolling_features(busy, slice_rows=1000)
+    assert "SortMergeJoin" not in plan_of(described)
+    assert described.where("window_rows = row_index + 1").count() == 20_000
+
+
 def test_training_takes_the_written_table_with_all_its_features(spark, data_root, tmp_path):
     described = preparation.rolling_sensor_features(spark, str(data_root / "sf0.001"), str(tmp_path))
     dataset = Dataset.prepare(spark, str(tmp_path / "rolling_readings.parquet"))
     per_sensor = {sensor + suffix for sensor in SENSORS for suffix in ("", "_mean", "_deviation", "_change")}
     assert set(dataset.sensors) == {"window_rows", "hours_since_previous", *per_sensor}
     assert dataset.split.count() == described.count() and dataset.test.where("true_label = 1").count() > 0
+
+
+def test_the_features_are_stored_only_as_the_written_table(spark, data_root, tmp_path):
+    files = preparation.rolling_sensor_features(spark, str(data_root / "sf0.001"), str(tmp_path)).inputFiles()
+    assert files and all(f"{tmp_path}/rolling_readings.parquet/" in file for file in files)
