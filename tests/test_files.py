@@ -10,6 +10,7 @@ import pytest
 
 from rotorwatch import workspace
 from rotorwatch.operators.prepare import numeric_features
+from rotorwatch.operators.skew import BROADCAST_SETTING
 from rotorwatch.plans.ingest import ingest_files
 from rotorwatch.plans.notify import export_messages
 from rotorwatch.plans.report import report_folders
@@ -103,6 +104,15 @@ class TestBothCsvReaders:
         assert sum(df.count() for df in stored) < 100
         assert not any(re.search("Arrow|Python|Pandas", plan_of(df)) for df in [*stored, table])
 
+    def test_plain_lines_stay_in_place_when_the_spanning_records_are_too_long_to_broadcast(self, spark, tmp_path, read):
+        long_note = "long\n\n" * 2 + "x" * 2000
+        records, text = [(f"T{n:03}", "no", "plain" if n % 50 else long_note) for n in range(1000)], io.StringIO()
+        csv.writer(text).writerows([self.HEADER.split(","), *records])
+        with settings(spark, {BROADCAST_SETTING: "20000", "spark.sql.files.maxPartitionBytes": "9000"}):
+            table = read(spark, write_file(tmp_path / "a.csv", text.getvalue()))
+        assert rows_of(table) == ([(n, *row) for n, row in enumerate(records)] if read is read_readings else records)
+        assert "SortMergeJoin LeftOuter" not in plan_of(table) and "shufflepartitionid" not in plan_of(table).lower()
+
     def test_many_files_in_many_splits_without_broadcasts(self, spark, as_if_large, tmp_path, read):
         header, notes = 'Turbine_ID,Maintenance_Label,"no\nte"', ["x", 'a\n\n1,2,3,4,5\n"', "y", "z"]
         records = [(f"T{n:03}", "no", notes[n % 4]) for n in range(90)]
