@@ -32,6 +32,26 @@ def test_pruning_by_balls_loses_no_neighbor(monkeypatch, cloud, ball_rows):
     assert found == [pair[2:] for pair in brute_force_neighbors(points)]
 
 
+@pytest.mark.parametrize("scale", [1e-30, 1e-21, 1e-19, 1.0, 1e18, 1e25])
+def test_neighbors_are_exact_where_single_precision_cannot_tell_them_apart(monkeypatch, scale):
+    monkeypatch.setattr(balls, "BALL_ROWS", 40)
+    random = np.random.default_rng(1)
+    points = scale * (random.integers(4, size=(400, 4)) + random.normal(0, 1e-9, (400, 4)))
+    cell = balls.Balls(pa.table({"row_index": range(400), "features": list(points)}))
+    found = cell.nearest_to_own(5, np.ones(400, bool)).flatten().field("neighbor_row")
+    assert found.to_pylist() == [pair[2] for pair in brute_force_neighbors(points)]
+
+
+def test_a_visitor_s_reach_shrinks_with_every_ball_so_that_few_points_are_measured(monkeypatch):
+    monkeypatch.setattr(balls, "BALL_ROWS", 50)
+    points = np.random.default_rng(2).normal(size=(3000, 6))
+    cell = balls.Balls(pa.table({"row_index": range(3000), "features": list(points)}))
+    measured = Mock(wraps=balls.squared_distances)
+    monkeypatch.setattr(balls, "squared_distances", measured)
+    assert len(cell.nearest(np.arange(100), points[:100], np.full(100, np.inf), 5).flatten()) == 500
+    assert sum(len(call.args[0]) for call in measured.call_args_list) < 100 * 3000 / 10
+
+
 def test_only_some_rows_can_be_searched_for_among_all(spark):
     points = point_clouds()["ties and copies"]
     found = neighbors.nearest_neighbors(examples_frame(spark, points), cell_rows=16, only=F.expr("row_index % 7 = 0"))
