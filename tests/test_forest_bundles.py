@@ -5,7 +5,8 @@ from unittest.mock import Mock
 import numpy as np
 
 from rotorwatch.models import forest
-from tests.support import examples_frame, rows_of
+from rotorwatch.models.trees import VALUE_SCALE, Trees
+from tests.support import column_of, examples_frame, rows_of
 from tests.test_models import ring
 
 
@@ -30,3 +31,12 @@ def test_trees_and_scores_do_not_depend_on_the_bundles(spark, monkeypatch):
         return rows_of(model.trees), rows_of(model.score(two_sites(spark)))
 
     assert fitted(1) == fitted(6000) == fitted(10**9)
+
+
+def test_a_single_forest_is_broadcast_packed_and_gives_the_same_scores(spark, monkeypatch):
+    points, labels = ring(600, seed=3)
+    rows = examples_frame(spark, points, labels)
+    model = forest.fit_random_forest(rows, num_trees=30)
+    plain = Trees.from_arrow(model.trees.toArrow()).leaf_values(points).sum(axis=0) / (30 * VALUE_SCALE)
+    monkeypatch.delattr(Trees, "_leaves")
+    assert np.array_equal(column_of(model.score(rows), "prob_rf"), plain)
