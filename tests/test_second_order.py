@@ -140,6 +140,18 @@ def test_a_pass_counts_each_feature_once_for_all_its_nodes(monkeypatch, preset):
     assert counts.call_count == 2 * 3 * one_task.merge.call_count
 
 
+def test_trees_that_take_every_row_keep_no_random_keys_on_the_executors(spark, monkeypatch):
+    merge, kept_bytes = Blocks.merge, []
+
+    def weighed(blocks, *arguments) -> list:
+        kept_bytes.extend(merge(blocks, lambda own: [sum(a.nbytes for block in own for a in block)], operator.add, 8))
+        return merge(blocks, *arguments)
+
+    monkeypatch.setattr(Blocks, "merge", weighed)
+    fit_second_order_trees(examples_frame(spark, *noisy_ring(500, 1)), replace(PRESETS["lgbm"], rounds=1))
+    assert set(kept_bytes) == {500 * (len(NAMES) + 1 + 8)}
+
+
 def test_the_trees_do_not_depend_on_how_the_rows_are_divided(spark, small_tasks):
     rows, settings = examples_frame(spark, *noisy_ring(2000, 3)), replace(PRESETS["xgb"], rounds=3)
     layouts = rows.coalesce(1), rows.orderBy(F.desc("row_index")).repartition(7)
