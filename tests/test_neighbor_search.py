@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rotorwatch.models.boosting import fit_boosted_trees
@@ -16,7 +17,7 @@ from rotorwatch.operators.projections import projected_neighbors
 from rotorwatch.plans.dataset import Dataset
 from rotorwatch.queries import preparation, preparation_sql, training
 from rotorwatch.queries.inputs import usable_examples
-from tests.support import SMALL_MODELS, examples_frame, roc_area, rows_of, sql_frame
+from tests.support import SMALL_MODELS, examples_frame, plan_of, roc_area, rows_of, sql_frame
 from tests.test_preparation import brute_force_neighbors, point_clouds
 
 
@@ -109,6 +110,19 @@ def test_rebalancing_and_training_can_choose_projections(spark, data_root, monke
     assert searches.call_count == 2 and roc_area(test.true_label, test.prob_rf) > 0.85
 
 
+def test_a_rare_class_too_large_to_broadcast_is_searched_once(spark, as_if_large, monkeypatch):
+    plans, create_writer = [], DataFrameWriter.__init__
+
+    def record(writer, df):
+        plans.append(plan_of(df))
+        create_writer(writer, df)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    rows = examples_frame(spark, np.random.default_rng(0).normal(size=(100, 2)), [1] * 20 + [0] * 80)
+    assert rebalance.smote(rows).count() == 160
+    assert sum("FlatMapGroupsInArrow" in plan for plan in plans) == 1
+
+
 def test_building_only_the_drawn_rows_gives_the_same_models(spark, data_root):
     options = replace(SMALL_MODELS, forest_trees=30, max_fit_rows=500)
     dataset = Dataset.prepare(spark, str(data_root / "sf0.01" / "readings.parquet"), options)
