@@ -3,10 +3,11 @@
 from unittest.mock import Mock
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from rotorwatch.models import forest
 from rotorwatch.models.trees import VALUE_SCALE, Trees
-from tests.support import column_of, examples_frame, rows_of
+from tests.support import column_of, examples_frame, plan_of, rows_of
 from tests.test_models import ring
 
 
@@ -40,3 +41,16 @@ def test_a_single_forest_is_broadcast_packed_and_gives_the_same_scores(spark, mo
     plain = Trees.from_arrow(model.trees.toArrow()).leaf_values(points).sum(axis=0) / (30 * VALUE_SCALE)
     monkeypatch.delattr(Trees, "_leaves")
     assert np.array_equal(column_of(model.score(rows), "prob_rf"), plain)
+
+
+def test_a_single_forest_picks_its_rows_without_a_lambda_and_misses_none(spark, monkeypatch):
+    rows = examples_frame(spark, *ring(3000, seed=3))
+    fits = Mock(wraps=type(rows).repartitionById)
+    monkeypatch.setattr(type(rows), "repartitionById", lambda *arguments: fits(*arguments))
+    forest.fit_random_forest(rows, num_trees=60, max_rows=100)
+    dealt = fits.call_args.args[0]
+    assert "lambdafunction" not in plan_of(dealt)
+    for grove in range(3):
+        lowest = rows_of(rows.orderBy(forest._draw(42, F.lit(grove))).limit(100), "row_index")
+        picked = rows_of(dealt.where(F.col("bundle") == grove), "row_index")
+        assert set(lowest) < set(picked) and len(picked) < 400
