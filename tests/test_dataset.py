@@ -3,6 +3,7 @@
 import re
 
 from rotorwatch.operators.prepare import label_counts
+from rotorwatch.operators.split import stage_counts
 from rotorwatch.plans.dataset import Dataset
 from tests.support import plan_of, rows_of
 
@@ -13,3 +14,12 @@ def test_passes_over_keys_and_labels_read_no_feature_vector(spark):
     assert rows_of(dataset.split, "row_index") == [(row,) for row in range(100) if row % 10 >= 3]
     (read,) = re.findall("ReadSchema.*", plan_of(label_counts(dataset.train)))
     assert "features" not in read
+
+
+def test_the_class_balance_reads_no_feature_vector(spark):
+    oil = "array(NULL, double('NaN'), double(id))[least(int(id % 10), 2)] AS oil"
+    dataset = Dataset.prepare(spark, spark.range(100).selectExpr("id AS row_index", oil, "id % 2 AS maintenance_label"))
+    (read,) = re.findall("ReadSchema.*", plan_of(dataset.class_balance()))
+    assert "features" not in read
+    counts = rows_of(dataset.class_balance())
+    assert counts == rows_of(stage_counts(dataset.examples)) and {("full", 1, 50), ("usable", 1, 40)} < set(counts)
