@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from rotorwatch.models.crowns import leave_crowns
 from rotorwatch.models.gini import grow_trees
 from rotorwatch.models.isolation import expected_depth, fit_isolation_forest
 from rotorwatch.models.trees import VALUE_SCALE, PackedTrees, Trees
@@ -28,3 +29,23 @@ def test_an_isolation_forest_scores_with_packed_trees(spark, monkeypatch):
     plain = np.exp2(-model.trees.leaf_values(points).sum(axis=0) / (VALUE_SCALE * 10 * expected_depth(256)))
     monkeypatch.delattr(Trees, "_leaves")
     assert np.array_equal(column_of(model.score(rows), "iso_score"), plain)
+
+
+@pytest.mark.parametrize("width", [1, 5])
+@pytest.mark.parametrize("values", [1, 2, 5, 1000])
+def test_crowned_trees_reach_the_same_leaves_on_and_beside_every_cut(width, values):
+    random = np.random.default_rng(width)
+    learnt = random.integers(values, size=(800, width)) - 0.5
+    trees = Trees.from_arrow(grow_trees(learnt, random.integers(2, size=800), 37, random))
+    beside = [np.nextafter(trees.cut, side) for side in (-np.inf, np.inf)]
+    points = random.choice(np.concatenate([trees.cut, *beside, [np.nan, -np.inf, -0.0] * 20]), (2500, width + 1))
+    assert np.array_equal(PackedTrees.crowned(trees).total(points), trees.leaf_values(points).sum(axis=0))
+
+
+def test_a_point_skips_the_first_63_splits_of_a_lopsided_tree():
+    splits, jump, cut = np.append(0, np.arange(1, 199, 2)), np.zeros(201, int), np.full(201, np.inf)
+    jump[splits], cut[splits] = [1, *[2] * 99], -np.arange(100)
+    trees = Trees(np.zeros(1, int), np.zeros(201, int), cut, jump, np.arange(201))
+    points, packed = 0.5 - np.arange(101.0)[:, None], PackedTrees.crowned(trees)
+    assert leave_crowns(packed.crowns, points.T).tolist() == [[*range(2, 127, 2), *[125] * 38]]
+    assert packed.total(points).tolist() == [*range(2, 201, 2), 199]
